@@ -14,11 +14,12 @@ _FILES = resources.files(__package__) / "sql"
 
 
 def stated() -> list[str]:
-    """The names of all statements."""
+    """The jobs that have a statement. The pieces that several of them use are in ``sql/shared``."""
     return sorted(file.name.removesuffix(".sql") for file in _FILES.iterdir() if file.name.endswith(".sql"))
 
 
 def statement(name: str) -> str:
     """The named statement, complete, over views with the names of the input tables."""
-    text = (_FILES / f"{name}.sql").read_text(encoding="utf-8")
+    folder = _FILES if name in stated() else _FILES / "shared"
+    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
     return _INCLUDE.sub(lambda found: f"(\n{statement(found[1])})", text)
