@@ -37,12 +37,12 @@ def ks_drift(spark: SparkSession, data_dir: str, *, alpha: float = SIGNIFICANCE)
 def chi2_drift(spark: SparkSession, data_dir: str, *, alpha: float = SIGNIFICANCE) -> DataFrame:
     """Test each week's text inputs against the snapshot's category shares."""
     tests = _weekly_comparison(spark, data_dir, LOGGED_TEXTS).chi_squared(alpha)
-    return tests.drop("n_baseline", "n_production").withColumnRenamed("n_rows", "n_production")
+    return tests.withColumnRenamed("n_rows", "n_production")
 
 
 def psi_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each week's numeric inputs against the snapshot by population stability index."""
-    indexes = _weekly_comparison(spark, data_dir, LOGGED_NUMBERS).stability_by_decile()
+    indexes = _weekly_comparison(spark, data_dir, LOGGED_NUMBERS).stability()
     return indexes.withColumn("stability", stability_label(F.col("psi")))
 
 

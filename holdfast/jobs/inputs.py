@@ -14,7 +14,7 @@ from holdfast.operators.outcomes import match_outcomes, outcome_reports
 from holdfast.schema import ID, LABEL, MONTH
 from holdfast.sources import folders
 from holdfast.sources.lines import LINE_SCHEMA, read_lines
-from holdfast.sources.tables import from_records, read_table, table_path
+from holdfast.sources.tables import no_rows, read_table, table_path
 
 MONTHLY_KEY = (MONTH, ID)
 BATCH_MODEL = "linear_v1"
@@ -65,5 +65,5 @@ def log_lines(spark: SparkSession, data_dir: str, kind: str, log_path: str | Non
     if log_path:
         return read_lines(spark, log_path, missing_ok=missing_ok)
     if missing_ok and not folders.exists(spark, table_path(data_dir, "log_lines")):
-        return from_records(spark, [], LINE_SCHEMA)
+        return no_rows(spark, LINE_SCHEMA)
     return read_table(spark, data_dir, "log_lines").where(F.col("log_kind") == kind)

@@ -113,9 +113,10 @@ class Solution:
 def solve(shards: Shards, problems: Sequence[Problem], tolerance: float = TOLERANCE) -> list[Solution]:
     """Fit every model of every problem. A problem drops out of the passes once it has converged."""
     solutions = [Solution(problem) for problem in problems]
-    for _ in range(MAX_PASSES):
+    for passes in range(MAX_PASSES):
         open_solutions = [solution for solution in solutions if not solution.is_within(tolerance)]
         if not open_solutions:
+            logger.info("logistic regression converged in %d passes", passes)
             break
         sums = shards.total(partial(_shard_sums, [(solution.problem, solution.trial) for solution in open_solutions]))
         for position, solution in enumerate(open_solutions):

@@ -7,6 +7,7 @@ epoch is one Spark job, and its randomness is seeded by epoch and shard, so a re
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +24,8 @@ from holdfast.models.families import NORM_EPSILON, Layer, Network, logistic
 from holdfast.plans.shards import Shards
 from holdfast.schema import ID, LABEL
 
+logger = logging.getLogger(__name__)
+
 _MEAN_DECAY, _SQUARE_DECAY, _ADAM_EPSILON = 0.9, 0.999, 1e-8
 _NORM_MOMENTUM = 0.1
 
@@ -88,6 +91,7 @@ def fit_network(
             held_loss, *following = validate_and_train(state, epoch + 1, rate)
             loss = train_loss if held_loss is None else held_loss
             history.append(Epoch(epoch, float(train_loss), float(loss), rate))
+            logger.info("%s", history[-1])
             if loss < best_loss:
                 best, best_loss, best_epoch = state, loss, epoch
             if epoch - best_epoch >= settings.stop_after:

@@ -79,8 +79,10 @@ def map_inputs(
 
 def _margin_sql(model: LinearModel) -> str:
     """A linear model's log-odds as one expression, so that it is scored without leaving the JVM."""
-    weights = [sqltext.number(weight) for weight in model.weights]
-    pairs = zip(model.encoding.inputs, weights, strict=True)
-    numeric = [f"{weight} * {item.sql()}" for item, weight in pairs if item.category is None]
-    text = [f"coalesce({lookup}, 0D)" for lookup in model.encoding.category_lookups(weights)]
+    numeric = [
+        f"({item.filled_sql()} - {sqltext.number(item.center)}) * {sqltext.number(weight / item.spread)}"
+        for item, weight in zip(model.encoding.inputs, model.weights, strict=True)
+        if item.category is None
+    ]
+    text = [f"coalesce({lookup}, 0D)" for lookup in model.encoding.category_lookups(map(sqltext.number, model.weights))]
     return " + ".join([sqltext.number(model.intercept), *numeric, *text])

@@ -12,7 +12,7 @@ from holdfast.functions.numbers import clamped
 from holdfast.operators.distributions import FENCE_REACH, with_fences
 from holdfast.plans.bounded import collect_bounded
 from holdfast.plans.long_form import value_counts
-from holdfast.plans.quantiles import sorted_values, summarize
+from holdfast.plans.quantiles import percentile_sql, ranked_values, sorted_values, value_at_sql
 
 # The columns with long tails.
 CAPPED_COLUMNS = ("monthly_charges", "data_gb_monthly", "support_calls_90d", "days_past_due")
@@ -38,14 +38,23 @@ class Cap:
 
 def fit_caps(train: DataFrame, columns: Sequence[str] = CAPPED_COLUMNS, reach: float = FENCE_REACH) -> list[Cap]:
     """Learn each column's median, then the fences of the filled column, from one scan."""
-    counts = sorted_values(value_counts(train, columns, keep_missing=True))
-    medians = summarize(counts.where("value IS NOT NULL"), percentiles={"median": 50})
-    filled = counts.join(F.broadcast(medians), "feature", "left").selectExpr(
-        "feature", "coalesce(median, 0D) AS fill", "coalesce(value, median, 0D) AS value", "n"
+    median = percentile_sql(50)
+
+    def filled_value_at(position: str) -> str:
+        # Filling inserts a run of medians, which moves the higher values up by the number of gaps.
+        return f"least({value_at_sql(position)}, greatest({median}, {value_at_sql(f'{position} - gaps_total')}))"
+
+    quartiles = (
+        ranked_values(sorted_values(value_counts(train, columns, keep_missing=True)))
+        .groupBy("feature")
+        .agg(
+            F.expr(median).alias("fill"),
+            F.expr(percentile_sql(25, "present_total + gaps_total", filled_value_at)).alias("q1"),
+            F.expr(percentile_sql(75, "present_total + gaps_total", filled_value_at)).alias("q3"),
+        )
     )
-    keys = ["feature", "fill"]
     caps = {name: Cap(name) for name in columns}
-    for row in collect_bounded(with_fences(summarize(sorted_values(filled, keys), keys), reach), len(columns), "columns"):
+    for row in collect_bounded(with_fences(quartiles.where("fill IS NOT NULL"), reach), len(columns), "columns"):
         fences = (row["lower_fence"], row["upper_fence"]) if row["q1"] < row["q3"] else ()
         caps[row["feature"]] = Cap(row["feature"], row["fill"], *fences)
     return list(caps.values())

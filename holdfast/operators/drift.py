@@ -7,7 +7,7 @@ feature.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ PSI_DRIFTED = 0.20
 # Shares are raised to this floor so that an empty bin or unseen category has a finite effect.
 SMALLEST_SHARE = 1e-10
 
-_DECILES = {f"decile_{tenth}": 10 * tenth for tenth in range(1, 10)}
+_BINS = 10
+_ORDER = ("value", "category")
 
 
 class Comparison:
@@ -36,7 +37,7 @@ class Comparison:
         sides = baseline_counts.withColumnRenamed("n", "base").unionByName(
             production_counts.withColumnRenamed("n", "seen"), allowMissingColumns=True
         )
-        self._counts = sliced(sides.fillna(0, ["base", "seen"]), ["feature"], ["value", "category"])
+        self._counts = sliced(sides.fillna(0, ["base", "seen"]), ["feature"], _ORDER)
 
     @classmethod
     def of(
@@ -49,85 +50,36 @@ class Comparison:
         return cls(value_counts(baseline, shared), value_counts(production, shared, by, keep_missing=True), by)
 
     def kolmogorov_smirnov(self, alpha: float = SIGNIFICANCE) -> DataFrame:
-        """The exact two-sample distance of each numeric feature, with its limiting p-value.
-
-        Between two production values only the baseline's share moves, so the largest gap lies at a
-        production value or just below one.
-        """
-        numbers = self._counts.where("value IS NOT NULL")
-        placed = running_totals(numbers, ["feature"], ["value"], ["base"]).where("seen > 0 AND base_total > 0")
-        at_value = "abs(base_through / base_total - seen_through / seen_total)"
-        below_value = "abs(base_before / base_total - (seen_through - seen) / seen_total)"
-        scale = F.expr("sqrt(double(n_baseline) * n_production / (n_baseline + n_production))")
-        return (
-            running_totals(placed, self._keys, ["value"], ["seen"], counted=numbers.where("seen > 0"))
-            .groupBy(*self._keys)
-            .agg(
-                F.expr("max(base_total) AS n_baseline"),
-                F.expr("max(seen_total) AS n_production"),
-                F.expr(f"max(greatest({at_value}, {below_value})) AS statistic"),
-            )
-            .withColumn("p_value", kolmogorov_tail(F.col("statistic") * scale))
-            .withColumn("drift_detected", F.col("p_value") < alpha)
-        )
+        """The exact two-sample distance of each numeric feature, with its limiting p-value."""
+        tests = _tested(self._measure(), alpha).where("is_numeric")
+        return tests.select(*self._keys, "n_baseline", "n_production", "statistic", "p_value", "drift_detected")
 
     def chi_squared(self, alpha: float = SIGNIFICANCE) -> DataFrame:
         """The goodness of fit of each text feature to the baseline's shares, scaled by all of the group's rows."""
-        return (
-            self._category_sums(lambda expected, observed: (observed - expected) ** 2 / expected)
-            .withColumn("statistic", F.expr("n_rows * total"))
-            .withColumn("p_value", chi_squared_tail(F.col("statistic"), F.col("n_categories") - 1))
-            .withColumn("drift_detected", F.col("p_value") < alpha)
-            .drop("total")
-        )
+        tests = _tested(self._measure(), alpha).where("NOT is_numeric")
+        return tests.select(*self._keys, "n_rows", "n_categories", "statistic", "p_value", "drift_detected")
 
-    def stability_by_decile(self) -> DataFrame:
-        """The population stability index of each numeric feature, over bins at the baseline's deciles.
+    def stability(self) -> DataFrame:
+        """The population stability index of each feature.
 
-        Values beyond the baseline's range fall in no bin but still count in the shares.
+        Text has one bin per value on either side. Numbers have ``n_bins`` bins at the baseline's deciles, and
+        values beyond its range fall in no bin but still count in the shares.
         """
-        numbers = self._counts.where("value IS NOT NULL")
-        baseline = numbers.where("base > 0").withColumnRenamed("base", "n")
-        production = numbers.where("seen > 0").withColumnRenamed("seen", "n")
-        edges = summarize(baseline, percentiles=_DECILES).selectExpr(
-            "feature", f"array_distinct(array(min_value, {', '.join(_DECILES)}, max_value)) AS edges"
-        )
-        most_bins = len(_DECILES) + 1
-        passed = " + ".join(f"int(coalesce(value >= get(edges, {i}), false))" for i in range(1, most_bins))
-        bin_no = f"if(value BETWEEN edges[0] AND element_at(edges, -1), least({passed}, size(edges) - 2), NULL)"
-        shares = sqltext.array(f"sum(if(bin_no = {i}, n, 0)) / sum(n)" for i in range(most_bins))
-
-        def binned(side: DataFrame, keys: list[str], name: str) -> DataFrame:
-            return (
-                side.join(F.broadcast(edges), "feature")
-                .selectExpr(*keys, "n", "size(edges) - 1 AS n_bins", f"{bin_no} AS bin_no")
-                .groupBy(*keys, "n_bins")
-                .agg(F.expr(shares).alias(name))
-            )
-
-        terms = F.zip_with("expected", "observed", lambda expected, observed: _psi_term(_floored(expected), observed))
-        return (
-            binned(production, self._keys, "observed")
-            .join(F.broadcast(binned(baseline, ["feature"], "expected").drop("n_bins")), "feature")
-            .select(*self._keys, "n_bins", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("psi"))
-        )
-
-    def stability_by_category(self) -> DataFrame:
-        """The population stability index of each text feature, with one bin per value on either side."""
-        return self._category_sums(_psi_term).select(*self._keys, F.col("total").alias("psi"))
+        measured = self._measure(with_deciles=True)
+        return measured.selectExpr(*self._keys, "n_bins", "if(is_numeric, decile_psi, category_psi) AS psi")
 
     def report(self, alpha: float = SIGNIFICANCE) -> DataFrame:
-        """One row per group and feature with values on both sides. ``alert`` means a significant test or a high PSI."""
-        if not 0 < alpha < 1:
-            raise ValueError(f"the significance level must lie between 0 and 1, not {alpha}")
-        tests = self.kolmogorov_smirnov(alpha).withColumn("feature_type", F.lit("numeric"))
-        for more in (self.chi_squared(alpha).withColumn("feature_type", F.lit("categorical")), self.stability_by_decile()):
-            tests = tests.unionByName(more, allowMissingColumns=True)
-        columns = ("feature_type", "n_baseline", "n_production", "statistic", "p_value", "psi", "drift_detected")
-        return (
-            tests.groupBy(*self._keys)
-            .agg(*(F.max(name).alias(name) for name in columns))
-            .withColumn("alert", F.col("drift_detected") | F.coalesce(F.col("psi") > PSI_DRIFTED, F.lit(False)))
+        """Each feature's test and, for a number, its PSI. ``alert`` means a significant test or a high PSI."""
+        return _tested(self._measure(with_deciles=True), alpha).selectExpr(
+            *self._keys,
+            "if(is_numeric, 'numeric', 'categorical') AS feature_type",
+            "n_baseline",
+            "n_production",
+            "statistic",
+            "p_value",
+            "if(is_numeric, decile_psi, NULL) AS psi",
+            "drift_detected",
+            f"drift_detected OR decile_psi > {sqltext.number(PSI_DRIFTED)} AS alert",
         )
 
     def group_sizes(self) -> DataFrame:
@@ -135,46 +87,71 @@ class Comparison:
         per_feature = self._counts.where("seen > 0").groupBy(*self._keys).agg(F.sum("seen").alias("n"))
         return per_feature.groupBy(*self.by).agg(F.expr("zeroifnull(max(n)) AS n_rows"))
 
-    def _category_sums(self, term: Callable[[Column, Column], Column]) -> DataFrame:
-        """The ``total`` of ``term(baseline share, production share)`` over the categories on either side.
+    def _measure(self, *, with_deciles: bool = False) -> DataFrame:
+        """The distances of each group and feature that has values on both sides. Spark computes only those used.
 
-        Categories that a group lacks have no row in it. Their terms are those of all baseline categories at
-        a production share of 0, less the terms of the categories that the group does have.
+        The baseline goes through the aggregate as one more group, and then lends its sums to the others.
         """
-        baseline = self._counts.where("base > 0 AND category IS NOT NULL").select("feature", "category", "base")
-        sizes = baseline.groupBy("feature").agg(F.expr("sum(base) AS n_baseline"), F.expr("count(*) AS n_listed"))
-        listed = baseline.join(F.broadcast(sizes), "feature").withColumn("expected", F.expr("base / n_baseline"))
-        expected = _floored(F.col("expected"))
-        if_absent = F.when(F.col("expected").isNotNull(), term(expected, F.lit(0.0))).otherwise(0.0)
-        all_absent = listed.groupBy(*sizes.columns).agg(F.sum(if_absent).alias("all_absent"))
-
-        production = self._counts.where("seen > 0 AND value IS NULL").select(
-            F.struct(*self._keys).alias("_group"), "feature", "category", "seen"
+        sums = {
+            "is_numeric": "bool_or(value IS NOT NULL)",
+            "n_rows": "sum(seen)",
+            "n_baseline": "max(base_total)",
+            "n_production": "sum(present)",
+            # Between two production values only the baseline's share moves, so the largest gap lies at a
+            # production value or just below one.
+            "distance": """max(greatest(
+                abs(try_divide(base_through, base_total) - try_divide(present_through, present_total)),
+                abs(try_divide(base_before, base_total) - try_divide(present_through - present, present_total))))""",
+            "n_seen": "count(category)",
+            "n_listed": "count_if(is_listed)",
+        }
+        results = {"n_categories": f"int({_of_baseline('n_listed')} + n_seen - n_listed)"}
+        for name, term in {"misfit": _misfit_sql, "category_psi": _psi_sql}.items():
+            # A category that a group lacks has no row in it. Such categories add what all of the baseline's
+            # would add if they were absent, less that amount for the ones which the group does have.
+            sums[f"{name}_seen"] = f"sum(nvl2(category, {term('base_share', 'try_divide(present, present_total)')}, 0D))"
+            sums[f"{name}_absent"] = f"sum(if(is_listed, {term('base_share', '0D')}, 0D))"
+            lacking = f"greatest({_of_baseline(f'{name}_absent')} - {name}_absent, 0D)"
+            results[name] = f"{name}_seen + if(n_listed < {_of_baseline('n_listed')}, {lacking}, 0D)"
+
+        values = self._ranked_values()
+        if with_deciles:
+            values = self._with_bins(values)
+            shares = (f"try_divide(sum(if(bin_no = {i}, base + present, 0)), sum(base + present))" for i in range(_BINS))
+            sums |= {"n_bins": "max(n_bins)", "shares": sqltext.array(shares)}
+            terms = f"zip_with({_of_baseline('shares')}, shares, (r, q) -> {_psi_sql('r', 'q')})"
+            results["decile_psi"] = f"aggregate({terms}, 0D, (total, term) -> total + term)"
+        return (
+            values.groupBy("is_baseline", *self._keys)
+            .agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items()))
+            .selectExpr("*", *(f"{sql} AS {name}" for name, sql in results.items()))
+            .where("n_baseline > 0 AND n_production > 0")
         )
-        groups = production.groupBy("_group").agg(
-            F.expr("sum(seen) AS n_rows"), F.expr("sum(if(category IS NULL, 0, seen)) AS n_production")
+
+    def _ranked_values(self) -> DataFrame:
+        """The counts with the baseline's running totals at each value, and those of the row's own group."""
+        counts = self._counts.selectExpr(
+            "*", "base > 0 AS is_baseline", "if(value IS NULL AND category IS NULL, 0, seen) AS present"
         )
-        return (
-            production.where("category IS NOT NULL")
-            .join(listed.select("feature", "category", "expected"), ["feature", "category"], "left")
-            .join(groups, "_group")
-            .select("_group.*", "n_rows", "n_production", "seen", "expected")
-            .groupBy(*self._keys, "n_rows", "n_production")
-            .agg(
-                F.count("*").alias("n_seen"),
-                F.count("expected").alias("n_shared"),
-                F.sum(term(expected, F.expr("seen / n_production"))).alias("present"),
-                F.sum(if_absent).alias("not_absent"),
-            )
-            .join(F.broadcast(all_absent), "feature")
-            .selectExpr(
-                *self._keys,
-                "n_rows",
-                "n_baseline",
-                "n_production",
-                "int(n_listed + n_seen - n_shared) AS n_categories",
-                "present + if(n_shared = n_listed, 0D, greatest(all_absent - not_absent, 0D)) AS total",
-            )
+        placed = running_totals(counts, ["feature"], _ORDER, ["base"])
+        return running_totals(placed, self._keys, _ORDER, ["present"], counted=counts).selectExpr(
+            "*",
+            "try_divide(base_through - base_before, base_total) AS base_share",
+            "category IS NOT NULL AND base_through > base_before AS is_listed",
+        )
+
+    def _with_bins(self, values: DataFrame) -> DataFrame:
+        """Add ``n_bins`` and each number's ``bin_no``. A bin includes its lower edge, and the last one both."""
+        baseline = self._counts.where("base > 0 AND value IS NOT NULL").withColumnRenamed("base", "n")
+        deciles = {f"decile_{i}": 100 * i // _BINS for i in range(1, _BINS)}
+        edges = summarize(baseline, percentiles=deciles).selectExpr(
+            "feature", f"array_distinct(array(min_value, {', '.join(deciles)}, max_value)) AS edges"
+        )
+        passed = " + ".join(f"if(value >= get(edges, {i}), 1, 0)" for i in range(1, _BINS))
+        return values.join(F.broadcast(edges), "feature", "left").selectExpr(
+            "*",
+            "array_size(edges) - 1 AS n_bins",
+            f"if(value BETWEEN edges[0] AND element_at(edges, -1), least({passed}, size(edges) - 2), NULL) AS bin_no",
         )
 
 
@@ -218,9 +195,34 @@ def sketched_distance(
     )
 
 
-def _floored(share: Column) -> Column:
-    return F.greatest(share, F.lit(SMALLEST_SHARE))
+def _tested(measured: DataFrame, alpha: float) -> DataFrame:
+    """Add the ``statistic``, ``p_value`` and ``drift_detected`` of the test that suits each feature."""
+    if not 0 < alpha < 1:
+        raise ValueError(f"the significance level must lie between 0 and 1, not {alpha}")
+    scored = measured.selectExpr(
+        "*",
+        "if(is_numeric, distance, n_rows * misfit) AS statistic",
+        "distance * sqrt(double(n_baseline) * n_production / (n_baseline + n_production)) AS scaled_distance",
+    )
+    p_value = F.when(F.col("is_numeric"), kolmogorov_tail(F.col("scaled_distance"))).otherwise(
+        chi_squared_tail(F.col("statistic"), F.col("n_categories") - 1)
+    )
+    return scored.withColumn("p_value", p_value).withColumn("drift_detected", F.col("p_value") < alpha)
+
+
+def _of_baseline(column: str) -> str:
+    """SQL for the baseline group's value of a column. The window has one row per production group."""
+    return f"(max(if(is_baseline, {column}, NULL)) OVER (PARTITION BY feature))"
+
+
+def _floored_sql(share: str) -> str:
+    return f"greatest({share}, {sqltext.number(SMALLEST_SHARE)})"
+
+
+def _misfit_sql(expected: str, observed: str) -> str:
+    return f"pow({observed} - {_floored_sql(expected)}, 2) / {_floored_sql(expected)}"
 
 
-def _psi_term(expected: Column, observed: Column) -> Column:
-    return (_floored(observed) - expected) * F.log(_floored(observed) / expected)
+def _psi_sql(expected: str, observed: str) -> str:
+    expected, observed = _floored_sql(expected), _floored_sql(observed)
+    return f"({observed} - {expected}) * ln({observed} / {expected})"

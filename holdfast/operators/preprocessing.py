@@ -100,23 +100,18 @@ def _encodings(counts: DataFrame, features: Sequence[str], numeric: Sequence[str
 def _inputs(counts: DataFrame, features: Sequence[str], numeric: Sequence[str], subsets: int) -> DataFrame:
     """The unnumbered inputs of each subset of the rows, with their feature's ``position``, numbers first."""
     keys = [_SUBSET, "feature"]
-    counts = sliced(counts, keys, ["value", "category"])
-    gaps = counts.where("value IS NULL AND category IS NULL").selectExpr(*keys, "double(n) AS gaps")
-    summary = summarize(counts.where("value IS NOT NULL"), keys, {"median": 50})
+    no_rows = names_table(counts.sparkSession, "feature", numeric).selectExpr(
+        "feature", f"explode(sequence(0, {subsets - 1:d})) AS {_SUBSET}", "0L AS n"
+    )
+    counts = sliced(counts.unionByName(no_rows, allowMissingColumns=True), keys, ["value", "category"])
     # Filling adds a block of equal values, whose effect on mean and variance is known without a second pass.
-    gap_share, offset = "zeroifnull(gaps / (n_values + gaps))", "(median - mean_value)"
-    variance = f"(1 - {gap_share}) * (squares / n_values + {gap_share} * {offset} * {offset})"
-    numbers = (
-        names_table(counts.sparkSession, "feature", numeric)
-        .withColumn(_SUBSET, F.expr(f"explode(sequence(0, {subsets - 1:d}))"))
-        .join(F.broadcast(summary), keys, "left")
-        .join(F.broadcast(gaps), keys, "left")
-        .selectExpr(
-            *keys,
-            "coalesce(median, 0D) AS fill_number",
-            f"coalesce(mean_value + {gap_share} * {offset}, 0D) AS center",
-            f"if(min_value < max_value, sqrt({variance}), 1D) AS spread",
-        )
+    gap_share, offset = "try_divide(n_gaps, n_values + n_gaps)", "(median - mean_value)"
+    variance = f"(1 - {gap_share}) * (try_divide(squares, n_values) + {gap_share} * {offset} * {offset})"
+    numbers = summarize(counts.where(F.col("feature").isin(list(numeric))), keys, {"median": 50}).selectExpr(
+        *keys,
+        "coalesce(median, 0D) AS fill_number",
+        f"coalesce(mean_value + {gap_share} * {offset}, 0D) AS center",
+        f"if(min_value < max_value, sqrt({variance}), 1D) AS spread",
     )
     categories = counts.where("category IS NOT NULL")
     modes = categories.groupBy(*keys).agg(F.expr("min_by(category, (-n, category)) AS fill_text"))

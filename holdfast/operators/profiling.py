@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import sqltext
@@ -84,10 +84,14 @@ def readiness(table: DataFrame) -> DataFrame:
 
 
 def repetition(table: DataFrame) -> DataFrame:
-    """One row: ``n_rows``, and how many repeat an earlier row (``surplus_rows``) or id (``surplus_ids``)."""
+    """One row: ``n_rows``, and how many repeat an earlier row (``surplus_rows``) or id (``surplus_ids``).
+
+    A customer's rows are told apart by 128 bits of hash, so that only ids and hashes are shuffled.
+    """
     content = missing_to_null(table.drop(ROW_ORDER))
     return (
-        content.groupBy(*content.columns)
+        content.select(ID, _row_hash(content.columns).alias("forward"), _row_hash(content.columns[::-1]).alias("backward"))
+        .groupBy(ID, "forward", "backward")
         .agg(F.count("*").alias("_copies"))
         .groupBy(ID)
         .agg(F.sum("_copies").alias("n"), F.count("*").alias("n_distinct"))
@@ -180,16 +184,20 @@ def sketched_profile(table: DataFrame, columns: Sequence[str], by: Sequence[str]
 def fingerprint(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` and a 12-digit ``fingerprint`` of the content, whatever the order or numbering of its rows.
 
-    Row hashes are added exactly, so repeated rows do not cancel. A null flag goes in with every value,
-    because the hash would otherwise skip nulls and miss a value that moves to the next column.
+    Row hashes are added exactly, so repeated rows do not cancel.
     """
     content = table.drop(ROW_ORDER)
-    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(sqltext.quoted, sorted(content.columns)))
-    total = F.sum(F.expr(f"CAST(xxhash64({cells}) AS decimal(38, 0))"))
+    total = F.sum(_row_hash(sorted(content.columns)).cast("decimal(38, 0)"))
     digest = F.sha2(F.concat_ws(":", F.lit(",".join(sorted(content.columns))), F.count("*"), total), 256)
     return content.groupBy(*by).agg(F.count("*").alias("n_rows"), F.substring(digest, 1, 12).alias("fingerprint"))
 
 
+def _row_hash(columns: Sequence[str]) -> Column:
+    """A hash of the columns. It would skip nulls, and miss a value that moves next door, without their flags."""
+    cells = (f"{name}, {name} IS NULL" for name in map(sqltext.quoted, columns))
+    return F.expr(f"xxhash64({', '.join(cells)})")
+
+
 def _column_facts(table: DataFrame) -> DataFrame:
     """One row per column but the row order."""
     content = missing_to_null(table.drop(ROW_ORDER))

@@ -91,9 +91,8 @@ def stability_alerts(baseline: DataFrame, production: DataFrame, by: Sequence[st
     psi = F.col("psi")
     limits = first_match((F.col("feature") == name, F.lit(list(pair))) for name, pair in PSI_LIMITS.items())
     return (
-        comparison.stability_by_decile()
+        comparison.stability()
         .drop("n_bins")
-        .unionByName(comparison.stability_by_category())
         .withColumn("alert_level", alert_level(psi >= limits[0], psi >= limits[1]))
         .withColumn("retrain_trigger", F.max(psi).over(Window.partitionBy(*by)) >= RETRAIN_PSI)
     )

@@ -16,6 +16,11 @@ from holdfast.plans.lineage import checkpointed
 
 SLICE = "_slice"
 _PIECE = "_piece"
+_IS_WHOLE = "is_whole"
+
+# Spark's adaptive execution leaves this few slices only of a small table, for which the extra stages of
+# carrying totals between slices would cost more than they save.
+_FEW_SLICES = 4
 
 Order = Sequence[Column | str]
 
@@ -37,9 +42,13 @@ def first_per_key(table: DataFrame, keys: Sequence[str], order: Order) -> DataFr
 def sliced(table: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Number the slices. Tied rows share a slice, so count heavily tied rows per value first.
 
-    The range bounds come from a sample. The checkpoint fixes them for every later reader and retry.
+    The range bounds come from a sample. The checkpoint fixes them for every later reader and retry. A table
+    that turns out to be small becomes one slice, and the steps that follow then need no shuffle.
     """
-    return checkpointed(table.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+    slices = checkpointed(table.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+    if slices.rdd.getNumPartitions() > _FEW_SLICES:
+        return slices
+    return slices.coalesce(1).select(*table.columns, F.col(SLICE).bitwiseAND(0).alias(SLICE, metadata={_IS_WHOLE: True}))
 
 
 def running_totals(
@@ -52,22 +61,22 @@ def running_totals(
 
     The slices are read twice. If they are costly, give a cheaper table of the same rows as ``counted``.
     """
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    inside = Window.partitionBy(_PIECE).orderBy(*order)
-    ties = inside.rangeBetween(Window.currentRow, Window.currentRow)
-
-    carried, sums = [], []
+    if _is_whole(slices):
+        through = Window.partitionBy(SLICE, *keys).orderBy(*order)
+        whole = through.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rows, carried, totals = slices, dict.fromkeys(measures, 0), {name: F.sum(name).over(whole) for name in measures}
+    else:
+        through = Window.partitionBy(_PIECE).orderBy(*order)
+        rows = _with_slice_sums(slices, slices if counted is None else counted, keys, measures)
+        carried, totals = ({name: F.col(f"_{name}_{part}") for name in measures} for part in ("carried", "total"))
+
+    ties = through.rangeBetween(Window.currentRow, Window.currentRow)
+    sums = []
     for name in measures:
-        total = F.sum(name)
-        carried += [F.zeroifnull(total.over(earlier)).alias(f"_{name}"), total.over(whole).alias(f"{name}_total")]
-        through = F.col(f"_{name}") + total.over(inside)
-        sums += [(through - total.over(ties)).alias(f"{name}_before"), through.alias(f"{name}_through")]
-        sums.append(f"{name}_total")
-
-    source = slices if counted is None else counted
-    per_slice = source.groupBy(*keys, SLICE).agg(*(F.sum(name).alias(name) for name in measures))
-    return _join_pieces(slices, keys, per_slice, carried).select(*slices.columns, *sums)
+        running = F.sum(name).over(through) + carried[name]
+        before = running - F.sum(name).over(ties)
+        sums += [before.alias(f"{name}_before"), running.alias(f"{name}_through"), totals[name].alias(f"{name}_total")]
+    return rows.select(*slices.columns, *sums)
 
 
 def numbered(table: DataFrame, keys: Sequence[str], order: Order, rank: str) -> DataFrame:
@@ -86,6 +95,20 @@ def least_before(table: DataFrame, keys: Sequence[str], order: Order, value: Col
     return joined.select(*table.columns, F.least("_carried", F.min(value).over(inside)).alias(name))
 
 
+def _is_whole(slices: DataFrame) -> bool:
+    return slices.schema[SLICE].metadata.get(_IS_WHOLE, False)
+
+
+def _with_slice_sums(slices: DataFrame, counted: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Give each row its group's sums over the earlier slices and over all slices."""
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    per_slice = counted.groupBy(*keys, SLICE).agg(*(F.sum(name).alias(name) for name in measures))
+    carried = [F.zeroifnull(F.sum(name).over(earlier)).alias(f"_{name}_carried") for name in measures]
+    totals = [F.sum(name).over(whole).alias(f"_{name}_total") for name in measures]
+    return _join_pieces(slices, keys, per_slice, carried + totals)
+
+
 def _join_pieces(slices: DataFrame, keys: Sequence[str], per_slice: DataFrame, carried: list[Column]) -> DataFrame:
     """Join on group and slice as one struct: null keys match, and the window reuses the join's shuffle."""
     piece = F.struct(SLICE, *keys).alias(_PIECE)

@@ -5,7 +5,7 @@ Spark's ``percentile`` holds all of a group's distinct values in one task's memo
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,21 +25,38 @@ def summarize(
 ) -> DataFrame:
     """One row per group of :func:`sorted_values`, with a column for each named whole percentile.
 
-    The other columns are ``n_values``, ``min_value``, ``max_value``, ``mean_value`` and ``squares``, the
-    sum of squared distances from the mean. A percentile lies linearly between the two values around its
-    position, which is worked out in integers so that it never misses a value by a rounding error.
+    The other columns are ``n_values``, ``n_gaps`` (the count of null values), ``min_value``, ``max_value``,
+    ``mean_value`` and ``squares``, the sum of squared distances from the mean.
     """
-    ranked = running_totals(values.withColumn("mass", F.expr("value * n")), keys, ["value"], ["n", "mass"])
-    is_constant = "min(value) = max(value)"
+    is_constant, mean = "min(value) = max(value)", "try_divide(mass_total, present_total)"
     measures = [
-        "sum(n) AS n_values",
+        "sum(present) AS n_values",
+        "sum(gaps) AS n_gaps",
         "min(value) AS min_value",
         "max(value) AS max_value",
-        f"if({is_constant}, min(value), max(mass_total / n_total)) AS mean_value",
-        f"if({is_constant}, 0D, sum(n * pow(value - mass_total / n_total, 2))) AS squares",
+        f"if({is_constant}, min(value), max({mean})) AS mean_value",
+        f"if({is_constant}, 0D, sum(present * pow(value - {mean}, 2))) AS squares",
+        *(f"{percentile_sql(percent)} AS {name}" for name, percent in percentiles.items()),
     ]
-    for name, percentile in percentiles.items():
-        lower = f"min(if(n_through > ((n_total - 1) * {percentile:d}) div 100, value, NULL))"
-        upper = f"min(if(n_through > ((n_total - 1) * {percentile:d} + 99) div 100, value, NULL))"
-        measures.append(f"{lower} + ({upper} - {lower}) * ((sum(n) - 1) * {percentile:d} % 100 / 100D) AS {name}")
-    return ranked.groupBy(*keys).agg(*map(F.expr, measures))
+    return ranked_values(values, keys).groupBy(*keys).agg(*map(F.expr, measures))
+
+
+def ranked_values(values: DataFrame, keys: Sequence[str] = ("feature",)) -> DataFrame:
+    """:func:`sorted_values` with the running totals that the aggregates below read."""
+    measures = values.selectExpr("*", "nvl2(value, n, 0) AS present", "nvl2(value, 0, n) AS gaps", "value * n AS mass")
+    return running_totals(measures, keys, ["value"], ["present", "gaps", "mass"])
+
+
+def value_at_sql(position: str) -> str:
+    """An aggregate for the value at a position in sorted order, counted from 0, and null past the end."""
+    return f"min(if(present_through > {position}, value, NULL))"
+
+
+def percentile_sql(percent: int, count: str = "present_total", value_at: Callable[[str], str] = value_at_sql) -> str:
+    """An aggregate for a percentile, linear between the two values around its position.
+
+    The position is worked out in integers, so that it never misses a value by a rounding error.
+    """
+    hundredths = f"({count} - 1) * {percent:d}"
+    lower, upper = value_at(f"({hundredths} div 100)"), value_at(f"(({hundredths} + 99) div 100)")
+    return f"({lower} + ({upper} - {lower}) * (max({hundredths}) % 100 / 100D))"

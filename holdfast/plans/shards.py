@@ -36,7 +36,7 @@ def spread_evenly(rows: DataFrame, smallest: int = SMALLEST_SHARD) -> tuple[Data
     if not n_rows:
         raise ValueError("there are no rows to train on")
     count = max(math.ceil(n_rows / LARGEST_SHARD), min(math.ceil(n_rows / smallest), _EAGER_SHARDS))
-    return rows.repartition(count, ID).sortWithinPartitions(ID), count
+    return rows.repartition(count, F.xxhash64(ID)).sortWithinPartitions(ID), count
 
 
 class Shards:

@@ -66,7 +66,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, options: Mapping
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 
-def from_records(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
+def from_records(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: StructType | str) -> DataFrame:
     """A table of a few records, such as fitted weights or a run's metrics. Absent keys are null."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(fields)), fields).coalesce(1)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table."""
+    return from_records(spark, [], schema)

@@ -15,7 +15,7 @@ from holdfast.plans.long_form import value_counts
 from holdfast.schema import LOGGED_FEATURES
 from holdfast.sources import sinks
 from holdfast.streaming.results import ResultTable
-from holdfast.streaming.runner import CATCH_UP, Pace
+from holdfast.streaming.runner import CATCH_UP, Pace, computed
 
 WEEK = "week_start"
 
@@ -37,12 +37,13 @@ def follow_drift(baseline: DataFrame, log: DataFrame, folder: str, pace: Pace =
     results = ResultTable(spark, f"{folder}/results", StructType.fromDDL(_VERDICT_SCHEMA), [WEEK])
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        inputs = clean_values(batch.select(clock.utc_week("logged_at").alias(WEEK), "input_features.*"))
-        weeks = [row[WEEK] for row in collect_bounded(inputs.select(WEEK).distinct(), _WEEKS_IN_THE_CALENDAR, "weeks")]
-        if not weeks:
-            return
-        added = value_counts(inputs, LOGGED_FEATURES, [WEEK], keep_missing=True)
-        sinks.write_once(added, f"{folder}/counts/batch={batch_no}", partition_by=[WEEK])
+        with computed(batch):
+            inputs = clean_values(batch.select(clock.utc_week("logged_at").alias(WEEK), "input_features.*"))
+            weeks = [row[WEEK] for row in collect_bounded(inputs.select(WEEK).distinct(), _WEEKS_IN_THE_CALENDAR, "weeks")]
+            if not weeks:
+                return
+            added = value_counts(inputs, LOGGED_FEATURES, [WEEK], keep_missing=True)
+            sinks.write_once(added, f"{folder}/counts/batch={batch_no}", partition_by=[WEEK])
         counts = (
             spark.read.schema(added.schema)
             .parquet(f"{folder}/counts")

@@ -16,8 +16,8 @@ from holdfast.operators.cleaning import clean_values
 from holdfast.operators.validation import check_feedback, check_requests
 from holdfast.schema import ATTRIBUTES
 from holdfast.sources import folders, sinks
-from holdfast.sources.tables import from_records
-from holdfast.streaming.runner import CATCH_UP, Pace
+from holdfast.sources.tables import no_rows
+from holdfast.streaming.runner import CATCH_UP, Pace, computed
 
 _AUDIT_SCHEMA = """request_id bigint, timestamp timestamp, prediction_id string, probability double, prediction int,
     risk_level string, model_version string"""
@@ -86,10 +86,11 @@ def _log_or_quarantine(
     spark, log = checked.sparkSession, f"{folder}/log"
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        sinks.write_once(accepted(batch), f"{log}/{batch_no:010d}", "json")
-        sinks.write_once(rejected(batch), f"{folder}/quarantine/batch={batch_no}")
+        with computed(batch):
+            sinks.write_once(accepted(batch), f"{log}/{batch_no:010d}", "json")
+            sinks.write_once(rejected(batch), f"{folder}/quarantine/batch={batch_no}")
 
     pace.run(checked, append, folder)
     if not folders.children(spark, log):
-        return from_records(spark, [], schema)
+        return no_rows(spark, schema)
     return spark.read.options(recursiveFileLookup=True, **sinks.FORMAT_OPTIONS["json"]).json(log, schema)

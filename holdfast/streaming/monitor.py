@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions import clock
 from holdfast.plans.timeline import TICK
+from holdfast.sources.tables import no_rows
 from holdfast.streaming.results import ResultTable
 from holdfast.streaming.runner import CATCH_UP, Pace
 
@@ -53,14 +54,13 @@ class Monitor:
     def follow(self, events: DataFrame, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
         """Keep the results for a stream of events under ``folder``, and return them when the stream stops."""
         spark, counts = events.sparkSession, self.count(events)
+        results = ResultTable(spark, f"{folder}/results", self.report(no_rows(spark, counts.schema)).schema, self.keys)
         panes = ResultTable(spark, f"{folder}/panes", counts.schema, [TICK])
-        results = ResultTable(spark, f"{folder}/results", self.report(panes.read()).schema, self.keys)
 
         def update(changed: DataFrame, _batch_no: int) -> None:
             if not self.lookback:
                 results.upsert(self.report(changed))
-            elif (earliest := changed.agg(F.min(TICK)).first()[0]) is not None:
-                panes.upsert(changed)
+            elif (earliest := panes.upsert(changed).agg(F.min(TICK)).first()[0]) is not None:
                 results.upsert(self._results_from(panes.read(), earliest))
 
         pace.run(counts, update, folder, "update")

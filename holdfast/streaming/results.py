@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.plans.ordered import first_per_key
 from holdfast.sources import folders, sinks
+from holdfast.sources.tables import no_rows
 
 REVISION = "revision"
 COMPACT_AFTER = 64
@@ -43,21 +44,27 @@ class ResultTable:
         """The current rows."""
         revisions = self._live_revisions()
         if not revisions:
-            return self._spark.createDataFrame([], self._schema)
-        stored = self._spark.read.schema(StructType(list(self._schema)).add(REVISION, "long"))
-        rows = stored.parquet(*(f"{self._path}/{name}" for name in revisions))
+            return no_rows(self._spark, self._schema)
+        rows = self._rows_of(*revisions)
         return (rows if len(revisions) == 1 else self._merge(rows)).select(*self._schema.names)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or replace rows, of which there must be at most one per key."""
-        self._write(changes, _CHANGES)
+    def upsert(self, changes: DataFrame) -> DataFrame:
+        """Insert or replace rows, of which there must be at most one per key, and return them as stored."""
+        revision = self._write(changes, _CHANGES)
         if len(self._live_revisions()) > self._compact_after:
             self._write(self.read(), _WHOLE)
+        return self._rows_of(revision).drop(REVISION)
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str) -> str:
         number = 1 + max((int(name.partition("-")[0]) for name in self._live_revisions()), default=0)
+        revision = f"{number:010d}-{kind}"
         stamped = rows.select(*self._schema.names, F.lit(number).cast("long").alias(REVISION))
-        sinks.write_once(stamped, f"{self._path}/{number:010d}-{kind}")
+        sinks.write_once(stamped, f"{self._path}/{revision}")
+        return revision
+
+    def _rows_of(self, *revisions: str) -> DataFrame:
+        reader = self._spark.read.schema(StructType(list(self._schema)).add(REVISION, "long"))
+        return reader.parquet(*(f"{self._path}/{name}" for name in revisions))
 
     def _live_revisions(self) -> list[str]:
         names = folders.children(self._spark, self._path)
