@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.randomness import SEED
 from holdfast.jobs.inputs import log_lines
 from holdfast.operators.cleaning import pack_activity
 from holdfast.operators.validation import check_limits, check_requests
@@ -13,11 +16,28 @@ from holdfast.schema import BASIC_EXTRACT_TYPES, ID, MONTH, ROW_ORDER, SNAPSHOT_
 from holdfast.sources import extracts, logs
 from holdfast.sources.folders import output_folder
 from holdfast.sources.lines import read_lines
-from holdfast.sources.sinks import write_table
+from holdfast.sources.sinks import write_files, write_table
+from holdfast.sources.synthetic import DefectRates, synthetic_basic_customers, synthetic_customers, with_defects
 from holdfast.sources.tables import read_table, table_path
 
 
-def ingest_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_path: str | None = None) -> DataFrame:
+def generate_snapshot(spark: SparkSession, data_dir: str, *, customers: int = 50_000, seed: int = SEED) -> DataFrame:
+    """Start a data folder with an invented snapshot that has the usual defects. An existing snapshot is an error."""
+    snapshot = with_defects(synthetic_customers(spark, customers, date.today(), seed), DefectRates(), seed)
+    write_files(snapshot, table_path(data_dir, "subscribers"))
+    return read_table(spark, data_dir, "subscribers")
+
+
+def generate_basic_extract(spark: SparkSession, data_dir: str, *, customers: int = 10_000, seed: int = SEED) -> DataFrame:
+    """Write invented customers in the older layout to ``basic_extract.csv``."""
+    extract = synthetic_basic_customers(spark, customers, seed).drop(ROW_ORDER)
+    write_files(extract, f"{data_dir}/basic_extract.csv", "csv")
+    return extract
+
+
+def ingest_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_path: str | None = None
+) -> DataFrame:
     """Load a customer snapshot from CSV, by default ``subscribers.csv``, and make the output a data folder."""
     folder = output_folder(spark, output_dir)
     checked = extracts.check_lines(read_lines(spark, csv_path or f"{data_dir}/subscribers.csv"), SNAPSHOT_TYPES)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property, partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -157,14 +158,19 @@ class Experiment:
         by, ranking = ["model_name"], [name for name in runs if self.recipes[name].ranks]
         scores = scores.withColumn("probability", F.when(F.col("model_name").isin(ranking), F.col("probability")))
         test = scores.where(F.col(SPLIT) == "test")
-        quality = model_quality(scores, [*by, SPLIT]).select(*by, SPLIT, *QUALITY_METRICS, *OUTCOMES)
-        thresholds = best_threshold(test, by).selectExpr(
-            *by, "threshold_pct / 100 AS best_threshold", "net_value AS best_threshold_net_value"
-        )
-        gender_gaps = fairness.gaps(fairness.group_outcomes(test, by, self.splits, ["gender"]), by).selectExpr(
-            *by, "parity_gap AS dp_diff_gender", "equalized_odds_gap AS eo_diff_gender"
-        )
-        for table in (quality, thresholds, gender_gaps):
-            for row in collect_bounded(table, 3 * len(runs), "models and splits"):
-                run, split = runs[row.pop("model_name")], row.pop(SPLIT, "test")
-                run.metrics |= {name if split == "test" else f"{split}_{name}": value for name, value in row.items()}
+        gaps = fairness.gaps(fairness.group_outcomes(test, by, self.splits, ["gender"]), by)
+        tables = {
+            "quality": lambda: model_quality(scores, [*by, SPLIT]).select(*by, SPLIT, *QUALITY_METRICS, *OUTCOMES),
+            "threshold": lambda: best_threshold(test, by).selectExpr(
+                *by, "threshold_pct / 100 AS best_threshold", "net_value AS best_threshold_net_value"
+            ),
+            "gaps": lambda: gaps.selectExpr(*by, "parity_gap AS dp_diff_gender", "equalized_odds_gap AS eo_diff_gender"),
+        }
+
+        def collect(table: Callable[[], DataFrame]) -> list[dict]:
+            return collect_bounded(table(), 3 * len(runs), "models and splits")
+
+        measured = side_by_side(self._spark, {name: partial(collect, table) for name, table in tables.items()})
+        for row in chain.from_iterable(measured.values()):
+            run, split = runs[row.pop("model_name")], row.pop(SPLIT, "test")
+            run.metrics |= {name if split == "test" else f"{split}_{name}": value for name, value in row.items()}

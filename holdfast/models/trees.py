@@ -26,6 +26,8 @@ from holdfast.sources.tables import from_records
 
 Learner = RandomForestClassifier | GBTClassifier
 
+# Every partition builds and sends histograms for all open nodes, which is not worth it for fewer rows.
+_SMALLEST_PARTITION = 10_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -98,7 +100,7 @@ def importance_consensus(train: DataFrame, encoding: Encoding, trees: int = 50,
 def _labelled_vectors(train: DataFrame, encoding: Encoding) -> Iterator[DataFrame]:
     """Cached input for Spark ML, which also checkpoints its long lineages in the shared folder."""
     folders.shared_folder(train.sparkSession)
-    rows, _ = spread_evenly(train.select(ID, LABEL, *encoding.features))
+    rows, _ = spread_evenly(train.select(ID, LABEL, *encoding.features), _SMALLEST_PARTITION)
     vectors = input_vectors(rows, encoding, [LABEL]).select(
         F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES), array_to_vector(F.col("features")).alias("features")
     )

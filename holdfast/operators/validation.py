@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions import json, sqltext
 from holdfast.functions.text import PLAIN_DECIMAL
+from holdfast.plans.lineage import evaluated_once
 from holdfast.schema import ATTRIBUTES, NUMERIC_ATTRIBUTES, TEXT_ATTRIBUTES
 
 # Inclusive limits of the numeric attributes; None leaves a side open. The others must be at least 0.
@@ -52,17 +53,17 @@ def check_requests(requests: DataFrame) -> DataFrame:
     is not a JSON object. A number may also be sent as a plain decimal string or as a boolean.
     """
     payload, kept = F.col("payload"), [sqltext.quoted(name) for name in requests.columns]
-    is_object = json.object_keys(payload).isNotNull().alias("_is_object")
-    sent = requests.select("*", is_object).select("*", json.fields(payload, json.variants(ATTRIBUTES)))
+    keyed = requests.withColumn("_keys", evaluated_once(json.object_keys(payload)))
+    sent = keyed.select("*", json.fields(payload, json.variants(ATTRIBUTES)))
     typed = sent.selectExpr(
         *kept,
-        "_is_object",
+        "_keys",
         *(f"{name} AS _sent_{name}" for name in ATTRIBUTES),
         *(f"{_request_value_sql(name)} AS {name}" for name in ATTRIBUTES),
     )
     offenders = sqltext.array(f"if({_offends_sql(name)}, '{name}', NULL)" for name in sorted(ATTRIBUTES))
     return typed.selectExpr(
-        *kept, *ATTRIBUTES, f"if(_is_object, array_compact({offenders}), array('payload')) AS violations"
+        *kept, *ATTRIBUTES, f"nvl2(_keys, array_compact({offenders}), array('payload')) AS violations"
     ).withColumn("is_valid", F.size("violations") == 0)
 
 
@@ -91,5 +92,5 @@ def _request_value_sql(name: str) -> str:
 
 
 def _offends_sql(name: str) -> str:
-    wrong_type = f"{name} IS NULL AND _sent_{name} IS NOT NULL AND NOT is_variant_null(_sent_{name})"
+    wrong_type = f"{name} IS NULL AND array_contains(_keys, '{name}') AND NOT is_variant_null(_sent_{name})"
     return wrong_type if name in TEXT_ATTRIBUTES else f"{wrong_type} OR {_broken_rule_sql(name)} IS NOT NULL"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import io
+import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.plans.tasks import map_batches
+from holdfast.plans.tasks import map_batches, rows_as_lists
 from holdfast.schema import ID
 
 SMALLEST_SHARD = 5_000
@@ -20,7 +20,7 @@ LARGEST_SHARD = 100_000
 
 # Up to this many shards are kept small for the sake of parallelism; beyond it they grow to the largest size.
 _EAGER_SHARDS = 16
-_FAN_IN = 32
+_FAN_IN = 16
 _PACKED = "shard int, packed binary"
 
 Kernel = Callable[[int, pa.Table], Sequence[np.ndarray]]
@@ -63,8 +63,7 @@ class Shards:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for shard, packed in zip(batch["shard"].to_pylist(), batch["packed"], strict=True):
-                    rows = pa.ipc.open_stream(packed.as_py()).read_all()
-                    yield _packed_row(shard, _to_bytes(kernel(shard, rows)))
+                    yield _packed_row(shard, _to_bytes(kernel(shard, _deserialized(packed))))
 
         def add_up(parts: pa.Table) -> pa.Table:
             return pa.table(_packed_row(parts["parent"][0].as_py(), _to_bytes(_sum_of(parts))))
@@ -87,10 +86,7 @@ def add_arrays(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
 
 def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
-        sink = io.BytesIO()
-        with pa.ipc.new_stream(sink, held[0].schema) as stream:
-            stream.write_table(pa.Table.from_batches(held))
-        yield _packed_row(TaskContext.get().partitionId(), sink.getvalue())
+        yield _packed_row(TaskContext.get().partitionId(), _serialized(pa.Table.from_batches(held)))
 
 
 def _packed_row(shard: int, packed: bytes) -> pa.RecordBatch:
@@ -98,12 +94,30 @@ def _packed_row(shard: int, packed: bytes) -> pa.RecordBatch:
 
 
 def _to_bytes(arrays: Sequence[np.ndarray]) -> bytes:
-    sink = io.BytesIO()
-    np.savez(sink, *arrays)
-    return sink.getvalue()
+    """The arrays as the cells of a one-row Arrow table, compressed because counts are mostly zeros."""
+    cells = {str(i): rows_as_lists(np.reshape(array, (1, -1))) for i, array in enumerate(arrays)}
+    shapes = json.dumps([np.shape(array) for array in arrays])
+    return _serialized(pa.table(cells, metadata={"shapes": shapes}), "lz4")
+
+
+def _from_bytes(packed: pa.BinaryScalar) -> list[np.ndarray]:
+    cells = _deserialized(packed)
+    shapes = json.loads(cells.schema.metadata[b"shapes"])
+    return [np.asarray(cell[0].values).reshape(shape) for cell, shape in zip(cells.columns, shapes, strict=True)]
+
+
+def _serialized(table: pa.Table, compression: str | None = None) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _deserialized(packed: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(packed.as_buffer()).read_all()
 
 
 def _sum_of(parts: pa.Table) -> list[np.ndarray]:
     """Add in shard order, so that rounding does not depend on which task finished first."""
-    in_order = parts.sort_by("shard")["packed"]
-    return add_arrays(list(np.load(io.BytesIO(packed.as_py())).values()) for packed in in_order)
+    return add_arrays(map(_from_bytes, parts.sort_by("shard")["packed"]))

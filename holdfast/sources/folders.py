@@ -6,7 +6,6 @@ all. A replaced folder is kept under ``_earlier``; nothing here deletes anything
 
 from __future__ import annotations
 
-import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -26,8 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
     if configured:
-        system, path = _locate(spark, configured)
-        folder = system.makeQualified(path).toString()
+        folder = _qualified(spark, configured)
         if not (in_use or "").startswith(f"{folder}/"):
             context.setCheckpointDir(folder)
         return folder
@@ -75,7 +73,7 @@ def staging_folder(parent: str) -> str:
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Make a finished folder the ``target``, keeping whatever it replaces."""
     if exists(spark, target):
-        parent, name = posixpath.split(target)
+        parent, name = _parent_and_name(spark, target)
         _rename(spark, target, f"{parent}/_earlier/{name}/{_unique_name()}")
     _rename(spark, staged, target)
 
@@ -83,7 +81,7 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
 @contextmanager
 def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     """Give a path to write to, and publish it as ``target`` if the block finishes."""
-    staged = staging_folder(posixpath.dirname(target))
+    staged = staging_folder(_parent_and_name(spark, target)[0])
     yield staged
     publish(spark, staged, target)
 
@@ -95,6 +93,15 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def _qualified(spark: SparkSession, location: str) -> str:
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
+def _parent_and_name(spark: SparkSession, location: str) -> list[str]:
+    return _qualified(spark, location).rsplit("/", 1)
+
+
 def _locate(spark: SparkSession, location: str):
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))

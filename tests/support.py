@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import json
 import math
 import os
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -44,6 +48,28 @@ def keyed(table: DataFrame, *key: str) -> dict:
     return found
 
 
+def plan_of(table: DataFrame) -> str:
+    """A table's physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as shown:
+        table.explain()
+    return shown.getvalue()
+
+
+def json_object(text: str | None) -> dict | None:
+    """The object, if the text is exactly one."""
+    try:
+        parsed = json.loads(text)
+    except (TypeError, ValueError):
+        return None
+    return parsed if isinstance(parsed, dict) else None
+
+
+def roc_auc(labels, scores) -> float:
+    """The share of positive-negative pairs in the right order, ties counting half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
 def read_input(data_dir: str | Path, name: str) -> pa.Table:
     """An input table, without Spark."""
     return pq.read_table(Path(data_dir) / f"{name}.parquet")
