@@ -49,7 +49,8 @@ class KeyedLaws:
 
     def normal(self, mean: float, deviation: float) -> str:
         """A normal value, by the Box-Muller transform."""
-        return f"({number(mean)} + {number(deviation)} * sqrt({self.exponential(2)}) * cos({self.uniform(0, math.tau)}))"
+        standard = f"sqrt({self.exponential(2)}) * cos({self.uniform(0, math.tau)})"
+        return f"({number(mean)} + {number(deviation)} * {standard})"
 
     def exponential(self, mean: float) -> str:
         """An exponential value."""

@@ -74,7 +74,9 @@ def drift_report_from_logs(
     report = write_table(with_totals(tests, drift_ratio=F.expr("avg(int(alert))")), f"{folder}/drift_report")
 
     totals = report.selectExpr("count(*) AS features_checked", "count_if(alert) AS drift_alerts")
-    summary = write_table(totals.selectExpr("*", "drift_alerts > 0 AS should_retrain"), f"{folder}/drift_summary", "json")
+    summary = write_table(
+        totals.selectExpr("*", "drift_alerts > 0 AS should_retrain"), f"{folder}/drift_summary", "json"
+    )
     checked, alerts, should_retrain = summary.first()
     if should_retrain:
         logger.warning("%d of %d features have drifted; retraining is advised", alerts, checked)

@@ -70,7 +70,9 @@ def overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the models on held-out customers, overall and within each plan, and name the one that earns most."""
-    return comparison.segment_leaderboard(held_out_scores(spark, data_dir), cleaned_snapshot(spark, data_dir), "plan_type")
+    return comparison.segment_leaderboard(
+        held_out_scores(spark, data_dir), cleaned_snapshot(spark, data_dir), "plan_type"
+    )
 
 
 def group_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,9 @@ def generate_snapshot(spark: SparkSession, data_dir: str, *, customers: int = 50
     return read_table(spark, data_dir, "subscribers")
 
 
-def generate_basic_extract(spark: SparkSession, data_dir: str, *, customers: int = 10_000, seed: int = SEED) -> DataFrame:
+def generate_basic_extract(
+    spark: SparkSession, data_dir: str, *, customers: int = 10_000, seed: int = SEED
+) -> DataFrame:
     """Write invented customers in the older layout to ``basic_extract.csv``."""
     extract = synthetic_basic_customers(spark, customers, seed).drop(ROW_ORDER)
     write_files(extract, f"{data_dir}/basic_extract.csv", "csv")
@@ -69,8 +71,12 @@ def ingest_inference_lines(
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Say whether each scoring request is valid and which fields are not, and quarantine the invalid ones."""
     checked = check_requests(read_table(spark, data_dir, "score_requests").select("request_id", "payload").distinct())
-    verdicts = staged(checked.selectExpr("request_id", "is_valid", "violations", "if(is_valid, NULL, payload) AS payload"))
-    write_table(verdicts.where("NOT is_valid").drop("is_valid"), f"{output_folder(spark, output_dir)}/requests_quarantine")
+    verdicts = staged(
+        checked.selectExpr("request_id", "is_valid", "violations", "if(is_valid, NULL, payload) AS payload")
+    )
+    write_table(
+        verdicts.where("NOT is_valid").drop("is_valid"), f"{output_folder(spark, output_dir)}/requests_quarantine"
+    )
     return verdicts.drop("payload")
 
 

@@ -60,7 +60,9 @@ def labelled_predictions(spark: SparkSession, data_dir: str, *extra: str) -> Dat
     return match_outcomes(predictions, reports).withColumnRenamed("actual_churn", LABEL)
 
 
-def log_lines(spark: SparkSession, data_dir: str, kind: str, log_path: str | None, *, missing_ok: bool = False) -> DataFrame:
+def log_lines(
+    spark: SparkSession, data_dir: str, kind: str, log_path: str | None, *, missing_ok: bool = False
+) -> DataFrame:
     """The lines of the JSON-lines files at ``log_path`` or, without one, the archived lines of that kind."""
     if log_path:
         return read_lines(spark, log_path, missing_ok=missing_ok)

@@ -29,7 +29,8 @@ def service_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_summary(spark: SparkSession, data_dir: str, *, log_path: str | None = None) -> DataFrame:
     """Summarise the feedback log by type, reported accuracy and mean rating. An absent log is empty."""
-    return outcomes.summarize_feedback(feedback_records(log_lines(spark, data_dir, "feedback", log_path, missing_ok=True)))
+    lines = log_lines(spark, data_dir, "feedback", log_path, missing_ok=True)
+    return outcomes.summarize_feedback(feedback_records(lines))
 
 
 def rolling_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +47,8 @@ def fairness_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each month's served predictions against the fairness limits, using reported outcomes."""
     inputs = (f"input_features.{name}" for name in ("gender", "age", "region", "plan_type"))
     labelled = clean_values(labelled_predictions(spark, data_dir, *inputs))
-    by = ["month_start"]
-    return fairness.limit_checks(fairness.group_outcomes(labelled.withColumn(by[0], clock.utc_month("logged_at")), by), by)
+    monthly = labelled.withColumn("month_start", clock.utc_month("logged_at"))
+    return fairness.limit_checks(fairness.group_outcomes(monthly, ["month_start"]), ["month_start"])
 
 
 def campaign_variance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,8 @@ def fit_preprocessing(spark: SparkSession, data_dir: str, output_dir: str | None
 def encode_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode the monthly customers with what was learned from the snapshot alone, and store both."""
     folder = output_folder(spark, output_dir)
-    encoded = preprocessing.encode(cleaned_base(spark, data_dir), fit_preprocessing(spark, data_dir, folder), MONTHLY_KEY)
+    inputs = fit_preprocessing(spark, data_dir, folder)
+    encoded = preprocessing.encode(cleaned_base(spark, data_dir), inputs, MONTHLY_KEY)
     return write_table(encoded, f"{folder}/encoded_base")
 
 

@@ -13,7 +13,6 @@ from holdfast.models.scoring import score
 from holdfast.operators.classification import sweep_thresholds
 from holdfast.operators.cleaning import drop_repeated_keys
 from holdfast.operators.scorecards import BASIC_SCORECARD, FULL_SCORECARD
-from holdfast.plans.lineage import staged
 from holdfast.schema import BASIC_EXTRACT_TYPES, ID, MONTH
 from holdfast.sources import extracts
 from holdfast.sources.folders import output_folder
@@ -35,13 +34,15 @@ def monthly_priority_table(
     Each scored month replaces its own part of the history and of the CSV deliveries, which list the riskiest
     customers first. With ``training_dir``, the champion exported there is used.
     """
-    folder, scores = output_folder(spark, output_dir), monthly_scores(spark, data_dir, model_version, training_dir)
-    if month:
-        scores = scores.where(F.col(MONTH) == date.fromisoformat(f"{month}-01"))
-    scores = staged(scores.withColumn("scored_at", F.lit(datetime.now(UTC))))
-    write_partitions(scores, f"{folder}/priority_history", MONTH)
-    write_partitions(scores.orderBy(MONTH, F.desc("churn_probability"), ID), f"{folder}/priority_deliveries", MONTH, "csv")
-    return scores
+    folder = output_folder(spark, output_dir)
+    is_wanted = F.col(MONTH) == date.fromisoformat(f"{month}-01") if month else F.lit(True)
+    scores = monthly_scores(spark, data_dir, model_version, training_dir).where(is_wanted)
+    now = F.lit(datetime.now(UTC))
+    history = write_partitions(scores.withColumn("scored_at", now), f"{folder}/priority_history", MONTH)
+    scored = history.where(is_wanted & (F.col("scored_at") == now))
+    riskiest_first = scored.orderBy(MONTH, F.desc("churn_probability"), ID)
+    write_partitions(riskiest_first, f"{folder}/priority_deliveries", MONTH, "csv")
+    return scored
 
 
 def network_scores(spark: SparkSession, data_dir: str, *, model_version: str = "network_v1") -> DataFrame:
@@ -63,27 +64,27 @@ def basic_risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the contact threshold at which the rule scorecard earns most: the bar that a model has to clear."""
-    scored = FULL_SCORECARD.score(cleaned_snapshot(spark, data_dir)).withColumnRenamed("risk_probability", "probability")
-    return sweep_thresholds(scored, []).drop("n_rows")
+    scored = FULL_SCORECARD.score(cleaned_snapshot(spark, data_dir))
+    return sweep_thresholds(scored.withColumnRenamed("risk_probability", "probability"), []).drop("n_rows")
 
 
 def linear_attributions(spark: SparkSession, data_dir: str, *, model_version: str = BATCH_MODEL) -> DataFrame:
     """Explain each monthly customer's linear score as one contribution per input."""
     model = served_model(spark, data_dir, model_version)
-    return attribution.linear_shapley(cleaned_base(spark, data_dir), model, MONTHLY_KEY)
+    return attribution.explain(cleaned_base(spark, data_dir), model, MONTHLY_KEY)
 
 
 def top_attributions(spark: SparkSession, data_dir: str, *, model_version: str = BATCH_MODEL) -> DataFrame:
-    """List the ten inputs that move each month's linear scores most, and in which direction."""
+    """List the ten inputs that move each month's scores most, and in which direction."""
     model = served_model(spark, data_dir, model_version)
-    explained = attribution.linear_shapley(cleaned_base(spark, data_dir), model, MONTHLY_KEY)
+    explained = attribution.explain(cleaned_base(spark, data_dir), model, MONTHLY_KEY)
     return attribution.strongest_inputs(explained, model.encoding, [MONTH])
 
 
 def tree_attributions(spark: SparkSession, data_dir: str, *, model_version: str = "trees_v1") -> DataFrame:
     """Explain each monthly customer's tree-ensemble score with exact Shapley values."""
     model = served_model(spark, data_dir, model_version)
-    return attribution.tree_shapley(cleaned_base(spark, data_dir), model, MONTHLY_KEY)
+    return attribution.explain(cleaned_base(spark, data_dir), model, MONTHLY_KEY)
 
 
 def network_attributions(spark: SparkSession, data_dir: str, *, model_version: str = "network_v1") -> DataFrame:

@@ -164,7 +164,9 @@ class Experiment:
             "threshold": lambda: best_threshold(test, by).selectExpr(
                 *by, "threshold_pct / 100 AS best_threshold", "net_value AS best_threshold_net_value"
             ),
-            "gaps": lambda: gaps.selectExpr(*by, "parity_gap AS dp_diff_gender", "equalized_odds_gap AS eo_diff_gender"),
+            "gaps": lambda: gaps.selectExpr(
+                *by, "parity_gap AS dp_diff_gender", "equalized_odds_gap AS eo_diff_gender"
+            ),
         }
 
         def collect(table: Callable[[], DataFrame]) -> list[dict]:

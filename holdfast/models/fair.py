@@ -8,6 +8,7 @@ All rows take part; only a few numbers per cell leave the tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,6 +28,8 @@ _PRICE_BOUND = 2.0
 _STEP = 2.5
 _FIT_TOLERANCE = 1e-5
 
+_CellOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class FairnessSettings:
@@ -79,14 +82,16 @@ def _cells(attribute: str, groups: list[str], rows: pa.RecordBatch) -> tuple[np.
     return np.asarray(found.fill_null(len(groups))), np.asarray(rows[LABEL])
 
 
-def _priced_targets(cell_of, prices: np.ndarray, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _priced_targets(cell_of: _CellOf, prices: np.ndarray, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The cheaper prediction as each row's label, weighted by how much cheaper it is."""
     group, label = cell_of(rows)
     cost_of_selecting = 1 - 2 * label + prices[group, label]
     return (cost_of_selecting < 0).astype(float), np.abs(cost_of_selecting)
 
 
-def _selections(cell_of, shape: tuple[int, int], model: LinearModel, _shard: int, rows: pa.Table) -> list[np.ndarray]:
+def _selections(
+    cell_of: _CellOf, shape: tuple[int, int], model: LinearModel, _shard: int, rows: pa.Table
+) -> list[np.ndarray]:
     """The rows of each cell, and how many of them the model selects."""
 
     def count(batch: pa.RecordBatch) -> list[np.ndarray]:

@@ -2,23 +2,30 @@
 
 A grid search is some 180 fits, and Spark ML takes about 75 passes for each. With the hundred or so inputs of
 a churn model, Newton's method needs about eight, and all models can share them. Every task returns the
-loss, gradient and curvature of its rows; those sums do not grow with the data.
+loss, gradient and curvature of its rows; those sums do not grow with the data. They do grow with the square
+of the number of inputs, so wider models are left to Spark ML.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.models.encoding import Encoding, Input
 from holdfast.models.families import LinearModel
+from holdfast.plans.lineage import cached
 from holdfast.plans.shards import Shards, add_arrays
+from holdfast.plans.tasks import map_batches, rows_as_lists
 from holdfast.schema import ID, LABEL
 from holdfast.sources.tables import from_records
 
@@ -26,6 +33,7 @@ logger = logging.getLogger(__name__)
 
 TOLERANCE = 1e-7
 MAX_PASSES = 100
+MAX_NEWTON_INPUTS = 400
 _LASSO_STEPS = 200
 
 Targets = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
@@ -112,6 +120,8 @@ class Solution:
 
 def solve(shards: Shards, problems: Sequence[Problem], tolerance: float = TOLERANCE) -> list[Solution]:
     """Fit every model of every problem. A problem drops out of the passes once it has converged."""
+    if any(len(problem.encoding) > MAX_NEWTON_INPUTS for problem in problems):
+        return [_solve_with_spark_ml(shards.rows, problem, tolerance) for problem in problems]
     solutions = [Solution(problem) for problem in problems]
     for passes in range(MAX_PASSES):
         open_solutions = [solution for solution in solutions if not solution.is_within(tolerance)]
@@ -145,9 +155,35 @@ def coefficient_table(train: DataFrame, encoding: Encoding, strength: float = 1.
     return from_records(train.sparkSession, records, schema)
 
 
+def _solve_with_spark_ml(rows: DataFrame, problem: Problem, tolerance: float) -> Solution:
+    def weighted_inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            label, weight = problem.targets(batch)
+            features = rows_as_lists(problem.encoding.matrix(batch))
+            yield pa.record_batch({"label": label.astype(float), "weight": weight, "features": features})
+
+    examples = map_batches(rows, weighted_inputs, "label double, weight double, features array<double>")
+    solution = Solution(problem)
+    with cached(examples.withColumn("features", array_to_vector(F.col("features")))) as vectors:
+        total_weight = vectors.agg(F.sum("weight")).first()[0]
+        for (i, strength), (j, ratio) in product(enumerate(problem.strengths), enumerate(problem.l1_ratios)):
+            fitted = LogisticRegression(
+                weightCol="weight",
+                regParam=1 / (strength * total_weight),
+                elasticNetParam=ratio,
+                standardization=False,
+                maxIter=20 * MAX_PASSES,
+                tol=tolerance,
+            ).fit(vectors)
+            solution.coefficients[i, j] = [*fitted.coefficients.toArray(), fitted.intercept]
+            solution.objective[i, j] = fitted.summary.objectiveHistory[-1] * total_weight
+    return solution
+
+
 def _shard_sums(trials: list[tuple[Problem, np.ndarray]], _shard: int, rows: pa.Table) -> list[np.ndarray]:
     return add_arrays(
-        [array for problem, trial in trials for array in _batch_sums(problem, trial, batch)] for batch in rows.to_batches()
+        [array for problem, trial in trials for array in _batch_sums(problem, trial, batch)]
+        for batch in rows.to_batches()
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -28,6 +29,7 @@ logger = logging.getLogger(__name__)
 
 _MEAN_DECAY, _SQUARE_DECAY, _ADAM_EPSILON = 0.9, 0.999, 1e-8
 _NORM_MOMENTUM = 0.1
+_BATCHES_AT_A_TIME = 16
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,8 @@ def fit_network(
             """One pass gives the validation loss of a state, and the next state with its training loss."""
             sums = shards.total(partial(_shard_epoch, state, encoding, widths, settings, epoch, rate))
             (n_held, held_loss, n_train, train_loss), *weighted = sums
-            return held_loss / n_held if n_held else None, _State(*(part / n_train for part in weighted)), train_loss / n_train
+            averaged = _State(*(part / n_train for part in weighted))
+            return (held_loss / n_held if n_held else None), averaged, train_loss / n_train
 
         rate, history = settings.learning_rate, []
         _, state, train_loss = validate_and_train(_initial_state(widths, settings.seed), 1, rate)
@@ -105,8 +108,9 @@ def fit_network(
 
 def _shapes(widths: tuple[int, ...]) -> list[list[tuple[int, ...]]]:
     """The shape of each part of each layer. The last layer has no normalisation."""
-    pairs = list(pairwise(widths))
-    return [[(wide, deep), (wide,), *[(wide if i < len(pairs) - 1 else 0,)] * 4] for i, (deep, wide) in enumerate(pairs)]
+    *hidden, (last_inputs, outputs) = pairwise(widths)
+    normalized = [[(units, inputs)] + [(units,)] * 5 for inputs, units in hidden]
+    return [*normalized, [(outputs, last_inputs), (outputs,)] + [(0,)] * 4]
 
 
 def _layers(flat: np.ndarray, widths: tuple[int, ...]) -> tuple[Layer, ...]:
@@ -145,9 +149,9 @@ def _shard_epoch(
     """Row counts and summed losses, then the state after this shard's epoch times its number of training rows."""
     values, mean, square = (part.astype(np.float32) for part in state[:3])
     layers, steps = _layers(values, widths), float(state.steps)
-    inputs = np.ascontiguousarray(encoding.matrix(rows, np.float32))
-    labels, is_held = np.asarray(rows[LABEL], dtype=np.float32), np.asarray(rows["is_validation"])
-    held_loss = _summed_loss(Network(encoding, layers).probability(inputs[is_held]), labels[is_held])
+    is_held, before = np.asarray(rows["is_validation"]), Network(encoding, layers)
+    held_batches = _batches(rows, np.flatnonzero(is_held), encoding, settings.batch_size)
+    held_loss = sum(_summed_loss(before.probability(inputs), labels) for inputs, labels in held_batches)
 
     decay = np.full_like(values, settings.weight_decay)
     for layer in _layers(decay, widths):
@@ -155,19 +159,30 @@ def _shard_epoch(
 
     random = np.random.default_rng([settings.seed, epoch, shard])
     order, train_loss = random.permutation(np.flatnonzero(~is_held)), 0.0
-    for start in range(0, len(order), settings.batch_size):
-        batch = order[start : start + settings.batch_size]
+    for inputs, labels in _batches(rows, order, encoding, settings.batch_size):
         gradient = decay * values
-        train_loss += _backpropagate(layers, _layers(gradient, widths), inputs[batch], labels[batch], settings.dropout, random)
+        train_loss += _backpropagate(layers, _layers(gradient, widths), inputs, labels, settings.dropout, random)
         steps += 1
         mean += (1 - _MEAN_DECAY) * (gradient - mean)
         square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-        values -= rate / (1 - _MEAN_DECAY**steps) * mean / (np.sqrt(square / (1 - _SQUARE_DECAY**steps)) + _ADAM_EPSILON)
+        scale = np.sqrt(square / (1 - _SQUARE_DECAY**steps)) + _ADAM_EPSILON
+        values -= rate / (1 - _MEAN_DECAY**steps) * mean / scale
 
     counts = np.array([is_held.sum(), held_loss, len(order), train_loss])
     return [counts, *(np.asarray(part, dtype=np.float64) * len(order) for part in (values, mean, square, steps))]
 
 
+def _batches(
+    rows: pa.Table, order: np.ndarray, encoding: Encoding, size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Inputs and labels in that order. Only a few batches are encoded at a time."""
+    for first in range(0, len(order), size * _BATCHES_AT_A_TIME):
+        piece = rows.take(order[first : first + size * _BATCHES_AT_A_TIME])
+        inputs, labels = encoding.matrix(piece, np.float32), np.asarray(piece[LABEL], dtype=np.float32)
+        for start in range(0, len(labels), size):
+            yield inputs[start : start + size], labels[start : start + size]
+
+
 def _backpropagate(
     layers: tuple[Layer, ...],
     gradients: tuple[Layer, ...],
@@ -176,7 +191,7 @@ def _backpropagate(
     dropout: float,
     random: np.random.Generator,
 ) -> float:
-    """Add one batch's mean-loss gradient to ``gradients``, update the running statistics, and return its summed loss."""
+    """Add a batch's mean-loss gradient to ``gradients``, update the running statistics and return its summed loss."""
     n, trail = len(labels), []
     for layer in layers[:-1]:
         linear = signal @ layer.matrix.T + layer.bias

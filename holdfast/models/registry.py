@@ -37,7 +37,8 @@ class Run:
     @property
     def run_id(self) -> str:
         """32 hex digits."""
-        return hashlib.sha256(json.dumps([self.name, self.params], sort_keys=True, default=str).encode()).hexdigest()[:32]
+        identity = json.dumps([self.name, self.params], sort_keys=True, default=str)
+        return hashlib.sha256(identity.encode()).hexdigest()[:32]
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,9 @@ class Registry:
             }
             for run in runs
         ]
-        sinks.write_partitions(from_records(self._spark, records, SCHEMAS["model_runs"]), self._runs, "run_id", replace=False)
+        sinks.write_partitions(
+            from_records(self._spark, records, SCHEMAS["model_runs"]), self._runs, "run_id", replace=False
+        )
 
     def runs(self) -> DataFrame:
         """Every recorded run."""

@@ -31,7 +31,9 @@ def score(customers: DataFrame, model: Model, keep: Sequence[str], key: str = ID
     elif isinstance(model, LinearModel):
         scored = customers.select(*keep, sigmoid(F.expr(_margin_sql(model))).alias("probability"))
     else:
-        scored = map_inputs(customers, model.encoding, keep, lambda x: [model.probability(x)], {"probability": "double"})
+        scored = map_inputs(
+            customers, model.encoding, keep, lambda x: [model.probability(x)], {"probability": "double"}
+        )
 
     if isinstance(model, Mixture):
         return scored.withColumn("prediction", (keyed_uniform("mixture", key) < probability).cast("int"))

@@ -50,8 +50,11 @@ def load_model(spark: SparkSession, path: str, version: str | None = None) -> Mo
         raise ModelNotFound(f"expected one model of version {version} at {path}, found {found.num_rows or 'none'}")
 
     record = found.drop_columns("nodes").to_pylist()[0]
-    encoding, intercept, weights = Encoding.from_records(record["inputs"]), record["intercept"], np.array(record["weights"])
-    layers = tuple(Layer(**{name: np.array(values or []) for name, values in layer.items()}) for layer in record["layers"])
+    encoding = Encoding.from_records(record["inputs"])
+    intercept, weights = record["intercept"], np.array(record["weights"])
+    layers = tuple(
+        Layer(**{name: np.array(values or []) for name, values in layer.items()}) for layer in record["layers"]
+    )
     match record["family"]:
         case "linear":
             return LinearModel(encoding, weights, intercept)
@@ -99,7 +102,9 @@ def _parameters(model: Model) -> dict[str, object]:
             family = "trees" if model.is_boosted else "forest"
             return {"family": family, "intercept": model.intercept, "nodes": _node_records(model)}
         case Network():
-            layers = [{part.name: getattr(layer, part.name).tolist() for part in fields(Layer)} for layer in model.layers]
+            layers = [
+                {part.name: getattr(layer, part.name).tolist() for part in fields(Layer)} for layer in model.layers
+            ]
             return {"family": "network", "layers": layers}
         case Mixture():
             members = {"matrix": model.weights.tolist(), "bias": model.intercepts.tolist()}

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
@@ -17,6 +15,7 @@ from holdfast.models.encoding import Encoding
 from holdfast.models.families import TreeEnsemble
 from holdfast.models.scoring import input_vectors
 from holdfast.models.store import ensemble_from_nodes
+from holdfast.plans.lineage import cached
 from holdfast.plans.ordered import top_per_key
 from holdfast.plans.shards import spread_evenly
 from holdfast.plans.tasks import side_by_side
@@ -49,7 +48,7 @@ def fit_ensemble(train: DataFrame, encoding: Encoding, learner: Learner) -> Tree
     The number of nodes is bounded by the number and depth of the trees, not by the data.
     """
     spark = train.sparkSession
-    with _labelled_vectors(train, encoding) as vectors:
+    with cached(_labelled_vectors(train, encoding)) as vectors:
         fitted = learner.fit(vectors)
     saved = folders.new_folder(spark)
     fitted.save(saved)
@@ -59,7 +58,8 @@ def fit_ensemble(train: DataFrame, encoding: Encoding, learner: Learner) -> Tree
         # Spark ML's boosted trees add up to half the log-odds.
         leaf_value = f"2 * prediction * {sqltext.array(map(sqltext.number, fitted.treeWeights))}[treeID]"
     else:
-        leaf_value = f"zeroifnull(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])) / {fitted.getNumTrees}"
+        churn_share = "zeroifnull(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]))"
+        leaf_value = f"{churn_share} / {fitted.getNumTrees}"
     nodes = (
         spark.read.parquet(f"{saved}/data")
         .select("treeID", "nodeData.*")
@@ -80,7 +80,7 @@ def fit_ensemble(train: DataFrame, encoding: Encoding, learner: Learner) -> Tree
 def importance_consensus(train: DataFrame, encoding: Encoding, trees: int = 50, top: int = 10) -> DataFrame:
     """Each input's share of the impurity reduction in a forest and in boosted trees, and whether both rank it high."""
     learners = {"forest": forest(trees, depth=10), "boosting": boosting(trees, depth=4, rate=0.1)}
-    with _labelled_vectors(train, encoding) as vectors:
+    with cached(_labelled_vectors(train, encoding)) as vectors:
         fitted = side_by_side(train.sparkSession, {name: partial(one.fit, vectors) for name, one in learners.items()})
     shares = {f"{name}_importance": model.featureImportances.toArray() for name, model in fitted.items()}
     inputs = from_records(
@@ -96,15 +96,10 @@ def importance_consensus(train: DataFrame, encoding: Encoding, trees: int = 50,
     return inputs.withColumn(f"in_both_top{top}", F.greatest("forest_rank", "boosting_rank") <= top)
 
 
-@contextmanager
-def _labelled_vectors(train: DataFrame, encoding: Encoding) -> Iterator[DataFrame]:
-    """Cached input for Spark ML, which also checkpoints its long lineages in the shared folder."""
+def _labelled_vectors(train: DataFrame, encoding: Encoding) -> DataFrame:
+    """Input for Spark ML, which also checkpoints its long lineages in the shared folder."""
     folders.shared_folder(train.sparkSession)
     rows, _ = spread_evenly(train.select(ID, LABEL, *encoding.features), _SMALLEST_PARTITION)
-    vectors = input_vectors(rows, encoding, [LABEL]).select(
+    return input_vectors(rows, encoding, [LABEL]).select(
         F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES), array_to_vector(F.col("features")).alias("features")
     )
-    try:
-        yield vectors.persist()
-    finally:
-        vectors.unpersist()

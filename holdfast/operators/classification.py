@@ -50,7 +50,10 @@ def class_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         classes.selectExpr("*", "stack(3, class, 1L, 'macro', 1L, 'weighted', support) AS (report_row, weight)")
         .groupBy(*by, "report_row")
         .agg(
-            *(F.expr(f"try_divide(sum(weight * zeroifnull({sql})), sum(weight)) AS {name}") for name, sql in measures.items()),
+            *(
+                F.expr(f"try_divide(sum(weight * zeroifnull({sql})), sum(weight)) AS {name}")
+                for name, sql in measures.items()
+            ),
             F.sum("support").alias("support"),
         )
     )
@@ -93,7 +96,9 @@ def sweep_thresholds(
         .selectExpr(*by, "n_rows", "churners", "inline(points)")
         .selectExpr(*by, "n_rows", "threshold_pct", "tp", "fp", "churners - tp AS fn", "tp + fp AS contacted")
         .withColumns({"f1": confusion.f1(), "net_value": campaign.net_value()})
-        .withColumns({"value_per_customer": F.expr("net_value / n_rows"), "is_best": F.row_number().over(best_first) == 1})
+        .withColumns(
+            {"value_per_customer": F.expr("net_value / n_rows"), "is_best": F.row_number().over(best_first) == 1}
+        )
     )
 
 

@@ -11,6 +11,7 @@ from holdfast.functions import confusion
 from holdfast.functions.labels import EVERYONE, UNKNOWN
 from holdfast.functions.numbers import settled
 from holdfast.operators.ranking import model_quality, outcomes_by_score, quality_from_counts
+from holdfast.plans.lookup import salted_lookup
 from holdfast.schema import ID, SPLIT
 
 # How far train ROC AUC may exceed test ROC AUC before a model counts as having memorised its rows.
@@ -45,9 +46,9 @@ def segment_leaderboard(scored: DataFrame, customers: DataFrame, dimension: str)
     """Rank the models by ROC AUC, overall and in each segment, and mark the one that earns most there."""
     by = ["segment", "model_name"]
     segments = F.array(F.lit(EVERYONE), F.coalesce(dimension, F.lit(UNKNOWN)))
+    per_customer = outcomes_by_score(scored, [ID, "model_name"])
     counts = (
-        outcomes_by_score(scored, [ID, "model_name"])
-        .join(customers.select(ID, dimension), ID, "left")
+        salted_lookup(per_customer, customers.select(ID, dimension), [ID], ["probability"])
         .withColumn("segment", F.explode(segments))
         .groupBy(*by, "probability")
         .agg(*confusion.sum_outcomes())

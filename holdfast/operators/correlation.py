@@ -22,7 +22,8 @@ from holdfast.plans.tasks import map_batches
 
 COLLINEAR = 0.7
 
-_PARTIAL_SCHEMA = "a int, b int, n bigint, mean_a double, mean_b double, squares_a double, squares_b double, products double"
+_PARTIAL_SCHEMA = """a int, b int, n bigint, mean_a double, mean_b double,
+    squares_a double, squares_b double, products double"""
 
 
 class _Moments(NamedTuple):

@@ -109,7 +109,7 @@ class Comparison:
         for name, term in {"misfit": _misfit_sql, "category_psi": _psi_sql}.items():
             # A category that a group lacks has no row in it. Such categories add what all of the baseline's
             # would add if they were absent, less that amount for the ones which the group does have.
-            sums[f"{name}_seen"] = f"sum(nvl2(category, {term('base_share', 'try_divide(present, present_total)')}, 0D))"
+            sums[f"{name}_seen"] = f"sum(nvl2(category, {term('base_share', 'own_share')}, 0D))"
             sums[f"{name}_absent"] = f"sum(if(is_listed, {term('base_share', '0D')}, 0D))"
             lacking = f"greatest({_of_baseline(f'{name}_absent')} - {name}_absent, 0D)"
             results[name] = f"{name}_seen + if(n_listed < {_of_baseline('n_listed')}, {lacking}, 0D)"
@@ -117,7 +117,9 @@ class Comparison:
         values = self._ranked_values()
         if with_deciles:
             values = self._with_bins(values)
-            shares = (f"try_divide(sum(if(bin_no = {i}, base + present, 0)), sum(base + present))" for i in range(_BINS))
+            shares = (
+                f"try_divide(sum(if(bin_no = {i}, base + present, 0)), sum(base + present))" for i in range(_BINS)
+            )
             sums |= {"n_bins": "max(n_bins)", "shares": sqltext.array(shares)}
             terms = f"zip_with({_of_baseline('shares')}, shares, (r, q) -> {_psi_sql('r', 'q')})"
             results["decile_psi"] = f"aggregate({terms}, 0D, (total, term) -> total + term)"
@@ -137,6 +139,7 @@ class Comparison:
         return running_totals(placed, self._keys, _ORDER, ["present"], counted=counts).selectExpr(
             "*",
             "try_divide(base_through - base_before, base_total) AS base_share",
+            "try_divide(present, present_total) AS own_share",
             "category IS NOT NULL AND base_through > base_before AS is_listed",
         )
 
@@ -183,7 +186,9 @@ def sketched_distance(
         grouped = values.groupBy(*keys).agg(F.expr(sketches).alias("sketches"))
         return grouped.selectExpr(*keys, "inline(sketches)").where(f"n_{side} > 0")
 
-    steps = "concat(transform(baseline, v -> (v AS value, 1 AS step)), transform(production, v -> (v AS value, -1 AS step)))"
+    steps = """concat(
+        transform(baseline, point -> (point AS value, 1 AS step)),
+        transform(production, point -> (point AS value, -1 AS step)))"""
     keys = [*by, "feature", "n_baseline", "n_production"]
     return (
         sketched(production, by, "production")

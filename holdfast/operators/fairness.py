@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions import confusion, sqltext
+from holdfast.functions import confusion
 from holdfast.functions.confusion import STANDARD_CAMPAIGN, Campaign
 from holdfast.functions.labels import UNKNOWN
-from holdfast.functions.numbers import settled
+from holdfast.functions.numbers import first_match, settled
 from holdfast.functions.text import stripped
 from holdfast.operators.classification import confusion_matrix
 from holdfast.operators.segments import segment_churn
+from holdfast.plans.lineage import checkpointed
 from holdfast.schema import ID, SENSITIVE_ATTRIBUTES
 
 # The largest acceptable gap for each monitored attribute and measure.
@@ -36,13 +37,14 @@ def with_sensitive_groups(table: DataFrame, attributes: Sequence[str] = SENSITIV
 
 def label_parity(customers: DataFrame, attributes: Sequence[str] = SENSITIVE_ATTRIBUTES) -> DataFrame:
     """Each group's observed churn rate, and the spread of those rates within its attribute."""
-    attribute = Window.partitionBy("dimension")
-    return segment_churn(with_sensitive_groups(customers, attributes), attributes).select(
+    groups = checkpointed(segment_churn(with_sensitive_groups(customers, attributes), attributes))
+    spreads = groups.groupBy("dimension").agg((F.max("churn_rate") - F.min("churn_rate")).alias("parity_gap"))
+    return groups.join(F.broadcast(spreads), "dimension").select(
         F.col("dimension").alias("attribute"),
         F.col("segment").alias("group_value"),
         F.col("n_rows").alias("n_customers"),
         "churn_rate",
-        (F.max("churn_rate").over(attribute) - F.min("churn_rate").over(attribute)).alias("parity_gap"),
+        "parity_gap",
     )
 
 
@@ -117,14 +119,15 @@ def limit_checks(
     outcomes: DataFrame, by: Sequence[str], limits: Mapping[tuple[str, str], float] = GAP_LIMITS
 ) -> DataFrame:
     """Each monitored gap against its limit."""
-    limit = " ".join(
-        f"WHEN attribute = {sqltext.string(attribute)} AND measure = {sqltext.string(measure)} THEN {sqltext.number(value)}"
+    limit = first_match(
+        ((F.col("attribute") == attribute) & (F.col("measure") == measure), value)
         for (attribute, measure), value in limits.items()
     )
     return (
         gaps(outcomes, by)
         .selectExpr("*", "stack(2, 'parity', parity_gap, 'equalized_odds', equalized_odds_gap) AS (measure, gap)")
-        .selectExpr(*by, "attribute", "measure", "n_rows AS n_predictions", "gap", f"CASE {limit} END AS gap_limit")
+        .selectExpr(*by, "attribute", "measure", "n_rows AS n_predictions", "gap")
+        .withColumn("gap_limit", limit)
         .where("gap_limit IS NOT NULL")
         .withColumn("is_alert", settled("gap") > F.col("gap_limit"))
     )

@@ -15,7 +15,8 @@ from holdfast.functions import sqltext
 from holdfast.models.encoding import INPUT_FIELDS, Encoding
 from holdfast.plans.bounded import TooManyRows, collect_bounded
 from holdfast.plans.long_form import names_table, numeric_columns, value_counts
-from holdfast.plans.ordered import numbered, sliced
+from holdfast.plans.lookup import salted_lookup
+from holdfast.plans.ordered import first_per_key, numbered, sliced
 from holdfast.plans.quantiles import summarize
 from holdfast.schema import FEATURES
 
@@ -66,25 +67,21 @@ def encode(customers: DataFrame, inputs: DataFrame, keys: Sequence[str], inline_
         return _encode_by_join(customers, inputs, keys)
     encoding = Encoding.from_records(sorted(records, key=lambda record: record["input_index"]))
     lookups = sqltext.array(encoding.category_lookups(map(str, range(len(encoding)))))
-    return customers.selectExpr(*keys, *_scaled_sql(encoding), f"array_compact(CAST({lookups} AS array<int>)) AS hot_inputs")
+    return customers.selectExpr(
+        *keys, *_scaled_sql(encoding), f"array_compact(CAST({lookups} AS array<int>)) AS hot_inputs"
+    )
 
 
 def _encode_by_join(customers: DataFrame, inputs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    firsts = inputs.groupBy("feature").agg(F.min(F.struct("input_index", *INPUT_FIELDS)).alias("first")).select("first.*")
-    records = collect_bounded(firsts, len(customers.columns), "features")
+    records = collect_bounded(first_per_key(inputs, ["feature"], ["input_index"]), len(customers.columns), "features")
     encoding = Encoding.from_records(sorted(records, key=lambda record: record["input_index"]))
-    texts = [f"{sqltext.string(item.feature)}, {item.filled_sql()}" for item in encoding.inputs if item.category is not None]
-    # Customers with the same categories are looked up together, so a common category is not a hot join key.
-    profiles = customers.withColumn("_profile", F.expr(f"map_entries(map({', '.join(texts)}))"))
-    hot = (
-        profiles.select("_profile")
-        .distinct()
-        .selectExpr("_profile", "inline(_profile) AS (feature, category)")
-        .join(inputs, ["feature", "category"], "left")
-        .groupBy("_profile")
-        .agg(F.sort_array(F.collect_list("input_index")).alias("hot_inputs"))
-    )
-    return profiles.join(hot, "_profile").selectExpr(*keys, *_scaled_sql(encoding), "hot_inputs")
+    texts = [
+        f"{sqltext.string(item.feature)}, {item.filled_sql()}" for item in encoding.inputs if item.category is not None
+    ]
+    values = customers.selectExpr(*keys, f"stack({len(texts)}, {', '.join(texts)}) AS (feature, category)")
+    found = salted_lookup(values, inputs, ["feature", "category"], keys)
+    hot = found.groupBy(*keys).agg(F.sort_array(F.collect_list("input_index")).alias("hot_inputs"))
+    return customers.join(hot, list(keys)).selectExpr(*keys, *_scaled_sql(encoding), "hot_inputs")
 
 
 def _scaled_sql(encoding: Encoding) -> list[str]:

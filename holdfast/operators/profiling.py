@@ -90,7 +90,9 @@ def repetition(table: DataFrame) -> DataFrame:
     """
     content = missing_to_null(table.drop(ROW_ORDER))
     return (
-        content.select(ID, _row_hash(content.columns).alias("forward"), _row_hash(content.columns[::-1]).alias("backward"))
+        content.select(
+            ID, _row_hash(content.columns).alias("forward"), _row_hash(content.columns[::-1]).alias("backward")
+        )
         .groupBy(ID, "forward", "backward")
         .agg(F.count("*").alias("_copies"))
         .groupBy(ID)

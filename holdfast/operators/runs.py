@@ -66,7 +66,9 @@ def latest_runs(runs: DataFrame) -> DataFrame:
     newest = (
         flattened(runs.where(F.col("run_name").isin(*EXPECTED_MODELS)))
         .groupBy(F.col("run_name").alias("model_name"))
-        .agg(F.count("*").alias("n_runs"), F.min_by(F.struct("run_id", "start_time", *QUALITY_METRICS), age).alias("run"))
+        .agg(
+            F.count("*").alias("n_runs"), F.min_by(F.struct("run_id", "start_time", *QUALITY_METRICS), age).alias("run")
+        )
     )
     return (
         names_table(runs.sparkSession, "model_name", EXPECTED_MODELS)
@@ -131,7 +133,10 @@ def promotions(runs: DataFrame) -> DataFrame:
         metric("eo_diff_gender") > GAP_LIMITS["gender", "equalized_odds"]
     )
     entries = candidates(runs).select(
-        "run_id", "start_time", metric("net_value").alias("net_value"), F.coalesce(~is_unfair, F.lit(True)).alias("is_fair")
+        "run_id",
+        "start_time",
+        metric("net_value").alias("net_value"),
+        F.coalesce(~is_unfair, F.lit(True)).alias("is_fair"),
     )
     claim = F.expr("if(is_fair, (-net_value AS shortfall, start_time, run_id), NULL)")
     return least_before(entries, [], ["start_time", "run_id"], claim, "champion").selectExpr(

@@ -47,7 +47,9 @@ def holdout(percent: int = TEST_PERCENT) -> Division:
 
 def folds(count: int = FOLDS) -> Division:
     """Parts whose sizes differ by at most one row in each class."""
-    return Division(lambda sizes: {label: [n * i // count for i in range(1, count)] for label, n in sizes.items()}, LABEL)
+    return Division(
+        lambda sizes: {label: [n * i // count for i in range(1, count)] for label, n in sizes.items()}, LABEL
+    )
 
 
 def simple_sample(size: Callable[[int], int]) -> Division:

@@ -23,7 +23,9 @@ class Scorecard:
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add ``risk_points`` and ``risk_probability``."""
-        total = " + ".join(f"{sqltext.number(points)} * zeroifnull(double({term}))" for term, points in self.points.items())
+        total = " + ".join(
+            f"{sqltext.number(points)} * zeroifnull(double({term}))" for term, points in self.points.items()
+        )
         with_points = customers.withColumn("risk_points", F.round(F.expr(total), 6))
         return with_points.withColumn("risk_probability", sigmoid(F.col("risk_points") - self.even_odds_at))
 

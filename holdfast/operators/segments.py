@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import sqltext
 from holdfast.functions.labels import age_group, nps_segment
 from holdfast.functions.numbers import first_match, percent
 from holdfast.plans.long_form import cells, value_counts
+from holdfast.plans.ordered import running_totals, sliced
 from holdfast.plans.quantiles import QUARTILES, sorted_values, summarize
 from holdfast.schema import LABEL
 
@@ -32,14 +33,15 @@ def segment_churn(table: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
 def ranked_segments(table: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Each segment's share of its dimension and its churn in percent, ranked from the highest churn."""
-    dimension = Window.partitionBy("dimension")
-    return segment_churn(table, dimensions).select(
+    keys, order = ["dimension"], [F.desc("churn_rate"), "segment"]
+    segments = sliced(segment_churn(table, dimensions), keys, order).withColumn("segments", F.lit(1))
+    return running_totals(segments, keys, order, ["n_rows", "segments"]).select(
         "dimension",
         "segment",
         "n_rows",
-        percent("n_rows", F.sum("n_rows").over(dimension)).alias("share_pct"),
+        percent("n_rows", "n_rows_total").alias("share_pct"),
         (F.col("churn_rate") * 100).alias("churn_pct"),
-        F.row_number().over(dimension.orderBy(F.desc("churn_rate"), "segment")).alias("rank_no"),
+        F.col("segments_through").cast("int").alias("rank_no"),
     )
 
 

@@ -100,9 +100,8 @@ def service_breaches(requests: DataFrame, rules: tuple[ServiceRule, ...] = SERVI
     window = ["rule_name", "window_start"]
     settings = ["alert_limit", "percentile", "is_minimum"]
     measured = requests.select("latency_ms", F.inline(F.array(*map(_as_seen_by, rules)))).where("in_scope")
-    counts = checkpointed(
-        measured.groupBy(*window, *settings).agg(F.count("*").alias("n_requests"), F.count_if("is_event").alias("n_events"))
-    )
+    totals = F.count("*").alias("n_requests"), F.count_if("is_event").alias("n_events")
+    counts = checkpointed(measured.groupBy(*window, *settings).agg(*totals))
     shares = counts.where("percentile IS NULL").withColumn("observed", F.expr("n_events / n_requests"))
 
     suspects = counts.where("n_requests - n_events <= ((n_requests - 1) * percentile + 99) div 100").select(*window)

@@ -1,7 +1,10 @@
-"""Computing a result once. Tables are stored in the shared folder, so they outlive any executor."""
+"""Computing a result once, in ways that survive the loss of an executor."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,16 @@ def staged(table: DataFrame) -> DataFrame:
     return sinks.read_back(table, path)
 
 
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """The table, computed in full and held by the executors for the block. A lost part is computed again."""
+    try:
+        table.persist().count()
+        yield table
+    finally:
+        table.unpersist()
+
+
 def evaluated_once(costly: Column) -> Column:
     """The column as a generator of one row, which the optimizer does not copy into later filters."""
     return F.explode(F.array(costly))

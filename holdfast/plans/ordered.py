@@ -48,7 +48,8 @@ def sliced(table: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     slices = checkpointed(table.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
     if slices.rdd.getNumPartitions() > _FEW_SLICES:
         return slices
-    return slices.coalesce(1).select(*table.columns, F.col(SLICE).bitwiseAND(0).alias(SLICE, metadata={_IS_WHOLE: True}))
+    only_slice = F.least(SLICE, F.lit(0)).alias(SLICE, metadata={_IS_WHOLE: True})
+    return slices.coalesce(1).select(*table.columns, only_slice)
 
 
 def running_totals(

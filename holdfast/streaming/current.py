@@ -16,7 +16,9 @@ from holdfast.streaming.runner import CATCH_UP, Pace
 
 def follow_outcomes(log: DataFrame, submissions: DataFrame, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep each prediction's latest reported outcome. A report waits in the state store for its prediction."""
-    predictions = log.select("prediction_id", "logged_at", "model_version", F.col("prediction").cast("int"), "probability")
+    predictions = log.select(
+        "prediction_id", "logged_at", "model_version", F.col("prediction").cast("int"), "probability"
+    )
     matched = match_outcomes(predictions, pace.once_each(outcome_reports(submissions), "submission_id", "submitted_at"))
     table = ResultTable(log.sparkSession, f"{folder}/results", matched.schema, ["prediction_id"])
     pace.run(matched, lambda changed, _batch_no: table.upsert(changed), folder, "update")

@@ -11,11 +11,12 @@ from holdfast.operators.cleaning import clean_values
 from holdfast.operators.drift import Comparison
 from holdfast.operators.retraining import verdicts
 from holdfast.plans.bounded import collect_bounded
+from holdfast.plans.lineage import cached
 from holdfast.plans.long_form import value_counts
 from holdfast.schema import LOGGED_FEATURES
 from holdfast.sources import sinks
 from holdfast.streaming.results import ResultTable
-from holdfast.streaming.runner import CATCH_UP, Pace, computed
+from holdfast.streaming.runner import CATCH_UP, Pace
 
 WEEK = "week_start"
 
@@ -37,9 +38,11 @@ def follow_drift(baseline: DataFrame, log: DataFrame, folder: str, pace: Pace =
     results = ResultTable(spark, f"{folder}/results", StructType.fromDDL(_VERDICT_SCHEMA), [WEEK])
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        with computed(batch):
+        with cached(batch):
             inputs = clean_values(batch.select(clock.utc_week("logged_at").alias(WEEK), "input_features.*"))
-            weeks = [row[WEEK] for row in collect_bounded(inputs.select(WEEK).distinct(), _WEEKS_IN_THE_CALENDAR, "weeks")]
+            weeks = [
+                row[WEEK] for row in collect_bounded(inputs.select(WEEK).distinct(), _WEEKS_IN_THE_CALENDAR, "weeks")
+            ]
             if not weeks:
                 return
             added = value_counts(inputs, LOGGED_FEATURES, [WEEK], keep_missing=True)
@@ -54,6 +57,8 @@ def follow_drift(baseline: DataFrame, log: DataFrame, folder: str, pace: Pace =
         comparison = Comparison(baseline_counts, counts, [WEEK])
         results.upsert(verdicts(comparison.report(), comparison.group_sizes(), [WEEK]))
 
-    predictions = pace.once_each(log.select("prediction_id", "logged_at", "input_features"), "prediction_id", "logged_at")
+    predictions = pace.once_each(
+        log.select("prediction_id", "logged_at", "input_features"), "prediction_id", "logged_at"
+    )
     pace.run(predictions, update, folder)
     return results.read()

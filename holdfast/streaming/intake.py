@@ -14,10 +14,11 @@ from holdfast.models.families import Model
 from holdfast.models.scoring import serve
 from holdfast.operators.cleaning import clean_values
 from holdfast.operators.validation import check_feedback, check_requests
+from holdfast.plans.lineage import cached
 from holdfast.schema import ATTRIBUTES
 from holdfast.sources import folders, sinks
 from holdfast.sources.tables import no_rows
-from holdfast.streaming.runner import CATCH_UP, Pace, computed
+from holdfast.streaming.runner import CATCH_UP, Pace
 
 _AUDIT_SCHEMA = """request_id bigint, timestamp timestamp, prediction_id string, probability double, prediction int,
     risk_level string, model_version string"""
@@ -31,7 +32,8 @@ def score_requests(requests: DataFrame, model: Model, version: str, folder: str,
     def audit_records(checked: DataFrame) -> DataFrame:
         valid = checked.where("is_valid").selectExpr("*", f"struct({', '.join(ATTRIBUTES)}) AS input_features")
         waited = F.unix_micros(F.current_timestamp()) - F.unix_micros("received_at")
-        return serve(clean_values(valid), model, version, ["request_id", "received_at", "input_features"], "request_id").select(
+        kept = ["request_id", "received_at", "input_features"]
+        return serve(clean_values(valid), model, version, kept, key="request_id").select(
             _derived_id("prediction", "request_id").alias("prediction_id"),
             "request_id",
             F.col("received_at").alias("timestamp"),
@@ -86,7 +88,7 @@ def _log_or_quarantine(
     spark, log = checked.sparkSession, f"{folder}/log"
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        with computed(batch):
+        with cached(batch):
             sinks.write_once(accepted(batch), f"{log}/{batch_no:010d}", "json")
             sinks.write_once(rejected(batch), f"{folder}/quarantine/batch={batch_no}")
 

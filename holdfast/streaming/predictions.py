@@ -59,7 +59,9 @@ def _count_totals(events: DataFrame) -> DataFrame:
 def _count_segments(events: DataFrame) -> DataFrame:
     """One row per pane, with a list of the counts of every segment."""
     members = {("overall", EVERYONE): "true"} | {
-        (dimension, segment): f"{dimension} = '{segment}'" for dimension, known in _SEGMENTS.items() for segment in known
+        (dimension, segment): f"{dimension} = '{segment}'"
+        for dimension, known in _SEGMENTS.items()
+        for segment in known
     }
     segments = sqltext.array(
         f"""struct('{dimension}' AS dimension, '{segment}' AS segment,
@@ -138,7 +140,10 @@ def _quantile_shifts(panes: DataFrame) -> DataFrame:
         .select(
             pane_end().alias("as_of"),
             "quantile_pct",
-            *(PROBABILITY_BUCKETS.quantile("quantile_pct", f"_{span}").alias(f"value_{span}") for span in _HOUR_AND_DAY),
+            *(
+                PROBABILITY_BUCKETS.quantile("quantile_pct", f"_{span}").alias(f"value_{span}")
+                for span in _HOUR_AND_DAY
+            ),
         )
         .withColumn("shift", settled(F.expr("abs(value_1h - value_24h)")))
         .withColumn("alert_level", labels.alert_level(shift >= warning, shift >= critical))
@@ -153,6 +158,7 @@ def _health(panes: DataFrame) -> DataFrame:
         "unknown_gate": _exceeds("no_gender_1h + no_plan_1h", f"2 * {hour}", MAX_UNKNOWN_SHARE),
         "risk_gate": _exceeds("high_risk_1h", hour, MAX_HIGH_RISK_SHARE),
     }
+    true_gates = " + ".join(f"int({gate})" for gate in gates)
     return (
         trailing_sums(with_quiet_ticks(panes), panes.drop(TICK).columns, _HOUR_AND_DAY)
         .withColumns({"as_of": pane_end(), **gates})
@@ -165,7 +171,7 @@ def _health(panes: DataFrame) -> DataFrame:
             "(no_gender_1h + no_plan_1h) / greatest(2 * n_1h, 1) AS unknown_share",
             "high_risk_1h / greatest(n_1h, 1) AS high_risk_share",
             *gates,
-            f"{sqltext.array(map(sqltext.string, HEALTH_GRADES))}[{' + '.join(f'int({gate})' for gate in gates)}] AS health",
+            f"{sqltext.array(map(sqltext.string, HEALTH_GRADES))}[{true_gates}] AS health",
         )
     )
 

@@ -62,11 +62,13 @@ class Pace:
         fewer = self.watermarked(map_batches(stream, thinned, stream.schema), time)
         return fewer.dropDuplicates([key, time] if self.horizon else [key])
 
-    def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, mode: str = "append") -> None:
+    def run(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, mode: str = "append"
+    ) -> None:
         """Pass each batch and its number to ``handle``, with progress and state checkpointed under ``folder``.
 
         After a failure the last batch comes again, so ``handle`` must be safe to repeat. It must read the
-        whole batch, since that is what commits the state; see :func:`computed` for reading it more than once.
+        whole batch, since that is what commits the state, and cache the batch to read it more than once.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
@@ -81,16 +83,6 @@ class Pace:
 CATCH_UP = Pace()
 
 
-@contextmanager
-def computed(batch: DataFrame) -> Iterator[DataFrame]:
-    """A stream's batch, computed in full and cached for the length of the block."""
-    try:
-        batch.persist().count()
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, the settings that the session has not chosen itself."""

@@ -50,7 +50,9 @@ def settings(spark):
 @pytest.fixture
 def as_if_large(settings):
     """Keep Spark from treating small inputs as small, so that the plans for large ones run."""
-    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(
+        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    ):
         yield
 
 
@@ -67,6 +69,8 @@ def table(spark):
 
     def build(schema: str, rows):
         names = from_records(spark, [], schema).columns
-        return from_records(spark, [row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in rows], schema)
+        return from_records(
+            spark, [row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in rows], schema
+        )
 
     return build

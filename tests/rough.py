@@ -23,7 +23,14 @@ ALSO_NEVER_NULL = {
     "inference_log": {"prediction_id", "probability"},
     "model_scores": {"customer_id", "churn"},
 }
-WITH_COPIES = ("cycle_outcomes", "score_requests", "inference_log", "feedback_submissions", "request_log", "model_scores")
+WITH_COPIES = (
+    "cycle_outcomes",
+    "score_requests",
+    "inference_log",
+    "feedback_submissions",
+    "request_log",
+    "model_scores",
+)
 
 
 def write_rough_tables(folder: Path) -> None:

@@ -15,7 +15,18 @@ def test_help_describes_every_job(capsys):
 
 def test_options_reach_the_job_and_the_result_is_stored(spark, tmp_path, capsys):
     result = f"{tmp_path}/result"
-    cli.main(["bootstrap_intervals", supplied("sf0.001"), "--resamples", "120", "--save-result", result, "--result-format", "json"])
+    cli.main(
+        [
+            "bootstrap_intervals",
+            supplied("sf0.001"),
+            "--resamples",
+            "120",
+            "--save-result",
+            result,
+            "--result-format",
+            "json",
+        ]
+    )
     assert {row["n_valid"] for row in spark.read.json(result).collect()} == {120}
     assert "ci_lower" in capsys.readouterr().out
 

@@ -83,12 +83,16 @@ def test_bootstrap_agrees_with_plain_resampling(table):
         for name, value in metrics(random.integers(300, size=300)).items():
             resampled[name].append(value)
 
-    scored = table(SCORED, [("m", label[i], prediction[i], probability[i] if is_scored[i] else None) for i in range(300)])
+    scored = table(
+        SCORED, [("m", label[i], prediction[i], probability[i] if is_scored[i] else None) for i in range(300)]
+    )
     result = confidence_intervals(scored, ["model"], scores_per_block=16)
     for name, row in keyed(result, "metric").items():
         deviation = np.std(resampled[name])
         assert row["point_estimate"] == pytest.approx(metrics(np.arange(300))[name])
-        assert [row["ci_lower"], row["ci_upper"]] == pytest.approx(np.percentile(resampled[name], [2.5, 97.5]), abs=deviation / 2)
+        assert [row["ci_lower"], row["ci_upper"]] == pytest.approx(
+            np.percentile(resampled[name], [2.5, 97.5]), abs=deviation / 2
+        )
         assert row["boot_mean"] == pytest.approx(np.mean(resampled.pop(name)), abs=deviation / 4)
         assert (row["boot_std"], row["n_valid"]) == (pytest.approx(deviation, rel=0.2), 1_000)
     assert not resampled
@@ -105,7 +109,11 @@ def test_bootstrap_skips_one_class_resamples(table):
 
 
 def test_bootstrap_intervals_hold_the_exact_estimates(spark):
-    exact = {row["model_name"]: row for row in records(by_sql("split_quality", supplied("sf0.01"))) if row["split_name"] == "test"}
+    exact = {
+        row["model_name"]: row
+        for row in records(by_sql("split_quality", supplied("sf0.01")))
+        if row["split_name"] == "test"
+    }
     for row in records(evaluation.bootstrap_intervals(spark, supplied("sf0.01"))):
         assert row["ci_lower"] < row["point_estimate"] < row["ci_upper"]
         assert row["point_estimate"] == pytest.approx(exact[row["model_name"]][row["metric"]])

@@ -40,8 +40,18 @@ def test_monitoring_labels_are_closed(apply):
 def test_only_exact_dates_and_instants_are_read(apply):
     days = ["2024-02-29", "2025-02-29", "2025-1-5", "2025-01-05\n", "2025-01-05T00", "0000-01-01"]
     assert apply(strict_date, "string", days) == [date(2024, 2, 29), *[None] * 5]
-    times = ["2025-03-01T09:00:00.000001-03:00", "2025-03-01T12:00Z", "2025-03-01T12:00:00", "2025-03-01T25:00:00Z", "now"]
-    assert apply(iso_instant, "string", times) == [instant("2025-03-01 12:00:00.000001"), instant("2025-03-01 12:00"), *[None] * 3]
+    times = [
+        "2025-03-01T09:00:00.000001-03:00",
+        "2025-03-01T12:00Z",
+        "2025-03-01T12:00:00",
+        "2025-03-01T25:00:00Z",
+        "now",
+    ]
+    assert apply(iso_instant, "string", times) == [
+        instant("2025-03-01 12:00:00.000001"),
+        instant("2025-03-01 12:00"),
+        *[None] * 3,
+    ]
 
 
 def test_weeks_follow_the_utc_clock(apply, settings):
@@ -68,7 +78,20 @@ def test_exact_ties_go_to_the_even_digit(apply):
 
 def test_only_one_whole_object_has_keys(apply):
     # Deliberately corrupted lines, made up for the test.
-    broken = [None, "", "null", "[]", '[{"a":1}]', '{"a":1} x', '{"a":1}]', "{},{}", "{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":"\n"}']
+    broken = [
+        None,
+        "",
+        "null",
+        "[]",
+        '[{"a":1}]',
+        '{"a":1} x',
+        '{"a":1}]',
+        "{},{}",
+        "{'a':1}",
+        '{"a":NaN}',
+        '{"a":1,}',
+        '{"a":"\n"}',
+    ]
     assert apply(json.object_keys, "string", broken) == [None] * len(broken)
     assert apply(json.object_keys, "string", ["{}", ' {"a": null,\n"b": {"c": [1]}}\n']) == [[], ["a", "b"]]
 

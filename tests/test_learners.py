@@ -24,11 +24,18 @@ FEATURES = ["strong", "weak", "noise", "gender"]
 def planted(spark):
     """Rows, their encoding, their input matrix and their labels. Men churn more, and one group is tiny."""
     random = np.random.default_rng(11)
-    numbers, gender = random.normal(size=(3_000, 3)), random.choice(["female", "male", "rare"], 3_000, p=[0.499, 0.499, 0.002])
+    numbers, gender = random.normal(size=(3_000, 3)), random.choice(
+        ["female", "male", "rare"], 3_000, p=[0.499, 0.499, 0.002]
+    )
     labels = (numbers @ [2, 0.7, 0] + 1.5 * (gender == "male") - 1.2 + random.logistic(size=3_000) > 0).astype(int)
     rows = from_records(
         spark,
-        [dict(zip(["customer_id", "churn", *FEATURES], (f"C{i}", labels[i], *numbers[i], str(gender[i])), strict=True)) for i in range(3_000)],
+        [
+            dict(
+                zip(["customer_id", "churn", *FEATURES], (f"C{i}", labels[i], *numbers[i], str(gender[i])), strict=True)
+            )
+            for i in range(3_000)
+        ],
         "customer_id string, churn int, strong double, weak double, noise double, gender string",
     )
     encoding = fit_encoding(rows, FEATURES)
@@ -41,7 +48,9 @@ def vectors(rows, encoding):
 
 def assert_survives_storage(spark, model, inputs, folder):
     save_model(spark, model, "v", f"{folder}/model")
-    assert load_model(spark, f"{folder}/model").probability(inputs) == pytest.approx(model.probability(inputs), abs=1e-14)
+    assert load_model(spark, f"{folder}/model").probability(inputs) == pytest.approx(
+        model.probability(inputs), abs=1e-14
+    )
 
 
 def test_logistic_fits_agree_with_spark_ml(planted):
@@ -50,7 +59,11 @@ def test_logistic_fits_agree_with_spark_ml(planted):
         (solution,) = solve(shards, [Problem(encoding, strengths=(0.01, 1.0), l1_ratios=(0.0, 0.5, 1.0))], 1e-10)
     for strength, ratio in [(1.0, 0.0), (0.01, 0.5), (0.01, 1.0)]:
         learner = LogisticRegression(
-            labelCol="churn", regParam=1 / (strength * len(labels)), elasticNetParam=ratio, standardization=False, tol=1e-10
+            labelCol="churn",
+            regParam=1 / (strength * len(labels)),
+            elasticNetParam=ratio,
+            standardization=False,
+            tol=1e-10,
         )
         theirs = learner.fit(vectors(rows, encoding))
         expected = 1 / (1 + np.exp(-(inputs @ theirs.coefficients.toArray() + theirs.intercept)))
@@ -58,12 +71,16 @@ def test_logistic_fits_agree_with_spark_ml(planted):
     assert solution.model(0.01, 1.0).weights[2] == 0
 
 
-def test_published_weights_are_the_minimum(planted):
+@pytest.mark.parametrize("newton_limit", [400, 2])
+def test_published_weights_are_the_minimum(planted, monkeypatch, newton_limit):
+    monkeypatch.setattr("holdfast.models.logistic.MAX_NEWTON_INPUTS", newton_limit)
     rows, encoding, inputs, labels = planted
     published = keyed(coefficient_table(rows, encoding), "input_index")
     weights = np.array([published[index]["weight"] for index in range(len(encoding))])
     margin = inputs @ weights + published[-1]["weight"]
-    assert published[0]["objective"] == pytest.approx(np.sum(np.logaddexp(0, margin) - labels * margin) + weights @ weights / 2)
+    assert published[0]["objective"] == pytest.approx(
+        np.sum(np.logaddexp(0, margin) - labels * margin) + weights @ weights / 2
+    )
     assert inputs.T @ (1 / (1 + np.exp(-margin)) - labels) + weights == pytest.approx(0, abs=0.3)
     assert coefficient_table(rows.where("churn = 1"), encoding).count() == 0
 
@@ -81,9 +98,13 @@ def test_the_search_equals_fitting_each_fold_by_hand(planted):
 
     data, areas = divide(rows, {tuning.FOLD: folds()}).toPandas(), []
     for fold in range(5):
-        fitted, numbers, y = (data[tuning.FOLD] != fold).to_numpy(), data[FEATURES[:3]].to_numpy(), data["churn"].to_numpy()
+        fitted, numbers, y = (
+            data[tuning.FOLD] != fold
+        ).to_numpy(), data[FEATURES[:3]].to_numpy(), data["churn"].to_numpy()
         indicators = data["gender"].to_numpy()[:, None] == np.unique(data["gender"][fitted])
-        x = np.column_stack([(numbers - numbers[fitted].mean(axis=0)) / numbers[fitted].std(axis=0), indicators, np.ones(len(y))])
+        x = np.column_stack(
+            [(numbers - numbers[fitted].mean(axis=0)) / numbers[fitted].std(axis=0), indicators, np.ones(len(y))]
+        )
         weight = 0.0001 * fitted * fitted.sum() / (2 * np.bincount(y[fitted]))[y]
         w, ridge = np.zeros(x.shape[1]), np.diag([1.0] * (x.shape[1] - 1) + [0.0])
         for _ in range(8):
@@ -91,7 +112,11 @@ def test_the_search_equals_fitting_each_fold_by_hand(planted):
             w -= np.linalg.solve((x.T * weight * p * (1 - p)) @ x + ridge, x.T @ (weight * (p - y)) + ridge @ w)
         areas.append([roc_auc(y[part], x[part] @ w) for part in (fitted, ~fitted)])
     expected = (*np.mean(areas, axis=0), np.std(areas, axis=0)[1])
-    assert (trials[0].mean_train_auc, trials[0].mean_valid_auc, trials[0].std_valid_auc) == pytest.approx(expected, abs=3e-5)
+    assert (
+        trials[0].mean_train_auc,
+        trials[0].mean_valid_auc,
+        trials[0].std_valid_auc,
+    ) == pytest.approx(expected, abs=3e-5)
 
 
 @pytest.mark.parametrize("kind", ["forest", "boosting"])
@@ -117,7 +142,11 @@ def test_the_mixture_closes_a_planted_gap(spark, planted, tmp_path):
     rows, encoding, inputs, labels = planted
 
     def largest_gap(chance):
-        return max(abs(chance[(labels == y) & (inputs[:, g] == 1)].mean() - chance[labels == y].mean()) for y in (0, 1) for g in (3, 4))
+        return max(
+            abs(chance[(labels == y) & (inputs[:, g] == 1)].mean() - chance[labels == y].mean())
+            for y in (0, 1)
+            for g in (3, 4)
+        )
 
     plain = fit_logistic(rows, encoding)[0].probability(inputs) >= 0.5
     mixture = fit_equalized_odds(rows, encoding, FairnessSettings())
@@ -135,24 +164,33 @@ def test_network_gradients_match_finite_differences():
 
     def mean_loss(at, gradient):
         layers = network._layers(at.copy(), widths)
-        return network._backpropagate(layers, network._layers(gradient, widths), inputs, labels, 0.3, np.random.default_rng(1)) / 16
+        return network._backpropagate(
+            layers, network._layers(gradient, widths), inputs, labels, 0.3, np.random.default_rng(1)
+        ) / 16
 
     gradient, unused = np.zeros((2, len(values)))
     mean_loss(values, gradient)
-    slopes = [(mean_loss(values + step, unused) - mean_loss(values - step, unused)) / 2e-6 for step in 1e-6 * np.eye(len(values))]
+    slopes = [
+        (mean_loss(values + step, unused) - mean_loss(values - step, unused)) / 2e-6
+        for step in 1e-6 * np.eye(len(values))
+    ]
     assert gradient == pytest.approx(slopes, abs=1e-7)
 
 
 def test_averaged_shards_learn_what_no_line_can(spark, planted, tmp_path):
     rows, encoding, inputs, _ = planted
     rows = rows.withColumns({"churn": F.expr("int(strong * weak > 0)"), "held": F.expr("customer_id LIKE '%7'")})
-    settings = network.NetworkSettings(batch_size=64, learning_rate=0.02, smallest_shard=1_000, halve_rate_after=1, stop_after=3)
+    settings = network.NetworkSettings(
+        batch_size=64, learning_rate=0.02, smallest_shard=1_000, halve_rate_after=1, stop_after=3
+    )
     model, history = network.fit_network(rows, F.col("held"), encoding, settings)
 
     labels, held = (np.asarray(rows.toArrow()[name]) for name in ("churn", "held"))
     probability = model.probability(inputs)
     assert roc_auc(labels[held], probability[held]) > 0.98
     best = min(history, key=lambda epoch: epoch.validation_loss)
-    assert -np.log(np.where(labels, probability, 1 - probability)[held]).mean() == pytest.approx(best.validation_loss, rel=1e-3)
+    assert -np.log(np.where(labels, probability, 1 - probability)[held]).mean() == pytest.approx(
+        best.validation_loss, rel=1e-3
+    )
     assert (history[-1].epoch, history[-1].learning_rate) == (best.epoch + 3, best.learning_rate / 2)
     assert_survives_storage(spark, model, inputs, tmp_path)

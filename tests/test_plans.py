@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from holdfast.plans import ordered
 from holdfast.plans.bounded import TooManyRows, broadcast_if_small, collect_bounded, with_totals
 from holdfast.plans.long_form import value_counts
+from holdfast.plans.lookup import salted_lookup
 from holdfast.plans.quantiles import sorted_values, summarize
 from holdfast.plans.shards import Shards
 from holdfast.plans.timeline import trailing_sums, with_quiet_ticks
@@ -48,7 +49,9 @@ def test_summaries_are_exact(table, either_size, size):
     values = np.round(np.random.default_rng(size).exponential(3, size), 1) + 1e6
     counts = value_counts(table("x double", [(x,) for x in [*values, None, NAN]]), ["x"], keep_missing=True)
     (row,) = records(summarize(sorted_values(counts), percentiles={f"p{p}": p for p in (0, 10, 50, 99, 100)}))
-    assert [row[f"p{p}"] for p in (0, 10, 50, 99, 100)] == pytest.approx(np.percentile(values, [0, 10, 50, 99, 100]), abs=1e-8)
+    assert [row[f"p{p}"] for p in (0, 10, 50, 99, 100)] == pytest.approx(
+        np.percentile(values, [0, 10, 50, 99, 100]), abs=1e-8
+    )
     assert (row["n_values"], row["n_gaps"]) == (size, 2)
     assert (row["mean_value"], row["squares"]) == pytest.approx((values.mean(), values.var() * size))
 
@@ -59,7 +62,9 @@ def test_trailing_sums_cross_blocks_and_gaps(table):
     rows = keyed(trailing_sums(series, ["n"], {"short": 2, "long": 5}), "tick")
     assert sorted(rows) == list(range(-7, 24))
     for tick, row in rows.items():
-        assert (row["n_short"], row["n_long"]) == tuple(sum(amounts.get(tick - i, 0) for i in range(span)) for span in (2, 5))
+        assert (row["n_short"], row["n_long"]) == tuple(
+            sum(amounts.get(tick - i, 0) for i in range(span)) for span in (2, 5)
+        )
 
 
 def test_shards_add_up_through_several_levels(spark):
@@ -70,6 +75,12 @@ def test_shards_add_up_through_several_levels(spark):
     assert count.tolist() == [[9] * 3] * 2
 
 
+def test_a_salted_lookup_is_a_left_join(spark, as_if_large):
+    rows = spark.range(3_000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 50, 7)) AS k")
+    names = spark.range(40).selectExpr("id AS k", "string(id) AS name")
+    assert_same_rows(salted_lookup(rows, names, ["k"], ["id"]), rows.join(names, "k", "left"))
+
+
 def test_size_checks(spark, as_if_large):
     assert len(collect_bounded(spark.range(5), 5, "rows")) == 5
     with pytest.raises(TooManyRows):

@@ -29,7 +29,13 @@ def test_fingerprints_follow_content_only(table):
 
     first, second = (1, "x", None), (2, "y", "z")
     assert version(first, second) == version((7, "y", "z"), (3, "x", None))
-    changed = [[first], [first, second, second, second], [(1, "x", ""), second], [(1, None, "x"), second], [(1, "X", None), second]]
+    changed = [
+        [first],
+        [first, second, second, second],
+        [(1, "x", ""), second],
+        [(1, None, "x"), second],
+        [(1, "X", None), second],
+    ]
     assert len({version(first, second), *(version(*rows) for rows in changed)}) == len(changed) + 1
 
 
@@ -70,14 +76,21 @@ def test_training_data_is_versioned_split_and_replaced(spark, tmp_path):
     cleaned = by_sql("clean_subscribers", supplied("sf0.001"))
     assert_same_rows(splits.drop("split_name", "dataset_version"), cleaned.drop_columns(["row_no", *LEAKAGE_COLUMNS]))
     test = records(spark.read.parquet(f"{tmp_path}/splits/split_name=test"))
-    assert Counter(row["churn"] for row in test) == {k: round(n / 5) for k, n in Counter(cleaned["churn"].to_pylist()).items()}
+    assert Counter(row["churn"] for row in test) == {
+        k: round(n / 5) for k, n in Counter(cleaned["churn"].to_pylist()).items()
+    }
     (version,) = {row["dataset_version"] for row in test}
     assert len(version) == 12
     assert version != earlier
 
 
 SMALL = "customer_id string, fold int, x double, flat double, blank double, kind string, nothing string"
-TRAIN = [("a", 0, 1, 0.1, None, "b", None), ("b", 0, 2, 0.1, None, "B", None), ("c", 1, 3, 0.1, None, None, None), ("d", 1, 10, None, None, "é", None)]
+TRAIN = [
+    ("a", 0, 1, 0.1, None, "b", None),
+    ("b", 0, 2, 0.1, None, "B", None),
+    ("c", 1, 3, 0.1, None, None, None),
+    ("d", 1, 10, None, None, "é", None),
+]
 FEATURES = ["kind", "x", "flat", "blank", "nothing"]
 
 
@@ -100,7 +113,10 @@ def test_each_fold_is_encoded_without_its_own_rows(table):
 @pytest.mark.parametrize("inline_limit", [100, 3])
 def test_unseen_values_set_no_input(table, inline_limit):
     inputs = preprocessing.learn_inputs(table(SMALL, TRAIN), FEATURES)
-    new = table(SMALL, [{"customer_id": "gap"}, {"customer_id": "new", "kind": "z", "x": 4}, {"customer_id": "old", "kind": "é"}])
+    new = table(
+        SMALL,
+        [{"customer_id": "gap"}, {"customer_id": "new", "kind": "z", "x": 4}, {"customer_id": "old", "kind": "é"}],
+    )
     encoded = keyed(preprocessing.encode(new, inputs, ["customer_id"], inline_limit), "customer_id")
     assert {key: row["hot_inputs"] for key, row in encoded.items()} == {"gap": [3], "new": [], "old": [5]}
     assert (encoded["gap"]["x"], encoded["new"]["x"]) == pytest.approx((-1.5 / 3.535534, 0))
@@ -113,7 +129,9 @@ def test_monthly_customers_are_encoded_with_training_statistics(spark):
         for item in inputs:
             value = row[item["feature"]]
             if item["category"] is None:
-                encoded[item["feature"]] = ((item["fill_number"] if value is None else value) - item["center"]) / item["spread"]
+                encoded[item["feature"]] = (
+                    (item["fill_number"] if value is None else value) - item["center"]
+                ) / item["spread"]
             elif (value or item["fill_text"]) == item["category"]:
                 encoded["hot_inputs"].append(item["input_index"])
         expected.append(encoded)
@@ -141,9 +159,15 @@ def test_the_matrix_checks_find_each_defect(table):
 
 def test_exploratory_matrices_are_complete(spark, tmp_path):
     (summary,) = records(preparation.exploratory_preparation(spark, supplied("sf0.001"), str(tmp_path)))
-    train, test = (spark.read.parquet(f"{tmp_path}/matrices/split_name={name}").toPandas() for name in ("train", "test"))
+    train, test = (
+        spark.read.parquet(f"{tmp_path}/matrices/split_name={name}").toPandas() for name in ("train", "test")
+    )
     assert list(train) == list(test)
-    assert (summary["train_rows"], summary["test_rows"], summary["encoded_width"]) == (len(train), len(test), train.shape[1] - 2)
+    assert (summary["train_rows"], summary["test_rows"], summary["encoded_width"]) == (
+        len(train),
+        len(test),
+        train.shape[1] - 2,
+    )
     assert summary["treated_rows"] == by_sql("repair_subscribers", supplied("sf0.001")).num_rows
     assert summary["test_churn_pct"] == pytest.approx(100 * test["churn"].mean())
     assert summary["all_ok"]

@@ -19,7 +19,13 @@ from tests.support import assert_same_rows, by_sql, keyed, records, supplied
 FOUR_NUMBERS = Encoding(tuple(Input(name, fill_number=0.0, center=0.0, spread=1.0) for name in "abcd"))
 # One tree that splits twice on the same input, and one that is a lone leaf.
 NODES = [
-    dict(zip(("tree_no", "node_no", "input_index", "threshold", "left_node", "right_node", "leaf_value", "cover"), node, strict=True))
+    dict(
+        zip(
+            ("tree_no", "node_no", "input_index", "threshold", "left_node", "right_node", "leaf_value", "cover"),
+            node,
+            strict=True,
+        )
+    )
     for node in [
         (1, 0, None, None, None, None, 0.25, 100),
         (0, 0, 0, 0.0, 10, 20, None, 100),
@@ -44,7 +50,9 @@ def exact_shapley(worth, width):
 
 @pytest.fixture(scope="module")
 def customers():
-    return {(row["cycle_month"], row["customer_id"]): row for row in records(by_sql("cleaned_base", supplied("sf0.001")))}
+    return {
+        (row["cycle_month"], row["customer_id"]): row for row in records(by_sql("cleaned_base", supplied("sf0.001")))
+    }
 
 
 @pytest.mark.parametrize("version", ["linear_v2", "trees_v1", "network_v1"])
@@ -62,9 +70,13 @@ def test_rescoring_a_month_replaces_only_that_month(spark, tmp_path):
     scoring.monthly_priority_table(spark, data, out, month="2025-03", model_version="linear_v2")
     after = keyed(spark.read.parquet(f"{out}/priority_history"), *MONTHLY_KEY)
     assert after.keys() == before.keys()
-    assert all(row["model_version"] == "linear_v2" if key[0].month == 3 else row == before[key] for key, row in after.items())
+    assert all(
+        row["model_version"] == "linear_v2" if key[0].month == 3 else row == before[key] for key, row in after.items()
+    )
 
-    delivered = records(spark.read.csv(f"{out}/priority_deliveries/cycle_month=2025-03-01", header=True, inferSchema=True))
+    delivered = records(
+        spark.read.csv(f"{out}/priority_deliveries/cycle_month=2025-03-01", header=True, inferSchema=True)
+    )
     march = [row["churn_probability"] for key, row in after.items() if key[0].month == 3]
     assert [row["churn_probability"] for row in delivered] == sorted(march, reverse=True)
 
@@ -81,7 +93,9 @@ def test_tree_values_are_the_exact_shapley_values(table, count):
     plain = PlainModel({"nodes": NODES})
     points = np.random.default_rng(count).integers(-2, 3, (count, 4))
     model = ensemble_from_nodes(FOUR_NUMBERS, pa.Table.from_pylist(NODES), 0.0, is_boosted=True)
-    rows = table("k int, a double, b double, c double, d double", [(k, *point) for k, point in enumerate(points.tolist())])
+    rows = table(
+        "k int, a double, b double, c double, d double", [(k, *point) for k, point in enumerate(points.tolist())]
+    )
     expected = [
         {"k": k, "input_index": index, "attribution": value}
         for k, point in enumerate(points)
@@ -93,7 +107,9 @@ def test_tree_values_are_the_exact_shapley_values(table, count):
 
 def test_tree_values_add_up_to_the_margin(spark, customers):
     plain = PlainModel.served("trees_v1")
-    sums = keyed(scoring.tree_attributions(spark, supplied("sf0.001")).groupBy(*MONTHLY_KEY).sum("attribution"), *MONTHLY_KEY)
+    sums = keyed(
+        scoring.tree_attributions(spark, supplied("sf0.001")).groupBy(*MONTHLY_KEY).sum("attribution"), *MONTHLY_KEY
+    )
     unknown = plain.tree_worth(None, ())
     expected = {key: plain.tree_worth(plain.encode(row), range(101)) - unknown for key, row in customers.items()}
     assert {key: row["sum(attribution)"] for key, row in sums.items()} == pytest.approx(expected, abs=1e-10)
@@ -102,13 +118,17 @@ def test_tree_values_add_up_to_the_margin(spark, customers):
 def test_sampled_values_hold_for_a_model_far_from_linear(table):
     points = np.random.default_rng(0).normal(0, 1.5, (300, 4))
     model = ensemble_from_nodes(FOUR_NUMBERS, pa.Table.from_pylist(NODES), 0.0, is_boosted=True)
-    rows = table("k int, a double, b double, c double, d double", [(k, *point) for k, point in enumerate(points.tolist())])
+    rows = table(
+        "k int, a double, b double, c double, d double", [(k, *point) for k, point in enumerate(points.tolist())]
+    )
     found = keyed(attribution.sampled_shapley(rows, model, ["k"], background_rows=300), "k", "input_index")
     errors = [
         found[k, index]["attribution"] - value
         for k in range(20)
         for index, value in enumerate(
-            exact_shapley(lambda known, k=k: model.probability(np.where(np.isin(range(4), known), points[k], points)).mean(), 4)
+            exact_shapley(
+                lambda known, k=k: model.probability(np.where(np.isin(range(4), known), points[k], points)).mean(), 4
+            )
         )
     ]
     assert np.sqrt(np.mean(np.square(errors))) < 0.01
@@ -117,7 +137,9 @@ def test_sampled_values_hold_for_a_model_far_from_linear(table):
 def test_network_values_add_up_repeat_and_are_close(spark, customers):
     plain, keys = PlainModel.served("network_v1"), sorted(customers)
     inputs = np.array([plain.encode(customers[key]) for key in keys])
-    explained, again = (records(scoring.network_attributions(spark, supplied("sf0.001")), *MONTHLY_KEY, "input_index") for _ in "12")
+    explained, again = (
+        records(scoring.network_attributions(spark, supplied("sf0.001")), *MONTHLY_KEY, "input_index") for _ in "12"
+    )
     assert_same_rows(explained, again)
     values = np.reshape([row["attribution"] for row in explained], inputs.shape)
     assert values.sum(axis=1) == pytest.approx(plain.probability(inputs) - explained[0]["base_value"], abs=1e-9)

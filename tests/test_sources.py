@@ -44,14 +44,17 @@ def test_inference_lines_match_a_plain_parse(spark, tmp_path):
     odd = [
         '{"input": null, "input_features": {"age": 1}}',
         '{"input": {}, "input_features": {"age": 1}}',
-        '{"input": {"age": "41", "gender": 1, "Region": "Sul", "has_tv": true, "plan_price": 1e2}, "input_features": 5}',
+        '{"input": {"age": "41", "gender": 1, "Region": "Sul", "has_tv": true}}',
+        '{"input": {"plan_price": 1e2}, "input_features": 5}',
         '{"input_features": {"age": 1, "age": 2.5, "gender": "", "region": " Sul "}, "timestamp": 5}',
         '{"input": "{\\"age\\": 1}"}',
         '{"input": [{"age": 1}]}',
         '{"input": {"age": 1}} trailing',
     ]
     lines = [row for row in read_input(supplied("sf0.01"), "log_lines").to_pylist() if row["log_kind"] == "inference"]
-    lines += [{"line_no": -i, "log_kind": "inference", "file_name": "odd", "raw_line": line} for i, line in enumerate(odd, 1)]
+    lines += [
+        {"line_no": -i, "log_kind": "inference", "file_name": "odd", "raw_line": line} for i, line in enumerate(odd, 1)
+    ]
     add_file(tmp_path, "log_lines", lines)
 
     expected, malformed = [], []
@@ -61,7 +64,11 @@ def test_inference_lines_match_a_plain_parse(spark, tmp_path):
             malformed.append(line["line_no"])
         elif isinstance(sent := record.get(layout := "input" if "input" in record else "input_features"), dict):
             stamp = record.get("timestamp")
-            row = {"line_no": line["line_no"], "layout": layout, "logged_at": instant(stamp) if isinstance(stamp, str) else None}
+            row = {
+                "line_no": line["line_no"],
+                "layout": layout,
+                "logged_at": instant(stamp) if isinstance(stamp, str) else None,
+            }
             for name in ATTRIBUTES:
                 value = sent.get(name)
                 if name in TEXT_ATTRIBUTES:
@@ -72,11 +79,16 @@ def test_inference_lines_match_a_plain_parse(spark, tmp_path):
 
     ingestion.ingest_inference_lines(spark, str(tmp_path), str(tmp_path / "out"))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/logged_features"), expected)
-    assert sorted(keyed(spark.read.parquet(f"{tmp_path}/out/logged_features_quarantine"), "line_no")) == sorted(malformed)
+    assert sorted(
+        keyed(spark.read.parquet(f"{tmp_path}/out/logged_features_quarantine"), "line_no")
+    ) == sorted(malformed)
 
 
 def test_feedback_fields_keep_their_json_types(table):
-    sent = [{"feedback_type": "", "rating": "5", "actual_churn": "yes"}, {"feedback_type": 3, "rating": 4.5, "actual_churn": None}]
+    sent = [
+        {"feedback_type": "", "rating": "5", "actual_churn": "yes"},
+        {"feedback_type": 3, "rating": 4.5, "actual_churn": None},
+    ]
     lines = table(LINE_SCHEMA, [(1, "f", line) for line in [*map(json.dumps, sent), '{"rating": 1']])
     assert [tuple(row) for row in logs.feedback_records(lines).collect()] == [("", True, None), ("unknown", False, 4.5)]
 
@@ -142,7 +154,11 @@ def test_invented_customers_have_the_stated_shape_and_defects(spark):
     damaged = with_defects(flawless, DefectRates())
     assert dict(damaged.dtypes) == {"row_no": "bigint", **SNAPSHOT_TYPES}
     facts = damaged.agg(
-        F.count("*"), F.count_if(F.isnull("region")), F.count_if(F.col("call_drop_rate") > 1), F.count_distinct("customer_id"), F.avg("churn")
+        F.count("*"),
+        F.count_if(F.isnull("region")),
+        F.count_if(F.col("call_drop_rate") > 1),
+        F.count_distinct("customer_id"),
+        F.avg("churn"),
     ).first()
     assert facts[:3] == (4_120, 42, 42)
     assert 4_000 - 83 <= facts[3] < 3_950

@@ -61,7 +61,10 @@ def test_correlation_uses_each_pairs_own_rows(table, settings):
 
 
 def test_degenerate_columns_keep_their_rows(table):
-    rows = table("churn int, flat double, blank double, same string, none string", [(0, 0.1, None, "a", ""), (1, 0.1, NAN, "a", None)])
+    rows = table(
+        "churn int, flat double, blank double, same string, none string",
+        [(0, 0.1, None, "a", ""), (1, 0.1, NAN, "a", None)],
+    )
     numbers = ["blank", "flat"]
     assert [tuple(row.values()) for row in records(association.mann_whitney(rows, numbers), "feature")] == [
         ("blank", 0, 0, 0.0, None, None, False),
@@ -74,7 +77,9 @@ def test_degenerate_columns_keep_their_rows(table):
     assert [row["correlation"] for row in records(association.label_correlation(rows, numbers))] == [None, None]
     assert [row["std_value"] for row in records(distributions.describe(rows, numbers), "column_name")] == [None, 0]
     assert distributions.densities(rows, numbers).count() == 0
-    assert [tuple(row.values()) for row in records(distributions.histograms(rows, dict.fromkeys(numbers, 2)), "bin_no")] == [
+    assert [
+        tuple(row.values()) for row in records(distributions.histograms(rows, dict.fromkeys(numbers, 2)), "bin_no")
+    ] == [
         ("flat", 0, -0.4, 0.1, 0),
         ("flat", 1, 0.1, 0.6, 2),
     ]
@@ -118,7 +123,9 @@ def test_verdicts_and_advice_at_their_limits(table):
     )
     verdicts = retraining.verdicts(report, table("g int, n_rows bigint", [(9, 5)]), ["g"])
     advised = records(retraining.advice(verdicts.selectExpr("*", "if(g = 9, 91, 90) AS model_age_days")), "g")
-    assert [(row["recommendation"], row["features_with_drift"], row["reason"], row["retrain_cost"]) for row in advised] == [
+    assert [
+        (row["recommendation"], row["features_with_drift"], row["reason"], row["retrain_cost"]) for row in advised
+    ] == [
         ("monitor", [], "healthy", "low"),
         ("investigate", ["f0"], "healthy", "low"),
         ("retrain", ["f0"], "moderate_drift", "medium"),
@@ -131,13 +138,22 @@ def test_verdicts_and_advice_at_their_limits(table):
 
 def test_drift_report_reads_both_layouts_from_files(spark, tmp_path):
     add_file(tmp_path, "subscribers", [{"age": age, "gender": "male"} for age in (1, 2, 3, 4)])
-    (tmp_path / "log.jsonl").write_text('{"input": {"age": 9, "gender": "male"}}\n{"input_features": {"age": 8, "has_tv": 1}}\n')
-    report = drift.drift_report_from_logs(spark, str(tmp_path), str(tmp_path), log_path=f"{tmp_path}/log.jsonl", alpha=0.2)
-    assert {name: (row["n_production"], row["drift_detected"], row["drift_ratio"]) for name, row in keyed(report, "feature").items()} == {
+    (tmp_path / "log.jsonl").write_text(
+        '{"input": {"age": 9, "gender": "male"}}\n{"input_features": {"age": 8, "has_tv": 1}}\n'
+    )
+    report = drift.drift_report_from_logs(
+        spark, str(tmp_path), str(tmp_path), log_path=f"{tmp_path}/log.jsonl", alpha=0.2
+    )
+    assert {
+        name: (row["n_production"], row["drift_detected"], row["drift_ratio"])
+        for name, row in keyed(report, "feature").items()
+    } == {
         "age": (2, True, 0.5),
         "gender": (1, False, 0.5),
     }
-    assert records(spark.read.json(f"{tmp_path}/drift_summary")) == [{"features_checked": 2, "drift_alerts": 1, "should_retrain": True}]
+    assert records(spark.read.json(f"{tmp_path}/drift_summary")) == [
+        {"features_checked": 2, "drift_alerts": 1, "should_retrain": True}
+    ]
 
 
 def test_the_exploratory_report_lists_what_it_wrote(spark, tmp_path):

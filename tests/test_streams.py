@@ -14,7 +14,12 @@ from holdfast.streaming.runner import Pace
 from tests.plain_models import PlainModel
 from tests.support import add_file, assert_same_rows, by_sql, instant, keyed, read_input, supplied
 
-STREAMED = {"inference_log": "logged_at", "feedback_submissions": "submitted_at", "request_log": "logged_at", "score_requests": "received_at"}
+STREAMED = {
+    "inference_log": "logged_at",
+    "feedback_submissions": "submitted_at",
+    "request_log": "logged_at",
+    "score_requests": "received_at",
+}
 
 
 def delivery(name: str, number: int) -> pa.Table:
@@ -76,7 +81,9 @@ def test_feedback_is_logged_or_quarantined_exactly_once(spark, deliver, tmp_path
     rejected = keyed(spark.read.parquet(f"{tmp_path}/out/feedback/quarantine"), "submission_id")
     assert len(accepted) + len(rejected) == len(read_input(tmp_path, "feedback_submissions")["submission_id"].unique())
     assert all(row["reason"] for row in rejected.values())
-    assert monitoring.feedback_summary(spark, "", log_path=f"{tmp_path}/out/feedback/log").first()["total_feedback"] == len(accepted)
+    assert monitoring.feedback_summary(
+        spark, "", log_path=f"{tmp_path}/out/feedback/log"
+    ).first()["total_feedback"] == len(accepted)
 
 
 def test_each_valid_request_is_scored_and_audited_once(spark, deliver, tmp_path):
@@ -91,7 +98,11 @@ def test_each_valid_request_is_scored_and_audited_once(spark, deliver, tmp_path)
 def test_requests_are_cleaned_before_scoring(spark, tmp_path):
     add_file(tmp_path, "served_models", read_input(supplied("sf0.001"), "served_models"))
     payload = '{"age": "10.5", "gender": " MALE", "has_tv": true, "region": "", "tenure_months": 2.5}'
-    add_file(tmp_path, "score_requests", [{"request_id": 1, "received_at": instant("2025-01-01 00:00:00.000001"), "payload": payload}])
+    add_file(
+        tmp_path,
+        "score_requests",
+        [{"request_id": 1, "received_at": instant("2025-01-01 00:00:00.000001"), "payload": payload}],
+    )
     cleaned = {"age": 18, "age_group": "<25", "gender": "male", "has_tv": 1, "tenure_months": 2.5}
     plain = PlainModel.served("linear_v2")
     expected = plain.probability(plain.encode(cleaned | {"plan_type": "unknown", "payment_method": "unknown"}))
@@ -101,13 +112,18 @@ def test_requests_are_cleaned_before_scoring(spark, tmp_path):
 
 def test_a_horizon_drops_only_what_is_later_than_it(spark, tmp_path):
     def arrive(*events):
-        rows = [{"prediction_id": key, "logged_at": instant(time), "prediction": 1, "probability": 0.5} for key, time in events]
+        rows = [
+            {"prediction_id": key, "logged_at": instant(time), "prediction": 1, "probability": 0.5}
+            for key, time in events
+        ]
         add_file(tmp_path, "inference_log", rows)
         panes = streams.probability_histogram_stream(spark, str(tmp_path), str(tmp_path), Pace(horizon="1 hour"))
         return {start.hour: row["n_predictions"] for start, row in keyed(panes, "window_start").items()}
 
     assert arrive(("a", "2025-01-01 03:00"), ("b", "2025-01-01 12:00")) == {3: 1, 12: 1}
-    assert arrive(("b", "2025-01-01 12:00"), ("c", "2025-01-01 03:01"), ("d", "2025-01-01 11:30")) == {3: 1, 11: 1, 12: 1}
+    assert arrive(
+        ("b", "2025-01-01 12:00"), ("c", "2025-01-01 03:01"), ("d", "2025-01-01 11:30")
+    ) == {3: 1, 11: 1, 12: 1}
 
 
 def test_a_monitor_also_runs_over_a_table(spark):
@@ -116,7 +132,9 @@ def test_a_monitor_also_runs_over_a_table(spark):
 
 
 def test_compaction_keeps_the_newest_rows(spark, table, tmp_path):
-    results, expected = ResultTable(spark, str(tmp_path), StructType.fromDDL("k int, v int"), ["k"], compact_after=2), {}
+    results, expected = ResultTable(
+        spark, str(tmp_path), StructType.fromDDL("k int, v int"), ["k"], compact_after=2
+    ), {}
     assert results.read().count() == 0
     for step in range(5):
         expected |= {step: step, 0: step}

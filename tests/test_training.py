@@ -53,7 +53,9 @@ def test_the_comparison_matches_the_stored_scores(spark, trained):
     sizes = scores[scores["model_name"] == "mlp"]["split_name"].value_counts()
     assert sizes["validation"] == (sizes["validation"] + sizes["train"]) // 10
     encoded = spark.read.parquet(f"{folder}/encoded_splits").groupBy(F.size("features")).count()
-    assert [tuple(row) for row in encoded.collect()] == [(spark.read.parquet(f"{folder}/encoding").count(), sizes.sum())]
+    assert [tuple(row) for row in encoded.collect()] == [
+        (spark.read.parquet(f"{folder}/encoding").count(), sizes.sum())
+    ]
 
 
 def test_large_genders_get_nearly_equal_rates(spark, trained):
@@ -67,9 +69,15 @@ def test_large_genders_get_nearly_equal_rates(spark, trained):
 
 def test_a_restart_records_each_run_once(spark, trained):
     folder, _ = trained
-    assert {name: row["n_runs"] for name, row in keyed(history.latest_runs(spark, "", training_dir=folder), "model_name").items()} == dict.fromkeys(RECIPES, 1)
+    assert {
+        name: row["n_runs"]
+        for name, row in keyed(history.latest_runs(spark, "", training_dir=folder), "model_name").items()
+    } == dict.fromkeys(RECIPES, 1)
     runs = keyed(flattened(Registry(spark, folder).runs(), "train_f1", "best_threshold", "eo_diff_gender"), "run_name")
-    assert all(runs["mlp"][metric] is not None for metric in ("train_f1", "best_threshold", "eo_diff_gender", "dataset_version"))
+    assert all(
+        runs["mlp"][metric] is not None
+        for metric in ("train_f1", "best_threshold", "eo_diff_gender", "dataset_version")
+    )
 
 
 def test_the_exported_champion_scores_as_it_did_in_training(spark, trained):
@@ -80,14 +88,22 @@ def test_the_exported_champion_scores_as_it_did_in_training(spark, trained):
     rescored = score(spark.read.parquet(f"{folder}/splits"), model, ["customer_id", "churn"])
     assert_same_rows(rescored, spark.read.parquet(f"{folder}/scores/model_name={name}").drop("split_name"))
     assert spark.read.json(f"{folder}/exports/{version}/metadata").first()["run_name"] == name
-    assert scoring.monthly_priority_table(spark, supplied("sf0.001"), training_dir=folder).first()["model_version"] == version
+    assert scoring.monthly_priority_table(
+        spark, supplied("sf0.001"), training_dir=folder
+    ).first()["model_version"] == version
 
 
 def test_only_a_known_model_that_earns_something_is_exported(spark, tmp_path):
     add_file(tmp_path, "subscribers", read_input(supplied("sf0.001"), "subscribers"))
     registry, exports = Registry(spark, str(tmp_path)), []
     for run_id, name, value in [("a", "log_reg", 0.0), ("b", "log_reg", 5.0), ("c", "mlp", 1.0), ("d", "stray", 9.0)]:
-        run = {"run_id": run_id, "experiment_id": "1", "run_name": name, "params": [], "metrics": [("net_value", value)]}
+        run = {
+            "run_id": run_id,
+            "experiment_id": "1",
+            "run_name": name,
+            "params": [],
+            "metrics": [("net_value", value)],
+        }
         add_file(tmp_path, "model_runs", [run])
         training.export_champion(spark, str(tmp_path), str(tmp_path))
         exports.append(len(registry.versions()))
@@ -100,7 +116,11 @@ def test_a_month_promotes_a_better_challenger_once(spark, tmp_path):
         add_file(tmp_path, name, read_input(supplied("sf0.01"), name))
     served = read_input(supplied("sf0.01"), "served_models").to_pylist()
     linear = next(model for model in served if model["family"] == "linear")
-    add_file(tmp_path, "served_models", [linear | {"model_version": name, "intercept": bias} for name, bias in [("all", 99), ("nobody", -99)]])
+    add_file(
+        tmp_path,
+        "served_models",
+        [linear | {"model_version": name, "intercept": bias} for name, bias in [("all", 99), ("nobody", -99)]],
+    )
 
     registry, outcomes = Registry(spark, str(tmp_path)), []
     for champion in ("all", "nobody", "nobody"):
@@ -111,7 +131,9 @@ def test_a_month_promotes_a_better_challenger_once(spark, tmp_path):
     assert row["challenger_roc_auc"] > 0.75
 
     reported = read_input(tmp_path, "cycle_outcomes").to_pandas().query("churn in (0, 1)")
-    months = reported.merge(read_input(tmp_path, "active_base").to_pandas()).groupby("cycle_month")["customer_id"].nunique()
+    months = reported.merge(
+        read_input(tmp_path, "active_base").to_pandas()
+    ).groupby("cycle_month")["customer_id"].nunique()
     assert (row["train_rows"], row["holdout_rows"]) == (months.iloc[-4:-1].sum(), months.iloc[-1])
 
 

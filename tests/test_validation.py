@@ -7,7 +7,9 @@ from holdfast.jobs import ingestion
 from holdfast.schema import ATTRIBUTES, NUMERIC_ATTRIBUTES, TEXT_ATTRIBUTES
 from tests.support import add_file, assert_same_rows, json_object, keyed, read_input, supplied
 
-UNBOUNDED = re.compile("price_increase_last_3m|months_to_.*|installation_delay_days|usage_(delta|trend).*|bill_variation_pct")
+UNBOUNDED = re.compile(
+    "price_increase_last_3m|months_to_.*|installation_delay_days|usage_(delta|trend).*|bill_variation_pct"
+)
 HIGHEST = {
     "age": 120,
     "avg_signal_quality": 5,
@@ -33,7 +35,9 @@ def broken_rule(name, value):
 def offends(name, value):
     if name in TEXT_ATTRIBUTES:
         return not isinstance(value, str)
-    is_number = isinstance(value, int | float) or (isinstance(value, str) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value))
+    is_number = isinstance(value, int | float) or (
+        isinstance(value, str) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value)
+    )
     return not is_number or broken_rule(name, float(value))
 
 
@@ -42,7 +46,8 @@ def test_requests(spark, tmp_path):
         "{}",
         '{"age": -5, "nps_score": 15, "has_tv": 0.5, "gender": 1, "csat_score": false}',
         '{"age": -5, "age": 30, "AGE": -1, "nps_score": 3, "nps_score": 11, "region": 1, "region": null}',
-        '{"age": "88.40", "has_tv": true, "tenure_months": "1e2", "plan_price": " 5", "sms_monthly": "", "has_fixed": -0.0}',
+        '{"age": "88.40", "has_tv": true, "tenure_months": "1e2"}',
+        '{"plan_price": " 5", "sms_monthly": "", "has_fixed": -0.0}',
         '{"age": [1], "region": {"uf": "ZZ"}, "notes": {"a": 1, "a": 2}, "\\u0063sat_score": 6}',
         '{"region": {"a": 1, "a": 2}, "age": 121}',
         '{"age": 30} {"age": 31}',
@@ -54,8 +59,14 @@ def test_requests(spark, tmp_path):
     expected = {}
     for request in requests:
         sent = json_object(request["payload"])
-        wrong = ["payload"] if sent is None else sorted(k for k, v in sent.items() if k in ATTRIBUTES and v is not None and offends(k, v))
-        expected[request["request_id"]] = {"request_id": request["request_id"], "is_valid": not wrong, "violations": wrong}
+        wrong = ["payload"] if sent is None else sorted(
+            k for k, v in sent.items() if k in ATTRIBUTES and v is not None and offends(k, v)
+        )
+        expected[request["request_id"]] = {
+            "request_id": request["request_id"],
+            "is_valid": not wrong,
+            "violations": wrong,
+        }
 
     assert_same_rows(ingestion.validate_requests(spark, str(tmp_path), str(tmp_path)), list(expected.values()))
     quarantine = keyed(spark.read.parquet(f"{tmp_path}/requests_quarantine"), "request_id")
@@ -74,4 +85,6 @@ def test_monthly_tables(spark, tmp_path):
     ]
     assert_same_rows(ingestion.validate_active_base(spark, supplied("sf0.01"), str(tmp_path)), expected)
     offenders = {row["row_no"] for row in expected}
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/active_base_valid"), [row for row in rows if row["row_no"] not in offenders])
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/active_base_valid"), [row for row in rows if row["row_no"] not in offenders]
+    )
