@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,8 @@ from holdfast.models.encoding import Encoding
 from holdfast.models.families import TreeEnsemble
 from holdfast.models.scoring import input_vectors
 from holdfast.models.store import ensemble_from_nodes
+from holdfast.plans.bounded import collect_bounded
 from holdfast.plans.lineage import cached
-from holdfast.plans.ordered import top_per_key
 from holdfast.plans.shards import spread_evenly
 from holdfast.plans.tasks import side_by_side
 from holdfast.schema import ID, LABEL
@@ -28,6 +30,8 @@ Learner = RandomForestClassifier | GBTClassifier
 # Every partition builds and sends histograms for all open nodes, which is not worth it for fewer rows.
 _SMALLEST_PARTITION = 10_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_IMPORTANCE_SCHEMA = """input_index int, feature string, category string, forest_importance double,
+    boosting_importance double, forest_rank int, boosting_rank int"""
 
 
 def forest(trees: int, depth: int, seed: int = SEED) -> RandomForestClassifier:
@@ -43,57 +47,60 @@ def boosting(trees: int, depth: int, rate: float, seed: int = SEED) -> GBTClassi
 
 
 def fit_ensemble(train: DataFrame, encoding: Encoding, learner: Learner) -> TreeEnsemble:
-    """Fit the learner and read its trees back from Spark ML's saved form.
-
-    The number of nodes is bounded by the number and depth of the trees, not by the data.
-    """
-    spark = train.sparkSession
+    """Fit the learner. The size of the model is bounded by the number and depth of its trees, not by the data."""
     with cached(_labelled_vectors(train, encoding)) as vectors:
-        fitted = learner.fit(vectors)
-    saved = folders.new_folder(spark)
-    fitted.save(saved)
-
-    is_boosted = isinstance(fitted, GBTClassificationModel)
+        fitted = _fitted_nodes(learner, vectors)
+    is_boosted = isinstance(learner, GBTClassifier)
     if is_boosted:
         # Spark ML's boosted trees add up to half the log-odds.
-        leaf_value = f"2 * prediction * {sqltext.array(map(sqltext.number, fitted.treeWeights))}[treeID]"
+        leaf_value = "2 * prediction * tree_weight"
     else:
         churn_share = "zeroifnull(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]))"
-        leaf_value = f"{churn_share} / {fitted.getNumTrees}"
-    nodes = (
-        spark.read.parquet(f"{saved}/data")
-        .select("treeID", "nodeData.*")
-        .selectExpr(
-            "treeID AS tree_no",
-            "id AS node_no",
-            "if(leftChild < 0, NULL, split.featureIndex) AS input_index",
-            "get(split.leftCategoriesOrThreshold, 0) AS threshold",
-            "leftChild AS left_node",
-            "rightChild AS right_node",
-            f"if(leftChild < 0, {leaf_value}, NULL) AS leaf_value",
-            "rawCount AS cover",
-        )
+        leaf_value = f"{churn_share} / {learner.getNumTrees()}"
+    nodes = fitted.selectExpr(
+        "treeID AS tree_no",
+        "id AS node_no",
+        "if(leftChild < 0, NULL, split.featureIndex) AS input_index",
+        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+        "leftChild AS left_node",
+        "rightChild AS right_node",
+        f"if(leftChild < 0, {leaf_value}, NULL) AS leaf_value",
+        "rawCount AS cover",
     )
     return ensemble_from_nodes(encoding, nodes.toArrow(), 0.0, is_boosted=is_boosted)
 
 
 def importance_consensus(train: DataFrame, encoding: Encoding, trees: int = 50, top: int = 10) -> DataFrame:
-    """Each input's share of the impurity reduction in a forest and in boosted trees, and whether both rank it high."""
-    learners = {"forest": forest(trees, depth=10), "boosting": boosting(trees, depth=4, rate=0.1)}
+    """Each input's share of the impurity reduction in a forest and in boosted trees, and whether both rank it high.
+
+    A split's gain counts in proportion to its tree's weight, since that is how far it lowers the model's loss.
+    Spark ML's own importances ignore the weights, and so overlook the strong inputs that boosting deals with
+    in its first tree, which has full weight.
+    """
+    spark, learners = train.sparkSession, {"forest": forest(trees, 10), "boosting": boosting(trees, 4, 0.1)}
     with cached(_labelled_vectors(train, encoding)) as vectors:
-        fitted = side_by_side(train.sparkSession, {name: partial(one.fit, vectors) for name, one in learners.items()})
-    shares = {f"{name}_importance": model.featureImportances.toArray() for name, model in fitted.items()}
-    inputs = from_records(
-        train.sparkSession,
-        [
-            {"input_index": index, **vars(item), **{name: values[index] for name, values in shares.items()}}
-            for index, item in enumerate(encoding.inputs)
-        ],
-        "input_index int, feature string, category string, forest_importance double, boosting_importance double",
-    )
-    for name in learners:
-        inputs = top_per_key(inputs, [], [F.desc(f"{name}_importance"), "input_index"], len(encoding), f"{name}_rank")
-    return inputs.withColumn(f"in_both_top{top}", F.greatest("forest_rank", "boosting_rank") <= top)
+        fitted = side_by_side(spark, {name: partial(_fitted_nodes, one, vectors) for name, one in learners.items()})
+
+    records = [{"input_index": index, **vars(item)} for index, item in enumerate(encoding.inputs)]
+    for name, nodes in fitted.items():
+        gains = nodes.where("leftChild >= 0").groupBy("split.featureIndex")
+        gains = gains.agg(F.expr("sum(gain * rawCount * tree_weight) AS gain"))
+        by_input = {row["featureIndex"]: row["gain"] for row in collect_bounded(gains, len(encoding), "inputs")}
+        total = math.fsum(by_input.values()) or 1.0
+        shares = [by_input.get(index, 0.0) / total for index in range(len(encoding))]
+        for rank, index in enumerate(np.argsort(np.negative(shares), kind="stable"), 1):
+            records[index] |= {f"{name}_importance": shares[index], f"{name}_rank": rank}
+    ranked = from_records(spark, records, _IMPORTANCE_SCHEMA)
+    return ranked.withColumn(f"in_both_top{top}", F.greatest("forest_rank", "boosting_rank") <= top)
+
+
+def _fitted_nodes(learner: Learner, vectors: DataFrame) -> DataFrame:
+    """One row per node with its ``tree_weight``. Python can reach a model's nodes only in its saved form."""
+    spark, model = vectors.sparkSession, learner.fit(vectors)
+    saved = folders.new_folder(spark)
+    model.save(saved)
+    weights = sqltext.array(map(sqltext.number, model.treeWeights))
+    return spark.read.parquet(f"{saved}/data").selectExpr("treeID", f"{weights}[treeID] AS tree_weight", "nodeData.*")
 
 
 def _labelled_vectors(train: DataFrame, encoding: Encoding) -> DataFrame:

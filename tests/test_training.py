@@ -12,6 +12,7 @@ from holdfast.models.experiment import RECIPES, Experiment
 from holdfast.models.families import LinearModel
 from holdfast.models.registry import Registry
 from holdfast.models.scoring import score
+from holdfast.models.store import load_model
 from holdfast.operators.runs import flattened
 from holdfast.sources.tables import read_table
 from tests.support import add_file, assert_same_rows, keyed, read_input, records, roc_auc, supplied
@@ -93,6 +94,21 @@ def test_the_exported_champion_scores_as_it_did_in_training(spark, trained):
     ).first()["model_version"] == version
 
 
+def test_both_ensembles_put_satisfaction_and_arrears_near_the_top(spark):
+    shared = {
+        row["feature"] for row in records(training.tree_importance(spark, supplied("sf0.01"))) if row["in_both_top10"]
+    }
+    assert any(feature.startswith("nps_") for feature in shared)
+    assert shared & {"late_payments_6m", "default_flag", "days_past_due"}
+
+
+def test_tuning_marks_and_saves_the_best_strength(spark, tmp_path):
+    trials = records(training.tune_regularization(spark, supplied("sf0.01"), str(tmp_path)), "mean_valid_auc")
+    assert [trial["is_best"] for trial in trials] == [False] * 5 + [True]
+    assert trials[-1]["mean_train_auc"] > trials[-1]["mean_valid_auc"] > 0.80
+    assert isinstance(load_model(spark, f"{tmp_path}/models/log_reg_tuned/*"), LinearModel)
+
+
 def test_only_a_known_model_that_earns_something_is_exported(spark, tmp_path):
     add_file(tmp_path, "subscribers", read_input(supplied("sf0.001"), "subscribers"))
     registry, exports = Registry(spark, str(tmp_path)), []
