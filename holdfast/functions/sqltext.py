@@ -37,6 +37,11 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def numbers(values: Iterable[float]) -> str:
+    """A constant array of doubles as one piece of text, which is far quicker to parse than many literals."""
+    return f"CAST(split('{','.join(repr(float(value)) for value in values)}', ',') AS array<double>)"
+
+
 def present(name: str, kind: str) -> str:
     """The column, of Spark type ``kind``, with NaN and empty text read as null."""
     if kind in ("double", "float"):

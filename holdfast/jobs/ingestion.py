@@ -16,7 +16,7 @@ from holdfast.schema import BASIC_EXTRACT_TYPES, ID, MONTH, ROW_ORDER, SNAPSHOT_
 from holdfast.sources import extracts, logs
 from holdfast.sources.folders import output_folder
 from holdfast.sources.lines import read_lines
-from holdfast.sources.sinks import write_files, write_table
+from holdfast.sources.sinks import write_files, write_table, write_tables
 from holdfast.sources.synthetic import DefectRates, synthetic_basic_customers, synthetic_customers, with_defects
 from holdfast.sources.tables import read_table, table_path
 
@@ -55,8 +55,9 @@ def ingest_basic_extract(
     folder = output_folder(spark, output_dir)
     lines = read_lines(spark, csv_path) if csv_path else read_table(spark, data_dir, "basic_extract")
     checked = extracts.check_lines(lines, BASIC_EXTRACT_TYPES)
-    write_table(extracts.rejected_lines(checked), f"{folder}/basic_customers_quarantine")
-    return write_table(extracts.accepted_records(checked), f"{folder}/basic_customers")
+    accepted, rejected = extracts.accepted_records(checked), extracts.rejected_lines(checked)
+    stored, _ = write_tables(folder, basic_customers=accepted, basic_customers_quarantine=rejected)
+    return stored
 
 
 def ingest_inference_lines(
@@ -64,8 +65,9 @@ def ingest_inference_lines(
 ) -> DataFrame:
     """Turn inference logs of either layout into a table of the features that production saw."""
     folder, lines = output_folder(spark, output_dir), log_lines(spark, data_dir, "inference", log_path)
-    write_table(logs.malformed_lines(lines), f"{folder}/logged_features_quarantine")
-    return pack_activity(write_table(logs.logged_features(lines), f"{folder}/logged_features"))
+    features, malformed = logs.logged_features(lines), logs.malformed_lines(lines)
+    stored, _ = write_tables(folder, logged_features=features, logged_features_quarantine=malformed)
+    return pack_activity(stored)
 
 
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,6 +86,6 @@ def validate_active_base(spark: SparkSession, data_dir: str, output_dir: str | N
     """Split the monthly customers into valid and quarantined rows, and list every value beyond its limits."""
     folder, checked = output_folder(spark, output_dir), check_limits(read_table(spark, data_dir, "active_base"))
     is_valid = F.size("violations") == 0
-    write_table(checked.where(is_valid).drop("violations"), f"{folder}/active_base_valid")
-    quarantined = write_table(checked.where(~is_valid), f"{folder}/active_base_quarantine")
+    valid, invalid = checked.where(is_valid).drop("violations"), checked.where(~is_valid)
+    _, quarantined = write_tables(folder, active_base_valid=valid, active_base_quarantine=invalid)
     return quarantined.select(ROW_ORDER, MONTH, ID, F.inline("violations"))

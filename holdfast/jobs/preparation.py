@@ -14,7 +14,7 @@ from holdfast.operators.repair import repair_audit, repair_customers
 from holdfast.plans.lineage import checkpointed, staged
 from holdfast.schema import ATTRIBUTES, ID, LABEL, MONTH, ROW_ORDER, SPLIT
 from holdfast.sources.folders import output_folder
-from holdfast.sources.sinks import write_table
+from holdfast.sources.sinks import write_table, write_tables
 from holdfast.sources.tables import from_records, read_table
 
 MITIGATION_SAMPLE = 15_000
@@ -89,14 +89,13 @@ def encode_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 def iqr_capping(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the snapshot and the monthly customers capped at the snapshot's fences, and log what moved."""
     folder = output_folder(spark, output_dir)
-    train = staged(repair_customers(read_table(spark, data_dir, "subscribers")))
-    caps = capping.fit_caps(train)
-
-    def deliver(name: str, table: DataFrame) -> DataFrame:
-        write_table(capping.apply_caps(table, caps), f"{folder}/capped_{name}")
-        return capping.capping_log(table, caps).select(F.lit(name).alias("dataset"), "*")
-
-    return deliver("train", train).unionByName(deliver("production", cleaned_base(spark, data_dir)))
+    train = repair_customers(read_table(spark, data_dir, "subscribers"))
+    production, caps = cleaned_base(spark, data_dir), capping.fit_caps(train)
+    write_tables(
+        folder, capped_train=capping.apply_caps(train, caps), capped_production=capping.apply_caps(production, caps)
+    )
+    train_log = capping.capping_log(train, caps).selectExpr("'train' AS dataset", "*")
+    return train_log.unionByName(capping.capping_log(production, caps).selectExpr("'production' AS dataset", "*"))
 
 
 def exploratory_preparation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,8 +108,8 @@ def exploratory_preparation(spark: SparkSession, data_dir: str, output_dir: str
     named = zip(matrices.column_names(encoding), encoding.inputs, strict=True)
     legend = [{"column_name": name, **vars(item)} for name, item in named]
     legend_schema = "column_name string, feature string, category string, fill_number double, fill_text string"
-    write_table(from_records(spark, legend, legend_schema), f"{folder}/matrix_columns")
-    write_table(capping.capping_log(splits, caps, [SPLIT]), f"{folder}/capping_log")
+    capping_log = capping.capping_log(splits, caps, [SPLIT])
+    write_tables(folder, matrix_columns=from_records(spark, legend, legend_schema), capping_log=capping_log)
     matrix = matrices.to_matrix(capping.apply_caps(splits, caps), encoding)
     matrix = write_table(matrix, f"{folder}/matrices", partition_by=[SPLIT])
 

@@ -99,7 +99,7 @@ def _fitted_nodes(learner: Learner, vectors: DataFrame) -> DataFrame:
     spark, model = vectors.sparkSession, learner.fit(vectors)
     saved = folders.new_folder(spark)
     model.save(saved)
-    weights = sqltext.array(map(sqltext.number, model.treeWeights))
+    weights = sqltext.numbers(model.treeWeights)
     return spark.read.parquet(f"{saved}/data").selectExpr("treeID", f"{weights}[treeID] AS tree_weight", "nodeData.*")
 
 

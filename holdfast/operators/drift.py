@@ -172,7 +172,7 @@ def sketched_distance(
     share by at most half a point's weight plus the sketch's rank error: two fifths of ``error`` in all.
     """
     points, accuracy = round(2 / error), round(1 / (0.15 * error))
-    levels = sqltext.array(sqltext.number((i + 0.5) / points) for i in range(points))
+    levels = sqltext.numbers((i + 0.5) / points for i in range(points))
 
     def sketched(table: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
         values = table.selectExpr(

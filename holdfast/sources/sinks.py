@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from holdfast.plans.tasks import side_by_side
 from holdfast.sources import folders
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -44,6 +46,12 @@ def write_table(
     return read_back(table, path, file_format)
 
 
+def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
+    """Store several tables at the same time, each under its name in the folder, and return the stored rows."""
+    writes = {name: partial(write_table, table, f"{folder}/{name}") for name, table in tables.items()}
+    return list(side_by_side(next(iter(tables.values())).sparkSession, writes).values())
+
+
 def write_once(table: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Store a table unless an earlier attempt already has."""
     if not folders.exists(table.sparkSession, path):
