@@ -85,7 +85,7 @@ def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None
 def validate_active_base(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the monthly customers into valid and quarantined rows, and list every value beyond its limits."""
     folder, checked = output_folder(spark, output_dir), check_limits(read_table(spark, data_dir, "active_base"))
-    is_valid = F.size("violations") == 0
-    valid, invalid = checked.where(is_valid).drop("violations"), checked.where(~is_valid)
+    valid = checked.where("is_valid").drop("is_valid", "violations")
+    invalid = checked.where("NOT is_valid").drop("is_valid")
     _, quarantined = write_tables(folder, active_base_valid=valid, active_base_quarantine=invalid)
     return quarantined.select(ROW_ORDER, MONTH, ID, F.inline("violations"))

@@ -35,15 +35,18 @@ RATING_RANGE = (1, 5)
 
 
 def check_limits(table: DataFrame) -> DataFrame:
-    """Add ``violations``: the ``attribute``, ``rule_name`` and ``bad_value`` of each number beyond its limits."""
+    """Add ``is_valid``, and as ``violations`` the ``attribute``, ``rule_name`` and ``bad_value`` of each bad number."""
     present = set(table.columns)
-    checks = (
-        f"if({_broken_rule_sql(name)} IS NULL, NULL, "
-        f"struct('{name}' AS attribute, {_broken_rule_sql(name)} AS rule_name, double({name}) AS bad_value))"
-        for name in NUMERIC_ATTRIBUTES
-        if name in present
+    rules = {name: _broken_rule_sql(name) for name in NUMERIC_ATTRIBUTES if name in present}
+    entries = sqltext.array(
+        f"struct('{name}' AS attribute, {rule} AS rule_name, double({name}) AS bad_value)"
+        for name, rule in rules.items()
+    )
+    return table.selectExpr(
+        "*",
+        f"coalesce({', '.join(rules.values())}) IS NULL AS is_valid",
+        f"filter({entries}, entry -> entry.rule_name IS NOT NULL) AS violations",
     )
-    return table.selectExpr("*", f"array_compact({sqltext.array(checks)}) AS violations")
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -61,9 +64,9 @@ def check_requests(requests: DataFrame) -> DataFrame:
         *(f"{name} AS _sent_{name}" for name in ATTRIBUTES),
         *(f"{_request_value_sql(name)} AS {name}" for name in ATTRIBUTES),
     )
-    offenders = sqltext.array(f"if({_offends_sql(name)}, '{name}', NULL)" for name in sorted(ATTRIBUTES))
+    offenders = sqltext.array(f"if({_offends_sql(name)}, '{name}', '')" for name in sorted(ATTRIBUTES))
     return typed.selectExpr(
-        *kept, *ATTRIBUTES, f"nvl2(_keys, array_compact({offenders}), array('payload')) AS violations"
+        *kept, *ATTRIBUTES, f"nvl2(_keys, array_remove({offenders}, ''), array('payload')) AS violations"
     ).withColumn("is_valid", F.size("violations") == 0)
 
 

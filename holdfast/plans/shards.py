@@ -19,7 +19,7 @@ SMALLEST_SHARD = 5_000
 LARGEST_SHARD = 100_000
 
 # Up to this many shards are kept small for the sake of parallelism; beyond it they grow to the largest size.
-_EAGER_SHARDS = 16
+_EAGER_SHARDS = 8
 _FAN_IN = 16
 _PACKED = "shard int, packed binary"
 
