@@ -16,7 +16,7 @@ from holdfast.operators.cleaning import clean_values
 from holdfast.operators.drift import Comparison, sketched_distance, stability_label
 from holdfast.operators.traffic import distinct_predictions
 from holdfast.plans.bounded import with_totals
-from holdfast.schema import ATTRIBUTES, FEATURES, LOGGED_FEATURES, LOGGED_TYPES, MONTH, NUMERIC_ATTRIBUTES
+from holdfast.schema import ATTRIBUTES, FEATURES, LOGGED_FEATURES, LOGGED_TYPES, MONTH, NUMERIC_ATTRIBUTES, WEEK
 from holdfast.sources.folders import output_folder
 from holdfast.sources.logs import logged_features
 from holdfast.sources.sinks import write_table
@@ -24,7 +24,6 @@ from holdfast.sources.tables import read_as, read_table, table_path
 
 logger = logging.getLogger(__name__)
 
-WEEK = "week_start"
 LOGGED_NUMBERS = tuple(name for name, kind in LOGGED_TYPES.items() if kind == "double")
 LOGGED_TEXTS = tuple(name for name, kind in LOGGED_TYPES.items() if kind == "string")
 

@@ -10,7 +10,8 @@ crossed AS (
           FROM cells GROUP BY ALL) USING (feature)
     LEFT JOIN (SELECT feature, category, churn, count(*) AS observed FROM cells GROUP BY ALL) USING (feature, category, churn)),
 tested AS (
-    SELECT feature, sum(observed)::BIGINT AS n_rows, dof::INT AS dof,
-           sum(pow(greatest(abs(observed - expected) - if(dof = 1, 0.5, 0), 0), 2) / expected) AS statistic
-    FROM crossed GROUP BY ALL)
+    SELECT feature, coalesce(sum(observed), 0)::BIGINT AS n_rows, coalesce(max(dof), 0)::INT AS dof,
+           coalesce(sum(pow(greatest(abs(observed - expected) - if(dof = 1, 0.5, 0), 0), 2) / expected), 0) AS statistic
+    FROM unnest(['gender', 'plan_type', 'region']) features(feature) LEFT JOIN crossed USING (feature)
+    GROUP BY feature)
 SELECT *, p_value < 0.05 AS is_significant FROM {{chi_squared_tail}}

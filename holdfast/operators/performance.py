@@ -14,7 +14,7 @@ from holdfast.operators.ranking import outcomes_by_score, quality_from_counts
 from holdfast.plans.bounded import with_totals
 from holdfast.plans.lineage import checkpointed
 from holdfast.plans.timeline import TICK, trailing_sums, with_quiet_ticks
-from holdfast.schema import LABEL, MONTH
+from holdfast.schema import LABEL, MONTH, WEEK
 
 ROLLING_DAYS = 30
 BAD_DAYS_BEFORE_RETRAINING = 7
@@ -58,11 +58,11 @@ def rolling_quality(labelled: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
 
 def weekly_best_threshold(labelled: DataFrame, campaign: Campaign = STANDARD_CAMPAIGN) -> DataFrame:
     """Each week's most profitable threshold, graded by its distance from the first week's."""
-    weeks = best_threshold(labelled.withColumn("week_start", clock.utc_week("logged_at")), ["week_start"], campaign)
+    weeks = best_threshold(labelled.withColumn(WEEK, clock.utc_week("logged_at")), [WEEK], campaign)
     shift = F.expr("threshold_pct - baseline_pct")
     warning, critical = THRESHOLD_SHIFTS
-    return with_totals(weeks, baseline_pct=F.min_by("threshold_pct", "week_start")).select(
-        "week_start",
+    return with_totals(weeks, baseline_pct=F.min_by("threshold_pct", WEEK)).select(
+        WEEK,
         F.col("n_rows").alias("n_predictions"),
         F.col("threshold_pct").alias("best_threshold_pct"),
         "net_value",

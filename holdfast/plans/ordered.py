@@ -42,14 +42,15 @@ def first_per_key(table: DataFrame, keys: Sequence[str], order: Order) -> DataFr
 def sliced(table: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Number the slices. Tied rows share a slice, so count heavily tied rows per value first.
 
-    The range bounds come from a sample. The checkpoint fixes them for every later reader and retry. A table
-    that turns out to be small becomes one slice, and the steps that follow then need no shuffle.
+    The range bounds come from a sample. The checkpoint fixes them for every later reader and retry. If the
+    table turns out to be small, each group is left as one slice.
     """
     slices = checkpointed(table.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
     if slices.rdd.getNumPartitions() > _FEW_SLICES:
         return slices
     only_slice = F.least(SLICE, F.lit(0)).alias(SLICE, metadata={_IS_WHOLE: True})
-    return slices.coalesce(1).select(*table.columns, only_slice)
+    whole = slices.select(*table.columns, only_slice)
+    return whole.repartition(table.sparkSession.sparkContext.defaultParallelism, *keys) if keys else whole
 
 
 def running_totals(

@@ -4,6 +4,7 @@ ID = "customer_id"
 LABEL = "churn"
 ROW_ORDER = "row_no"
 MONTH = "cycle_month"
+WEEK = "week_start"
 SPLIT = "split_name"
 
 

@@ -58,6 +58,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The number of bytes under the path."""
+    system, path = _locate(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark's readers skip. An absent folder has none."""
     system, path = _locate(spark, folder)

@@ -11,15 +11,12 @@ from holdfast.operators.cleaning import clean_values
 from holdfast.operators.drift import Comparison
 from holdfast.operators.retraining import verdicts
 from holdfast.plans.bounded import collect_bounded
-from holdfast.plans.lineage import cached
 from holdfast.plans.long_form import value_counts
-from holdfast.schema import LOGGED_FEATURES
+from holdfast.schema import LOGGED_FEATURES, WEEK
 from holdfast.sources import sinks
 from holdfast.streaming.results import ResultTable
 from holdfast.streaming.runner import CATCH_UP, Pace
 
-WEEK = "week_start"
-
 _WEEKS_IN_THE_CALENDAR = 53 * 9_999
 _VERDICT_SCHEMA = """week_start date, n_rows bigint, features_checked int, drift_alerts int, drift_ratio double,
     features_with_drift array<string>, recommendation string"""
@@ -28,37 +25,32 @@ _VERDICT_SCHEMA = """week_start date, n_rows bigint, features_checked int, drift
 def follow_drift(baseline: DataFrame, log: DataFrame, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep a verdict per week on the logged inputs against a cleaned baseline.
 
-    Each batch stores its value counts, partitioned by week, and only the weeks that it touches are tested
-    again. The baseline's counts are stored on the first run, so a restart tests against the same ones.
+    The stream keeps each week's value counts, and only the weeks that a batch changes are tested again.
+    The baseline's counts are stored on the first run, so a restart tests against the same ones.
     """
     spark = log.sparkSession
     baseline_counts = value_counts(baseline, LOGGED_FEATURES)
     sinks.write_once(baseline_counts, f"{folder}/baseline")
     baseline_counts = sinks.read_back(baseline_counts, f"{folder}/baseline")
+
+    counts = _weekly_counts(log, pace)
+    stored_counts = ResultTable(spark, f"{folder}/counts", counts.schema, counts.drop("n").columns)
     results = ResultTable(spark, f"{folder}/results", StructType.fromDDL(_VERDICT_SCHEMA), [WEEK])
 
-    def update(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            inputs = clean_values(batch.select(clock.utc_week("logged_at").alias(WEEK), "input_features.*"))
-            weeks = [
-                row[WEEK] for row in collect_bounded(inputs.select(WEEK).distinct(), _WEEKS_IN_THE_CALENDAR, "weeks")
-            ]
-            if not weeks:
-                return
-            added = value_counts(inputs, LOGGED_FEATURES, [WEEK], keep_missing=True)
-            sinks.write_once(added, f"{folder}/counts/batch={batch_no}", partition_by=[WEEK])
-        counts = (
-            spark.read.schema(added.schema)
-            .parquet(f"{folder}/counts")
-            .where(F.col(WEEK).isin(weeks))
-            .groupBy(WEEK, "feature", "value", "category")
-            .agg(F.sum("n").alias("n"))
-        )
-        comparison = Comparison(baseline_counts, counts, [WEEK])
-        results.upsert(verdicts(comparison.report(), comparison.group_sizes(), [WEEK]))
+    def update(changed: DataFrame, _batch_no: int) -> None:
+        touched = stored_counts.upsert(changed).select(WEEK).distinct()
+        if weeks := [row[WEEK] for row in collect_bounded(touched, _WEEKS_IN_THE_CALENDAR, "weeks")]:
+            comparison = Comparison(baseline_counts, stored_counts.read().where(F.col(WEEK).isin(weeks)), [WEEK])
+            results.upsert(verdicts(comparison.report(), comparison.group_sizes(), [WEEK]))
 
-    predictions = pace.once_each(
-        log.select("prediction_id", "logged_at", "input_features"), "prediction_id", "logged_at"
-    )
-    pace.run(predictions, update, folder)
+    pace.run(counts, update, folder, "update")
     return results.read()
+
+
+def _weekly_counts(log: DataFrame, pace: Pace) -> DataFrame:
+    logged = pace.once_each(log.select("prediction_id", "logged_at", "input_features"), "prediction_id", "logged_at")
+    # The epoch is a Thursday, so these windows start on Mondays.
+    week = F.window("logged_at", "7 days", startTime="4 days")
+    inputs = clean_values(logged.select(week, "input_features.*"))
+    counts = value_counts(inputs, LOGGED_FEATURES, ["window"], keep_missing=True)
+    return counts.withColumn(WEEK, clock.utc_day("window.start")).drop("window")

@@ -51,10 +51,17 @@ class ResultTable:
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Insert or replace rows, of which there must be at most one per key, and return them as stored."""
         revision = self._write(changes, _CHANGES)
-        if len(self._live_revisions()) > self._compact_after:
+        if self._is_worth_compacting():
             self._write(self.read(), _WHOLE)
         return self._rows_of(revision).drop(REVISION)
 
+    def _is_worth_compacting(self) -> bool:
+        """Waiting until the changes are half the size of what they change keeps the cost in proportion to them."""
+        base, *changes = (f"{self._path}/{name}" for name in self._live_revisions())
+        if not changes or len(changes) % self._compact_after:
+            return False
+        return 2 * sum(folders.size(self._spark, path) for path in changes) >= folders.size(self._spark, base)
+
     def _write(self, rows: DataFrame, kind: str) -> str:
         number = 1 + max((int(name.partition("-")[0]) for name in self._live_revisions()), default=0)
         revision = f"{number:010d}-{kind}"

@@ -126,6 +126,20 @@ def test_a_horizon_drops_only_what_is_later_than_it(spark, tmp_path):
     ) == {3: 1, 11: 1, 12: 1}
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.drift_check_stream,
+        streams.prediction_outcomes,
+        streams.customer_risk_upsert,
+        streams.request_rates_stream,
+    ],
+)
+def test_a_horizon_changes_nothing_when_nothing_is_late(spark, job):
+    data = supplied("sf0.001")
+    assert_same_rows(job(spark, data, pace=Pace(horizon="1 day")), by_sql(job.__name__, data))
+
+
 def test_a_monitor_also_runs_over_a_table(spark):
     events = predictions.prediction_events(read_table(spark, supplied("sf0.001"), "inference_log")).distinct()
     assert_same_rows(predictions.UNKNOWN_INPUTS.over(events), by_sql("unknown_input_share_stream", supplied("sf0.001")))
