@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Queries that start from different threads take turns at lending the session those settings.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -72,7 +75,7 @@ class Pace:
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
-        with _defaults(stream.sparkSession, _STATE_SETTINGS):
+        with _STARTING, _defaults(stream.sparkSession, _STATE_SETTINGS):
             query = writer.start(checkpointLocation=f"{folder}/_checkpoint")
         try:
             query.awaitTermination()

@@ -6,8 +6,7 @@ import pytest
 
 from holdfast.session import build_session
 from holdfast.sources.tables import from_records
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -49,10 +48,8 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Keep Spark from treating small inputs as small, so that the plans for large ones run."""
-    with settings(
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    ):
+    """Run a test with the plans for large inputs."""
+    with settings(AS_IF_LARGE):
         yield
 
 

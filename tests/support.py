@@ -22,6 +22,8 @@ from holdfast.jobs.statements import statement
 from holdfast.sources.tables import SCHEMAS
 
 NAN = float("nan")
+# Settings that keep Spark from treating small inputs as small.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def supplied(scale: str) -> str:

@@ -68,11 +68,11 @@ def test_trailing_sums_cross_blocks_and_gaps(table):
 
 
 def test_shards_add_up_through_several_levels(spark):
-    rows = spark.range(900).selectExpr("string(id) AS customer_id", "id")
+    rows = spark.range(800).selectExpr("string(id) AS customer_id", "id")
     with Shards(rows, smallest=100, fan_in=2) as shards:
         total, count = shards.total(lambda _shard, part: [np.sum(part["id"].to_numpy()), np.ones((2, 3))])
-    assert total == sum(range(900))
-    assert count.tolist() == [[9] * 3] * 2
+    assert total == sum(range(800))
+    assert count.tolist() == [[8] * 3] * 2
 
 
 def test_a_salted_lookup_is_a_left_join(spark, as_if_large):

@@ -143,6 +143,7 @@ def test_the_configured_shared_folder_is_used(spark, settings, tmp_path):
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda _conf, _name, default: default)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match=folders.SHARED_FOLDER_SETTING):

@@ -1,11 +1,13 @@
 """Every job with an exact result agrees with its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from holdfast.cli import jobs
 from holdfast.jobs.statements import stated
 from tests.rough import write_rough_tables
-from tests.support import assert_same_rows, by_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, by_sql, records
 
 
 @pytest.fixture(scope="module")
@@ -15,12 +17,23 @@ def rough_data(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, settings, rough_data):
+    """The finished result of each selected job, under the plans for large inputs and an awkward time zone."""
+
+    def run(name):
+        return records(jobs()[name](spark, rough_data))
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames]
+    with settings(AS_IF_LARGE | {"spark.sql.session.timeZone": "Asia/Kathmandu"}), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", stated())
-def test_job_matches_its_statement(spark, as_if_large, settings, rough_data, name):
+def test_job_matches_its_statement(results, rough_data, name):
     expected = by_sql(name, rough_data)
     assert expected.num_rows
-    with settings({"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_same_rows(jobs()[name](spark, rough_data), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize(
