@@ -26,9 +26,25 @@ SMALLEST_SHARE = 1e-10
 _BINS = 10
 _ORDER = ("value", "category")
 
+# Aggregates over one group's values of a feature. Between two production values only the baseline's share
+# moves, so the largest gap between the two cumulative shares lies at a production value or just below one.
+_SIZES_AND_DISTANCE = {
+    "is_numeric": "bool_or(value IS NOT NULL)",
+    "n_rows": "sum(seen)",
+    "n_baseline": "max(base_total)",
+    "n_production": "sum(present)",
+    "distance": """max(greatest(
+        abs(try_divide(base_through, base_total) - try_divide(present_through, present_total)),
+        abs(try_divide(base_before, base_total) - try_divide(present_through - present, present_total))))""",
+}
+
 
 class Comparison:
-    """A baseline set against each group of production data."""
+    """A baseline set against each group of production data.
+
+    Results have one row per group and feature with values on both sides. Underneath is one table of counts,
+    in which ``base`` counts the baseline's cells of a value and ``seen`` those of a production group.
+    """
 
     def __init__(self, baseline_counts: DataFrame, production_counts: DataFrame, by: Sequence[str] = ()):
         """Take both sides as ``value_counts`` gives them, with production's missing cells kept."""
@@ -92,37 +108,11 @@ class Comparison:
 
         The baseline goes through the aggregate as one more group, and then lends its sums to the others.
         """
-        sums = {
-            "is_numeric": "bool_or(value IS NOT NULL)",
-            "n_rows": "sum(seen)",
-            "n_baseline": "max(base_total)",
-            "n_production": "sum(present)",
-            # Between two production values only the baseline's share moves, so the largest gap lies at a
-            # production value or just below one.
-            "distance": """max(greatest(
-                abs(try_divide(base_through, base_total) - try_divide(present_through, present_total)),
-                abs(try_divide(base_before, base_total) - try_divide(present_through - present, present_total))))""",
-            "n_seen": "count(category)",
-            "n_listed": "count_if(is_listed)",
-        }
-        results = {"n_categories": f"int({_of_baseline('n_listed')} + n_seen - n_listed)"}
-        for name, term in {"misfit": _misfit_sql, "category_psi": _psi_sql}.items():
-            # A category that a group lacks has no row in it. Such categories add what all of the baseline's
-            # would add if they were absent, less that amount for the ones which the group does have.
-            sums[f"{name}_seen"] = f"sum(nvl2(category, {term('base_share', 'own_share')}, 0D))"
-            sums[f"{name}_absent"] = f"sum(if(is_listed, {term('base_share', '0D')}, 0D))"
-            lacking = f"greatest({_of_baseline(f'{name}_absent')} - {name}_absent, 0D)"
-            results[name] = f"{name}_seen + if(n_listed < {_of_baseline('n_listed')}, {lacking}, 0D)"
-
-        values = self._ranked_values()
+        values, (sums, results) = self._ranked_values(), _category_sql()
+        sums |= _SIZES_AND_DISTANCE
         if with_deciles:
-            values = self._with_bins(values)
-            shares = (
-                f"try_divide(sum(if(bin_no = {i}, base + present, 0)), sum(base + present))" for i in range(_BINS)
-            )
-            sums |= {"n_bins": "max(n_bins)", "shares": sqltext.array(shares)}
-            terms = f"zip_with({_of_baseline('shares')}, shares, (r, q) -> {_psi_sql('r', 'q')})"
-            results["decile_psi"] = f"aggregate({terms}, 0D, (total, term) -> total + term)"
+            decile_sums, decile_results = _decile_sql()
+            values, sums, results = self._with_bins(values), sums | decile_sums, results | decile_results
         return (
             values.groupBy("is_baseline", *self._keys)
             .agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items()))
@@ -215,6 +205,31 @@ def _tested(measured: DataFrame, alpha: float) -> DataFrame:
     return scored.withColumn("p_value", p_value).withColumn("drift_detected", F.col("p_value") < alpha)
 
 
+def _category_sql() -> tuple[dict[str, str], dict[str, str]]:
+    """Aggregates over a group's categories, and the measures that follow from them and the baseline's.
+
+    A category that a group lacks has no row in it. Such categories add what all of the baseline's would add
+    if they were absent, less that amount for the ones which the group does have.
+    """
+    sums = {"n_seen": "count(category)", "n_listed": "count_if(is_listed)"}
+    results = {"n_categories": f"int({_of_baseline('n_listed')} + n_seen - n_listed)"}
+    for name, term in {"misfit": _misfit_sql, "category_psi": _psi_sql}.items():
+        seen, absent = f"{name}_seen", f"{name}_absent"
+        sums[seen] = f"sum(nvl2(category, {term('base_share', 'own_share')}, 0D))"
+        sums[absent] = f"sum(if(is_listed, {term('base_share', '0D')}, 0D))"
+        lacking = f"greatest({_of_baseline(absent)} - {absent}, 0D)"
+        results[name] = f"{seen} + if(n_listed < {_of_baseline('n_listed')}, {lacking}, 0D)"
+    return sums, results
+
+
+def _decile_sql() -> tuple[dict[str, str], dict[str, str]]:
+    """Aggregates over a group's bins, and the index that follows. A bin that is empty on both sides adds 0."""
+    shares = [f"try_divide(sum(if(bin_no = {i}, base + present, 0)), sum(base + present))" for i in range(_BINS)]
+    terms = f"zip_with({_of_baseline('shares')}, shares, (r, q) -> {_psi_sql('r', 'q')})"
+    index = f"aggregate({terms}, 0D, (total, term) -> total + term)"
+    return {"n_bins": "max(n_bins)", "shares": sqltext.array(shares)}, {"decile_psi": index}
+
+
 def _of_baseline(column: str) -> str:
     """SQL for the baseline group's value of a column. The window has one row per production group."""
     return f"(max(if(is_baseline, {column}, NULL)) OVER (PARTITION BY feature))"

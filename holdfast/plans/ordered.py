@@ -112,6 +112,9 @@ def _with_slice_sums(slices: DataFrame, counted: DataFrame, keys: Sequence[str],
 
 
 def _join_pieces(slices: DataFrame, keys: Sequence[str], per_slice: DataFrame, carried: list[Column]) -> DataFrame:
-    """Join on group and slice as one struct: null keys match, and the window reuses the join's shuffle."""
+    """Join on group and slice as one struct: null keys match, and the window reuses the join's shuffle.
+
+    Every row has a match. A left join only makes sure that a wrong size estimate cannot broadcast the rows.
+    """
     piece = F.struct(SLICE, *keys).alias(_PIECE)
-    return slices.select("*", piece).join(per_slice.select(piece, *carried), _PIECE)
+    return slices.select("*", piece).join(per_slice.select(piece, *carried), _PIECE, "left")

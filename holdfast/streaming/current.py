@@ -36,7 +36,7 @@ def follow_customer_risk(batch_scores: DataFrame, log: DataFrame, folder: str, p
         risk_level(F.col("churn_probability")).alias("risk_level"),
         F.lit(0).cast("bigint").alias("n_online"),
     )
-    table = ResultTable(log.sparkSession, f"{folder}/results", monthly.schema, [ID], merge=_latest_score)
+    table = ResultTable(log.sparkSession, f"{folder}/results", monthly.schema, [ID], merge=latest_score)
     table.upsert(monthly)
 
     details = ["logged_at", "prediction_id", "model_version", "probability"]
@@ -58,8 +58,8 @@ def follow_customer_risk(batch_scores: DataFrame, log: DataFrame, folder: str, p
     return table.read()
 
 
-def _latest_score(rows: DataFrame) -> DataFrame:
-    """The newest score wins whenever it was written, and at equal times an online one does."""
+def latest_score(rows: DataFrame) -> DataFrame:
+    """Merge the risk table: the newest score wins whenever it was written, and at equal times an online one does."""
     precedence = F.struct("as_of", F.col("origin") == "online", REVISION)
     score = F.struct("as_of", "origin", "model_version", "churn_probability", "risk_level")
     merged = rows.groupBy(ID).agg(F.max_by(score, precedence).alias("score"), F.max("n_online").alias("n_online"))

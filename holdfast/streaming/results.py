@@ -40,6 +40,16 @@ class ResultTable:
         self._spark, self._path, self._schema, self._compact_after = spark, path, schema, compact_after
         self._merge = merge or (lambda rows: first_per_key(rows, keys, [F.desc(REVISION)]))
 
+    @classmethod
+    def open(
+        cls, spark: SparkSession, path: str, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame] | None = None
+    ) -> ResultTable:
+        """A table that a stream has written to, and may still be writing to."""
+        revisions = folders.children(spark, path)
+        if not revisions:
+            raise FileNotFoundError(f"no results at {path}")
+        return cls(spark, path, spark.read.parquet(f"{path}/{revisions[-1]}").drop(REVISION).schema, keys, merge)
+
     def read(self) -> DataFrame:
         """The current rows."""
         revisions = self._live_revisions()

@@ -194,3 +194,17 @@ def test_averaged_shards_learn_what_no_line_can(spark, planted, tmp_path):
     )
     assert (history[-1].epoch, history[-1].learning_rate) == (best.epoch + 3, best.learning_rate / 2)
     assert_survives_storage(spark, model, inputs, tmp_path)
+
+
+def test_training_repeats_when_rows_move_and_cached_shards_are_lost(spark, planted, monkeypatch):
+    rows, encoding, inputs, _ = planted
+    settings = network.NetworkSettings(smallest_shard=1_000, max_epochs=2)
+    undisturbed, _ = network.fit_network(rows, F.lit(False), encoding, settings)
+
+    def total_after_loss(shards, kernel, total=Shards.total):
+        spark.catalog.clearCache()
+        return total(shards, kernel)
+
+    monkeypatch.setattr(Shards, "total", total_after_loss)
+    disturbed, _ = network.fit_network(rows.repartition(5), F.lit(False), encoding, settings)
+    assert disturbed.probability(inputs) == pytest.approx(undisturbed.probability(inputs), abs=1e-9)

@@ -154,4 +154,5 @@ def test_compaction_keeps_the_newest_rows(spark, table, tmp_path):
         expected |= {step: step, 0: step}
         results.upsert(table("k int, v int", {step: step, 0: step}.items()))
         assert dict(results.read().collect()) == expected
+    assert dict(ResultTable.open(spark, str(tmp_path), ["k"]).read().collect()) == expected
     assert len({path.rpartition("/")[0] for path in results.read().inputFiles()}) <= 2
