@@ -22,7 +22,7 @@ from holdfast.jobs import (
     training,
 )
 from holdfast.session import build_session
-from holdfast.sources.sinks import FORMAT_OPTIONS, write_table
+from holdfast.sources.sinks import FORMAT_OPTIONS, read_back, write_files
 from holdfast.streaming.runner import CATCH_UP, Pace
 
 _JOB_MODULES = (ingestion, exploration, preparation, training, evaluation, history, scoring, drift, monitoring, streams)
@@ -48,7 +48,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     result = jobs()[job](build_session(master), **options)
-    (write_table(result, path, file_format) if path else result).show(truncate=40)
+    if path:
+        write_files(result, path, file_format)
+        result = read_back(result, path, file_format)
+    result.show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -61,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--master", help="the Spark master; leave it out under spark-submit")
-        command.add_argument("--save-result", metavar="PATH", help="also store the returned table here")
+        command.add_argument("--save-result", metavar="PATH", help="store the returned table in this new folder")
         command.add_argument("--result-format", choices=list(FORMAT_OPTIONS), default="parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.name == "pace":
