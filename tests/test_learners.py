@@ -97,10 +97,9 @@ def test_the_search_equals_fitting_each_fold_by_hand(planted):
     assert tuning.best_trial(trials).c_value == 1.0
 
     data, areas = divide(rows, {tuning.FOLD: folds()}).toPandas(), []
+    numbers, y = data[FEATURES[:3]].to_numpy(), data["churn"].to_numpy()
     for fold in range(5):
-        fitted, numbers, y = (
-            data[tuning.FOLD] != fold
-        ).to_numpy(), data[FEATURES[:3]].to_numpy(), data["churn"].to_numpy()
+        fitted = (data[tuning.FOLD] != fold).to_numpy()
         indicators = data["gender"].to_numpy()[:, None] == np.unique(data["gender"][fitted])
         x = np.column_stack(
             [(numbers - numbers[fitted].mean(axis=0)) / numbers[fitted].std(axis=0), indicators, np.ones(len(y))]

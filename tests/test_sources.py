@@ -79,9 +79,8 @@ def test_inference_lines_match_a_plain_parse(spark, tmp_path):
 
     ingestion.ingest_inference_lines(spark, str(tmp_path), str(tmp_path / "out"))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/logged_features"), expected)
-    assert sorted(
-        keyed(spark.read.parquet(f"{tmp_path}/out/logged_features_quarantine"), "line_no")
-    ) == sorted(malformed)
+    quarantine = keyed(spark.read.parquet(f"{tmp_path}/out/logged_features_quarantine"), "line_no")
+    assert sorted(quarantine) == sorted(malformed)
 
 
 def test_feedback_fields_keep_their_json_types(table):

@@ -81,9 +81,8 @@ def test_feedback_is_logged_or_quarantined_exactly_once(spark, deliver, tmp_path
     rejected = keyed(spark.read.parquet(f"{tmp_path}/out/feedback/quarantine"), "submission_id")
     assert len(accepted) + len(rejected) == len(read_input(tmp_path, "feedback_submissions")["submission_id"].unique())
     assert all(row["reason"] for row in rejected.values())
-    assert monitoring.feedback_summary(
-        spark, "", log_path=f"{tmp_path}/out/feedback/log"
-    ).first()["total_feedback"] == len(accepted)
+    summary = monitoring.feedback_summary(spark, "", log_path=f"{tmp_path}/out/feedback/log")
+    assert summary.first()["total_feedback"] == len(accepted)
 
 
 def test_each_valid_request_is_scored_and_audited_once(spark, deliver, tmp_path):
@@ -121,9 +120,8 @@ def test_a_horizon_drops_only_what_is_later_than_it(spark, tmp_path):
         return {start.hour: row["n_predictions"] for start, row in keyed(panes, "window_start").items()}
 
     assert arrive(("a", "2025-01-01 03:00"), ("b", "2025-01-01 12:00")) == {3: 1, 12: 1}
-    assert arrive(
-        ("b", "2025-01-01 12:00"), ("c", "2025-01-01 03:01"), ("d", "2025-01-01 11:30")
-    ) == {3: 1, 11: 1, 12: 1}
+    resent, too_late, in_time = ("b", "2025-01-01 12:00"), ("c", "2025-01-01 03:01"), ("d", "2025-01-01 11:30")
+    assert arrive(resent, too_late, in_time) == {3: 1, 11: 1, 12: 1}
 
 
 @pytest.mark.parametrize(
