@@ -16,11 +16,6 @@ from holdfast.plans.lineage import checkpointed
 
 SLICE = "_slice"
 _PIECE = "_piece"
-_IS_WHOLE = "is_whole"
-
-# Spark's adaptive execution leaves this few slices only of a small table, for which the extra stages of
-# carrying totals between slices would cost more than they save.
-_FEW_SLICES = 4
 
 Order = Sequence[Column | str]
 
@@ -42,15 +37,9 @@ def first_per_key(table: DataFrame, keys: Sequence[str], order: Order) -> DataFr
 def sliced(table: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Number the slices. Tied rows share a slice, so count heavily tied rows per value first.
 
-    The range bounds come from a sample. The checkpoint fixes them for every later reader and retry. If the
-    table turns out to be small, each group is left as one slice.
+    The range bounds come from a sample. The checkpoint fixes them for every later reader and retry.
     """
-    slices = checkpointed(table.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
-    if slices.rdd.getNumPartitions() > _FEW_SLICES:
-        return slices
-    only_slice = F.least(SLICE, F.lit(0)).alias(SLICE, metadata={_IS_WHOLE: True})
-    whole = slices.select(*table.columns, only_slice)
-    return whole.repartition(table.sparkSession.sparkContext.defaultParallelism, *keys) if keys else whole
+    return checkpointed(table.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_totals(
@@ -63,28 +52,26 @@ def running_totals(
 
     The slices are read twice. If they are costly, give a cheaper table of the same rows as ``counted``.
     """
-    if _is_whole(slices):
-        through = Window.partitionBy(SLICE, *keys).orderBy(*order)
-        whole = through.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        rows, carried, totals = slices, dict.fromkeys(measures, 0), {name: F.sum(name).over(whole) for name in measures}
-    else:
-        through = Window.partitionBy(_PIECE).orderBy(*order)
-        rows = _with_slice_sums(slices, slices if counted is None else counted, keys, measures)
-        carried, totals = ({name: F.col(f"_{name}_{part}") for name in measures} for part in ("carried", "total"))
-
+    rows = _with_slice_sums(slices, slices if counted is None else counted, keys, measures)
+    through = Window.partitionBy(_PIECE).orderBy(*order)
     ties = through.rangeBetween(Window.currentRow, Window.currentRow)
     sums = []
     for name in measures:
-        running = F.sum(name).over(through) + carried[name]
-        before = running - F.sum(name).over(ties)
-        sums += [before.alias(f"{name}_before"), running.alias(f"{name}_through"), totals[name].alias(f"{name}_total")]
+        running = F.sum(name).over(through) + F.col(f"_{name}_carried")
+        before, total = running - F.sum(name).over(ties), F.col(f"_{name}_total")
+        sums += [before.alias(f"{name}_before"), running.alias(f"{name}_through"), total.alias(f"{name}_total")]
     return rows.select(*slices.columns, *sums)
 
 
-def numbered(table: DataFrame, keys: Sequence[str], order: Order, rank: str) -> DataFrame:
-    """Number each group's rows from 1 in the column ``rank``. The order must leave no ties."""
+def numbered(table: DataFrame, keys: Sequence[str], order: Order, rank: str, tiebreak: Order = ()) -> DataFrame:
+    """Number each group's rows from 1 in the column ``rank``. Rows that are still tied get theirs in any order.
+
+    ``tiebreak`` continues the order without being sampled for range bounds, which suits long values.
+    """
     slices = sliced(table, keys, order).withColumn("_row", F.lit(1))
-    return running_totals(slices, keys, order, ["_row"]).select(*table.columns, F.col("_row_through").alias(rank))
+    inside = F.row_number().over(Window.partitionBy(_PIECE).orderBy(*order, *tiebreak))
+    rows = _with_slice_sums(slices, slices, keys, ["_row"])
+    return rows.select(*table.columns, (F.col("__row_carried") + inside).alias(rank))
 
 
 def least_before(table: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
@@ -97,10 +84,6 @@ def least_before(table: DataFrame, keys: Sequence[str], order: Order, value: Col
     return joined.select(*table.columns, F.least("_carried", F.min(value).over(inside)).alias(name))
 
 
-def _is_whole(slices: DataFrame) -> bool:
-    return slices.schema[SLICE].metadata.get(_IS_WHOLE, False)
-
-
 def _with_slice_sums(slices: DataFrame, counted: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Give each row its group's sums over the earlier slices and over all slices."""
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
