@@ -7,9 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.plans.bounded import MAX_BROADCAST_ROWS
+from holdfast.plans.lineage import checkpointed
+
 SALTS = 1_024
 
 
+class Lookup:
+    """A narrow table with one row per key, computed once. It is broadcast if a count shows it to be small."""
+
+    def __init__(self, table: DataFrame, limit: int = MAX_BROADCAST_ROWS):
+        self.table = checkpointed(table)
+        self.count = self.table.count()
+        self._is_small = self.count <= limit
+
+    def added_to(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **renamed: str) -> DataFrame:
+        """Left-join the table, with some columns renamed first. A large one goes through :func:`salted_lookup`."""
+        table = self.table.withColumnsRenamed(renamed)
+        if self._is_small:
+            return rows.join(F.broadcast(table), list(keys), "left")
+        return salted_lookup(rows, table, keys, spread_by)
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left-join a table of any size that has one row per key, spreading each key's rows by ``spread_by``.
 
