@@ -9,6 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +26,12 @@ Columns = Mapping[str, object]
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``. A null text becomes empty, and bytes that are not UTF-8 become U+FFFD."""
-    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _readable_text().alias("text"))
 
 
 def map_partitions(table: DataFrame, mapper: BatchMapper, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` with batches of about :data:`BATCH_BYTES`, unless the session has chosen another size.
-
-    Kernels need many times their input as working memory, for which Spark's default batches are too large.
-    """
-    settings = table.sparkSession.conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    """``mapInArrow`` with batches of about :data:`BATCH_BYTES`, unless the session has chosen another size."""
+    _prefer_small_batches(table.sparkSession)
     return map_batches(table, mapper, schema)
 
 
@@ -48,19 +43,34 @@ def map_slices(
     sized_by: str = "text",
     slice_bytes: int = 2 * BATCH_BYTES,
 ) -> DataFrame:
-    """Apply a kernel, which returns columns by name, to slices of at most ``slice_bytes`` plus one row."""
+    """Apply a kernel, which returns columns by name, to slices of at most ``slice_bytes`` plus one row.
+
+    ``sized_by`` names the column that holds each row's bytes, or their number.
+    """
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            firsts = run_starts(layout(batch[sized_by])[1][:-1] // slice_bytes)
-            for first, end in pairwise([*firsts, batch.num_rows]):
-                yield pa.RecordBatch.from_pydict(dict(kernel(batch[first:end])), arrow_schema)
+            for rows in _slices(batch[sized_by], slice_bytes):
+                yield pa.RecordBatch.from_pydict(dict(kernel(batch[rows])), arrow_schema)
 
     return map_partitions(table, apply, fields)
 
 
+def text_function(docs: DataFrame, kernel: Callable[[pa.Array], Columns], schema: str, slice_bytes: int) -> Column:
+    """A struct that a kernel computes from slices of ``text``, for when the rest of a row should stay in the JVM."""
+    _prefer_small_batches(docs.sparkSession)
+    fields = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(fields)
+
+    def apply(texts: pa.Array) -> pa.Array:
+        results = (dict(kernel(texts[rows])) for rows in _slices(texts, slice_bytes))
+        return pa.concat_arrays([pa.RecordBatch.from_pydict(each, arrow_schema).to_struct_array() for each in results])
+
+    return F.arrow_udf(apply, fields)(_readable_text())
+
+
 def per_worker[Built](spark: SparkSession, build: Callable[..., Built], *arguments: object) -> Callable[[], Built]:
     """Broadcast the arguments. In a task, the result gives ``build(*arguments)``, made once per Python worker."""
     shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(partial(build, *arguments))})
@@ -112,3 +122,19 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     differs = np.ones(len(values), bool)
     differs[1:] = values[1:] != values[:-1]
     return np.flatnonzero(differs)
+
+
+def _readable_text() -> Column:
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Kernels need many times their input as working memory, for which Spark's default batches are too large."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
+def _slices(values: pa.Array, slice_bytes: int) -> list[slice]:
+    sizes = values if pa.types.is_integer(values.type) else pc.binary_length(values)
+    firsts = run_starts(borders_of(sizes.to_numpy())[:-1] // slice_bytes)
+    return [slice(first, end) for first, end in pairwise([*firsts, len(values)])]

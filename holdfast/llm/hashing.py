@@ -10,6 +10,9 @@ import xxhash
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# Arrays of this many hashes stay in the processor's cache between steps.
+CACHED_HASHES = 1 << 15
+
 
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """A hash of each string's bytes."""
@@ -37,6 +40,18 @@ def window_hashes(hashes: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.
     return firsts, combined[firsts]
 
 
+def span_hashes(data: np.ndarray, length: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """A hash of the ``length`` bytes, at least 8, from each start or else from every position."""
+    count = len(data) - length + 1
+    hashes = np.zeros(count if starts is None else len(starts), np.uint64)
+    for offset in (*range(0, length - 8, 8), length - 8):
+        eight_bytes = np.ndarray(count, "<u8", data, offset, (1,))
+        hashes ^= hashes >> 32
+        hashes ^= eight_bytes if starts is None else eight_bytes[starts]
+        hashes *= GOLDEN
+    return hashes
+
+
 def colliding(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions whose hash has the same high bits as another, grouped by those bits, and the bits."""
     position_bits = len(hashes).bit_length()

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from holdfast.llm.hashing import string_hashes
+from holdfast.llm.hashing import GOLDEN, colliding, string_hashes, window_hashes
 
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -36,9 +37,51 @@ class Words:
         """A hash of each word that, unlike its code, does not depend on the batch."""
         return string_hashes(self.distinct)[self.codes]
 
+    def padded(self, width: int) -> Words:
+        """Fill each text that has words, but fewer than ``width``, with an empty word."""
+        missing = np.where(self.per_text > 0, np.maximum(width - self.per_text, 0), 0)
+        rows = np.repeat(np.arange(len(missing)), missing)
+        ends = np.cumsum(self.per_text)[rows]
+        distinct = pa.concat_arrays([self.distinct, pa.array([""], self.distinct.type)])
+        codes = np.insert(self.codes, ends, len(self.distinct))
+        return Words(distinct, codes, np.insert(self.rows, ends, rows), self.per_text + missing)
+
+    def spelled(self, firsts: np.ndarray, width: int) -> np.ndarray:
+        """A row with the codes of ``width`` words for each of these first words."""
+        return sliding_window_view(np.pad(self.codes, (0, width)), width)[firsts]
+
+
+@dataclass(frozen=True)
+class Windows:
+    """Every run of a fixed number of words within a text.
+
+    A window is ``repeated`` if its text has an equal one elsewhere, and ``seen`` if that one comes earlier.
+    Hashes only choose the windows to compare; equality is decided on the words.
+    """
+
+    firsts: np.ndarray
+    rows: np.ndarray
+    hashes: np.ndarray
+    repeated: np.ndarray
+    seen: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, width: int) -> Windows:
+        """The windows of ``width`` words."""
+        firsts, hashes = window_hashes(words.hashes(), words.rows, width)
+        rows = words.rows[firsts]
+        suspects, _ = colliding(hashes + rows.astype(np.uint64) * GOLDEN)
+        codes = row_codes(np.column_stack([rows[suspects].astype(np.int32), words.spelled(firsts[suspects], width)]))
+        _, earliest, counts = np.unique(codes, return_index=True, return_counts=True)
+        repeated = np.zeros(len(firsts), bool)
+        repeated[suspects] = counts[codes] > 1
+        seen = repeated.copy()
+        seen[suspects[earliest]] = False
+        return cls(firsts, rows, hashes, repeated, seen)
+
 
 def row_codes(matrix: np.ndarray) -> np.ndarray:
-    """Number the rows of a matrix so that two have the same number exactly if they are equal."""
+    """Number the rows of a matrix from 0, so that two have the same number exactly if they are equal."""
     kind = pa.binary(matrix.shape[1] * matrix.itemsize)
     rows = pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(matrix.ravel())])
     return rows.dictionary_encode().indices.to_numpy()
