@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm import bpe, packing
+from holdfast.llm import bpe, chat, packing
 from holdfast.llm.exact_dedup import mark_copies
+from holdfast.llm.near_dedup import NearDuplicates
+from holdfast.llm.quality_rules import QualityModel
+from holdfast.llm.quality_vote import NeighbourVote
+from holdfast.llm.substring_dedup import remove_repeats
+from holdfast.llm.surrogates import pseudonymise
 from holdfast.llm.token_counts import count_tokens
 from holdfast.llm.token_ids import ID_BYTES
 from holdfast.llm.vocabularies import tokenizer_path
@@ -14,6 +21,22 @@ from holdfast.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
+SECRET_SETTING = "spark.holdfast.pii.secret"
+
+# What :func:`exact_dedup` returns, in DuckDB's dialect.
+EXACT_COPIES_SQL = r"""
+    SELECT doc_id,
+           first_value(doc_id) OVER (PARTITION BY content ORDER BY n_code_points DESC, doc_id) AS keep_id,
+           count(*) OVER (PARTITION BY content) AS group_size,
+           doc_id = keep_id AS kept,
+           sha256(content) AS text_sha256
+    FROM (SELECT doc_id,
+                 length(coalesce(text, '')) AS n_code_points,
+                 regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+          FROM documents)
+"""
+
+_log = logging.getLogger(__name__)
 
 
 def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -26,6 +49,48 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_copies(read(spark, data_dir))
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles, and keep one of each group."""
+    return NearDuplicates().mark(read(spark, data_dir))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what is left of each document without the passages that earlier ones contain."""
+    return remove_repeats(read(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each document by counted rules and by a model of the labelled ones."""
+    docs = read(spark, data_dir)
+    return QualityModel.fit(docs, read(spark, data_dir, "labels")).judge(docs)
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Score each document by its labelled neighbours. The labels of a fifth of the ids are held out for testing."""
+    docs = read(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = NeighbourVote.fit(docs, read(spark, data_dir, "labels").where(~held_out)).score(docs)
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the personal data and credentials in each document with look-alikes."""
+    replaced = pseudonymise(read(spark, data_dir).select("doc_id", "text"), surrogate_key(spark), "kinds")
+    return replaced.withColumn("n_replaced", F.size("kinds").cast("long"))
+
+
+def chat_windows(spark: SparkSession, data_dir: str, tokens: int = chat.Budget.tokens) -> DataFrame:
+    """Format all conversations as training windows with loss masks."""
+    return chat.windows(read(spark, data_dir, "conversations"), chat.Budget(tokens))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer: str = PIECE_TOKENIZER, limit: int = 4_096) -> DataFrame:
     """Count each document's tokens and flag those that exceed a context length."""
     counts = count_tokens(read(spark, data_dir), tokenizer_path(tokenizer))
@@ -54,3 +119,11 @@ def packing_layout(docs: DataFrame, tokenizer: str = WORD_TOKENIZER, capacity: i
     """The place of each piece, with a checksum of its ids instead of the ids."""
     pieces = packing.cut_pieces(docs, tokenizer_path(tokenizer), capacity)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's secret for surrogates. Without one they are still repeatable, but anyone can test a guess."""
+    key = spark.conf.get(SECRET_SETTING, "")
+    if not key:
+        _log.warning("%s is not set, so surrogates are drawn with an empty key", SECRET_SETTING)
+    return key
