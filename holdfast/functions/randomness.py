@@ -6,15 +6,9 @@ sample and draw repeats exactly.
 
 from __future__ import annotations
 
-import itertools
-import math
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.sqltext import array, number, string
-
 SEED = 42
 
 
@@ -26,52 +20,3 @@ def keyed_hash(draw: str, *key: Column | str, seed: int = SEED) -> Column:
 def keyed_uniform(draw: str, *key: Column | str, seed: int = SEED) -> Column:
     """A uniform double strictly between 0 and 1."""
     return (F.shiftrightunsigned(keyed_hash(draw, *key, seed=seed), 12) + 0.5) / float(2**52)
-
-
-class KeyedLaws:
-    """SQL for random variables of the column ``key``. Every call gives one that is independent of the others."""
-
-    def __init__(self, name: str, key: str, seed: int = SEED):
-        self._prefix, self._key, self._numbers = f"{seed}:{name}", key, itertools.count()
-
-    def uniform(self, low: float = 0.0, high: float = 1.0) -> str:
-        """A double strictly between the bounds."""
-        bits = f"shiftrightunsigned(xxhash64('{self._prefix}:{next(self._numbers)}', {self._key}), 12)"
-        return f"({number(low)} + ({bits} + 0.5D) * {number((high - low) / 2**52)})"
-
-    def integer(self, low: int, high: int) -> str:
-        """A whole number from ``low`` to ``high`` inclusive."""
-        return f"({low} + floor({self.uniform(0, high - low + 1)}))"
-
-    def flag(self, chance: float) -> str:
-        """1 with that chance, else 0."""
-        return f"int({self.uniform()} < {number(chance)})"
-
-    def normal(self, mean: float, deviation: float) -> str:
-        """A normal value, by the Box-Muller transform."""
-        standard = f"sqrt({self.exponential(2)}) * cos({self.uniform(0, math.tau)})"
-        return f"({number(mean)} + {number(deviation)} * {standard})"
-
-    def exponential(self, mean: float) -> str:
-        """An exponential value."""
-        return f"({number(-mean)} * ln({self.uniform()}))"
-
-    def beta(self, a: int, b: int) -> str:
-        """A beta value with whole parameters: the a-th smallest of a + b - 1 uniforms."""
-        if a == 1:
-            return f"(1 - pow({self.uniform()}, {number(1 / b)}))"
-        return f"sort_array({array(self.uniform() for _ in range(a + b - 1))})[{a - 1}]"
-
-    def poisson(self, mean: float) -> str:
-        """A Poisson count with a mean of at most a few."""
-        chances = {str(k): math.exp(-mean) * mean**k / math.factorial(k) for k in range(40)}
-        return self._pick({count: chance for count, chance in chances.items() if chance > 1e-12})
-
-    def category(self, weights: Mapping[str | None, float]) -> str:
-        """One of the texts, in proportion to its weight."""
-        return self._pick({string(text): weight for text, weight in weights.items()})
-
-    def _pick(self, weights: Mapping[str, float]) -> str:
-        ends = list(itertools.accumulate(weights.values()))
-        draw = self.uniform(0, ends.pop())
-        return f"{array(weights)}[size(filter({array(map(number, ends))}, edge -> edge <= {draw}))]"

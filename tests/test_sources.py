@@ -1,18 +1,14 @@
 """Readers and writers. The damaged lines here are made up for the tests."""
 
 import json
-from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from holdfast.jobs import ingestion, monitoring
 from holdfast.schema import ATTRIBUTES, SNAPSHOT_TYPES, TEXT_ATTRIBUTES
 from holdfast.sources import extracts, folders, logs, sinks
 from holdfast.sources.lines import LINE_SCHEMA, read_lines
-from holdfast.sources.synthetic import DefectRates, synthetic_customers, with_defects
 from holdfast.sources.tables import read_table
 from tests.support import add_file, assert_same_rows, instant, json_object, keyed, read_input, records, supplied
 
@@ -147,25 +143,3 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match=folders.SHARED_FOLDER_SETTING):
         folders.shared_folder(spark)
-
-
-def test_invented_customers_have_the_stated_shape_and_defects(spark):
-    flawless = synthetic_customers(spark, 4_000, date(2025, 1, 1))
-    damaged = with_defects(flawless, DefectRates())
-    assert dict(damaged.dtypes) == {"row_no": "bigint", **SNAPSHOT_TYPES}
-    facts = damaged.agg(
-        F.count("*"),
-        F.count_if(F.isnull("region")),
-        F.count_if(F.col("call_drop_rate") > 1),
-        F.count_distinct("customer_id"),
-        F.avg("churn"),
-    ).first()
-    assert facts[:3] == (4_120, 42, 42)
-    assert 4_000 - 83 <= facts[3] < 3_950
-    assert 0.36 < facts[4] < 0.43
-
-
-def test_an_invented_extract_is_ingested_whole(spark, tmp_path):
-    invented = ingestion.generate_basic_extract(spark, str(tmp_path), customers=200)
-    loaded = ingestion.ingest_basic_extract(spark, str(tmp_path), csv_path=str(Path(tmp_path, "basic_extract.csv")))
-    assert_same_rows(loaded.drop("line_no"), invented)
