@@ -47,7 +47,7 @@ def by_greedy_choice(turns: list[tuple], budget: Budget) -> list[tuple[list[int]
             found[-1][1].append(place)
             continue
         history = list(range(max(len(system), place - budget.history_turns), place))
-        while history and (tokens(history) > budget.history_tokens or tokens([*system, *history, place]) > budget.tokens):
+        while history and tokens(history) > min(budget.history_tokens, budget.tokens - tokens([*system, place])):
             history.pop(0)
         found.append((system + history, [place]))
     return found

@@ -75,7 +75,8 @@ def test_sequences_hold_every_token_once(spark):
     expected, tokenizer = [], Tokenizer.from_file(path)
     for doc_id, text in zip(ids, texts, strict=True):
         tokens = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
-        expected += [(doc_id, start // 64, start, packed(tokens[start : start + 64])) for start in range(0, len(tokens), 64)]
+        for start in range(0, len(tokens), 64):
+            expected.append((doc_id, start // 64, start, packed(tokens[start : start + 64])))
     rows = records(placed)
     found = [(row["doc_id"], row["piece"], row["start"], row["ids"]) for row in rows]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
@@ -92,7 +93,8 @@ def test_no_pieces_give_no_sequences_and_a_bad_length_an_error(spark, table):
 def test_the_job_wastes_almost_no_room(spark):
     rows = records(jobs.best_fit_packing(spark, supplied("sf0.01")))
     assert len(checked_sequences(rows, 2_048)) <= 1.01 * sum(row["length"] for row in rows) / 2_048
-    tokenizer, docs = Tokenizer.from_file(tokenizer_path(jobs.WORD_TOKENIZER)), read_input(supplied("sf0.01"), "documents")
+    tokenizer = Tokenizer.from_file(tokenizer_path(jobs.WORD_TOKENIZER))
+    docs = read_input(supplied("sf0.01"), "documents")
     ids = {doc["doc_id"]: [*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 0] for doc in docs.to_pylist()}
     assert sum(row["length"] for row in rows) == sum(map(len, ids.values()))
     for row in rows:

@@ -17,7 +17,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import keyed, read_input, records, roc_auc, supplied
 
 EIGHT = "a b c d e f g h"
-TEXTS = [*ODD_TEXTS, prose(1, 300), f"{EIGHT} x {EIGHT}", EIGHT, EIGHT, "same\nsame\n\n\n \n \nsame\r\nsame", "<#*$%&|>"]
+LINES = "same\nsame\n\n\n \n \nsame\r\nsame"
+TEXTS = [*ODD_TEXTS, prose(1, 300), f"{EIGHT} x {EIGHT}", EIGHT, EIGHT, LINES, "<#*$%&|>"]
 LABELS = "doc_id long, quality int"
 
 
@@ -108,8 +109,8 @@ def test_scores_rank_held_out_rows_and_ignore_their_labels(spark, quality_of, tm
     for doc_id, row in scored.items():
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert row["predicted"] == (row["score"] >= 0.3)
-    held_out = [doc_id for doc_id in quality_of if scored[doc_id]["held_out"]]
-    assert roc_auc([quality_of[doc_id] for doc_id in held_out], [scored[doc_id]["score"] for doc_id in held_out]) >= 0.95
+    held_out = [(label, scored[doc_id]["score"]) for doc_id, label in quality_of.items() if scored[doc_id]["held_out"]]
+    assert roc_auc(*zip(*held_out, strict=True)) >= 0.95
 
     flipped = [label ^ scored[doc_id]["held_out"] for doc_id, label in quality_of.items()]
     pq.write_table(pa.table({"doc_id": list(quality_of), "quality": flipped}), tmp_path / "labels.parquet")

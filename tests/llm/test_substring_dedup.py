@@ -64,7 +64,8 @@ def test_texts_longer_than_a_batch_lose_no_window(spark, monkeypatch):
 
 
 def test_a_phrase_in_every_document_is_spread_over_buckets(spark):
-    docs = documents(spark, [f"{prose(seed, 8)} the very same phrase, once more {prose(-seed, 8)}" for seed in range(900)])
+    phrase = "the very same phrase, once more"
+    docs = documents(spark, [f"{prose(seed, 8)} {phrase} {prose(900 + seed, 8)}" for seed in range(900)])
     texts = substring_dedup._ids_and_bytes(docs)
     router = substring_dedup._planned_router(texts, 50, 1_000)
     loads = np.zeros(3 * router.n_buckets)
