@@ -1,7 +1,10 @@
 """Folders on any file system that Spark can write to.
 
-Output is written beside its destination and renamed into place, so a reader sees a folder whole or not at
-all. A replaced folder is kept under ``_earlier``; nothing here deletes anything.
+Output is written beside its destination and renamed into place, so a reader sees a folder whole or not at all.
+
+No file system swaps two folders in one step. A replacement is therefore *committed* by a single rename into
+``_incoming``, where :func:`current` already finds it. Moving the old folder to ``_earlier`` and the new one into
+its place only tidies up, and the next write finishes that after a stop. Nothing here deletes anything.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+INCOMING = "_incoming"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,10 +82,29 @@ def staging_folder(parent: str) -> str:
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Make a finished folder the ``target``, keeping whatever it replaces."""
+    parent, name = _parent_and_name(spark, target)
+    settle(spark, target)
     if exists(spark, target):
-        parent, name = _parent_and_name(spark, target)
-        _rename(spark, target, f"{parent}/_earlier/{name}/{_unique_name()}")
-    _rename(spark, staged, target)
+        _rename(spark, staged, f"{parent}/{INCOMING}/{name}")
+        settle(spark, target)
+    else:
+        _rename(spark, staged, target)
+
+
+def current(spark: SparkSession, target: str) -> str:
+    """Where the last committed content of ``target`` is. Unlike :func:`settle`, this is safe for any reader."""
+    parent, name = _parent_and_name(spark, target)
+    system, incoming = _locate(spark, f"{parent}/{INCOMING}/{name}")
+    return incoming.toString() if system.exists(incoming) else target
+
+
+def settle(spark: SparkSession, target: str) -> None:
+    """Move a committed replacement of ``target`` into its place, if one is waiting."""
+    if (committed := current(spark, target)) != target:
+        if exists(spark, target):
+            parent, name = _parent_and_name(spark, target)
+            _rename(spark, target, f"{parent}/_earlier/{name}/{_unique_name()}")
+        _rename(spark, committed, target)
 
 
 @contextmanager

@@ -1,11 +1,12 @@
-"""Writers whose output appears whole or not at all."""
+"""Writers whose output appears whole or not at all, and the reader that follows their commits."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from holdfast.plans.tasks import side_by_side
 from holdfast.sources import folders
@@ -37,6 +38,24 @@ def read_back(table: DataFrame, path: str, file_format: str = "parquet") -> Data
     return stored if stored.columns == table.columns else stored.select(*table.columns)
 
 
+def read_committed(
+    spark: SparkSession, path: str, file_format: str = "parquet", schema: StructType | str | None = None
+) -> DataFrame:
+    """A stored table. Even after a writer has been stopped, each partition is there, wholly old or wholly new."""
+
+    def read(base: str, *partitions: str) -> DataFrame:
+        paths = [f"{base}/{name}" for name in partitions] or [base]
+        return spark.read.load(paths, file_format, schema, basePath=base, **FORMAT_OPTIONS[file_format])
+
+    path = folders.current(spark, path)
+    incoming = f"{path}/{folders.INCOMING}"
+    waiting = folders.children(spark, incoming)
+    if not waiting:
+        return read(path)
+    others = [name for name in folders.children(spark, path) if name not in waiting]
+    return read(incoming, *waiting).unionByName(read(path, *others)) if others else read(incoming, *waiting)
+
+
 def write_table(
     table: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -67,6 +86,8 @@ def write_partitions(
     Other partitions stay as they are. One that is already there is replaced, or kept if ``replace`` is false.
     """
     spark = table.sparkSession
+    for partition in folders.children(spark, f"{path}/{folders.INCOMING}"):
+        folders.settle(spark, f"{path}/{partition}")
     staged = folders.staging_folder(path)
     write_files(table, staged, file_format, [column])
     for partition in folders.children(spark, staged):

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,7 @@ from holdfast.sources import folders
 SCHEMAS = {
     "subscribers": f"row_no bigint, {ddl(SNAPSHOT_TYPES)}",
     "basic_extract": "line_no bigint, file_name string, raw_line string",
+    "snapshot_extract": "line_no bigint, file_name string, raw_line string",
     "active_base": f"row_no bigint, cycle_month date, customer_id string, {ddl(ATTRIBUTE_TYPES)}",
     "cycle_outcomes": "outcome_id bigint, cycle_month date, customer_id string, churn int, reported_at timestamp",
     "score_requests": "request_id bigint, received_at timestamp, payload string",
@@ -54,7 +56,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet files that have the layout of the named table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(folders.current(spark, path))
+
+
+def file_versions(table: DataFrame, *by: str) -> DataFrame:
+    """For each group of a table as read from files, a ``version`` that changes when a file with its rows does."""
+    stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS stamp"
+    return table.selectExpr(*by, stamp).distinct().groupBy(*by).agg(F.bit_xor("stamp").alias("version"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str]) -> DataFrame:
