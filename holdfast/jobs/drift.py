@@ -18,7 +18,7 @@ from holdfast.operators.traffic import distinct_predictions
 from holdfast.plans.bounded import with_totals
 from holdfast.schema import ATTRIBUTES, FEATURES, LOGGED_FEATURES, LOGGED_TYPES, MONTH, NUMERIC_ATTRIBUTES, WEEK
 from holdfast.sources.folders import output_folder
-from holdfast.sources.logs import logged_features
+from holdfast.sources.logs import check_inference_lines, logged_features
 from holdfast.sources.sinks import write_table
 from holdfast.sources.tables import read_as, read_table, table_path
 
@@ -68,7 +68,7 @@ def drift_report_from_logs(
     """Compare inference logs with a raw snapshot feature by feature, and advise retraining on any alert."""
     folder = output_folder(spark, output_dir)
     baseline = read_as(spark, baseline_path or table_path(data_dir, "subscribers"), "subscribers")
-    production = logged_features(log_lines(spark, data_dir, "inference", log_path))
+    production = logged_features(check_inference_lines(log_lines(spark, data_dir, "inference", log_path)))
     tests = Comparison.of(baseline, production, ATTRIBUTES).report(alpha)
     report = write_table(with_totals(tests, drift_ratio=F.expr("avg(int(alert))")), f"{folder}/drift_report")
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.text import strict_date
 from holdfast.jobs.inputs import log_lines
 from holdfast.operators.cleaning import pack_activity
-from holdfast.operators.validation import check_limits, check_requests
+from holdfast.operators.validation import check_archived_responses, check_limits, check_live_responses, check_requests
 from holdfast.plans.lineage import staged
-from holdfast.schema import BASIC_EXTRACT_TYPES, ID, MONTH, ROW_ORDER, SNAPSHOT_TYPES
+from holdfast.schema import BASIC_EXTRACT_TYPES, DATE_COLUMNS, ID, MONTH, ROW_ORDER, SNAPSHOT_TYPES
 from holdfast.sources import extracts, logs
 from holdfast.sources.folders import output_folder
 from holdfast.sources.lines import read_lines
@@ -20,12 +21,17 @@ from holdfast.sources.tables import read_table, table_path
 def ingest_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_path: str | None = None
 ) -> DataFrame:
-    """Load a customer snapshot from CSV, by default ``subscribers.csv``, and make the output a data folder."""
+    """Type the full snapshot's CSV lines, or the files at ``csv_path``, and quarantine the lines that do not fit.
+
+    The output is a data folder: its ``subscribers`` keep the line order as ``row_no``, and dates as they were written.
+    """
     folder = output_folder(spark, output_dir)
-    checked = extracts.check_lines(read_lines(spark, csv_path or f"{data_dir}/subscribers.csv"), SNAPSHOT_TYPES)
+    lines = read_lines(spark, csv_path) if csv_path else read_table(spark, data_dir, "snapshot_extract")
+    checked = staged(extracts.check_lines(lines, SNAPSHOT_TYPES, dialect=extracts.SNAPSHOT_EXPORT))
     write_table(extracts.rejected_lines(checked), f"{folder}/subscribers_quarantine")
     snapshot = extracts.accepted_records(checked).withColumnRenamed("line_no", ROW_ORDER)
-    return write_table(snapshot, table_path(folder, "subscribers"))
+    stored = write_table(snapshot, table_path(folder, "subscribers")).withColumnRenamed(ROW_ORDER, "line_no")
+    return pack_activity(stored.withColumns({name: strict_date(F.col(name)) for name in DATE_COLUMNS}))
 
 
 def ingest_basic_extract(
@@ -34,7 +40,7 @@ def ingest_basic_extract(
     """Type the older 22-column CSV extracts, and quarantine the lines that do not fit."""
     folder = output_folder(spark, output_dir)
     lines = read_lines(spark, csv_path) if csv_path else read_table(spark, data_dir, "basic_extract")
-    checked = extracts.check_lines(lines, BASIC_EXTRACT_TYPES)
+    checked = staged(extracts.check_lines(lines, BASIC_EXTRACT_TYPES))
     accepted, rejected = extracts.accepted_records(checked), extracts.rejected_lines(checked)
     stored, _ = write_tables(folder, basic_customers=accepted, basic_customers_quarantine=rejected)
     return stored
@@ -45,7 +51,8 @@ def ingest_inference_lines(
 ) -> DataFrame:
     """Turn inference logs of either layout into a table of the features that production saw."""
     folder, lines = output_folder(spark, output_dir), log_lines(spark, data_dir, "inference", log_path)
-    features, malformed = logs.logged_features(lines), logs.malformed_lines(lines)
+    checked = staged(logs.check_inference_lines(lines))
+    features, malformed = logs.logged_features(checked), logs.malformed_lines(checked)
     stored, _ = write_tables(folder, logged_features=features, logged_features_quarantine=malformed)
     return pack_activity(stored)
 
@@ -62,6 +69,21 @@ def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None
     return verdicts.drop("payload")
 
 
+def validate_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, log_path: str | None = None
+) -> DataFrame:
+    """Say whether each live and each archived prediction is a valid response, and quarantine those that are not."""
+    live = check_live_responses(read_table(spark, data_dir, "inference_log")).selectExpr("'live' AS origin", "*")
+    archived = check_archived_responses(log_lines(spark, data_dir, "inference", log_path))
+    verdicts = staged(live.unionByName(archived.withColumn("origin", F.lit("archive"))))
+    write_tables(
+        output_folder(spark, output_dir),
+        valid_responses=verdicts.where("is_valid").drop("is_valid", "violations", "content"),
+        responses_quarantine=verdicts.where("NOT is_valid").select("origin", "record_id", "violations", "content"),
+    )
+    return verdicts.drop("content")
+
+
 def validate_active_base(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the monthly customers into valid and quarantined rows, and list every value beyond its limits."""
     folder, checked = output_folder(spark, output_dir), check_limits(read_table(spark, data_dir, "active_base"))

@@ -1,4 +1,4 @@
-"""The rules that a record must meet to be scored, as a gate for requests and for whole tables."""
+"""The rules that records must meet, as gates for requests, whole tables, logged responses and feedback."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions import json, sqltext
 from holdfast.functions.text import PLAIN_DECIMAL
 from holdfast.plans.lineage import evaluated_once
+from holdfast.plans.ordered import first_per_key
 from holdfast.schema import ATTRIBUTES, NUMERIC_ATTRIBUTES, TEXT_ATTRIBUTES
 
 # Inclusive limits of the numeric attributes; None leaves a side open. The others must be at least 0.
@@ -32,6 +33,7 @@ BINARY_ATTRIBUTES = tuple(
     name for name in NUMERIC_ATTRIBUTES if name.startswith(("is_", "has_")) or name.endswith("_flag")
 )
 RATING_RANGE = (1, 5)
+RESPONSE_FIELDS = ("probability", "prediction", "model_version")
 
 
 def check_limits(table: DataFrame) -> DataFrame:
@@ -70,6 +72,40 @@ def check_requests(requests: DataFrame) -> DataFrame:
     ).withColumn("is_valid", F.size("violations") == 0)
 
 
+def check_live_responses(log: DataFrame) -> DataFrame:
+    """Gate each distinct prediction of the inference log. See :func:`check_archived_responses` for the columns."""
+    once_each = first_per_key(log, ["prediction_id"], ["logged_at"])
+    responses = once_each.selectExpr("*", "prediction_id AS record_id", "true AS is_record", "true AS has_risk_level")
+    return _response_verdicts(responses, f"to_json(struct({', '.join(log.columns)}), map('timeZone', 'UTC'))")
+
+
+def check_archived_responses(lines: DataFrame) -> DataFrame:
+    """Gate each JSON line: its ``response`` object if it has one, which also needs a ``risk_level``, else itself.
+
+    Gives ``record_id``, ``is_valid`` and ``violations``, which names the fields that are absent or wrong, or just
+    ``record`` if the line is not a JSON object. A valid record has its typed fields, an invalid one its ``content``.
+    """
+    line, nested = F.col("raw_line"), ("churn_probability", "churn_prediction", *RESPONSE_FIELDS[1:], "risk_level")
+    sent = (
+        lines.select("line_no", "raw_line", json.fields(line, json.variants(RESPONSE_FIELDS)))
+        .select("*", json.fields(line, f"response struct<{json.variants(nested)}>"))
+        .withColumn("is_record", evaluated_once(json.object_keys(line).isNotNull()))
+        .selectExpr(
+            "string(line_no) AS record_id",
+            "raw_line",
+            "is_record",
+            f"response IS NULL OR {json.string_sql('response.risk_level')} IS NOT NULL AS has_risk_level",
+            "if(response IS NULL, probability, response.churn_probability) AS probability",
+            "if(response IS NULL, prediction, coalesce(response.churn_prediction, response.prediction)) AS prediction",
+            "if(response IS NULL, model_version, response.model_version) AS model_version",
+        )
+    )
+    numbers = {name: F.expr(_sent_number_sql(name)) for name in ("probability", "prediction")}
+    return _response_verdicts(
+        sent.withColumns({**numbers, "model_version": F.expr(json.string_sql("model_version"))}), "raw_line"
+    )
+
+
 def check_feedback(submissions: DataFrame) -> DataFrame:
     """Add the ``reason`` for which a feedback submission is rejected, null if it is accepted."""
     return submissions.withColumn(
@@ -80,6 +116,29 @@ def check_feedback(submissions: DataFrame) -> DataFrame:
     )
 
 
+def _response_verdicts(responses: DataFrame, content_sql: str) -> DataFrame:
+    rules = {
+        "model_version": "model_version IS NOT NULL",
+        "prediction": "prediction IN (0, 1)",
+        "probability": "probability BETWEEN 0 AND 1",
+        "risk_level": "has_risk_level",
+    }
+    offenders = sqltext.array(f"if({rule}, '', '{name}')" for name, rule in rules.items())
+    return (
+        responses.selectExpr("*", f"if(is_record, array_remove({offenders}, ''), array('record')) AS violations")
+        .withColumn("is_valid", F.size("violations") == 0)
+        .selectExpr(
+            "record_id",
+            "is_valid",
+            "violations",
+            "if(is_valid, probability, NULL) AS probability",
+            "if(is_valid, try_cast(prediction AS int), NULL) AS prediction",
+            "if(is_valid, model_version, NULL) AS model_version",
+            f"if(is_valid, NULL, {content_sql}) AS content",
+        )
+    )
+
+
 def _broken_rule_sql(name: str) -> str:
     value = f"nanvl(double({name}), double(NULL))"
     if name in BINARY_ATTRIBUTES:
@@ -89,8 +148,10 @@ def _broken_rule_sql(name: str) -> str:
 
 
 def _request_value_sql(name: str) -> str:
-    if name in TEXT_ATTRIBUTES:
-        return json.string_sql(name)
+    return json.string_sql(name) if name in TEXT_ATTRIBUTES else _sent_number_sql(name)
+
+
+def _sent_number_sql(name: str) -> str:
     return f"if({json.string_sql(name)} NOT RLIKE r'{PLAIN_DECIMAL}', NULL, try_cast({name} AS double))"
 
 

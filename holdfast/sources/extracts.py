@@ -6,6 +6,8 @@ cannot tell a damaged line from a good one.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,24 @@ from holdfast.schema import ID
 # Fields that mean null. Case matters: "none" is a real internet service.
 NULL_WORDS = ("", "NA", "N/A", "NaN", "nan", "None", "NULL", "null")
 
-_FIELD_AND_COMMA = r'\G(?:"(?:[^"]++|"")*+"|[^",]*+),'
+_QUOTED = r'"(?:[^"]++|"")*+"'
 _WHOLE_NUMBER = r"\A-?[0-9]+(\.0+)?\z"
+_ANY_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """What an exporter may write besides the plain format: quotes inside unquoted fields, and exponents."""
+
+    bare_quotes: bool = False
+    exponents: bool = False
+
+
+PLAIN = Dialect()
+SNAPSHOT_EXPORT = Dialect(bare_quotes=True, exponents=True)
 
 
-def check_lines(lines: DataFrame, types: dict[str, str], key: str = ID) -> DataFrame:
+def check_lines(lines: DataFrame, types: dict[str, str], key: str = ID, dialect: Dialect = PLAIN) -> DataFrame:
     """Read each line as a record of ``types``, skipping empty lines and headers.
 
     Returns ``line_no``, ``file_name`` and the typed columns. A line that does not fit also has its
@@ -29,12 +44,14 @@ def check_lines(lines: DataFrame, types: dict[str, str], key: str = ID) -> DataF
     """
     names = list(types)
     line = F.col("raw_line")
-    tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 0)
+    unquoted = '(?!")[^,]*+' if dialect.bare_quotes else '[^",]*+'
+    tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G(?:{_QUOTED}|{unquoted}),"), 0)
+    typed = [f"{_typed_sql(i, types[name], dialect)} AS {sqltext.quoted(name)}" for i, name in enumerate(names)]
     records = (
         lines.where(~line.isin("", ",".join(names)))
         .withColumn("tokens", evaluated_once(tokens))
         .withColumn("fields", evaluated_once(F.transform(F.transform("tokens", _unquoted), _unless_null_word)))
-        .selectExpr("*", *(f"{_typed_sql(i, types[name])} AS {sqltext.quoted(name)}" for i, name in enumerate(names)))
+        .selectExpr("*", *typed)
     )
     bad_numbers = " ".join(
         f"WHEN fields[{i}] IS NOT NULL AND {sqltext.quoted(name)} IS NULL THEN {sqltext.string(f'bad {name}')}"
@@ -70,10 +87,16 @@ def _unless_null_word(field: Column) -> Column:
     return F.when(~field.isin(*NULL_WORDS), field)
 
 
-def _typed_sql(position: int, kind: str) -> str:
+def _typed_sql(position: int, kind: str, dialect: Dialect) -> str:
     field = f"get(fields, {position})"
+    number = f"try_cast({field} AS double)"
     if kind == "int":
-        return f"if({field} RLIKE r'{_WHOLE_NUMBER}', try_cast(substring_index({field}, '.', 1) AS int), NULL)"
+        cases = f"WHEN {field} RLIKE r'{_WHOLE_NUMBER}' THEN try_cast(substring_index({field}, '.', 1) AS int)"
+        if dialect.exponents:
+            is_whole = f"{field} ILIKE '%e%' AND {field} RLIKE r'{_ANY_DECIMAL}' AND {number} % 1 = 0"
+            cases += f" WHEN {is_whole} THEN try_cast({number} AS int)"
+        return f"CASE {cases} END"
     if kind == "double":
-        return f"if({field} RLIKE r'{PLAIN_DECIMAL}', try_cast({field} AS double), NULL)"
+        pattern = _ANY_DECIMAL if dialect.exponents else PLAIN_DECIMAL
+        return f"if({field} RLIKE r'{pattern}' AND abs({number}) < double('inf'), {number}, NULL)"
     return field

@@ -16,8 +16,8 @@ from holdfast.schema import ATTRIBUTES, TEXT_ATTRIBUTES
 LAYOUTS = ("input", "input_features")
 
 
-def logged_features(lines: DataFrame) -> DataFrame:
-    """``line_no``, ``layout``, ``logged_at`` and the attributes of each inference line with a feature object.
+def check_inference_lines(lines: DataFrame) -> DataFrame:
+    """Parse each line once, for :func:`logged_features` and :func:`malformed_lines`.
 
     A value of the wrong JSON type is null and leaves the rest of its line alone.
     """
@@ -26,18 +26,28 @@ def logged_features(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("keys", evaluated_once(json.object_keys(line)))
         .withColumn("layout", first_match((F.array_contains("keys", key), key) for key in LAYOUTS))
-        .where("layout IS NOT NULL")
-        .select("line_no", "layout", json.fields(line, schema))
+        .withColumn("malformed", F.when(F.col("keys").isNull(), F.struct("file_name", "line_no", "raw_line")))
+        .select("line_no", "layout", "malformed", json.fields(line, schema))
         .withColumn("features", first_match((F.col("layout") == key, F.col(key)) for key in LAYOUTS))
-        .where("features IS NOT NULL")
         .withColumn("logged_at", iso_instant(F.expr(json.string_sql("`timestamp`"))))
-        .selectExpr("line_no", "layout", "logged_at", *(f"{_attribute_sql(name)} AS {name}" for name in ATTRIBUTES))
+        .selectExpr(
+            "malformed",
+            "line_no",
+            "if(features IS NULL, NULL, layout) AS layout",
+            "logged_at",
+            *(f"{_attribute_sql(name)} AS {name}" for name in ATTRIBUTES),
+        )
     )
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
+def logged_features(checked: DataFrame) -> DataFrame:
+    """``line_no``, ``layout``, ``logged_at`` and the attributes of each inference line with a feature object."""
+    return checked.where("layout IS NOT NULL").drop("malformed")
+
+
+def malformed_lines(checked: DataFrame) -> DataFrame:
     """The lines that are not one JSON object, with where they came from."""
-    return lines.where(json.object_keys(F.col("raw_line")).isNull()).select("file_name", "line_no", "raw_line")
+    return checked.where("malformed IS NOT NULL").select("malformed.*")
 
 
 def feedback_records(lines: DataFrame) -> DataFrame:

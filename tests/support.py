@@ -28,6 +28,8 @@ AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.
 
 def supplied(scale: str) -> str:
     """The data folder of that scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -1,12 +1,14 @@
 """Readers and writers. The damaged lines here are made up for the tests."""
 
+import csv
+import itertools
 import json
 
 import pytest
 from pyspark.errors import PySparkException
 
 from holdfast.jobs import ingestion, monitoring
-from holdfast.schema import ATTRIBUTES, SNAPSHOT_TYPES, TEXT_ATTRIBUTES
+from holdfast.schema import ACTIVITY_ATTRIBUTES, ATTRIBUTES, DATE_COLUMNS, SNAPSHOT_TYPES, TEXT_ATTRIBUTES
 from holdfast.sources import extracts, folders, logs, sinks
 from holdfast.sources.lines import LINE_SCHEMA, read_lines
 from holdfast.sources.tables import read_table
@@ -36,6 +38,39 @@ def test_csv_lines_are_accepted_rejected_or_skipped(table):
     assert found == dict(enumerate(outcomes.values()))
 
 
+def test_snapshot_lines_may_have_exponents_and_bare_quotes(table):
+    outcomes = {
+        'a,1.5E1,5e-05,5" screen \\': ("a", 15, 5e-05, '5" screen \\'),
+        "b,15e-1,1,x": "bad n",
+        "c,1e10,1,x": "bad n",
+        "d,1,1e999,x": "bad x",
+        'e,1,1,"early"close': "bad quoting",
+    }
+    lines = table(LINE_SCHEMA, [(i, "f", line) for i, line in enumerate(outcomes)])
+    types = {"customer_id": "string", "n": "int", "x": "double", "note": "string"}
+    checked = extracts.check_lines(lines, types, dialect=extracts.SNAPSHOT_EXPORT)
+    found = {row["line_no"]: row["reason"] or tuple(row[name] for name in types) for row in checked.collect()}
+    assert found == dict(enumerate(outcomes.values()))
+
+
+def test_every_snapshot_line_is_skipped_rejected_or_typed(spark, tmp_path):
+    lines = {row["line_no"]: row["raw_line"] for row in read_input(supplied("sf0.01"), "snapshot_extract").to_pylist()}
+    accepted = keyed(ingestion.ingest_snapshot(spark, supplied("sf0.01"), str(tmp_path)), "line_no")
+    rejected = keyed(spark.read.parquet(f"{tmp_path}/subscribers_quarantine"), "line_no")
+    skipped = [number for number, line in lines.items() if line in ("", ",".join(SNAPSHOT_TYPES))]
+    assert sorted([*accepted, *rejected, *skipped]) == sorted(lines)
+    assert 0 < len(rejected) < len(accepted) / 5
+    for number, row in accepted.items():
+        fields = zip(SNAPSHOT_TYPES, next(csv.reader([lines[number]], strict=True)), strict=True)
+        activity = dict(zip(ACTIVITY_ATTRIBUTES, row["activity"], strict=True))
+        for name, field in fields:
+            value = (row | activity)[name]
+            if field in extracts.NULL_WORDS or name in DATE_COLUMNS:
+                assert value is None or value.isoformat() == field
+            else:
+                assert value == (field if SNAPSHOT_TYPES[name] == "string" else float(field))
+
+
 def test_inference_lines_match_a_plain_parse(spark, tmp_path):
     odd = [
         '{"input": null, "input_features": {"age": 1}}',
@@ -106,7 +141,8 @@ def test_a_snapshot_survives_csv(spark, tmp_path):
     original = read_table(spark, supplied("sf0.001"), "subscribers").orderBy("row_no").drop("row_no")
     original = original.replace(list(extracts.NULL_WORDS), None).replace(float("nan"), None)
     sinks.write_files(original, f"{tmp_path}/subscribers.csv", "csv")
-    loaded = ingestion.ingest_snapshot(spark, str(tmp_path), str(tmp_path))
+    ingestion.ingest_snapshot(spark, "", str(tmp_path), csv_path=f"{tmp_path}/subscribers.csv")
+    loaded = read_table(spark, str(tmp_path), "subscribers")
     assert loaded.orderBy("row_no").select(*SNAPSHOT_TYPES).collect() == original.collect()
 
 
@@ -130,6 +166,38 @@ def test_partitions_are_replaced_or_kept_one_by_one(table, tmp_path):
     assert write([("b", 3), ("c", 3)], replace=False) == {"007": 1, "b": 2, "c": 3}
 
 
+@pytest.mark.parametrize("by_partition", [True, False])
+def test_a_stop_at_any_step_of_a_replacement_loses_nothing(spark, table, tmp_path, monkeypatch, by_partition):
+    def write(path: str, months: str, version: int) -> None:
+        rows = table("month string, version int", [(month, version) for month in months * 2])
+        if by_partition:
+            sinks.write_partitions(rows, path, "month")
+        else:
+            sinks.write_table(rows, path, partition_by=["month"])
+
+    rename, replaced, seen = folders._rename, "ab" if by_partition else "abc", []
+    for fatal_step in range(6 if by_partition else 3):
+        path, steps = f"{tmp_path}/{fatal_step}", itertools.count()
+
+        def rename_or_stop(*arguments, steps=steps, fatal_step=fatal_step):
+            if next(steps) == fatal_step:
+                raise OSError("stopped")
+            rename(*arguments)
+
+        write(path, "abc", 1)
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(folders, "_rename", rename_or_stop)
+            write(path, replaced, 2)
+        rows = records(sinks.read_committed(spark, path), "month")
+        assert "".join(row["month"] for row in rows) == "aabbcc"
+        seen.append("".join(str(row["version"]) for row in rows))
+
+        write(path, "c" if by_partition else "abc", 3)
+        versions = "".join(str(row["version"]) for row in records(spark.read.parquet(path), "month"))
+        assert versions == (seen[-1][:4] + "33" if by_partition else "333333")
+    assert seen == (["111111", *["221111"] * 3, *["222211"] * 2] if by_partition else ["111111", "222222", "222222"])
+
+
 def test_the_configured_shared_folder_is_used(spark, settings, tmp_path):
     at_run_time = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with settings(at_run_time | {folders.SHARED_FOLDER_SETTING: str(tmp_path)}):

@@ -88,3 +88,33 @@ def test_monthly_tables(spark, tmp_path):
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/active_base_valid"), [row for row in rows if row["row_no"] not in offenders]
     )
+
+
+def test_logged_responses_are_gated_field_by_field(spark, tmp_path):
+    # Made-up log lines.
+    rest = '"model_version": "v", "risk_level": ""'
+    verdicts = {
+        '{"probability": "0.25", "prediction": true, "model_version": ""}': (0.25, 1, ""),
+        '{"response": [1], "probability": 1, "prediction": 0.0, "model_version": "v"}': (1.0, 0, "v"),
+        f'{{"response": {{"churn_probability": 0.5, "prediction": 1, {rest}}}, "probability": 7}}': (0.5, 1, "v"),
+        f'{{"response": {{"churn_prediction": null, "prediction": 1, {rest}}}}}': ["prediction", "probability"],
+        '{"probability": 1.01, "prediction": 0.5, "model_version": 2}': ["model_version", "prediction", "probability"],
+        '{"response": {}}': ["model_version", "prediction", "probability", "risk_level"],
+        '{"probability": 0.5': ["record"],
+        "": ["record"],
+    }
+    lines = [{"line_no": i, "log_kind": "inference", "raw_line": line} for i, line in enumerate(verdicts)]
+    add_file(tmp_path, "log_lines", [*lines, {"line_no": 99, "log_kind": "feedback", "raw_line": "{}"}])
+    good = {"prediction_id": "good", "model_version": "v", "prediction": 1, "probability": 0.1}
+    add_file(tmp_path, "inference_log", [good, good, good | {"prediction_id": "bad", "probability": float("nan")}])
+
+    rows = keyed(ingestion.validate_responses(spark, str(tmp_path), f"{tmp_path}/out"), "origin", "record_id")
+    found = {
+        key: (row["probability"], row["prediction"], row["model_version"]) if row["is_valid"] else row["violations"]
+        for key, row in rows.items()
+    }
+    expected = {("archive", str(number)): verdict for number, verdict in enumerate(verdicts.values())}
+    assert found == expected | {("live", "good"): (0.1, 1, "v"), ("live", "bad"): ["probability"]}
+    quarantine = keyed(spark.read.parquet(f"{tmp_path}/out/responses_quarantine"), "record_id")
+    assert (len(quarantine), quarantine["6"]["content"]) == (6, '{"probability": 0.5')
+    assert spark.read.parquet(f"{tmp_path}/out/valid_responses").count() == 4
