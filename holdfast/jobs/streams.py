@@ -7,9 +7,12 @@ its stream stops. Run again on the same folder, it takes only the files that hav
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.jobs.inputs import cleaned_snapshot, monthly_scores, scoring_model
+from holdfast.schema import MONTH
 from holdfast.sources.folders import output_folder
+from holdfast.sources.tables import file_versions, read_table
 from holdfast.streaming import current, drift, intake, predictions, requests
 from holdfast.streaming.runner import CATCH_UP, Pace
 
@@ -52,7 +55,10 @@ def customer_risk_upsert(
 ) -> DataFrame:
     """Keep one current risk score per customer, from the monthly scores and the online predictions."""
     log, folder = pace.read(spark, data_dir, "inference_log"), _folder(spark, output_dir, "customer_risk")
-    return current.follow_customer_risk(monthly_scores(spark, data_dir), log, folder, pace)
+    models = file_versions(read_table(spark, data_dir, "served_models")).scalar()
+    months = file_versions(read_table(spark, data_dir, "active_base"), MONTH)
+    versions = months.withColumn("version", F.xxhash64("version", models))
+    return current.follow_customer_risk(monthly_scores(spark, data_dir), versions, log, folder, pace)
 
 
 def drift_check_stream(

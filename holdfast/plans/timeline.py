@@ -11,15 +11,18 @@ TICK = "tick"
 _TICKS_PER_STRETCH = 4_096
 
 
-def with_quiet_ticks(series: DataFrame) -> DataFrame:
-    """Add a row of nulls for each tick that is missing between the first and the last."""
-    ticks = (
-        series.agg(F.min(TICK).alias("first"), F.max(TICK).alias("last"))
-        .selectExpr("last", f"explode(sequence(first, last, {_TICKS_PER_STRETCH})) AS start")
+def ticks_between(ends: DataFrame) -> DataFrame:
+    """Every tick from each row's ``first`` to its ``last``."""
+    return (
+        ends.selectExpr("last", f"explode(sequence(first, last, {_TICKS_PER_STRETCH})) AS start")
         .repartition("start")
         .selectExpr(f"explode(sequence(start, least(last, start + {_TICKS_PER_STRETCH - 1}))) AS {TICK}")
     )
-    return ticks.join(series, TICK, "left")
+
+
+def with_quiet_ticks(series: DataFrame) -> DataFrame:
+    """Add a row of nulls for each tick that is missing between the first and the last."""
+    return ticks_between(series.agg(F.min(TICK).alias("first"), F.max(TICK).alias("last"))).join(series, TICK, "left")
 
 
 def trailing_sums(series: DataFrame, measures: Sequence[str], spans: Mapping[str, int]) -> DataFrame:

@@ -10,6 +10,7 @@ from holdfast.functions.labels import risk_level
 from holdfast.operators.outcomes import match_outcomes, outcome_reports
 from holdfast.plans.ordered import first_per_key
 from holdfast.schema import ID, MONTH
+from holdfast.sources.tables import from_records
 from holdfast.streaming.results import REVISION, ResultTable
 from holdfast.streaming.runner import CATCH_UP, Pace
 
@@ -25,9 +26,19 @@ def follow_outcomes(log: DataFrame, submissions: DataFrame, folder: str, pace: P
     return table.read()
 
 
-def follow_customer_risk(batch_scores: DataFrame, log: DataFrame, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep each customer's latest score, starting from the monthly scores and merging in online predictions."""
-    monthly = first_per_key(batch_scores, [ID], [F.desc(MONTH)]).select(
+def follow_customer_risk(
+    batch_scores: DataFrame, month_versions: DataFrame, log: DataFrame, folder: str, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep each customer's latest score, starting from the monthly scores and merging in online predictions.
+
+    ``month_versions`` has a ``version`` per month that changes whenever that month's scores may have. Only months
+    whose version has not been taken in yet are scored, so a restart on the same input writes nothing.
+    """
+    spark = log.sparkSession
+    taken_in = ResultTable(spark, f"{folder}/months", month_versions.schema, [MONTH])
+    due = [row.asDict() for row in month_versions.subtract(taken_in.read()).collect()]
+    new_scores = batch_scores.where(F.col(MONTH).isin([row[MONTH] for row in due]))
+    monthly = first_per_key(new_scores, [ID], [F.desc(MONTH)]).select(
         ID,
         clock.utc_midnight(MONTH).alias("as_of"),
         F.lit("batch").alias("origin"),
@@ -36,8 +47,10 @@ def follow_customer_risk(batch_scores: DataFrame, log: DataFrame, folder: str, p
         risk_level(F.col("churn_probability")).alias("risk_level"),
         F.lit(0).cast("bigint").alias("n_online"),
     )
-    table = ResultTable(log.sparkSession, f"{folder}/results", monthly.schema, [ID], merge=latest_score)
-    table.upsert(monthly)
+    table = ResultTable(spark, f"{folder}/results", monthly.schema, [ID], merge=latest_score)
+    if due:
+        table.upsert(monthly)
+        taken_in.upsert(from_records(spark, due, month_versions.schema))
 
     details = ["logged_at", "prediction_id", "model_version", "probability"]
     online = (

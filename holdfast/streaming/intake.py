@@ -5,7 +5,9 @@ Each batch becomes one folder named by its number, so a replayed batch is not ap
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,23 +29,31 @@ _FEEDBACK_SCHEMA = """submission_id bigint, feedback_id string, timestamp timest
 
 
 def score_requests(requests: DataFrame, model: Model, version: str, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Score each valid request once, into an audit log that the inference-log reader can load."""
+    """Score each valid request once, into an audit log that the inference-log reader can load.
 
-    def audit_records(checked: DataFrame) -> DataFrame:
+    ``latency_ms`` is the measured time from taking up a request's batch to having its scores. ``queued_ms`` is how
+    long the request had waited before that.
+    """
+
+    @contextmanager
+    def audit_records(checked: DataFrame, began: float) -> Iterator[DataFrame]:
         valid = checked.where("is_valid").selectExpr("*", f"struct({', '.join(ATTRIBUTES)}) AS input_features")
-        waited = F.unix_micros(F.current_timestamp()) - F.unix_micros("received_at")
         kept = ["request_id", "received_at", "input_features"]
-        return serve(clean_values(valid), model, version, kept, key="request_id").select(
-            _derived_id("prediction", "request_id").alias("prediction_id"),
-            "request_id",
-            F.col("received_at").alias("timestamp"),
-            "model_version",
-            "input_features",
-            "prediction",
-            F.col("churn_probability").alias("probability"),
-            "risk_level",
-            F.round(F.greatest(waited, F.lit(0)) / 1000, 2).alias("latency_ms"),
-        )
+        with cached(serve(clean_values(valid), model, version, kept, key="request_id")) as scored:
+            handling = time.monotonic() - began
+            queued = (time.time() - handling) * 1000 - F.unix_micros("received_at") / 1000
+            yield scored.select(
+                _derived_id("prediction", "request_id").alias("prediction_id"),
+                "request_id",
+                F.col("received_at").alias("timestamp"),
+                "model_version",
+                "input_features",
+                "prediction",
+                F.col("churn_probability").alias("probability"),
+                "risk_level",
+                F.lit(round(handling * 1000, 2)).alias("latency_ms"),
+                F.round(F.greatest(queued, F.lit(0)), 2).alias("queued_ms"),
+            )
 
     def invalid(checked: DataFrame) -> DataFrame:
         return checked.where("NOT is_valid").select("request_id", "received_at", "payload", "violations")
@@ -56,8 +66,8 @@ def score_requests(requests: DataFrame, model: Model, version: str, folder: str,
 def take_feedback(submissions: DataFrame, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Append each accepted submission once, to a log that the feedback-log reader can load."""
 
-    def log_records(checked: DataFrame) -> DataFrame:
-        return (
+    def log_records(checked: DataFrame, _began: float) -> AbstractContextManager[DataFrame]:
+        return nullcontext(
             checked.where("reason IS NULL")
             .select(_derived_id("feedback", "submission_id").alias("feedback_id"), *submissions.columns)
             .withColumnsRenamed({"submitted_at": "timestamp", "comment_text": "comment"})
@@ -78,18 +88,22 @@ def _derived_id(kind: str, source_id: str) -> Column:
 
 def _log_or_quarantine(
     checked: DataFrame,
-    accepted: Callable[[DataFrame], DataFrame],
+    accepted: Callable[[DataFrame, float], AbstractContextManager[DataFrame]],
     rejected: Callable[[DataFrame], DataFrame],
     schema: str,
     folder: str,
     pace: Pace,
 ) -> DataFrame:
-    """Run the stream, and return the fields of the log that ``schema`` names."""
+    """Run the stream, and return the fields of the log that ``schema`` names.
+
+    ``accepted`` gets a batch and the monotonic time at which work on it began.
+    """
     spark, log = checked.sparkSession, f"{folder}/log"
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            sinks.write_once(accepted(batch), f"{log}/{batch_no:010d}", "json")
+        began = time.monotonic()
+        with cached(batch), accepted(batch, began) as records:
+            sinks.write_once(records, f"{log}/{batch_no:010d}", "json")
             sinks.write_once(rejected(batch), f"{folder}/quarantine/batch={batch_no}")
 
     pace.run(checked, append, folder)

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import clock
-from holdfast.plans.timeline import TICK
-from holdfast.sources.tables import no_rows
+from holdfast.plans.timeline import TICK, ticks_between, with_quiet_ticks
+from holdfast.sources.tables import from_records, no_rows
 from holdfast.streaming.results import ResultTable
 from holdfast.streaming.runner import CATCH_UP, Pace
 
 PANE = clock.FIVE_MINUTES
+PANES_PER_DAY = clock.DAY // PANE
+
+# A first and a last tick.
+Stretch = tuple[int, int]
 
 
 def by_pane(events: DataFrame, *measures: Column, labels: tuple[str, ...] = ()) -> DataFrame:
@@ -39,37 +43,60 @@ class Monitor:
 
     If a result needs only its own row of counts, ``lookback`` is 0. Otherwise it is the number of panes that
     a result spans: the counts then have one row per pane, and the first key is the result's time. An event
-    thus updates one state row, where a 24-hour sliding window would update 288.
+    thus updates one state row, where a 24-hour sliding window would update 288. With ``quiet_panes``, the
+    panes without events between the first and the last are reported too.
     """
 
     count: Callable[[DataFrame], DataFrame]
     report: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
     lookback: int = 0
+    quiet_panes: bool = False
 
     def over(self, events: DataFrame) -> DataFrame:
         """The results for a table of events, as for a backfill."""
-        return self.report(self.count(events))
+        counts = self.count(events)
+        return self.report(with_quiet_ticks(counts) if self.quiet_panes else counts)
 
     def follow(self, events: DataFrame, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
         """Keep the results for a stream of events under ``folder``, and return them when the stream stops."""
         spark, counts = events.sparkSession, self.count(events)
         results = ResultTable(spark, f"{folder}/results", self.report(no_rows(spark, counts.schema)).schema, self.keys)
-        panes = ResultTable(spark, f"{folder}/panes", counts.schema, [TICK])
+        if not self.lookback:
+            pace.run(counts, lambda changed, _batch_no: results.upsert(self.report(changed)), folder, "update")
+            return results.read()
+
+        # With the day among the keys, a filter on it reaches the files before revisions are merged.
+        counts = counts.withColumn("day", F.floor(F.col(TICK) / PANES_PER_DAY))
+        panes = ResultTable(spark, f"{folder}/panes", counts.schema, ["day", TICK])
 
         def update(changed: DataFrame, _batch_no: int) -> None:
-            if not self.lookback:
-                results.upsert(self.report(changed))
-            elif (earliest := panes.upsert(changed).agg(F.min(TICK)).first()[0]) is not None:
-                results.upsert(self._results_from(panes.read(), earliest))
+            stored = panes.upsert(changed.sortWithinPartitions(TICK))
+            if per_day := stored.groupBy("day").agg(F.min(TICK), F.max(TICK)).drop("day").collect():
+                results.upsert(self._results_in(self._affected(per_day, results.versions()), panes.read()))
 
         pace.run(counts, update, folder, "update")
         return results.read()
 
-    def _results_from(self, panes: DataFrame, earliest: int) -> DataFrame:
-        """The results that a change at that pane or later can affect, including a quiet spell before it."""
-        tick = F.col(TICK)
-        before = panes.where(tick < earliest).agg(F.max(TICK)).first()[0]
-        since = earliest if before is None else before
-        recent = self.report(panes.where(tick > since - self.lookback))
-        return recent.where(F.col(self.keys[0]) > clock.tick_start(F.lit(since), PANE))
+    def _affected(self, changes: Sequence[Stretch], reported: DataFrame) -> list[Stretch]:
+        """The ticks whose results can differ: each change with its lookback, and quiet ticks that are new."""
+        stretches = [(first, last + self.lookback - 1) for first, last in changes]
+        if not self.quiet_panes:
+            return stretches
+        earliest, latest = min(changes)[0], max(changes)[1]
+        tick = clock.tick(self.keys[0], PANE) - 1
+        known_from, known_to = reported.agg(F.min(tick), F.max(tick)).first()
+        if known_from is None:
+            return [(earliest, latest)]
+        stretches += [(earliest, known_from - 1), (known_to + 1, latest)]
+        return [(first, min(last, max(latest, known_to))) for first, last in stretches if first <= last]
+
+    def _results_in(self, stretches: Sequence[Stretch], panes: DataFrame) -> DataFrame:
+        """The results at those ticks, from the panes of only the days that they look back on."""
+        reaches = [(first - self.lookback + 1, last) for first, last in stretches]
+        days = {day for first, last in reaches for day in range(first // PANES_PER_DAY, last // PANES_PER_DAY + 1)}
+        needed = panes.where(f"day IN ({', '.join(map(str, sorted(days)))})").drop("day")
+        ends = [{"first": first, "last": last} for first, last in stretches]
+        ticks = ticks_between(from_records(panes.sparkSession, ends, "first long, last long")).distinct()
+        found = self.report(needed.join(ticks, TICK, "full") if self.quiet_panes else needed)
+        return found.join(ticks.select(pane_end().alias(self.keys[0])), self.keys[0], "left_semi")

@@ -11,11 +11,10 @@ from holdfast.functions import clock, labels, sqltext
 from holdfast.functions.buckets import PROBABILITY_BUCKETS
 from holdfast.functions.labels import EVERYONE, UNKNOWN
 from holdfast.functions.numbers import settled
-from holdfast.plans.timeline import TICK, trailing_sums, with_quiet_ticks
-from holdfast.streaming.monitor import PANE, Monitor, by_pane, pane_end, pane_start
+from holdfast.plans.timeline import TICK, trailing_sums
+from holdfast.streaming.monitor import PANE, PANES_PER_DAY, Monitor, by_pane, pane_end, pane_start
 
 PANES_PER_HOUR = clock.HOUR // PANE
-PANES_PER_DAY = clock.DAY // PANE
 
 SHIFT_PERCENTILES = (50, 90)
 # The distances between the hour's and the day's quantile from which a shift is a warning and critical.
@@ -160,7 +159,7 @@ def _health(panes: DataFrame) -> DataFrame:
     }
     true_gates = " + ".join(f"int({gate})" for gate in gates)
     return (
-        trailing_sums(with_quiet_ticks(panes), panes.drop(TICK).columns, _HOUR_AND_DAY)
+        trailing_sums(panes, panes.drop(TICK).columns, _HOUR_AND_DAY)
         .withColumns({"as_of": pane_end(), **gates})
         .selectExpr(
             "as_of",
@@ -187,4 +186,4 @@ CHURN_RATE = Monitor(_count_segments, _hourly_churn_rate, ("window_end", "dimens
 UNKNOWN_INPUTS = Monitor(_count_signals, _unknown_shares, ("window_end",), lookback=2)
 HISTOGRAM = Monitor(_count_probabilities, _histogram, ("window_start",))
 QUANTILE_SHIFT = Monitor(_count_probabilities, _quantile_shifts, ("as_of", "quantile_pct"), PANES_PER_DAY)
-MODEL_HEALTH = Monitor(_count_signals, _health, ("as_of",), PANES_PER_DAY)
+MODEL_HEALTH = Monitor(_count_signals, _health, ("as_of",), PANES_PER_DAY, quiet_panes=True)

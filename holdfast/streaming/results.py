@@ -58,6 +58,11 @@ class ResultTable:
         rows = self._rows_of(*revisions)
         return (rows if len(revisions) == 1 else self._merge(rows)).select(*self._schema.names)
 
+    def versions(self) -> DataFrame:
+        """The current rows and some that they replaced. Unlike :meth:`read`, this needs no shuffle."""
+        revisions = self._live_revisions()
+        return self._rows_of(*revisions).drop(REVISION) if revisions else no_rows(self._spark, self._schema)
+
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Insert or replace rows, of which there must be at most one per key, and return them as stored."""
         revision = self._write(changes, _CHANGES)

@@ -1,5 +1,8 @@
 """Streams give the batch answer whatever the arrival order, and survive stops and replays."""
 
+import time
+from datetime import date
+
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -94,6 +97,49 @@ def test_each_valid_request_is_scored_and_audited_once(spark, deliver, tmp_path)
     assert audited.where("logged_at IS NOT NULL").count() == len(keyed(scored, "prediction_id"))
 
 
+def test_the_logged_latency_is_the_time_that_scoring_took(spark, tmp_path):
+    began = time.monotonic()
+    streams.score_request_stream(spark, supplied("sf0.001"), str(tmp_path))
+    run_ms = 1000 * (time.monotonic() - began)
+    logged = spark.read.json(f"{tmp_path}/scored_requests/log/0*", "latency_ms double, queued_ms double").collect()
+    assert logged
+    assert all(0 < latency_ms < run_ms < queued_ms for latency_ms, queued_ms in logged)
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "most_rows"),
+    [
+        (streams.model_health_stream, "model_health", 288),
+        (streams.probability_shift_stream, "probability_shift", 2 * 288),
+        (streams.unknown_input_share_stream, "unknown_inputs", 2),
+    ],
+)
+def test_a_late_row_rewrites_only_its_lookback(spark, tmp_path, job, name, most_rows):
+    log = read_input(supplied("sf0.001"), "inference_log").sort_by("logged_at")
+    for rows in (log, [log.to_pylist()[100] | {"prediction_id": "late"}]):
+        add_file(tmp_path, "inference_log", rows)
+        result = job(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(result, by_sql(job.__name__, tmp_path))
+    assert 0 < spark.read.parquet(f"{tmp_path}/out/{name}/results/0000000002-changes").count() <= most_rows
+
+
+def test_a_restart_scores_only_new_months(spark, tmp_path):
+    for name in ("active_base", "served_models", "inference_log"):
+        add_file(tmp_path, name, read_input(supplied("sf0.001"), name))
+
+    def stored_rows_after_a_start() -> int:
+        assert_same_rows(
+            streams.customer_risk_upsert(spark, str(tmp_path), f"{tmp_path}/out"),
+            by_sql("customer_risk_upsert", tmp_path),
+        )
+        return spark.read.parquet(f"{tmp_path}/out/customer_risk/results/0*").count()
+
+    first = stored_rows_after_a_start()
+    assert stored_rows_after_a_start() == first
+    add_file(tmp_path, "active_base", [{"row_no": -1, "cycle_month": date(2025, 7, 1), "customer_id": "new"}])
+    assert stored_rows_after_a_start() == first + 1
+
+
 def test_requests_are_cleaned_before_scoring(spark, tmp_path):
     add_file(tmp_path, "served_models", read_input(supplied("sf0.001"), "served_models"))
     payload = '{"age": "10.5", "gender": " MALE", "has_tv": true, "region": "", "tenure_months": 2.5}'
@@ -112,8 +158,8 @@ def test_requests_are_cleaned_before_scoring(spark, tmp_path):
 def test_a_horizon_drops_only_what_is_later_than_it(spark, tmp_path):
     def arrive(*events):
         rows = [
-            {"prediction_id": key, "logged_at": instant(time), "prediction": 1, "probability": 0.5}
-            for key, time in events
+            {"prediction_id": key, "logged_at": instant(when), "prediction": 1, "probability": 0.5}
+            for key, when in events
         ]
         add_file(tmp_path, "inference_log", rows)
         panes = streams.probability_histogram_stream(spark, str(tmp_path), str(tmp_path), Pace(horizon="1 hour"))
