@@ -52,8 +52,11 @@ def column_profile(table: DataFrame) -> DataFrame:
 def block_profile(table: DataFrame) -> DataFrame:
     """The columns and missing values of each business block, to show which source system has the gaps."""
     pairs = ", ".join(f"'{name}', '{block}'" for block, names in BLOCKS.items() for name in names)
+    content = missing_to_null(table.drop(ROW_ORDER))
+    gaps = ", ".join(f"{sqltext.string(name)}, count_if({sqltext.quoted(name)} IS NULL)" for name in content.columns)
     return (
-        _column_facts(table)
+        content.selectExpr("count(*) AS n_rows", f"map({gaps}) AS gaps")
+        .selectExpr("n_rows", "explode(gaps) AS (column_name, n_missing)")
         .withColumn("block", F.expr(f"coalesce(try_element_at(map({pairs}), column_name), 'other')"))
         .groupBy("block")
         .agg(

@@ -10,7 +10,8 @@ from holdfast.jobs import drift, exploration
 from holdfast.operators import association, calibration, classification, distributions, ranking, retraining
 from holdfast.operators.correlation import pairwise_correlation
 from holdfast.operators.drift import Comparison
-from tests.support import NAN, add_file, keyed, records, supplied
+from holdfast.schema import BLOCKS
+from tests.support import NAN, add_file, by_sql, keyed, read_input, records, supplied
 
 SCORED = "churn int, prediction int, probability double"
 
@@ -161,3 +162,14 @@ def test_the_exploratory_report_lists_what_it_wrote(spark, tmp_path):
     assert {row["section"] for row in contents} == set(exploration.REPORT_SECTIONS)
     for row in contents:
         assert spark.read.parquet(f"{tmp_path}/exploratory_report/{row['path']}").count() == row["n_rows"] > 0
+
+
+def test_the_block_profile_adds_up_the_columns(spark):
+    columns = records(by_sql("column_profile", supplied("sf0.001")))
+    n_rows = read_input(supplied("sf0.001"), "subscribers").num_rows
+    blocks = keyed(exploration.block_profile(spark, supplied("sf0.001")), "block")
+    assert set(blocks) == {*BLOCKS, "other"}
+    for block, names in BLOCKS.items():
+        gaps = [column["n_missing"] for column in columns if column["column_name"] in names]
+        expected = (len(names), sum(map(bool, gaps)), sum(gaps), 100 * sum(gaps) / (n_rows * len(names)))
+        assert list(blocks[block].values())[1:] == pytest.approx(expected)
