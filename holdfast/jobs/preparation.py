@@ -15,7 +15,7 @@ from holdfast.plans.lineage import checkpointed, staged
 from holdfast.schema import ATTRIBUTES, ID, LABEL, MONTH, ROW_ORDER, SPLIT
 from holdfast.sources.folders import output_folder
 from holdfast.sources.sinks import write_table, write_tables
-from holdfast.sources.tables import from_records, read_table
+from holdfast.sources.tables import read_table
 
 MITIGATION_SAMPLE = 15_000
 EXPLANATION_SAMPLE = 500
@@ -103,18 +103,17 @@ def exploratory_preparation(spark: SparkSession, data_dir: str, output_dir: str
     folder, raw = output_folder(spark, output_dir), read_table(spark, data_dir, "subscribers")
     splits = sampling.split_train_test(staged(repair_customers(raw).select(ID, LABEL, *ATTRIBUTES)))
     train = splits.where(F.col(SPLIT) == "train")
-    caps, encoding = capping.fit_caps(train), matrices.fit_unscaled_encoding(train, ATTRIBUTES)
-
-    named = zip(matrices.column_names(encoding), encoding.inputs, strict=True)
-    legend = [{"column_name": name, **vars(item)} for name, item in named]
-    legend_schema = "column_name string, feature string, category string, fill_number double, fill_text string"
-    capping_log = capping.capping_log(splits, caps, [SPLIT])
-    write_tables(folder, matrix_columns=from_records(spark, legend, legend_schema), capping_log=capping_log)
-    matrix = matrices.to_matrix(capping.apply_caps(splits, caps), encoding)
+    caps = capping.fit_caps(train)
+    columns, _ = write_tables(
+        folder,
+        matrix_columns=matrices.learn_columns(train, ATTRIBUTES),
+        capping_log=capping.capping_log(splits, caps, [SPLIT]),
+    )
+    matrix = matrices.to_matrix(capping.apply_caps(splits, caps), columns)
     matrix = write_table(matrix, f"{folder}/matrices", partition_by=[SPLIT])
 
     sizes = matrices.stage_summary(raw, matrix)
-    checks = matrices.defects(matrix).select(F.struct("*")).scalar()
+    checks = matrices.defects(matrix, columns.where("category IS NOT NULL").count()).select(F.struct("*")).scalar()
     return sizes.withColumn("checks", checks).select(*sizes.columns, "checks.*")
 
 

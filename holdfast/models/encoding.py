@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, fields
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,10 @@ import pyarrow.compute as pc
 
 from holdfast.functions import sqltext
 
+BLOCK_ROWS = 1_024
+# Spark searches a literal map entry by entry, so only this many inputs are written into a plan.
+INLINE_INPUTS = 1_000
+
 
 @dataclass(frozen=True)
 class Input:
@@ -39,6 +44,48 @@ class Input:
 INPUT_FIELDS = tuple(field.name for field in fields(Input))
 
 
+@dataclass(frozen=True, eq=False)
+class SparseInputs:
+    """The input vectors of some ``rows``, as the ``values`` of only those input ``indexes`` that any of them sets.
+
+    Its size does not depend on the number of categories. In products and lookups it acts as the full matrix.
+    """
+
+    rows: slice
+    indexes: np.ndarray
+    values: np.ndarray
+    width: int
+
+    # Makes NumPy leave ``array @ inputs`` to this class.
+    __array_ufunc__ = None
+
+    @property
+    def dtype(self) -> np.dtype:
+        """The precision of the values."""
+        return self.values.dtype
+
+    def __len__(self) -> int:
+        return len(self.values)
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        return self.values @ weights[self.indexes]
+
+    def __rmatmul__(self, factors: np.ndarray) -> np.ndarray:
+        sums = np.zeros((*factors.shape[:-1], self.width), self.dtype)
+        sums[..., self.indexes] = factors @ self.values
+        return sums
+
+    def __getitem__(self, cells: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        places = self._places[cells[1]]
+        return self.values[cells[0], places] * (places >= 0)
+
+    @cached_property
+    def _places(self) -> np.ndarray:
+        places = np.full(self.width, -1)
+        places[self.indexes] = np.arange(len(self.indexes))
+        return places
+
+
 @dataclass(frozen=True)
 class Encoding:
     """A model's inputs in order. A category that training never saw sets no input."""
@@ -66,18 +113,45 @@ class Encoding:
                 pairs[item.filled_sql()].append(f"{sqltext.string(item.category)}, {result}")
         return [f"try_element_at(map({', '.join(entries)}), {value})" for value, entries in pairs.items()]
 
-    def matrix(self, rows: pa.RecordBatch | pa.Table, dtype: type = np.float64) -> np.ndarray:
-        """The input vectors of some rows, one per matrix row."""
-        columns = np.empty((len(self), rows.num_rows), dtype)
-        indicators = defaultdict(dict)
+    def blocks(
+        self, rows: pa.RecordBatch | pa.Table, size: int = BLOCK_ROWS, dtype: type = np.float64
+    ) -> Iterator[SparseInputs]:
+        """The input vectors of the rows, ``size`` at a time."""
+        numeric, vocabularies = self._layout
+        numbers = np.empty((len(numeric), rows.num_rows), dtype)
+        for scaled, index in zip(numbers, numeric, strict=True):
+            item = self.inputs[index]
+            given = np.asarray(rows[item.feature], dtype=np.float64)
+            scaled[:] = (np.where(np.isnan(given), item.fill_number, given) - item.center) / item.spread
+        hot = np.empty((len(vocabularies), rows.num_rows), np.int64)
+        for chosen, (feature, fill, categories, indexes) in zip(hot, vocabularies, strict=True):
+            text = rows[feature] if fill is None else rows[feature].fill_null(fill)
+            chosen[:] = indexes.take(pc.index_in(text, categories.cast(text.type))).fill_null(-1)
+
+        for first in range(0, rows.num_rows, size):
+            block = slice(first, min(first + size, rows.num_rows))
+            is_set = hot[:, block] >= 0
+            indexes = np.union1d(numeric, hot[:, block][is_set])
+            columns = np.zeros((len(indexes), block.stop - first), dtype)
+            columns[np.searchsorted(indexes, numeric)] = numbers[:, block]
+            columns[np.searchsorted(indexes, hot[:, block][is_set]), np.nonzero(is_set)[1]] = 1
+            yield SparseInputs(block, indexes, columns.T, len(self))
+
+    def matrix(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        """The input vectors of a few rows in full, one per matrix row."""
+        columns = np.zeros((len(self), rows.num_rows))
+        for inputs in self.blocks(rows):
+            columns[inputs.indexes, inputs.rows] = inputs.values.T
+        return columns.T
+
+    @cached_property
+    def _layout(self) -> tuple[np.ndarray, list[tuple[str, str | None, pa.Array, pa.Array]]]:
+        """The indexes of the numbers, and each text feature with its fill, its categories and their indexes."""
+        numeric, indicators = [], defaultdict(dict)
         for index, item in enumerate(self.inputs):
             if item.category is None:
-                values = np.asarray(rows[item.feature], dtype=np.float64)
-                columns[index] = (np.where(np.isnan(values), item.fill_number, values) - item.center) / item.spread
+                numeric.append(index)
             else:
                 indicators[item.feature, item.fill_text][item.category] = index
-        for (feature, fill), indexes in indicators.items():
-            text = rows[feature] if fill is None else rows[feature].fill_null(fill)
-            found = np.asarray(pc.index_in(text, pa.array(list(indexes), text.type)).fill_null(-1))
-            columns[list(indexes.values())] = found == np.arange(len(indexes))[:, None]
-        return columns.T
+        texts = [(*key, pa.array(found.keys()), pa.array(found.values())) for key, found in indicators.items()]
+        return np.array(numeric, np.int64), texts

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property, partial, reduce
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.confusion import OUTCOMES
@@ -71,11 +72,11 @@ def _logistic(experiment: Experiment, strength: float) -> Model:
 
 
 def _forest(experiment: Experiment, **params: int) -> Model:
-    return trees.fit_ensemble(experiment.train, experiment.encoding, trees.forest(**params))
+    return trees.fit_ensemble(experiment.encoded_train(), experiment.encoding, trees.forest(**params))
 
 
 def _boosting(experiment: Experiment, **params: float) -> Model:
-    return trees.fit_ensemble(experiment.train, experiment.encoding, trees.boosting(**params))
+    return trees.fit_ensemble(experiment.encoded_train(), experiment.encoding, trees.boosting(**params))
 
 
 def _fair(experiment: Experiment, **params: object) -> Model:
@@ -101,6 +102,34 @@ RECIPES = {
 BASELINE_MODELS = ("dummy_stratified", "log_reg", "random_forest", "gradient_boosting")
 
 
+def only_ranking_probabilities(scores: DataFrame, recipes: Mapping[str, Recipe] = RECIPES) -> DataFrame:
+    """Blank the ``probability`` of each ``model_name`` whose scores are not meant to order customers."""
+    unranked = F.col("model_name").isin([name for name, recipe in recipes.items() if not recipe.ranks])
+    return scores.withColumn("probability", F.when(~unranked, F.col("probability")))
+
+
+@dataclass(frozen=True)
+class Champion:
+    """A training folder's last export, with the split customers that it was fitted on."""
+
+    name: str
+    model: Model
+    dataset_version: str
+    splits: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Champion | None:
+        """The champion, or None if training has exported nothing."""
+        registry, splits = Registry(spark, folder), sinks.read_committed(spark, f"{folder}/splits")
+        if not registry.versions():
+            return None
+        model, version = registry.load()
+        selection = registry.selection(version)
+        if splits.select("dataset_version").first()[0] != selection.fitted_on_version:
+            raise ValueError(f"{folder} no longer holds the split that {version} was fitted on")
+        return cls(selection.run_name, model, selection.fitted_on_version, splits)
+
+
 class Experiment:
     """A split snapshot, the encoding of its train rows, and the folder that receives what is made from them."""
 
@@ -110,6 +139,7 @@ class Experiment:
         self.train = self.splits.where(F.col(SPLIT) == "train")
         self.encoding = fit_encoding(self.train)
         self.registry = Registry(self._spark, folder)
+        self._encoding_lock = threading.Lock()
 
     @cached_property
     def splits_with_validation(self) -> DataFrame:
@@ -118,12 +148,10 @@ class Experiment:
         renamed = drawn.withColumn(SPLIT, F.expr("if(validation = 0, 'validation', 'train')")).drop("validation")
         return renamed.unionByName(self.splits.where(F.col(SPLIT) == "test"))
 
-    def write_encoded_splits(self) -> None:
-        """Store each customer's input vector, and what each position means, for training with other tools."""
-        vectors = input_vectors(self.splits, self.encoding, [ID, LABEL, SPLIT])
-        sinks.write_table(vectors, f"{self.folder}/encoded_splits", partition_by=[SPLIT])
-        inputs = [{"input_index": index, **vars(item)} for index, item in enumerate(self.encoding.inputs)]
-        sinks.write_table(from_records(self._spark, inputs, _INPUTS_SCHEMA), f"{self.folder}/encoding")
+    def encoded_train(self) -> DataFrame:
+        """The train rows' input vectors. The first call stores those of all rows, for every learner and other tools."""
+        with self._encoding_lock:
+            return self._encoded_splits.where(F.col(SPLIT) == "train")
 
     def new_run(self, name: str) -> Run:
         """The run of the named recipe on this data, without metrics."""
@@ -149,14 +177,21 @@ class Experiment:
         self.registry.record(list(runs.values()))
         return scores
 
+    @cached_property
+    def _encoded_splits(self) -> DataFrame:
+        inputs = [{"input_index": index, **vars(item)} for index, item in enumerate(self.encoding.inputs)]
+        legend = from_records(self._spark, inputs, _INPUTS_SCHEMA)
+        sinks.write_table(legend, f"{self.folder}/encoding")
+        vectors = input_vectors(self.splits, self.encoding, [ID, LABEL, SPLIT])
+        return sinks.write_table(vectors, f"{self.folder}/encoded_splits", partition_by=[SPLIT])
+
     def _scores(self, name: str, model: Model) -> DataFrame:
         splits = self.splits_with_validation if self.recipes[name].validates else self.splits
         return score(splits, model, [ID, SPLIT, LABEL]).select(F.lit(name).alias("model_name"), "*")
 
     def _measure(self, scores: DataFrame, runs: Mapping[str, Run]) -> None:
         """Fill in the runs' metrics. Those of the test split have no prefix."""
-        by, ranking = ["model_name"], [name for name in runs if self.recipes[name].ranks]
-        scores = scores.withColumn("probability", F.when(F.col("model_name").isin(ranking), F.col("probability")))
+        by, scores = ["model_name"], only_ranking_probabilities(scores, self.recipes)
         test = scores.where(F.col(SPLIT) == "test")
         gaps = fairness.gaps(fairness.group_outcomes(test, by, self.splits, ["gender"]), by)
         tables = {

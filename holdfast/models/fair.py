@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from holdfast.models.encoding import Encoding
 from holdfast.models.families import LinearModel, Mixture
 from holdfast.models.logistic import Problem, solve
-from holdfast.plans.shards import Shards, add_arrays
+from holdfast.plans.shards import Shards
 from holdfast.schema import ID, LABEL
 
 # A cell's prices stay within this many errors per row, so a tiny group cannot take over the fit.
@@ -28,7 +28,7 @@ _PRICE_BOUND = 2.0
 _STEP = 2.5
 _FIT_TOLERANCE = 1e-5
 
-_CellOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+_CellOf = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ def fit_equalized_odds(train: DataFrame, encoding: Encoding, settings: FairnessS
             pressure += _STEP * (np.stack([gap, -gap]) - settings.slack)
             too_high, too_low = np.exp(pressure)
             multipliers = _PRICE_BOUND * (too_high - too_low) / (1 + too_high + too_low)
-            prices, start = multipliers - _class_means(multipliers, sizes), solution.coefficients
+            prices, start = multipliers - _class_means(multipliers, sizes), solution.fits[1.0, 0.0].coefficients
 
     used = np.flatnonzero(shares)
     weights, intercepts = zip(*((members[i].weights, members[i].intercept) for i in used), strict=True)
@@ -76,13 +76,13 @@ def _class_means(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (values * sizes).sum(axis=0) / np.maximum(sizes.sum(axis=0), 1)
 
 
-def _cells(attribute: str, groups: list[str], rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _cells(attribute: str, groups: list[str], rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Each row's group number and class. Rows without a group share the last number."""
     found = pc.index_in(rows[attribute], pa.array(groups, rows[attribute].type))
     return np.asarray(found.fill_null(len(groups))), np.asarray(rows[LABEL])
 
 
-def _priced_targets(cell_of: _CellOf, prices: np.ndarray, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _priced_targets(cell_of: _CellOf, prices: np.ndarray, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The cheaper prediction as each row's label, weighted by how much cheaper it is."""
     group, label = cell_of(rows)
     cost_of_selecting = 1 - 2 * label + prices[group, label]
@@ -93,13 +93,10 @@ def _selections(
     cell_of: _CellOf, shape: tuple[int, int], model: LinearModel, _shard: int, rows: pa.Table
 ) -> list[np.ndarray]:
     """The rows of each cell, and how many of them the model selects."""
-
-    def count(batch: pa.RecordBatch) -> list[np.ndarray]:
-        cell = np.ravel_multi_index(cell_of(batch), shape)
-        is_selected = model.encoding.matrix(batch) @ model.weights + model.intercept >= 0
-        return [np.bincount(cells, minlength=np.prod(shape)).reshape(shape) for cells in (cell, cell[is_selected])]
-
-    return add_arrays(map(count, rows.to_batches()))
+    cell, is_selected = np.ravel_multi_index(cell_of(rows), shape), np.zeros(rows.num_rows, bool)
+    for inputs in model.encoding.blocks(rows):
+        is_selected[inputs.rows] = inputs @ model.weights + model.intercept >= 0
+    return [np.bincount(cells, minlength=np.prod(shape)).reshape(shape) for cells in (cell, cell[is_selected])]
 
 
 def _best_mixture(errors: np.ndarray, gaps: np.ndarray, sizes: np.ndarray, slack: float) -> tuple[np.ndarray, bool]:

@@ -7,11 +7,13 @@ from functools import cached_property
 
 import numpy as np
 
-from holdfast.models.encoding import Encoding
+from holdfast.models.encoding import Encoding, SparseInputs
 
 NORM_EPSILON = 1e-5
 LEAF = -1
 
+Inputs = SparseInputs | np.ndarray
+
 
 def logistic(margin: np.ndarray) -> np.ndarray:
     """The probability that has these log-odds."""
@@ -27,7 +29,7 @@ class LinearModel:
     weights: np.ndarray
     intercept: float
 
-    def probability(self, inputs: np.ndarray) -> np.ndarray:
+    def probability(self, inputs: Inputs) -> np.ndarray:
         """The churn probability of each row."""
         return logistic(inputs @ self.weights + self.intercept)
 
@@ -51,7 +53,7 @@ class TreeEnsemble:
     leaf_value: np.ndarray
     cover: np.ndarray
 
-    def output(self, inputs: np.ndarray) -> np.ndarray:
+    def output(self, inputs: Inputs) -> np.ndarray:
         """The intercept plus the values of each row's leaves."""
         total = np.full(len(inputs), self.intercept)
         for root in self.roots:
@@ -65,7 +67,7 @@ class TreeEnsemble:
             total += self.leaf_value[node]
         return total
 
-    def probability(self, inputs: np.ndarray) -> np.ndarray:
+    def probability(self, inputs: Inputs) -> np.ndarray:
         """The churn probability of each row."""
         output = self.output(inputs)
         return logistic(output) if self.is_boosted else np.clip(output, 0, 1)
@@ -100,7 +102,7 @@ class Network:
             maps.append((layer.matrix.T * scale, (layer.bias - layer.norm_mean) * scale + layer.norm_shift))
         return [*maps, (last.matrix.T, last.bias)]
 
-    def probability(self, inputs: np.ndarray) -> np.ndarray:
+    def probability(self, inputs: Inputs) -> np.ndarray:
         """The churn probability of each row, computed in the precision of the inputs."""
         signal = inputs
         for depth, (matrix, bias) in enumerate(self._affine_maps):
@@ -120,7 +122,7 @@ class Mixture:
     intercepts: np.ndarray
     shares: np.ndarray
 
-    def probability(self, inputs: np.ndarray) -> np.ndarray:
+    def probability(self, inputs: Inputs) -> np.ndarray:
         """The chance that the drawn member predicts churn."""
         return np.clip((inputs @ self.weights.T + self.intercepts >= 0) @ self.shares, 0, 1)
 
@@ -132,7 +134,7 @@ class PriorGuess:
     encoding: Encoding
     rate: float
 
-    def probability(self, inputs: np.ndarray) -> np.ndarray:
+    def probability(self, inputs: Inputs) -> np.ndarray:
         """The chance that the guess is churn."""
         return np.full(len(inputs), self.rate)
 

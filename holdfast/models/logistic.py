@@ -1,45 +1,39 @@
 """Penalised logistic regression, for many models in the same passes over the data.
 
-A grid search is some 180 fits, and Spark ML takes about 75 passes for each. With the hundred or so inputs of
-a churn model, Newton's method needs about eight, and all models can share them. Every task returns the
-loss, gradient and curvature of its rows; those sums do not grow with the data. They do grow with the square
-of the number of inputs, so wider models are left to Spark ML.
+A grid search is some 180 fits, and Spark ML takes about 75 passes for each. Newton's method needs about ten,
+and all models share them until each has converged. Every task returns the loss, gradient and curvature of its
+rows; those sums do not grow with the rows, and grow only in proportion to the number of inputs.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import batched, count, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.models.encoding import Encoding, Input
 from holdfast.models.families import LinearModel
-from holdfast.plans.lineage import cached
-from holdfast.plans.shards import Shards, add_arrays
-from holdfast.plans.tasks import map_batches, rows_as_lists
+from holdfast.models.newton import Descent
+from holdfast.plans.shards import Shards
 from holdfast.schema import ID, LABEL
 from holdfast.sources.tables import from_records
 
 logger = logging.getLogger(__name__)
 
 TOLERANCE = 1e-7
-MAX_PASSES = 100
-MAX_NEWTON_INPUTS = 400
-_LASSO_STEPS = 200
+# This many of the most frequent inputs are curvature groups of their own. The rest have one group per feature.
+OWN_GROUPS = 160
 
-Targets = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+Targets = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
-def churn_labels(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def churn_labels(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Each row's label and weight: its churn, and 1."""
     return np.asarray(rows[LABEL]), np.ones(rows.num_rows)
 
@@ -49,7 +43,7 @@ class Problem:
     """One model for each pair of a strength C and an L1 share, all on the same inputs and targets.
 
     A model minimises its weighted loss plus ``((1 - share) / 2 * sum(w ** 2) + share * sum(abs(w))) / C``.
-    The intercept is free. ``start`` gives coefficients to begin from.
+    The intercept is free. ``start`` gives the weights and then the intercept to begin from.
     """
 
     encoding: Encoding
@@ -60,87 +54,47 @@ class Problem:
 
 
 class Solution:
-    """A problem's models as they improve. Arrays run over strengths, L1 shares, and inputs then intercept."""
-
-    def __init__(self, problem: Problem):
-        self.problem = problem
-        shape = (len(problem.strengths), len(problem.l1_ratios), len(problem.encoding) + 1)
-        penalty = np.append(np.ones(shape[2] - 1), 0) / np.array(problem.strengths)[:, None, None]
-        share = np.array(problem.l1_ratios)[None, :, None]
-        self._ridge, self._lasso = penalty * (1 - share), penalty * share
-        self.coefficients = self.trial = np.zeros(shape) + problem.start
-        self.objective = np.full(shape[:2], np.inf)
-        self._expected_gain = np.full(shape[:2], np.inf)
+    """A problem's ``fits`` by strength and L1 share."""
+
+    def __init__(self, problem: Problem, groups: np.ndarray, tolerance: float):
+        self.problem, self.groups = problem, groups
+        penalised = np.append(np.ones(len(problem.encoding)), 0)
+        start = np.zeros_like(penalised) + problem.start
+        self.fits = {
+            (c, share): Descent(start, penalised * (1 - share) / c, penalised * share / c, groups, tolerance)
+            for c, share in product(problem.strengths, problem.l1_ratios)
+        }
 
     def model(self, strength: float = 1.0, l1_ratio: float = 0.0) -> LinearModel:
         """The model with these settings."""
-        fitted = self.coefficients[self.problem.strengths.index(strength), self.problem.l1_ratios.index(l1_ratio)]
+        fitted = self.fits[strength, l1_ratio].coefficients
         return LinearModel(self.problem.encoding, fitted[:-1], float(fitted[-1]))
 
-    def is_within(self, tolerance: float) -> bool:
-        """Whether another step would improve no model by that fraction of its objective."""
-        return bool(np.all(self._expected_gain < tolerance * np.maximum(self.objective, 1)))
-
-    def advance(self, loss: np.ndarray, gradient: np.ndarray, curvature: np.ndarray) -> None:
-        """Accept each trial that improved and propose a Newton step from it; halve the step of the others."""
-        objective = loss + self._penalty(self.trial)
-        improved = objective <= self.objective
-        self.objective = np.where(improved, objective, self.objective)
-        self.coefficients = np.where(improved[..., None], self.trial, self.coefficients)
-
-        proposal = self._minimize_quadratic(gradient, curvature + 1e-9 * np.eye(curvature.shape[-1]))
-        step = proposal - self.trial
-        change = np.sum(step * (gradient + step @ curvature / 2), axis=-1)
-        gain = self._penalty(self.trial) - self._penalty(proposal) - change
-        self._expected_gain = np.where(improved, gain, self._expected_gain / 2)
-        self.trial = np.where(improved[..., None], proposal, (self.trial + self.coefficients) / 2)
-
-    def _penalty(self, coefficients: np.ndarray) -> np.ndarray:
-        return np.sum(self._ridge * coefficients**2 / 2 + self._lasso * np.abs(coefficients), axis=-1)
-
-    def _minimize_quadratic(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        """The best coefficients if the loss were quadratic around the trial."""
-        best = self._shrink(gradient, curvature) if self._lasso.any() else self.trial.copy()
-        for model in zip(*np.nonzero(~self._lasso.any(axis=-1)), strict=True):
-            slope = gradient[model] + self._ridge[model] * self.trial[model]
-            best[model] = self.trial[model] - np.linalg.solve(curvature[model[0]] + np.diag(self._ridge[model]), slope)
-        return best
-
-    def _shrink(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        """Accelerated soft thresholding (Beck and Teboulle, 2009) with a safe step for each coefficient."""
-        scale = np.sqrt(np.diagonal(curvature, axis1=1, axis2=2))[:, None, :]
-        bound = scale * ((1 / scale) @ np.abs(curvature))
-        current = ahead = self.trial
-        for iteration in range(_LASSO_STEPS):
-            pull = bound * ahead - gradient - (ahead - self.trial) @ curvature
-            shrunk = (pull - np.clip(pull, -self._lasso, self._lasso)) / (bound + self._ridge)
-            current, ahead = shrunk, shrunk + iteration / (iteration + 3) * (shrunk - current)
-        return current
+    def unfinished(self) -> list[Descent]:
+        """The fits that have not converged."""
+        return [fit for fit in self.fits.values() if not fit.is_done]
 
 
 def solve(shards: Shards, problems: Sequence[Problem], tolerance: float = TOLERANCE) -> list[Solution]:
-    """Fit every model of every problem. A problem drops out of the passes once it has converged."""
-    if any(len(problem.encoding) > MAX_NEWTON_INPUTS for problem in problems):
-        return [_solve_with_spark_ml(shards.rows, problem, tolerance) for problem in problems]
-    solutions = [Solution(problem) for problem in problems]
-    for passes in range(MAX_PASSES):
-        open_solutions = [solution for solution in solutions if not solution.is_within(tolerance)]
-        if not open_solutions:
+    """Fit every model of every problem to convergence. A model leaves the passes as soon as it is done."""
+    groups = _curvature_groups(shards, [problem.encoding for problem in problems])
+    solutions = [Solution(*pair, tolerance) for pair in zip(problems, groups, strict=True)]
+    for passes in count():
+        running = [(solution, fits) for solution in solutions if (fits := solution.unfinished())]
+        if not running:
             logger.info("logistic regression converged in %d passes", passes)
-            break
-        sums = shards.total(partial(_shard_sums, [(solution.problem, solution.trial) for solution in open_solutions]))
-        for position, solution in enumerate(open_solutions):
-            solution.advance(*sums[3 * position : 3 * position + 3])
-    else:
-        logger.warning("logistic regression stopped after %d passes without converging", MAX_PASSES)
-    return solutions
+            return solutions
+        trials = [(each.problem, each.groups, np.stack([fit.trial for fit in fits])) for each, fits in running]
+        for (_, fits), sums in zip(running, batched(shards.total(partial(_shard_sums, trials)), 4), strict=True):
+            for fit, *own_sums in zip(fits, *sums, strict=True):
+                fit.advance(*own_sums)
 
 
 def fit_logistic(train: DataFrame, encoding: Encoding, strength: float = 1.0) -> tuple[LinearModel, float]:
     """The ridge-penalised model of churn, and the objective that it reaches."""
     with Shards(train.select(ID, LABEL, *encoding.features)) as shards:
         (solution,) = solve(shards, [Problem(encoding, strengths=(strength,))])
-    return solution.model(strength), solution.objective.item()
+    return solution.model(strength), float(solution.fits[strength, 0.0].objective)
 
 
 def coefficient_table(train: DataFrame, encoding: Encoding, strength: float = 1.0) -> DataFrame:
@@ -155,51 +109,51 @@ def coefficient_table(train: DataFrame, encoding: Encoding, strength: float = 1.
     return from_records(train.sparkSession, records, schema)
 
 
-def _solve_with_spark_ml(rows: DataFrame, problem: Problem, tolerance: float) -> Solution:
-    def weighted_inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            label, weight = problem.targets(batch)
-            features = rows_as_lists(problem.encoding.matrix(batch))
-            yield pa.record_batch({"label": label.astype(float), "weight": weight, "features": features})
-
-    examples = map_batches(rows, weighted_inputs, "label double, weight double, features array<double>")
-    solution = Solution(problem)
-    with cached(examples.withColumn("features", array_to_vector(F.col("features")))) as vectors:
-        total_weight = vectors.agg(F.sum("weight")).first()[0]
-        for (i, strength), (j, ratio) in product(enumerate(problem.strengths), enumerate(problem.l1_ratios)):
-            fitted = LogisticRegression(
-                weightCol="weight",
-                regParam=1 / (strength * total_weight),
-                elasticNetParam=ratio,
-                standardization=False,
-                maxIter=20 * MAX_PASSES,
-                tol=tolerance,
-            ).fit(vectors)
-            solution.coefficients[i, j] = [*fitted.coefficients.toArray(), fitted.intercept]
-            solution.objective[i, j] = fitted.summary.objectiveHistory[-1] * total_weight
-    return solution
-
-
-def _shard_sums(trials: list[tuple[Problem, np.ndarray]], _shard: int, rows: pa.Table) -> list[np.ndarray]:
-    return add_arrays(
-        [array for problem, trial in trials for array in _batch_sums(problem, trial, batch)]
-        for batch in rows.to_batches()
-    )
-
-
-def _batch_sums(problem: Problem, trial: np.ndarray, rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Loss and gradient per model, and per strength one curvature that is at least that of any of its models."""
-    label, weight = problem.targets(rows)
-    used = weight > 0
-    label, weight = label[used], weight[used]
-    inputs = np.vstack([problem.encoding.matrix(rows.filter(used)).T, np.ones(len(label))])
-
-    margin = trial.reshape(-1, len(inputs)) @ inputs
-    odds_against = np.exp(-np.abs(margin))
-    likelier = 1 / (1 + odds_against)
-    loss = (np.maximum(margin, 0) - margin * label + np.log1p(odds_against)) @ weight
-    gradient = ((np.where(margin > 0, likelier, 1 - likelier) - label) * weight) @ inputs.T
-
-    variance = (odds_against * likelier**2).reshape(*trial.shape[:2], len(label)).max(axis=1) * weight
-    curvature = np.stack([scaled @ scaled.T for scaled in (inputs * deviation for deviation in np.sqrt(variance))])
-    return loss.reshape(trial.shape[:2]), gradient.reshape(trial.shape), curvature
+def _curvature_groups(shards: Shards, encodings: Sequence[Encoding]) -> list[np.ndarray]:
+    """For each encoding, the group of every input and lastly of the intercept."""
+    if all(len(encoding) <= OWN_GROUPS for encoding in encodings):
+        return [np.arange(len(encoding) + 1) for encoding in encodings]
+    groups = []
+    for encoding, uses in zip(encodings, shards.total(partial(_input_uses, encodings)), strict=True):
+        rank = np.argsort(np.argsort(-uses, kind="stable"))
+        feature_no = np.unique([item.feature for item in encoding.inputs], return_inverse=True)[1]
+        labels = np.append(np.where(rank < OWN_GROUPS, rank, -1 - feature_no), OWN_GROUPS)
+        groups.append(np.unique(labels, return_inverse=True)[1])
+    return groups
+
+
+def _input_uses(encodings: Sequence[Encoding], _shard: int, rows: pa.Table) -> list[np.ndarray]:
+    uses = [np.zeros(len(encoding)) for encoding in encodings]
+    for encoding, counts in zip(encodings, uses, strict=True):
+        for inputs in encoding.blocks(rows):
+            counts[inputs.indexes] += np.count_nonzero(inputs.values, axis=0)
+    return uses
+
+
+def _shard_sums(trials: list[tuple[Problem, np.ndarray, np.ndarray]], _shard: int, rows: pa.Table) -> list[np.ndarray]:
+    return [array for trial in trials for array in _problem_sums(*trial, rows)]
+
+
+def _problem_sums(problem: Problem, groups: np.ndarray, trials: np.ndarray, rows: pa.Table) -> tuple[np.ndarray, ...]:
+    """For each trial its loss, its gradient, and its curvature per input and between groups."""
+    labels, weights = problem.targets(rows)
+    is_used, n_groups = weights > 0, groups[-1] + 1
+    labels, weights = labels[is_used], weights[is_used]
+    loss, between = np.zeros(len(trials)), np.zeros((len(trials), n_groups, n_groups))
+    gradient, diagonal = np.zeros((2, *trials.shape))
+
+    for inputs in problem.encoding.blocks(rows.filter(is_used)):
+        label, weight = labels[inputs.rows], weights[inputs.rows]
+        present, values = np.append(inputs.indexes, -1), np.vstack([inputs.values.T, np.ones(len(label))])
+        margin = trials[:, present] @ values
+        odds_against = np.exp(-np.abs(margin))
+        likelier = 1 / (1 + odds_against)
+        variance = odds_against * likelier**2 * weight
+        loss += (np.maximum(margin, 0) - margin * label + np.log1p(odds_against)) @ weight
+        gradient[:, present] += ((np.where(margin > 0, likelier, 1 - likelier) - label) * weight) @ values.T
+        diagonal[:, present] += variance @ np.square(values).T
+        grouped = (groups[present] == np.arange(n_groups)[:, None]).astype(float) @ values
+        for sums, deviation in zip(between, np.sqrt(variance), strict=True):
+            scaled = grouped * deviation
+            sums += scaled @ scaled.T
+    return loss, gradient, diagonal, between

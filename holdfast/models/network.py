@@ -20,23 +20,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from holdfast.functions.randomness import SEED
-from holdfast.models.encoding import Encoding
+from holdfast.models.encoding import Encoding, SparseInputs
 from holdfast.models.families import NORM_EPSILON, Layer, Network, logistic
-from holdfast.plans.shards import Shards
+from holdfast.plans.shards import MIN_SHARDS, SHARD_ROWS, Shards
 from holdfast.schema import ID, LABEL
 
 logger = logging.getLogger(__name__)
 
 _MEAN_DECAY, _SQUARE_DECAY, _ADAM_EPSILON = 0.9, 0.999, 1e-8
 _NORM_MOMENTUM = 0.1
-_BATCHES_AT_A_TIME = 16
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
     """The network's shape and how it is trained.
 
-    An epoch makes only as much progress as one shard's steps do, so shards are larger than usual.
+    A table of any size is trained by averaging, over at least ``min_shards`` of at most about ``shard_rows``.
     """
 
     hidden: tuple[int, ...] = (128, 64)
@@ -47,7 +46,8 @@ class NetworkSettings:
     max_epochs: int = 100
     halve_rate_after: int = 5
     stop_after: int = 10
-    smallest_shard: int = 12_000
+    min_shards: int = MIN_SHARDS
+    shard_rows: int = SHARD_ROWS
     seed: int = SEED
 
 
@@ -78,7 +78,7 @@ def fit_network(
     """
     widths = (len(encoding), *settings.hidden, 1)
     needed = rows.select(ID, LABEL, is_validation.alias("is_validation"), *encoding.features)
-    with Shards(needed, settings.smallest_shard) as shards:
+    with Shards(needed, settings.min_shards, settings.shard_rows) as shards:
 
         def validate_and_train(state: _State, epoch: int, rate: float) -> tuple[float | None, _State, float]:
             """One pass gives the validation loss of a state, and the next state with its training loss."""
@@ -174,19 +174,17 @@ def _shard_epoch(
 
 def _batches(
     rows: pa.Table, order: np.ndarray, encoding: Encoding, size: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Inputs and labels in that order. Only a few batches are encoded at a time."""
-    for first in range(0, len(order), size * _BATCHES_AT_A_TIME):
-        piece = rows.take(order[first : first + size * _BATCHES_AT_A_TIME])
-        inputs, labels = encoding.matrix(piece, np.float32), np.asarray(piece[LABEL], dtype=np.float32)
-        for start in range(0, len(labels), size):
-            yield inputs[start : start + size], labels[start : start + size]
+) -> Iterator[tuple[SparseInputs, np.ndarray]]:
+    """Inputs and labels in that order."""
+    rows = rows.take(order)
+    labels = np.asarray(rows[LABEL], dtype=np.float32)
+    return ((inputs, labels[inputs.rows]) for inputs in encoding.blocks(rows, size, np.float32))
 
 
 def _backpropagate(
     layers: tuple[Layer, ...],
     gradients: tuple[Layer, ...],
-    signal: np.ndarray,
+    signal: SparseInputs | np.ndarray,
     labels: np.ndarray,
     dropout: float,
     random: np.random.Generator,

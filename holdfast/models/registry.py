@@ -101,6 +101,11 @@ class Registry:
             sinks.write_files(candidates, f"{staged}/candidates", "json")
         return version
 
+    def selection(self, version: str) -> Selection:
+        """Why that version was exported."""
+        metadata = self._spark.read.json(f"{self._exports}/{version}/metadata", _METADATA_SCHEMA)
+        return Selection(**metadata.drop("model_version", "exported_at").first().asDict())
+
     def load(self, version: str | None = None) -> tuple[Model, str]:
         """An exported model and its version; by default the current champion."""
         versions = self.versions()

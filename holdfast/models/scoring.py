@@ -6,15 +6,17 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from holdfast.functions import sqltext
 from holdfast.functions.labels import predicted_class, risk_level
 from holdfast.functions.numbers import sigmoid
 from holdfast.functions.randomness import keyed_uniform
-from holdfast.models.encoding import Encoding
+from holdfast.models.encoding import INLINE_INPUTS, Encoding, SparseInputs
 from holdfast.models.families import LinearModel, Mixture, Model, PriorGuess
 from holdfast.plans.tasks import map_batches, rows_as_lists
 from holdfast.schema import ID
@@ -28,7 +30,7 @@ def score(customers: DataFrame, model: Model, keep: Sequence[str], key: str = ID
     probability = F.col("probability")
     if isinstance(model, PriorGuess):
         scored = customers.select(*keep, (keyed_uniform("prior", key) < model.rate).cast("double").alias("probability"))
-    elif isinstance(model, LinearModel):
+    elif isinstance(model, LinearModel) and len(model.encoding) <= INLINE_INPUTS:
         scored = customers.select(*keep, sigmoid(F.expr(_margin_sql(model))).alias("probability"))
     else:
         scored = map_inputs(
@@ -52,18 +54,18 @@ def serve(customers: DataFrame, model: Model, version: str, keep: Sequence[str],
 
 
 def input_vectors(customers: DataFrame, encoding: Encoding, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns with each row's whole input vector as the array ``features``."""
-    return map_inputs(customers, encoding, keep, lambda inputs: [inputs], {"features": "array<double>"})
+    """The ``keep`` columns with each row's inputs as ``features``, a sparse vector of Spark ML."""
+    return map_inputs(customers, encoding, keep, lambda inputs: [_sparse_vectors(inputs)], {"features": VectorUDT()})
 
 
 def map_inputs(
     customers: DataFrame,
     encoding: Encoding,
     keep: Sequence[str],
-    compute: Callable[[np.ndarray], Sequence[np.ndarray]],
-    results: Mapping[str, str],
+    compute: Callable[[SparseInputs], Sequence[np.ndarray | pa.Array]],
+    results: Mapping[str, DataType | str],
 ) -> DataFrame:
-    """Encode each batch of rows and add what ``compute`` makes of the matrix.
+    """Encode the rows block by block and add what ``compute`` makes of their inputs.
 
     ``results`` names and types its arrays. A matrix becomes a column with one array per row.
     """
@@ -71,12 +73,28 @@ def map_inputs(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            computed = [rows_as_lists(array) if array.ndim == 2 else array for array in compute(encoding.matrix(batch))]
-            yield pa.record_batch([*batch.select(kept).columns, *computed], names=[*kept, *results])
+            for inputs in encoding.blocks(batch):
+                computed = [rows_as_lists(each) if getattr(each, "ndim", 1) == 2 else each for each in compute(inputs)]
+                yield pa.record_batch([*batch[inputs.rows].select(kept).columns, *computed], names=[*kept, *results])
 
-    added = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in results.items()))
     needed = customers.selectExpr(*map(sqltext.quoted, dict.fromkeys([*kept, *encoding.features])))
-    return map_batches(needed, apply, StructType([*(needed.schema[name] for name in kept), *added]))
+    schema = StructType([needed.schema[name] for name in kept])
+    for name, kind in results.items():
+        schema.add(name, DataType.fromDDL(kind) if isinstance(kind, str) else kind)
+    return map_batches(needed, apply, schema)
+
+
+def _sparse_vectors(inputs: SparseInputs) -> pa.Array:
+    rows, places = np.nonzero(inputs.values)
+    borders = np.searchsorted(rows, np.arange(len(inputs) + 1))
+    parts = [
+        np.zeros(len(inputs), np.int8),
+        np.full(len(inputs), inputs.width, np.int32),
+        pa.ListArray.from_arrays(borders, inputs.indexes[places].astype(np.int32)),
+        pa.ListArray.from_arrays(borders, inputs.values[rows, places]),
+    ]
+    layout = to_arrow_type(VectorUDT.sqlType())
+    return pa.StructArray.from_arrays(parts, [field.name for field in layout]).cast(layout)
 
 
 def _margin_sql(model: LinearModel) -> str:

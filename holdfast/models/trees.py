@@ -7,7 +7,6 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +26,6 @@ from holdfast.sources.tables import from_records
 
 Learner = RandomForestClassifier | GBTClassifier
 
-# Every partition builds and sends histograms for all open nodes, which is not worth it for fewer rows.
-_SMALLEST_PARTITION = 10_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _IMPORTANCE_SCHEMA = """input_index int, feature string, category string, forest_importance double,
     boosting_importance double, forest_rank int, boosting_rank int"""
@@ -46,9 +43,12 @@ def boosting(trees: int, depth: int, rate: float, seed: int = SEED) -> GBTClassi
     return GBTClassifier(labelCol=LABEL, maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed)
 
 
-def fit_ensemble(train: DataFrame, encoding: Encoding, learner: Learner) -> TreeEnsemble:
-    """Fit the learner. The size of the model is bounded by the number and depth of its trees, not by the data."""
-    with cached(_labelled_vectors(train, encoding)) as vectors:
+def fit_ensemble(encoded: DataFrame, encoding: Encoding, learner: Learner) -> TreeEnsemble:
+    """Fit the learner to customers with their ``churn`` and their ``features`` under this encoding.
+
+    The size of the model is bounded by the number and depth of its trees, not by the data.
+    """
+    with cached(_for_spark_ml(encoded)) as vectors:
         fitted = _fitted_nodes(learner, vectors)
     is_boosted = isinstance(learner, GBTClassifier)
     if is_boosted:
@@ -71,29 +71,34 @@ def fit_ensemble(train: DataFrame, encoding: Encoding, learner: Learner) -> Tree
 
 
 def importance_consensus(train: DataFrame, encoding: Encoding, trees: int = 50, top: int = 10) -> DataFrame:
-    """Each input's share of the impurity reduction in a forest and in boosted trees, and whether both rank it high.
-
-    A split's gain counts in proportion to its tree's weight, since that is how far it lowers the model's loss.
-    Spark ML's own importances ignore the weights, and so overlook the strong inputs that boosting deals with
-    in its first tree, which has full weight.
-    """
+    """Each input's :func:`impurity_shares` in a forest and in boosted trees, and whether both rank it high."""
     spark, learners = train.sparkSession, {"forest": forest(trees, 10), "boosting": boosting(trees, 4, 0.1)}
-    with cached(_labelled_vectors(train, encoding)) as vectors:
-        fitted = side_by_side(spark, {name: partial(_fitted_nodes, one, vectors) for name, one in learners.items()})
+    with cached(_for_spark_ml(input_vectors(train, encoding, [ID, LABEL]))) as vectors:
+        work = {name: partial(impurity_shares, learner, vectors, len(encoding)) for name, learner in learners.items()}
+        importances = side_by_side(spark, work)
 
     records = [{"input_index": index, **vars(item)} for index, item in enumerate(encoding.inputs)]
-    for name, nodes in fitted.items():
-        gains = nodes.where("leftChild >= 0").groupBy("split.featureIndex")
-        gains = gains.agg(F.expr("sum(gain * rawCount * tree_weight) AS gain"))
-        by_input = {row["featureIndex"]: row["gain"] for row in collect_bounded(gains, len(encoding), "inputs")}
-        total = math.fsum(by_input.values()) or 1.0
-        shares = [by_input.get(index, 0.0) / total for index in range(len(encoding))]
+    for name, shares in importances.items():
         for rank, index in enumerate(np.argsort(np.negative(shares), kind="stable"), 1):
             records[index] |= {f"{name}_importance": shares[index], f"{name}_rank": rank}
     ranked = from_records(spark, records, _IMPORTANCE_SCHEMA)
     return ranked.withColumn(f"in_both_top{top}", F.greatest("forest_rank", "boosting_rank") <= top)
 
 
+def impurity_shares(learner: Learner, vectors: DataFrame, width: int) -> list[float]:
+    """Fit the learner, and give each input's share of the impurity that its splits remove.
+
+    A tree's gains count in proportion to its weight, as the model takes only that part of each step. This matters
+    because Spark ML gives the first boosted tree full weight: it removes at once what ten trees would at a rate of
+    0.1, and unweighted gains would credit its inputs with one tree's work.
+    """
+    splits = _fitted_nodes(learner, vectors).where("leftChild >= 0").groupBy("split.featureIndex")
+    gains = splits.agg(F.expr("sum(gain * rawCount * tree_weight) AS gain"))
+    by_input = {row["featureIndex"]: row["gain"] for row in collect_bounded(gains, width, "inputs")}
+    total = math.fsum(by_input.values()) or 1.0
+    return [by_input.get(index, 0.0) / total for index in range(width)]
+
+
 def _fitted_nodes(learner: Learner, vectors: DataFrame) -> DataFrame:
     """One row per node with its ``tree_weight``. Python can reach a model's nodes only in its saved form."""
     spark, model = vectors.sparkSession, learner.fit(vectors)
@@ -103,10 +108,8 @@ def _fitted_nodes(learner: Learner, vectors: DataFrame) -> DataFrame:
     return spark.read.parquet(f"{saved}/data").selectExpr("treeID", f"{weights}[treeID] AS tree_weight", "nodeData.*")
 
 
-def _labelled_vectors(train: DataFrame, encoding: Encoding) -> DataFrame:
+def _for_spark_ml(encoded: DataFrame) -> DataFrame:
     """Input for Spark ML, which also checkpoints its long lineages in the shared folder."""
-    folders.shared_folder(train.sparkSession)
-    rows, _ = spread_evenly(train.select(ID, LABEL, *encoding.features), _SMALLEST_PARTITION)
-    return input_vectors(rows, encoding, [LABEL]).select(
-        F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES), array_to_vector(F.col("features")).alias("features")
-    )
+    folders.shared_folder(encoded.sparkSession)
+    rows, _ = spread_evenly(encoded.select(ID, LABEL, "features"))
+    return rows.select(F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES), "features")

@@ -1,16 +1,18 @@
-"""Unscaled training matrices with one plain column per input, and the checks that they must pass."""
+"""Unscaled training matrices, and the checks that they must pass.
+
+A matrix has one plain column per number. Its 0/1 columns, one per category, are stored sparsely: ``hot_inputs``
+lists those that are 1, and a table of the columns says what each stands for.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import sqltext
-from holdfast.models.encoding import Encoding, Input
-from holdfast.operators.preprocessing import fit_encoding
+from holdfast.operators.preprocessing import encode, learn_inputs
 from holdfast.plans.long_form import cells
 from holdfast.schema import ID, LABEL, LEAKAGE_COLUMNS, SPLIT
 
@@ -18,23 +20,19 @@ from holdfast.schema import ID, LABEL, LEAKAGE_COLUMNS, SPLIT
 NO_CATEGORY = "desconhecido"
 
 
-def fit_unscaled_encoding(train: DataFrame, features: Sequence[str]) -> Encoding:
-    """An encoding that fills and one-hot encodes but leaves numbers in their own units."""
-    learned = fit_encoding(train, features)
-    unscaled = (item if item.category is not None else replace(item, center=0.0, spread=1.0) for item in learned.inputs)
-    blank = (Input(name, NO_CATEGORY, fill_text=NO_CATEGORY) for name in features if name not in learned.features)
-    return Encoding((*unscaled, *blank))
-
-
-def column_names(encoding: Encoding) -> list[str]:
-    """A name per input. Indicators are numbered, because categories may differ only in case."""
-    return [item.feature if item.category is None else f"{item.feature}_{i}" for i, item in enumerate(encoding.inputs)]
+def learn_columns(train: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The columns of a matrix: inputs that are filled and one-hot encoded, with numbers in their own units."""
+    texts = [name for name, kind in train.select(*features).dtypes if kind == "string"]
+    counts = train.selectExpr("count(*)", *(f"count({sqltext.present(name, 'string')})" for name in texts)).first()
+    blank = {name: F.lit(NO_CATEGORY) for name, count in zip(texts, counts[1:], strict=True) if not count}
+    is_number = F.col("category").isNull()
+    unscaled = {"center": F.when(is_number, 0.0), "spread": F.when(is_number, 1.0)}
+    return learn_inputs(train.withColumns(blank), features).withColumns(unscaled)
 
 
-def to_matrix(splits: DataFrame, encoding: Encoding) -> DataFrame:
+def to_matrix(splits: DataFrame, columns: DataFrame) -> DataFrame:
     """The id, split and label of each row, then its inputs."""
-    named = zip(encoding.inputs, column_names(encoding), strict=True)
-    return splits.selectExpr(ID, SPLIT, LABEL, *(f"{item.sql()} AS {sqltext.quoted(name)}" for item, name in named))
+    return encode(splits, columns, [ID, SPLIT, LABEL])
 
 
 def stage_summary(raw: DataFrame, matrix: DataFrame) -> DataFrame:
@@ -47,25 +45,27 @@ def stage_summary(raw: DataFrame, matrix: DataFrame) -> DataFrame:
     )
 
 
-def defects(matrix: DataFrame) -> DataFrame:
+def defects(matrix: DataFrame, n_indicators: int) -> DataFrame:
     """One row that counts what must not be left in a finished matrix, and ``all_ok`` if nothing is."""
-    inputs = [name for name in matrix.columns if name not in (ID, SPLIT, LABEL)]
-    in_train = f"if({SPLIT} = 'train', value, NULL)"
-    per_column = (
-        cells(matrix, inputs, [SPLIT])
+    numbers = [name for name in matrix.columns if name not in (ID, SPLIT, LABEL, "hot_inputs")]
+    in_train, train = f"if({SPLIT} = 'train', value, NULL)", matrix.where(F.col(SPLIT) == "train")
+    per_number = (
+        cells(matrix, numbers, [SPLIT])
         .groupBy("feature")
         .agg(F.expr("count(*) AS filled"), F.expr(f"min({in_train}) = max({in_train}) AS is_constant"))
         .selectExpr("(zeroifnull(sum(filled)) AS filled, count_if(is_constant) AS constant)")
     )
+    ones = train.select(F.explode("hot_inputs").alias("input_index")).groupBy("input_index").count()
+    varying = ones.where(F.col("count") < train.agg(F.count("*")).scalar()).agg(F.count("*"))
     return (
         matrix.selectExpr("count(*) AS n_rows", f"count(DISTINCT {ID}) AS n_ids")
-        .withColumn("columns", per_column.scalar())
+        .withColumns({"numbers": per_number.scalar(), "varying_indicators": varying.scalar()})
         .selectExpr(
             "n_rows - n_ids AS duplicate_ids",
-            f"n_rows * {len(inputs)} - columns.filled AS missing_cells",
-            f"{sum(name in LEAKAGE_COLUMNS for name in inputs)} AS leakage_columns",
-            "int(columns.constant) AS constant_columns",
-            f"{len(inputs)} AS encoded_width",
+            f"n_rows * {len(numbers)} - numbers.filled AS missing_cells",
+            f"{sum(name in LEAKAGE_COLUMNS for name in numbers)} AS leakage_columns",
+            f"int(numbers.constant + {n_indicators:d} - varying_indicators) AS constant_columns",
+            f"{len(numbers) + n_indicators:d} AS encoded_width",
         )
         .withColumn("all_ok", F.expr("duplicate_ids + missing_cells + leakage_columns + constant_columns = 0"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import sqltext
-from holdfast.models.encoding import INPUT_FIELDS, Encoding
+from holdfast.models.encoding import INLINE_INPUTS, INPUT_FIELDS, Encoding
 from holdfast.plans.bounded import TooManyRows, collect_bounded
 from holdfast.plans.long_form import names_table, numeric_columns, value_counts
 from holdfast.plans.lookup import salted_lookup
@@ -20,9 +20,6 @@ from holdfast.plans.ordered import first_per_key, numbered, sliced
 from holdfast.plans.quantiles import summarize
 from holdfast.schema import FEATURES
 
-# The most inputs that a model may have. More means that a text feature holds free text or identifiers.
-MAX_INPUTS = 4_096
-
 _SUBSET = "subset"
 
 
@@ -40,7 +37,7 @@ def learn_inputs(train: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
 
 
 def fit_encoding(train: DataFrame, features: Sequence[str] = FEATURES) -> Encoding:
-    """The inputs of :func:`learn_inputs` as a model's encoding."""
+    """The inputs of :func:`learn_inputs` as a model's encoding, which like its weights has an entry for each."""
     counts = value_counts(train, features, keep_missing=True).withColumn(_SUBSET, F.lit(0))
     return _encodings(counts, features, numeric_columns(train, features), subsets=1)[0]
 
@@ -56,7 +53,9 @@ def fit_fold_encodings(train: DataFrame, fold: str, n_folds: int, features: Sequ
     return _encodings(counts, features, numeric_columns(train, features), subsets=n_folds + 1)
 
 
-def encode(customers: DataFrame, inputs: DataFrame, keys: Sequence[str], inline_limit: int = MAX_INPUTS) -> DataFrame:
+def encode(
+    customers: DataFrame, inputs: DataFrame, keys: Sequence[str], inline_limit: int = INLINE_INPUTS
+) -> DataFrame:
     """Apply a table of :func:`learn_inputs`: one column per scaled number, and ``hot_inputs`` for the categories.
 
     Up to ``inline_limit`` inputs become part of the plan, and nothing is shuffled. More are joined instead.
@@ -89,7 +88,7 @@ def _scaled_sql(encoding: Encoding) -> list[str]:
 
 
 def _encodings(counts: DataFrame, features: Sequence[str], numeric: Sequence[str], subsets: int) -> list[Encoding]:
-    records = collect_bounded(_inputs(counts, features, numeric, subsets), subsets * MAX_INPUTS, "model inputs")
+    records = _inputs(counts, features, numeric, subsets).toArrow().to_pylist()
     records.sort(key=lambda record: (record["position"], record["category"]))
     return [Encoding.from_records(record for record in records if record[_SUBSET] == i) for i in range(subsets)]
 

@@ -15,19 +15,17 @@ from pyspark.sql import functions as F
 from holdfast.plans.tasks import map_batches, rows_as_lists
 from holdfast.schema import ID
 
-SMALLEST_SHARD = 5_000
-LARGEST_SHARD = 100_000
+MIN_SHARDS = 4
+SHARD_ROWS = 25_000
 
-# Up to this many shards are kept small for the sake of parallelism; beyond it they grow to the largest size.
-_EAGER_SHARDS = 8
 _FAN_IN = 16
 _PACKED = "shard int, packed binary"
 
 Kernel = Callable[[int, pa.Table], Sequence[np.ndarray]]
 
 
-def spread_evenly(rows: DataFrame, smallest: int = SMALLEST_SHARD) -> tuple[DataFrame, int]:
-    """The rows in partitions of bounded size, and how many there are.
+def spread_evenly(rows: DataFrame, min_shards: int = MIN_SHARDS, shard_rows: int = SHARD_ROWS) -> tuple[DataFrame, int]:
+    """The rows in at least ``min_shards`` partitions of at most about ``shard_rows``, and how many there are.
 
     The layout depends only on the unique customer ids. A partition that is lost is rebuilt exactly, and a
     seeded algorithm gives the same model however its input was stored.
@@ -35,17 +33,21 @@ def spread_evenly(rows: DataFrame, smallest: int = SMALLEST_SHARD) -> tuple[Data
     n_rows = rows.count()
     if not n_rows:
         raise ValueError("there are no rows to train on")
-    count = max(math.ceil(n_rows / LARGEST_SHARD), min(math.ceil(n_rows / smallest), _EAGER_SHARDS))
+    count = max(math.ceil(n_rows / shard_rows), min_shards)
     return rows.repartition(count, F.xxhash64(ID)).sortWithinPartitions(ID), count
 
 
 class Shards:
     """Each partition of :func:`spread_evenly` cached as one Arrow table. Use it in a ``with`` block."""
 
-    def __init__(self, rows: DataFrame, smallest: int = SMALLEST_SHARD, fan_in: int = _FAN_IN):
-        self.rows, self._count = spread_evenly(rows, smallest)
+    def __init__(
+        self, rows: DataFrame, min_shards: int | None = None, shard_rows: int = SHARD_ROWS, fan_in: int = _FAN_IN
+    ):
+        """Without ``min_shards``, every core gets one. That suits sums, which do not depend on the layout."""
+        min_shards = min_shards or rows.sparkSession.sparkContext.defaultParallelism
+        rows, self._count = spread_evenly(rows, min_shards, shard_rows)
         self._fan_in = fan_in
-        self._packed = map_batches(self.rows.drop(ID), _pack_partition, _PACKED)
+        self._packed = map_batches(rows.drop(ID), _pack_partition, _PACKED)
 
     def __enter__(self) -> Shards:
         self._packed.persist()

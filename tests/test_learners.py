@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from holdfast.models import network, trees, tuning
 from holdfast.models.fair import FairnessSettings, fit_equalized_odds
 from holdfast.models.logistic import Problem, coefficient_table, fit_logistic, solve
+from holdfast.models.newton import Descent, NotConverged
 from holdfast.models.scoring import input_vectors
 from holdfast.models.store import load_model, save_model
 from holdfast.operators.preprocessing import fit_encoding
@@ -43,7 +44,7 @@ def planted(spark):
 
 
 def vectors(rows, encoding):
-    return input_vectors(rows, encoding, ["churn"]).withColumn("features", array_to_vector(F.col("features")))
+    return input_vectors(rows, encoding, ["customer_id", "churn"])
 
 
 def assert_survives_storage(spark, model, inputs, folder):
@@ -55,7 +56,7 @@ def assert_survives_storage(spark, model, inputs, folder):
 
 def test_logistic_fits_agree_with_spark_ml(planted):
     rows, encoding, inputs, labels = planted
-    with Shards(rows, smallest=1_000) as shards:
+    with Shards(rows) as shards:
         (solution,) = solve(shards, [Problem(encoding, strengths=(0.01, 1.0), l1_ratios=(0.0, 0.5, 1.0))], 1e-10)
     for strength, ratio in [(1.0, 0.0), (0.01, 0.5), (0.01, 1.0)]:
         learner = LogisticRegression(
@@ -71,9 +72,9 @@ def test_logistic_fits_agree_with_spark_ml(planted):
     assert solution.model(0.01, 1.0).weights[2] == 0
 
 
-@pytest.mark.parametrize("newton_limit", [400, 2])
-def test_published_weights_are_the_minimum(planted, monkeypatch, newton_limit):
-    monkeypatch.setattr("holdfast.models.logistic.MAX_NEWTON_INPUTS", newton_limit)
+@pytest.mark.parametrize("own_groups", [160, 3])
+def test_published_weights_are_the_minimum(planted, monkeypatch, own_groups):
+    monkeypatch.setattr("holdfast.models.logistic.OWN_GROUPS", own_groups)
     rows, encoding, inputs, labels = planted
     published = keyed(coefficient_table(rows, encoding), "input_index")
     weights = np.array([published[index]["weight"] for index in range(len(encoding))])
@@ -118,13 +119,64 @@ def test_the_search_equals_fitting_each_fold_by_hand(planted):
     ) == pytest.approx(expected, abs=3e-5)
 
 
+def test_fold_areas_are_exact_for_every_penalty(planted):
+    grid = ((0.003, 1.0), (0.0, 0.5, 1.0))
+    folded = divide(planted[0], {tuning.FOLD: folds()})
+    *by_fold, _ = tuning.fit_folds(folded, *grid, FEATURES)
+    data = folded.toArrow()
+    labels, fold_of = np.asarray(data["churn"]), np.asarray(data[tuning.FOLD])
+    for trial in tuning.search(planted[0], *grid, FEATURES):
+        models = [solution.model(trial.c_value, trial.l1_ratio) for solution in by_fold]
+        scores = [model.probability(model.encoding.matrix(data)) for model in models]
+        areas = [
+            [roc_auc(labels[part], score[part]) for part in (fold_of != fold, fold_of == fold)]
+            for fold, score in enumerate(scores)
+        ]
+        assert (trial.mean_train_auc, trial.mean_valid_auc) == pytest.approx(np.mean(areas, axis=0), abs=1e-9)
+        assert trial.train_rows == len(labels)
+
+
+def test_a_fit_that_cannot_improve_raises():
+    fit = Descent(np.zeros(1), np.ones(1), np.zeros(1), np.zeros(1, int), 1e-7)
+    with pytest.raises(NotConverged):
+        while not fit.is_done:
+            fit.advance(5.0, np.ones(1), np.ones(1), np.ones((1, 1)))
+
+
+def test_sparse_inputs_act_as_the_full_matrix(planted):
+    rows, encoding, inputs, _ = planted
+    weights = np.random.default_rng(0).normal(size=(len(encoding), 2))
+    blocks = list(encoding.blocks(rows.toArrow(), 100))
+    assert {len(block.indexes) for block in blocks} == {5, 6}
+    for block in blocks:
+        full = inputs[block.rows]
+        assert block @ weights == pytest.approx(full @ weights)
+        assert full.T @ block == pytest.approx(full.T @ full)
+        assert (block[np.arange(100), np.full(100, 5)] == full[:, 5]).all()
+
+
+def test_boosting_importances_match_a_hand_worked_ensemble(table):
+    # Eight customers per cell of two flags, of whom 1, 3, 5 and 7 churn.
+    cells = {(0, 0): 1, (0, 1): 3, (1, 0): 5, (1, 1): 7}
+    rows = [(f"{a}{b}{i}", int(i < churners), a, b) for (a, b), churners in cells.items() for i in range(8)]
+    rows = table("customer_id string, churn int, a double, b double", rows)
+    shares = trees.impurity_shares(trees.boosting(2, 1, 0.1), vectors(rows, fit_encoding(rows, ["a", "b"])), 2)
+
+    # The first stump splits labels of -1 and 1 on a, into means of -0.5 and 0.5.
+    by_a = 32 * 0.5**2
+    # Within each side, a churner's gradient exceeds a stayer's by exactly 4. The churn rate differs by 1/4
+    # with b, so the second stump's means lie 0.5 on either side of the whole, and count at the rate of 0.1.
+    by_b = 0.1 * 32 * (4 / 4 / 2) ** 2
+    assert shares == pytest.approx([by_a / (by_a + by_b), by_b / (by_a + by_b)])
+
+
 @pytest.mark.parametrize("kind", ["forest", "boosting"])
 def test_ensembles_score_as_spark_ml_does(spark, planted, tmp_path, monkeypatch, kind):
     rows, encoding, inputs, _ = planted
     learner = trees.forest(5, 4) if kind == "forest" else trees.boosting(3, 2, 0.1)
     theirs = learner.fit(vectors(rows, encoding))
     monkeypatch.setattr(learner, "fit", lambda _vectors: theirs)
-    model = trees.fit_ensemble(rows, encoding, learner)
+    model = trees.fit_ensemble(vectors(rows, encoding), encoding, learner)
     expected = theirs.transform(vectors(rows, encoding)).select(vector_to_array(F.col("probability"))[1]).collect()
     assert model.probability(inputs) == pytest.approx(np.ravel(expected), abs=1e-12)
     assert_survives_storage(spark, model, inputs, tmp_path)
@@ -180,7 +232,7 @@ def test_averaged_shards_learn_what_no_line_can(spark, planted, tmp_path):
     rows, encoding, inputs, _ = planted
     rows = rows.withColumns({"churn": F.expr("int(strong * weak > 0)"), "held": F.expr("customer_id LIKE '%7'")})
     settings = network.NetworkSettings(
-        batch_size=64, learning_rate=0.02, smallest_shard=1_000, halve_rate_after=1, stop_after=3
+        batch_size=64, learning_rate=0.02, min_shards=3, halve_rate_after=1, stop_after=3
     )
     model, history = network.fit_network(rows, F.col("held"), encoding, settings)
 
@@ -197,7 +249,7 @@ def test_averaged_shards_learn_what_no_line_can(spark, planted, tmp_path):
 
 def test_training_repeats_when_rows_move_and_cached_shards_are_lost(spark, planted, monkeypatch):
     rows, encoding, inputs, _ = planted
-    settings = network.NetworkSettings(smallest_shard=1_000, max_epochs=2)
+    settings = network.NetworkSettings(min_shards=3, max_epochs=2)
     undisturbed, _ = network.fit_network(rows, F.lit(False), encoding, settings)
 
     def total_after_loss(shards, kernel, total=Shards.total):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from holdfast.plans import ordered
 from holdfast.plans.bounded import TooManyRows, broadcast_if_small, collect_bounded, with_totals
 from holdfast.plans.long_form import value_counts
-from holdfast.plans.lookup import salted_lookup
+from holdfast.plans.lookup import Lookup, salted_lookup
 from holdfast.plans.quantiles import sorted_values, summarize
 from holdfast.plans.shards import Shards
 from holdfast.plans.timeline import trailing_sums, with_quiet_ticks
@@ -39,6 +39,20 @@ def test_one_large_group_is_cut_into_even_slices(spark, as_if_large):
     assert max(sizes) < 1_500
 
 
+def test_a_large_group_stays_split_under_few_partitions(spark, settings):
+    with settings({"spark.sql.shuffle.partitions": "4", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        slices = ordered.sliced(spark.range(600_000).selectExpr("xxhash64(id) AS v", "1 AS n"), [], ["v"])
+        assert slices.select(ordered.SLICE).distinct().count() == 4
+        assert "hashpartitioning(_piece" in plan_of(ordered.running_totals(slices, [], ["v"], ["n"]))
+
+
+def test_tied_rows_get_different_numbers(table, either_size):
+    rows = table("v int, note string", [(number // 10, "ba"[number % 2]) for number in range(100)])
+    found = records(ordered.numbered(rows, [], ["v"], "rank", tiebreak=["note"]), "rank")
+    assert [row["rank"] for row in found] == list(range(1, 101))
+    assert [(row["v"], row["note"]) for row in found] == sorted(map(tuple, rows.collect()))
+
+
 def test_first_per_key_reduces_a_hot_key_before_the_shuffle(spark):
     plan = plan_of(ordered.first_per_key(spark.range(100).selectExpr("id % 3 AS k", "id"), ["k"], ["id"]))
     assert "Partial" in plan[plan.index("Exchange") :]
@@ -69,7 +83,7 @@ def test_trailing_sums_cross_blocks_and_gaps(table):
 
 def test_shards_add_up_through_several_levels(spark):
     rows = spark.range(800).selectExpr("string(id) AS customer_id", "id")
-    with Shards(rows, smallest=100, fan_in=2) as shards:
+    with Shards(rows, min_shards=2, shard_rows=100, fan_in=2) as shards:
         total, count = shards.total(lambda _shard, part: [np.sum(part["id"].to_numpy()), np.ones((2, 3))])
     assert total == sum(range(800))
     assert count.tolist() == [[8] * 3] * 2
@@ -79,6 +93,10 @@ def test_a_salted_lookup_is_a_left_join(spark, as_if_large):
     rows = spark.range(3_000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 50, 7)) AS k")
     names = spark.range(40).selectExpr("id AS k", "string(id) AS name")
     assert_same_rows(salted_lookup(rows, names, ["k"], ["id"]), rows.join(names, "k", "left"))
+    for limit in (39, 40):
+        joined = Lookup(names, limit).added_to(rows, ["k"], ["id"])
+        assert ("Broadcast" in plan_of(joined)) == (limit == 40)
+        assert_same_rows(joined, rows.join(names, "k", "left"))
 
 
 def test_size_checks(spark, as_if_large):

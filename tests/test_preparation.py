@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from holdfast.operators.cleaning import clean_customers
 from holdfast.operators.profiling import fingerprint
 from holdfast.operators.repair import repair_customers
 from holdfast.schema import LEAKAGE_COLUMNS
-from tests.support import assert_same_rows, by_sql, keyed, records, supplied
+from tests.support import add_file, assert_same_rows, by_sql, keyed, read_input, records, supplied
 
 
 def test_both_policies_skip_absent_columns(table):
@@ -151,10 +152,10 @@ def test_fences_come_from_the_filled_column(table):
 
 def test_the_matrix_checks_find_each_defect(table):
     matrix = table(
-        "customer_id string, split_name string, churn int, x double, churn_probability double",
-        [("a", "train", 0, 1, 0.1), ("a", "train", 1, 1, 0.9), ("b", "test", 1, 2, None)],
+        "customer_id string, split_name string, churn int, x double, churn_probability double, hot_inputs array<int>",
+        [("a", "train", 0, 1, 0.1, [2, 3]), ("a", "train", 1, 1, 0.9, [2]), ("b", "test", 1, 2, None, [4])],
     )
-    assert tuple(matrices.defects(matrix).first()) == (1, 1, 1, 1, 2, False)
+    assert tuple(matrices.defects(matrix, n_indicators=3).first()) == (1, 1, 1, 3, 5, False)
 
 
 def test_exploratory_matrices_are_complete(spark, tmp_path):
@@ -166,10 +167,24 @@ def test_exploratory_matrices_are_complete(spark, tmp_path):
     assert (summary["train_rows"], summary["test_rows"], summary["encoded_width"]) == (
         len(train),
         len(test),
-        train.shape[1] - 2,
+        train.shape[1] - 3 + len(set(np.concatenate(train["hot_inputs"]))),
     )
     assert summary["treated_rows"] == by_sql("repair_subscribers", supplied("sf0.001")).num_rows
     assert summary["test_churn_pct"] == pytest.approx(100 * test["churn"].mean())
     assert summary["all_ok"]
     log = keyed(spark.read.parquet(f"{tmp_path}/capping_log"), "split_name", "column_name")
     assert test["monthly_charges"].max() == log["train", "monthly_charges"]["upper_fence"]
+
+
+def test_a_change_in_one_month_changes_only_its_fingerprint(spark, tmp_path):
+    base = read_input(supplied("sf0.001"), "active_base")
+    rows = base.to_pylist()
+    rows[0]["region"] = "changed"
+    add_file(tmp_path, "active_base", pa.Table.from_pylist(rows[::-1], base.schema))
+    add_file(tmp_path, "subscribers", read_input(supplied("sf0.001"), "subscribers"))
+    before = keyed(preparation.dataset_fingerprint(spark, supplied("sf0.001")), "dataset")
+    after = keyed(preparation.dataset_fingerprint(spark, str(tmp_path)), "dataset")
+    assert set(before) == {"subscribers", *(f"active_base/2025-0{month}" for month in range(1, 7))}
+    assert list(before["subscribers"]) == ["dataset", "n_rows", "fingerprint"]
+    assert sum(row["n_rows"] for name, row in before.items() if name != "subscribers") == len(rows)
+    assert [name for name in before if before[name] != after[name]] == [f"active_base/{rows[0]['cycle_month']:%Y-%m}"]
