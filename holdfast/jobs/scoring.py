@@ -7,7 +7,15 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.jobs.inputs import BATCH_MODEL, MONTHLY_KEY, cleaned_base, cleaned_snapshot, monthly_scores, served_model
+from holdfast.jobs.inputs import (
+    BATCH_MODEL,
+    MONTHLY_KEY,
+    cleaned_base,
+    cleaned_snapshot,
+    monthly_scores,
+    scoring_model,
+    served_model,
+)
 from holdfast.models import attribution
 from holdfast.models.scoring import score
 from holdfast.operators.classification import sweep_thresholds
@@ -68,26 +76,36 @@ def scorecard_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_thresholds(scored.withColumnRenamed("risk_probability", "probability"), []).drop("n_rows")
 
 
-def linear_attributions(spark: SparkSession, data_dir: str, *, model_version: str = BATCH_MODEL) -> DataFrame:
+def linear_attributions(
+    spark: SparkSession, data_dir: str, *, model_version: str = BATCH_MODEL, training_dir: str | None = None
+) -> DataFrame:
     """Explain each monthly customer's linear score as one contribution per input."""
-    model = served_model(spark, data_dir, model_version)
-    return attribution.explain(cleaned_base(spark, data_dir), model, MONTHLY_KEY)
+    return _explanation(spark, data_dir, model_version, training_dir).by_input().drop("score", "base_value")
 
 
-def top_attributions(spark: SparkSession, data_dir: str, *, model_version: str = BATCH_MODEL) -> DataFrame:
+def top_attributions(
+    spark: SparkSession, data_dir: str, *, model_version: str = BATCH_MODEL, training_dir: str | None = None
+) -> DataFrame:
     """List the ten inputs that move each month's scores most, and in which direction."""
-    model = served_model(spark, data_dir, model_version)
-    explained = attribution.explain(cleaned_base(spark, data_dir), model, MONTHLY_KEY)
-    return attribution.strongest_inputs(explained, model.encoding, [MONTH])
+    return _explanation(spark, data_dir, model_version, training_dir).strongest_inputs(MONTH)
 
 
-def tree_attributions(spark: SparkSession, data_dir: str, *, model_version: str = "trees_v1") -> DataFrame:
+def tree_attributions(
+    spark: SparkSession, data_dir: str, *, model_version: str = "trees_v1", training_dir: str | None = None
+) -> DataFrame:
     """Explain each monthly customer's tree-ensemble score with exact Shapley values."""
-    model = served_model(spark, data_dir, model_version)
-    return attribution.explain(cleaned_base(spark, data_dir), model, MONTHLY_KEY)
+    return _explanation(spark, data_dir, model_version, training_dir).by_input().drop("score", "base_value")
 
 
-def network_attributions(spark: SparkSession, data_dir: str, *, model_version: str = "network_v1") -> DataFrame:
+def network_attributions(
+    spark: SparkSession, data_dir: str, *, model_version: str = "network_v1", training_dir: str | None = None
+) -> DataFrame:
     """Explain each monthly customer's network score with sampled Shapley values, treating the model as a black box."""
-    model = served_model(spark, data_dir, model_version)
-    return attribution.sampled_shapley(cleaned_base(spark, data_dir), model, MONTHLY_KEY)
+    model, _ = scoring_model(spark, data_dir, model_version, training_dir)
+    explanation = attribution.sampled_shapley(cleaned_base(spark, data_dir), model, MONTHLY_KEY)
+    return explanation.by_input().withColumnRenamed("score", "probability")
+
+
+def _explanation(spark: SparkSession, data_dir: str, version: str, training_dir: str | None) -> attribution.Explanation:
+    model, _ = scoring_model(spark, data_dir, version, training_dir)
+    return attribution.explain(cleaned_base(spark, data_dir), model, MONTHLY_KEY)
