@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from holdfast.jobs import (
+    champion,
     drift,
     evaluation,
     exploration,
@@ -25,7 +26,10 @@ from holdfast.session import build_session
 from holdfast.sources.sinks import FORMAT_OPTIONS, read_back, write_files
 from holdfast.streaming.runner import CATCH_UP, Pace
 
-_JOB_MODULES = (ingestion, exploration, preparation, training, evaluation, history, scoring, drift, monitoring, streams)
+_JOB_MODULES = (
+    *(ingestion, exploration, preparation, training, champion, evaluation, history),
+    *(scoring, drift, monitoring, streams),
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -72,6 +76,12 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
                 command.add_argument("--horizon", help="ignore records later than this, such as '7 days'")
             else:
-                kind = str if parameter.default is None else type(parameter.default)
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", type=kind, default=parameter.default)
+                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option_like(parameter.default))
     return parser
+
+
+def _option_like(default: object) -> dict[str, object]:
+    """An option takes values of its default's type, several if that is a tuple, and text if it has none."""
+    example = next(iter(default), None) if isinstance(default, tuple) else default
+    nargs = "+" if isinstance(default, tuple) else None
+    return {"default": default, "type": str if example is None else type(example), "nargs": nargs}

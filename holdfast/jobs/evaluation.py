@@ -1,98 +1,146 @@
-"""Judging models by their stored scores: quality, campaign value, calibration and fairness."""
+"""Judging models by their stored scores: quality, campaign value, calibration and fairness.
+
+The scores are the data folder's ``model_scores`` or, with ``training_dir``, those that training has stored there.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.jobs.inputs import cleaned_snapshot, held_out_scores
+from holdfast.functions.confusion import Campaign
+from holdfast.jobs.inputs import cleaned_snapshot, held_out_scores, stored_scores
 from holdfast.operators import bootstrap, calibration, classification, comparison, fairness, ranking
-from holdfast.sources.tables import read_table
 
 BY_MODEL = ("model_name",)
 BY_MODEL_AND_SPLIT = ("model_name", "split_name")
 
 
-def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_metrics(spark: SparkSession, data_dir: str, *, training_dir: str | None = None) -> DataFrame:
     """Give each model's confusion matrix, accuracy, F1 and positive rate on each split."""
-    return classification.headline_metrics(_scores(spark, data_dir), BY_MODEL_AND_SPLIT)
+    return classification.headline_metrics(stored_scores(spark, data_dir, training_dir), BY_MODEL_AND_SPLIT)
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_report(spark: SparkSession, data_dir: str, *, training_dir: str | None = None) -> DataFrame:
     """Give precision, recall and F1 for each class, with their plain and weighted means."""
-    return classification.class_report(_scores(spark, data_dir), BY_MODEL_AND_SPLIT)
+    return classification.class_report(stored_scores(spark, data_dir, training_dir), BY_MODEL_AND_SPLIT)
 
 
-def campaign_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_value(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    training_dir: str | None = None,
+    value_retained: float = Campaign.value_retained,
+    action_cost: float = Campaign.action_cost,
+) -> DataFrame:
     """Price each model's contact list: value retained, cost and net value."""
-    return classification.campaign_value(_scores(spark, data_dir), BY_MODEL_AND_SPLIT)
-
-
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores = stored_scores(spark, data_dir, training_dir)
+    return classification.campaign_value(scores, BY_MODEL_AND_SPLIT, Campaign(value_retained, action_cost))
+
+
+def threshold_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    training_dir: str | None = None,
+    value_retained: float = Campaign.value_retained,
+    action_cost: float = Campaign.action_cost,
+    thresholds_pct: Sequence[int] = classification.THRESHOLDS_PCT,
+) -> DataFrame:
     """Find the contact threshold at which each model earns the campaign most."""
-    return classification.sweep_thresholds(_scores(spark, data_dir), BY_MODEL_AND_SPLIT).drop("n_rows")
-
-
-def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores, campaign = stored_scores(spark, data_dir, training_dir), Campaign(value_retained, action_cost)
+    return classification.sweep_thresholds(scores, BY_MODEL_AND_SPLIT, thresholds_pct, campaign).drop("n_rows")
+
+
+def reprice_campaign(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    training_dir: str | None = None,
+    new_values: Sequence[int] = (250, 500, 1_000),
+    new_costs: Sequence[int] = (50, 100, 200),
+    value_retained: float = Campaign.value_retained,
+    action_cost: float = Campaign.action_cost,
+    thresholds_pct: Sequence[int] = tuple(range(10, 91)),
+) -> DataFrame:
+    """For each pair of new whole prices, find the model and threshold that earn most, and what retuning gains."""
+    scores, today = held_out_scores(spark, data_dir, training_dir), Campaign(value_retained, action_cost)
+    scenarios = [Campaign(value, cost) for value in new_values for cost in new_costs]
+    repriced = classification.reprice(scores, "model_name", scenarios, today, thresholds_pct)
+    return repriced.withColumns({price: F.col(price).cast("int") for price in ("value_retained", "action_cost")})
+
+
+def ranking_metrics(spark: SparkSession, data_dir: str, *, training_dir: str | None = None) -> DataFrame:
     """Give each model's exact ROC AUC and average precision on each split."""
-    quality = ranking.model_quality(_scores(spark, data_dir).where("probability IS NOT NULL"), BY_MODEL_AND_SPLIT)
+    scores = stored_scores(spark, data_dir, training_dir).where("probability IS NOT NULL")
+    quality = ranking.model_quality(scores, BY_MODEL_AND_SPLIT)
     return quality.select(*BY_MODEL_AND_SPLIT, "n_positive", "n_negative", "roc_auc", "pr_auc")
 
 
-def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_pr_curves(spark: SparkSession, data_dir: str, *, training_dir: str | None = None) -> DataFrame:
     """Give every point of each model's ROC and precision-recall curves on the test split."""
-    return ranking.curves(held_out_scores(spark, data_dir), BY_MODEL)
+    return ranking.curves(held_out_scores(spark, data_dir, training_dir), BY_MODEL)
 
 
-def top_k_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_k_metrics(spark: SparkSession, data_dir: str, *, training_dir: str | None = None) -> DataFrame:
     """Measure how many churners a campaign reaches if it can contact only the riskiest 10% or 20%."""
-    return ranking.top_of_list(_scores(spark, data_dir), BY_MODEL_AND_SPLIT)
+    return ranking.top_of_list(stored_scores(spark, data_dir, training_dir), BY_MODEL_AND_SPLIT)
 
 
-def bootstrap_intervals(spark: SparkSession, data_dir: str, *, resamples: int = bootstrap.RESAMPLES) -> DataFrame:
-    """Put 95% intervals on each model's test metrics, to tell a real difference from luck."""
-    return bootstrap.confidence_intervals(held_out_scores(spark, data_dir), BY_MODEL, resamples=resamples)
+def bootstrap_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    training_dir: str | None = None,
+    metrics: Sequence[str] = bootstrap.METRICS,
+    resamples: int = bootstrap.RESAMPLES,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """Put intervals on each model's test metrics, to tell a real difference from luck."""
+    scores = held_out_scores(spark, data_dir, training_dir)
+    return bootstrap.confidence_intervals(scores, BY_MODEL, metrics, resamples, confidence)
 
 
-def reliability_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+def reliability_bins(spark: SparkSession, data_dir: str, *, training_dir: str | None = None) -> DataFrame:
     """Compare predicted and observed churn in ten probability bins."""
-    return calibration.reliability(_scores(spark, data_dir), BY_MODEL_AND_SPLIT)
+    return calibration.reliability(stored_scores(spark, data_dir, training_dir), BY_MODEL_AND_SPLIT)
 
 
-def calibration_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibration_error(spark: SparkSession, data_dir: str, *, training_dir: str | None = None) -> DataFrame:
     """Give each model's Brier score and expected calibration error."""
-    return calibration.calibration_error(_scores(spark, data_dir), BY_MODEL_AND_SPLIT)
+    return calibration.calibration_error(stored_scores(spark, data_dir, training_dir), BY_MODEL_AND_SPLIT)
 
 
-def overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def overfit_gap(spark: SparkSession, data_dir: str, *, training_dir: str | None = None) -> DataFrame:
     """Compare train and test quality, and flag the models that memorised their training rows."""
-    return comparison.overfit_gaps(_scores(spark, data_dir), BY_MODEL)
+    return comparison.overfit_gaps(stored_scores(spark, data_dir, training_dir), BY_MODEL)
 
 
-def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard(spark: SparkSession, data_dir: str, *, training_dir: str | None = None) -> DataFrame:
     """Rank the models on held-out customers, overall and within each plan, and name the one that earns most."""
     return comparison.segment_leaderboard(
-        held_out_scores(spark, data_dir), cleaned_snapshot(spark, data_dir), "plan_type"
+        held_out_scores(spark, data_dir, training_dir), cleaned_snapshot(spark, data_dir), "plan_type"
     )
 
 
-def group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_rates(spark: SparkSession, data_dir: str, *, training_dir: str | None = None) -> DataFrame:
     """Give each model's selection and error rates for every gender, age, region and plan group."""
-    return fairness.rates(_group_outcomes(spark, data_dir))
+    return fairness.rates(_group_outcomes(spark, data_dir, training_dir))
 
 
-def fairness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def fairness_gaps(spark: SparkSession, data_dir: str, *, training_dir: str | None = None) -> DataFrame:
     """Give each model's demographic parity and equalized odds gaps for each sensitive attribute."""
-    return fairness.gaps(_group_outcomes(spark, data_dir), BY_MODEL).drop("n_rows")
+    return fairness.gaps(_group_outcomes(spark, data_dir, training_dir), BY_MODEL).drop("n_rows")
 
 
-def fairness_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def fairness_matrix(spark: SparkSession, data_dir: str, *, training_dir: str | None = None) -> DataFrame:
     """Lay all models' parity gaps side by side, next to what each one earns."""
-    return fairness.parity_matrix(_group_outcomes(spark, data_dir), BY_MODEL)
-
-
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "model_scores")
+    return fairness.parity_matrix(_group_outcomes(spark, data_dir, training_dir), BY_MODEL)
 
 
-def _group_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fairness.group_outcomes(held_out_scores(spark, data_dir), BY_MODEL, cleaned_snapshot(spark, data_dir))
+def _group_outcomes(spark: SparkSession, data_dir: str, training_dir: str | None) -> DataFrame:
+    scores = held_out_scores(spark, data_dir, training_dir)
+    return fairness.group_outcomes(scores, BY_MODEL, cleaned_snapshot(spark, data_dir))

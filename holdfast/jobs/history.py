@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,5 +40,26 @@ def promotion_history(spark: SparkSession, data_dir: str, *, training_dir: str |
     return runs.promotions(_runs(spark, data_dir, training_dir))
 
 
+def compare_champion_rules(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    training_dir: str | None = None,
+    metric: str | None = None,
+    tiebreaker: str | None = None,
+    experiments: Sequence[str] = (),
+) -> DataFrame:
+    """Show the champion under each usual rule, or under one, and the campaign value that the rule gives up.
+
+    The options are those of ``export_champion``. Rules under which no run qualifies are logged.
+    """
+    rules = [runs.usual_rule(name) for name in ([metric] if metric else runs.QUALITY_METRICS)]
+    rules = [runs.ChampionRule(rule.metric, tiebreaker or rule.tiebreaker, experiments) for rule in rules]
+    champions = checkpointed(runs.champions_by_rule(_runs(spark, data_dir, training_dir), rules))
+    for scope, name in champions.where("n_candidates = 0").select("scope", "metric").toLocalIterator():
+        logger.warning("no run in %s has a %s above 0", scope, name)
+    return champions.where("n_candidates > 0")
+
+
 def _runs(spark: SparkSession, data_dir: str, training_dir: str | None) -> DataFrame:
     return Registry(spark, training_dir).runs() if training_dir else read_table(spark, data_dir, "model_runs")

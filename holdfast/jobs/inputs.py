@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.models.experiment import only_ranking_probabilities
 from holdfast.models.families import Model
 from holdfast.models.registry import Registry
 from holdfast.models.scoring import serve
 from holdfast.models.store import load_model
 from holdfast.operators.cleaning import clean_customers
-from holdfast.operators.outcomes import match_outcomes, outcome_reports
+from holdfast.operators.outcomes import match_outcomes, monthly_outcomes, outcome_reports
 from holdfast.schema import ID, LABEL, MONTH
 from holdfast.sources import folders
 from holdfast.sources.lines import LINE_SCHEMA, read_lines
+from holdfast.sources.sinks import read_committed
 from holdfast.sources.tables import no_rows, read_table, table_path
 
 MONTHLY_KEY = (MONTH, ID)
@@ -30,6 +32,12 @@ def cleaned_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_customers(read_table(spark, data_dir, "active_base"), MONTHLY_KEY)
 
 
+def labelled_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of :func:`cleaned_base` whose outcome has been reported, with that outcome as ``churn``."""
+    outcomes = monthly_outcomes(read_table(spark, data_dir, "cycle_outcomes"))
+    return cleaned_base(spark, data_dir).join(outcomes, list(MONTHLY_KEY))
+
+
 def served_model(spark: SparkSession, data_dir: str, version: str) -> Model:
     """A model of the data folder's ``served_models``."""
     return load_model(spark, table_path(data_dir, "served_models"), version)
@@ -47,9 +55,16 @@ def monthly_scores(
     return serve(cleaned_base(spark, data_dir), *scoring_model(spark, data_dir, version, training_dir), MONTHLY_KEY)
 
 
-def held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models' scores on the test split."""
-    return read_table(spark, data_dir, "model_scores").where("split_name = 'test'")
+def stored_scores(spark: SparkSession, data_dir: str, training_dir: str | None = None) -> DataFrame:
+    """The models' scores of labelled customers: those of a training folder if one is given, else ``model_scores``."""
+    if training_dir:
+        return only_ranking_probabilities(read_committed(spark, f"{training_dir}/scores"))
+    return read_table(spark, data_dir, "model_scores")
+
+
+def held_out_scores(spark: SparkSession, data_dir: str, training_dir: str | None = None) -> DataFrame:
+    """The :func:`stored_scores` on the test split."""
+    return stored_scores(spark, data_dir, training_dir).where("split_name = 'test'")
 
 
 def labelled_predictions(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:

@@ -105,3 +105,29 @@ def sweep_thresholds(
 def best_threshold(scored: DataFrame, by: Sequence[str], campaign: Campaign = STANDARD_CAMPAIGN) -> DataFrame:
     """Each group's row of :func:`sweep_thresholds` that earns most."""
     return sweep_thresholds(scored, by, campaign=campaign).where("is_best").drop("is_best")
+
+
+def reprice(
+    scored: DataFrame, by: str, scenarios: Sequence[Campaign], today: Campaign, thresholds_pct: Sequence[int]
+) -> DataFrame:
+    """Each model's best threshold under each scenario's prices, and its gain over the one that is best ``today``.
+
+    The scores are swept once, since counts do not depend on prices. ``is_champion`` marks the model that earns
+    most in a scenario, if any earns something.
+    """
+    prices = ", ".join(sqltext.number(price) for each in scenarios for price in (each.value_retained, each.action_cost))
+    scenario = ["value_retained", "action_cost"]
+    richest_first = Window.partitionBy(*scenario).orderBy(F.desc("net_value"), by)
+    result = "struct(threshold_pct AS best_threshold_pct, contacted, tp, net_value)"
+    return (
+        sweep_thresholds(scored, [by], thresholds_pct, today)
+        .selectExpr("*", f"stack({len(scenarios)}, {prices}) AS ({', '.join(scenario)})")
+        .withColumn("net_value", F.expr("value_retained * tp - action_cost * contacted"))
+        .groupBy(*scenario, by)
+        .agg(
+            F.expr(f"min_by({result}, (-net_value, threshold_pct)) AS best"),
+            F.expr("max(net_value) FILTER (WHERE is_best) AS unchanged"),
+        )
+        .selectExpr(*scenario, by, "best.*", "best.net_value - unchanged AS retuning_gain")
+        .withColumn("is_champion", (F.row_number().over(richest_first) == 1) & (F.col("net_value") > 0))
+    )

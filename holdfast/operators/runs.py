@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +15,6 @@ from holdfast.plans.ordered import least_before, numbered, top_per_key
 
 SCRATCH_EXPERIMENT = "0"
 QUALITY_METRICS = ("accuracy", "f1", "roc_auc", "pr_auc", "net_value")
-SELECTION_METRIC = "net_value"
-TIEBREAKER = "roc_auc"
 
 REQUIRED_MODELS = ("dummy_stratified", "log_reg", "log_reg_mitigated")
 OPTIONAL_MODELS = ("random_forest", "gradient_boosting", "mlp")
@@ -48,16 +49,78 @@ def flattened(runs: DataFrame, *other_metrics: str) -> DataFrame:
     return runs.withColumns(columns | {"dataset_version": param("dataset_version")}).drop("params", "metrics")
 
 
-def candidates(runs: DataFrame, by_metric: str = SELECTION_METRIC) -> DataFrame:
-    """The runs that may become champion: outside the scratch experiment, with the metric above 0."""
-    return runs.where((F.col("experiment_id") != SCRATCH_EXPERIMENT) & (metric(by_metric) > 0))
+@dataclass(frozen=True)
+class ChampionRule:
+    """The champion has the highest ``metric`` above 0, then the highest ``tiebreaker``, then the smallest id.
+
+    Without ``experiments``, all but the scratch experiment take part.
+    """
+
+    metric: str = "net_value"
+    tiebreaker: str = "roc_auc"
+    experiments: Sequence[str] = ()
+
+    def __str__(self) -> str:
+        among = f", in experiments {', '.join(self.experiments)}" if self.experiments else ""
+        return f"highest {self.metric} above 0, then highest {self.tiebreaker}{among}"
+
+    def takes_part(self) -> Column:
+        """Whether a run is of one of the rule's experiments."""
+        experiment = F.col("experiment_id")
+        return experiment.isin(*self.experiments) if self.experiments else experiment != SCRATCH_EXPERIMENT
+
+    def candidates(self, runs: DataFrame) -> DataFrame:
+        """The runs that may become champion."""
+        return runs.where(self.takes_part() & (metric(self.metric) > 0))
+
+    def ranked(self, runs: DataFrame) -> DataFrame:
+        """Every candidate with its ``rank_no``. The first is the champion."""
+        rows = flattened(self.candidates(runs), self.metric, self.tiebreaker)
+        return numbered(rows, [], self.best_first(), "rank_no").withColumn("is_champion", F.col("rank_no") == 1)
+
+    def best_first(self) -> list[Column]:
+        """The order of flattened candidates."""
+        return [F.desc(self.metric), F.desc_nulls_last(self.tiebreaker), F.asc("run_id")]
+
+
+BY_VALUE = ChampionRule()
 
 
-def ranked_candidates(runs: DataFrame, by_metric: str = SELECTION_METRIC, tiebreaker: str = TIEBREAKER) -> DataFrame:
-    """Every candidate with its ``rank_no``. The first is the champion."""
-    rows = flattened(candidates(runs, by_metric), by_metric, tiebreaker)
-    ranked = numbered(rows, [], _best_first(by_metric, tiebreaker), "rank_no")
-    return ranked.withColumn("is_champion", F.col("rank_no") == 1)
+def usual_rule(by_metric: str) -> ChampionRule:
+    """The rule for that metric whose ties go by ROC AUC, or by net value if that is the metric."""
+    return ChampionRule(by_metric, BY_VALUE.metric if by_metric == BY_VALUE.tiebreaker else BY_VALUE.tiebreaker)
+
+
+def champions_by_rule(runs: DataFrame, rules: Sequence[ChampionRule]) -> DataFrame:
+    """Each rule's champion among its experiments (``all``) and within each one, and the net value that it forgoes.
+
+    A scope in which no run qualifies has 0 candidates and no champion.
+    """
+    own_scope = F.concat(F.lit("experiment/"), "experiment_id")
+    entries = [
+        F.struct(
+            F.array_compact(F.array(F.when(rule.takes_part(), "all"), own_scope)).alias("scopes"),
+            F.lit(rule.metric).alias("metric"),
+            F.lit(rule.tiebreaker).alias("tiebreaker"),
+            metric(rule.metric).alias("metric_value"),
+            metric(rule.tiebreaker).alias("tiebreaker_value"),
+        )
+        for rule in rules
+    ]
+    entered = runs.select("run_id", "run_name", metric("net_value").alias("net_value"), F.inline(F.array(*entries)))
+    standing = "(-metric_value, tiebreaker_value IS NULL, -tiebreaker_value, run_id)"
+    run = "struct(run_id, run_name, metric_value, tiebreaker_value, net_value)"
+    return (
+        entered.withColumn("scope", F.explode("scopes"))
+        .groupBy("scope", "metric", "tiebreaker")
+        .agg(
+            F.expr("count_if(metric_value > 0) AS n_candidates"),
+            F.expr(f"min_by({run}, {standing}) FILTER (WHERE metric_value > 0) AS run"),
+            F.expr("max(net_value) FILTER (WHERE net_value > 0) AS best_value"),
+        )
+        .selectExpr("*", "run.*", "best_value - run.net_value AS value_forgone")
+        .drop("run", "best_value")
+    )
 
 
 def latest_runs(runs: DataFrame) -> DataFrame:
@@ -107,7 +170,7 @@ def baseline_deltas(latest: DataFrame) -> DataFrame:
 
 def recent_versions(runs: DataFrame, count: int = 20) -> DataFrame:
     """Each experiment's latest runs, with the champion of the whole history marked if it is among them."""
-    best = flattened(candidates(runs)).orderBy(*_best_first(SELECTION_METRIC, TIEBREAKER)).limit(1)
+    best = flattened(BY_VALUE.candidates(runs)).orderBy(*BY_VALUE.best_first()).limit(1)
     newest_first = [F.desc_nulls_last("start_time"), "run_id"]
     return top_per_key(flattened(runs), ["experiment_id"], newest_first, count, "recency_no").select(
         "experiment_id",
@@ -132,7 +195,7 @@ def promotions(runs: DataFrame) -> DataFrame:
     is_unfair = (metric("dp_diff_gender") > GAP_LIMITS["gender", "parity"]) | (
         metric("eo_diff_gender") > GAP_LIMITS["gender", "equalized_odds"]
     )
-    entries = candidates(runs).select(
+    entries = BY_VALUE.candidates(runs).select(
         "run_id",
         "start_time",
         metric("net_value").alias("net_value"),
@@ -145,7 +208,3 @@ def promotions(runs: DataFrame) -> DataFrame:
         "-champion.shortfall AS champion_net_value",
         "is_fair AND coalesce(net_value > -champion.shortfall, true) AS promoted",
     )
-
-
-def _best_first(by_metric: str, tiebreaker: str) -> list[Column]:
-    return [F.desc(by_metric), F.desc_nulls_last(tiebreaker), F.asc("run_id")]

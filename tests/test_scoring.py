@@ -4,17 +4,18 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
-from holdfast.jobs import scoring
+from holdfast.jobs import champion, scoring
 from holdfast.jobs.inputs import MONTHLY_KEY, cleaned_base, served_model
 from holdfast.models import attribution
 from holdfast.models.encoding import Encoding, Input
 from holdfast.models.scoring import score
 from holdfast.models.store import ModelNotFound, ensemble_from_nodes
 from tests.plain_models import PlainModel
-from tests.support import assert_same_rows, by_sql, keyed, records, supplied
+from tests.support import assert_same_rows, by_sql, keyed, read_input, records, roc_auc, supplied
 
 FOUR_NUMBERS = Encoding(tuple(Input(name, fill_number=0.0, center=0.0, spread=1.0) for name in "abcd"))
 # One tree that splits twice on the same input, and one that is a lone leaf.
@@ -63,6 +64,15 @@ def test_served_models_score_as_defined(spark, customers, version):
     assert {key: row["probability"] for key, row in scores.items()} == pytest.approx(expected, abs=1e-12)
 
 
+def test_the_network_job_gives_unrounded_scores(spark, customers):
+    plain, expected = PlainModel.served("network_v1"), []
+    for (month, customer), row in customers.items():
+        probability = float(plain.probability(plain.encode(row)))
+        keys = {"cycle_month": month, "customer_id": customer}
+        expected.append(keys | {"probability": probability, "prediction": int(probability >= 0.5)})
+    assert_same_rows(scoring.network_scores(spark, supplied("sf0.001")), expected)
+
+
 def test_rescoring_a_month_replaces_only_that_month(spark, tmp_path):
     data, out = supplied("sf0.001"), str(tmp_path)
     assert_same_rows(scoring.monthly_priority_table(spark, data, out).drop("scored_at"), by_sql("monthly_scores", data))
@@ -102,7 +112,7 @@ def test_tree_values_are_the_exact_shapley_values(table, count):
         for index, value in enumerate(exact_shapley(lambda known, x=point: plain.tree_worth(x, known), 4).tolist())
         if index != 2
     ]
-    assert_same_rows(attribution.tree_shapley(rows, model, ["k"]), expected)
+    assert_same_rows(attribution.tree_shapley(rows, model, ["k"]).by_input().drop("score", "base_value"), expected)
 
 
 def test_tree_values_add_up_to_the_margin(spark, customers):
@@ -121,7 +131,7 @@ def test_sampled_values_hold_for_a_model_far_from_linear(table):
     rows = table(
         "k int, a double, b double, c double, d double", [(k, *point) for k, point in enumerate(points.tolist())]
     )
-    found = keyed(attribution.sampled_shapley(rows, model, ["k"], background_rows=300), "k", "input_index")
+    found = keyed(attribution.sampled_shapley(rows, model, ["k"], background_rows=300).by_input(), "k", "input_index")
     errors = [
         found[k, index]["attribution"] - value
         for k in range(20)
@@ -153,3 +163,26 @@ def test_network_values_add_up_repeat_and_are_close(spark, customers):
             steps.append(np.diff(plain.probability(path))[turns])
         errors.append(estimate - np.mean(steps, axis=0))
     assert np.sqrt(np.mean(np.square(errors))) < 0.007
+
+
+def test_the_backtest_replays_every_model_on_the_same_rows(spark, customers):
+    data = supplied("sf0.001")
+    reports = records(read_input(data, "cycle_outcomes"), "reported_at", "outcome_id")
+    outcomes = {(row["cycle_month"], row["customer_id"]): row["churn"] for row in reports if row["churn"] in (0, 1)}
+    base = [row | {"churn": outcomes[key]} for key, row in customers.items() if key in outcomes]
+    found = keyed(champion.backtest_served_models(spark, data, champion="trees_v1"), "model_version", "cycle_month")
+    assert len(found) == 4 * 6
+    for (version, month), row in found.items():
+        plain = PlainModel.served(version)
+        own = [each for each in base if each["cycle_month"] == month]
+        scored = pd.DataFrame(own).assign(p=[float(plain.probability(plain.encode(each))) for each in own])
+        scored = scored.assign(contacted=scored["p"] >= 0.5, p=scored["p"].round(4))
+        assert (row["n_rows"], row["contacted"]) == (len(own), scored["contacted"].sum())
+        assert row["net_value"] == (scored["contacted"] * (500 * scored["churn"] - 50)).sum()
+        assert row["roc_auc"] == pytest.approx(roc_auc(scored["churn"], scored["p"]))
+        assert row["brier_score"] == pytest.approx(((scored["p"] - scored["churn"]) ** 2).mean())
+        rates = scored.groupby("gender")["contacted"].mean()
+        assert row["parity_gap"] == pytest.approx(rates.max() - rates.min())
+        assert row["is_fair"] == (round(max(row["parity_gap"], row["equalized_odds_gap"]), 9) <= 0.1)
+        assert row["value_gain"] == row["net_value"] - found["trees_v1", month]["net_value"]
+        assert row["beats_champion"] == (row["value_gain"] > 0)

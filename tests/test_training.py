@@ -3,19 +3,22 @@
 from dataclasses import replace
 from datetime import date
 
+import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from holdfast.jobs import history, scoring, training
+from holdfast.jobs import champion, evaluation, history, scoring, training
 from holdfast.models import promotion
-from holdfast.models.experiment import RECIPES, Experiment
+from holdfast.models.experiment import BASELINE_MODELS, RECIPES, Experiment
 from holdfast.models.families import LinearModel
-from holdfast.models.registry import Registry
+from holdfast.models.registry import Registry, Selection
 from holdfast.models.scoring import score
 from holdfast.models.store import load_model
-from holdfast.operators.runs import flattened
+from holdfast.operators.runs import flattened, param
+from holdfast.schema import LEAKAGE_COLUMNS
 from holdfast.sources.tables import read_table
-from tests.support import add_file, assert_same_rows, keyed, read_input, records, roc_auc, supplied
+from tests.support import add_file, assert_same_rows, by_sql, keyed, read_input, records, roc_auc, supplied
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +31,6 @@ def trained(spark, tmp_path_factory):
 
     failing = {"log_reg": RECIPES["log_reg"], "mlp": replace(RECIPES["mlp"], fit=fail)}
     first = Experiment(read_table(spark, supplied("sf0.01"), "subscribers"), folder, failing)
-    first.write_encoded_splits()
     first.run(["log_reg"])
     with pytest.raises(RuntimeError, match="stopped"):
         promotion.compare_and_export(first)
@@ -53,7 +55,7 @@ def test_the_comparison_matches_the_stored_scores(spark, trained):
         assert comparison[name]["roc_auc"] in (None, pytest.approx(roc_auc(test["churn"], test["probability"])))
     sizes = scores[scores["model_name"] == "mlp"]["split_name"].value_counts()
     assert sizes["validation"] == (sizes["validation"] + sizes["train"]) // 10
-    encoded = spark.read.parquet(f"{folder}/encoded_splits").groupBy(F.size("features")).count()
+    encoded = spark.read.parquet(f"{folder}/encoded_splits").groupBy(F.size(vector_to_array(F.col("features")))).count()
     assert [tuple(row) for row in encoded.collect()] == [
         (spark.read.parquet(f"{folder}/encoding").count(), sizes.sum())
     ]
@@ -94,6 +96,101 @@ def test_the_exported_champion_scores_as_it_did_in_training(spark, trained):
     ).first()["model_version"] == version
 
 
+def test_evaluation_jobs_read_the_scores_of_a_training_folder(spark, trained):
+    folder, comparison = trained
+    ranking = evaluation.ranking_metrics(spark, "", training_dir=folder).where("split_name = 'test'")
+    expected = {name: comparison[name]["roc_auc"] for name, recipe in RECIPES.items() if recipe.ranks}
+    assert {name: row["roc_auc"] for name, row in keyed(ranking, "model_name").items()} == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("name", ["log_reg", "gradient_boosting", "mlp", "log_reg_mitigated", "dummy_stratified"])
+def test_a_champion_of_any_family_is_evaluated_and_explained(spark, trained, tmp_path, name):
+    folder, comparison = trained
+    splits = spark.read.parquet(f"{folder}/splits").where("split_name = 'test'")
+    splits.write.parquet(f"{tmp_path}/splits")
+    version, model = splits.first()["dataset_version"], load_model(spark, f"{folder}/models/{name}/*")
+    assert champion.explain_champion(spark, "", training_dir=str(tmp_path)).isEmpty()
+    Registry(spark, str(tmp_path)).export(model, name, Selection("run", name, "rule", {}, version, version), splits)
+
+    rows = keyed(champion.evaluate_champion(spark, "", f"{tmp_path}/out", training_dir=str(tmp_path)), "customer_id")
+    (card,) = records(spark.read.parquet(f"{tmp_path}/out/model_card"))
+    assert card.pop("dataset_version") == version
+    assert len(rows) == comparison[name]["test_rows"]
+    assert all(row.items() >= card.items() for row in rows.values())
+    assert card["net_value"] == comparison[name]["net_value"]
+    for metric in ("accuracy", "f1", "roc_auc", "pr_auc"):
+        assert card[metric] == pytest.approx(comparison[name][metric])
+        lower, upper = card[f"{metric}_lower"], card[f"{metric}_upper"]
+        assert card[metric] is lower is None or lower < card[metric] < upper
+    assert (card["ece"] is None) == (card["best_net_value"] is None) == (name == "log_reg_mitigated")
+
+    explained = champion.explain_champion(spark, "", f"{tmp_path}/out", training_dir=str(tmp_path))
+    explained = explained.toArrow().to_pandas()
+    customers = explained.groupby("customer_id").agg({"attribution": "sum", "score": "max", "feature": "nunique"})
+    assert (len(customers), set(customers["feature"])) == (len(rows), {67})
+    (base_value,) = explained["base_value"].unique()
+    assert customers["attribution"].to_numpy() == pytest.approx(customers["score"].to_numpy() - base_value, abs=1e-6)
+    if name in ("log_reg", "gradient_boosting", "mlp"):
+        scores = customers["score"] if name == "mlp" else 1 / (1 + np.exp(-customers["score"]))
+        assert scores.to_dict() == pytest.approx({key: row["probability"] for key, row in rows.items()})
+        strongest = records(spark.read.parquet(f"{tmp_path}/out/strongest_inputs"), "rank_no")
+        assert len(strongest) == 10
+        assert any(row["feature"].startswith("nps_") for row in strongest)
+
+
+def test_the_network_job_reaches_its_quality_on_several_shards(spark, trained):
+    folder, _ = trained
+    scores = training.train_network(spark, supplied("sf0.01"), folder).toPandas()
+    assert list(scores) == ["customer_id", "split_name", "churn", "probability", "prediction"]
+    test = scores[scores["split_name"] == "test"]
+    assert roc_auc(test["churn"], test["probability"]) >= 0.80
+    assert Registry(spark, folder).runs().where("run_name = 'mlp'").select(param("min_shards")).first()[0] == "4"
+
+
+def test_the_baseline_and_fairness_jobs_score_every_customer(spark, trained):
+    folder, comparison = trained
+    n_customers = by_sql("cleaned_snapshot", supplied("sf0.01")).num_rows
+    scores = training.train_baselines(spark, supplied("sf0.01"), folder).toPandas()
+    assert list(scores) == ["model_name", "customer_id", "split_name", "churn", "probability", "prediction"]
+    assert scores["model_name"].value_counts().to_dict() == dict.fromkeys(BASELINE_MODELS, n_customers)
+    assert (scores["prediction"] == (scores["probability"] >= 0.5)).all()
+
+    fair = training.train_fair_classifier(spark, supplied("sf0.01"), folder).toPandas()
+    assert list(fair) == ["customer_id", "gender", "churn", "split_name", "positive_chance", "prediction"]
+    assert len(fair.dropna()) == n_customers
+    test = fair[fair["split_name"] == "test"]
+    assert (test["prediction"] == test["churn"]).mean() == pytest.approx(comparison["log_reg_mitigated"]["accuracy"])
+
+
+def test_all_penalties_converge_on_few_rows(spark):
+    rows = keyed(training.compare_penalties(spark, supplied("sf0.001")), "penalty")
+    assert (rows["l2"]["best_l1_ratio"], rows["l1"]["best_l1_ratio"], len(rows)) == (0, 1, 3)
+    assert rows["elastic_net"]["best_l1_ratio"] in (0.2, 0.5, 0.8)
+    for row in rows.values():
+        assert len(row) == 14
+        assert row["overfit_gap"] == pytest.approx(row["train_auc"] - row["test_auc"])
+        assert row["net_value"] == 450 * row["tp"] - 50 * row["fp"]
+        assert 0.65 < row["cv_auc"] < row["train_auc"]
+
+
+def test_test_labels_and_leakage_columns_influence_no_model(spark, tmp_path, monkeypatch):
+    is_test = F.xxhash64("customer_id") % 5 == 0
+    split = F.when(is_test, "test").otherwise("train").alias("split_name")
+    monkeypatch.setattr("holdfast.models.experiment.split_train_test", lambda rows: rows.select("*", split))
+    briefer = {"random_forest": {"trees": 3}, "gradient_boosting": {"trees": 3}, "mlp": {"max_epochs": 2}}
+    briefer["log_reg_mitigated"] = {"max_iterations": 2}
+    recipes = {name: replace(each, params={**each.params, **briefer.get(name, {})}) for name, each in RECIPES.items()}
+
+    snapshot = read_table(spark, supplied("sf0.001"), "subscribers")
+    giveaways = {name: F.col("churn").cast(dict(snapshot.dtypes)[name]) for name in LEAKAGE_COLUMNS}
+    altered = snapshot.withColumns(giveaways | {"churn": F.when(is_test, 1 - F.col("churn")).otherwise(F.col("churn"))})
+    before, after = (
+        Experiment(rows, f"{tmp_path}/{number}", recipes).run(list(recipes)).drop("churn")
+        for number, rows in enumerate([snapshot, altered])
+    )
+    assert_same_rows(before, after)
+
+
 def test_both_ensembles_put_satisfaction_and_arrears_near_the_top(spark):
     shared = {
         row["feature"] for row in records(training.tree_importance(spark, supplied("sf0.01"))) if row["in_both_top10"]
