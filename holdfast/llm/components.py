@@ -18,6 +18,11 @@ from holdfast.plans.lookup import Lookup
 
 # Given a tile's rows, a test of which of some other rows are linked with one row.
 Matcher = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
+# Takes members of groups, and leaves out some that provably have no link within their group.
+Sieve = Callable[[DataFrame], DataFrame]
+
+# Up to this many blocks of strays, searching a group costs less than sieving it.
+_FEW_STRAY_BLOCKS = 2
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -41,7 +46,9 @@ def components(links: DataFrame) -> DataFrame:
         links = checkpointed(moved.where("doc_id != root").distinct())
 
 
-def linked_within(members: DataFrame, payloads: DataFrame, matcher: Matcher, block_weight: int) -> DataFrame:
+def linked_within(
+    members: DataFrame, payloads: DataFrame, matcher: Matcher, sieve: Sieve, block_weight: int
+) -> DataFrame:
     """The components of all links that the matcher finds between members of the same group.
 
     ``members`` has ``group``, ``doc_id`` and ``weight``, and ``payloads`` what the matcher reads of each document.
@@ -49,7 +56,8 @@ def linked_within(members: DataFrame, payloads: DataFrame, matcher: Matcher, blo
     that it already knows to be connected, and returns at most one link per document.
 
     A large group is first searched block by block, each with the group's first member. That settles a group of
-    copies in linear time. Only the *strays* left outside its largest component then meet the other blocks.
+    copies in linear time. Only the *strays* left outside its largest component then meet the other blocks,
+    and a group with many of them goes through the sieve before that.
     """
     sizes = members.groupBy("group").agg(F.min("doc_id").alias("first"), F.sum("weight").alias("total"))
     large = Lookup(sizes.where(F.col("total") > block_weight))
@@ -58,8 +66,11 @@ def linked_within(members: DataFrame, payloads: DataFrame, matcher: Matcher, blo
     if not large.count:
         return found
     spread = members.where(F.col("total").isNotNull()).join(found, "doc_id", "left")
-    tiles = _stray_tiles(checkpointed(spread.withColumn("root", F.coalesce("root", "doc_id"))), block_weight)
-    return components(found.unionByName(_links(tiles, payloads, matcher)))
+    spread = _with_parts(spread.withColumn("root", F.coalesce("root", "doc_id")))
+    is_crowded = F.col("stray_weight") > _FEW_STRAY_BLOCKS * block_weight
+    if not spread.where(is_crowded).isEmpty():
+        spread = _with_parts(spread.where(~is_crowded).unionByName(sieve(spread.where(is_crowded))))
+    return components(found.unionByName(_links(_stray_tiles(spread, block_weight), payloads, matcher)))
 
 
 def _own_blocks(members: DataFrame, block_weight: int) -> DataFrame:
@@ -72,15 +83,19 @@ def _own_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     return tiles.selectExpr("*", "doc_id AS root", "true AS asks", "true AS answers")
 
 
+def _with_parts(members: DataFrame) -> DataFrame:
+    """The members of groups that have strays, with the group's ``largest`` component and its ``stray_weight``."""
+    members = checkpointed(members.select("group", "doc_id", "weight", "root"))
+    parts = members.groupBy("group", "root").agg(F.sum("weight").alias("weight")).groupBy("group")
+    sizes = parts.agg(F.expr("max((weight, root)) AS largest"), F.expr("sum(weight) - max(weight) AS stray_weight"))
+    return Lookup(sizes).added_to(members, ["group"], ["doc_id"]).where("stray_weight > 0")
+
+
 def _stray_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     """Number a group's blocks of strays first, and make a tile of each with itself and with every later block."""
-    parts = members.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
-    largest = Lookup(parts.groupBy("group").agg(F.max(F.struct("weight", "root")).alias("largest")))
     blocked = (
-        largest.added_to(members, ["group"], ["doc_id"])
-        .withColumn("n_stray", F.ceil((F.col("total") - F.col("largest.weight")) / block_weight))
+        members.withColumn("n_stray", F.ceil(F.col("stray_weight") / block_weight))
         .withColumn("n_settled", F.ceil(F.col("largest.weight") / block_weight))
-        .where("n_stray > 0")
         .withColumn("dice", F.xxhash64("doc_id"))
         .withColumn("block", F.expr("if(root = largest.root, n_stray + pmod(dice, n_settled), pmod(dice, n_stray))"))
     )

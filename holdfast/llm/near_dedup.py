@@ -5,6 +5,9 @@
 3. Within buckets, a likelihood test joins documents into *clusters* of plausible copies.
 4. Within clusters, links are decided on the full shingle sets. Only these texts are ever shuffled.
 
+A shared template can fill a bucket or a cluster with documents that are not copies. Those with too many shingles of
+their own to reach the threshold are then set aside, by a count that takes linear time.
+
 No reported link is false. With the defaults, a pair right at the threshold is missed about twice in a million.
 """
 
@@ -13,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -69,8 +73,9 @@ class NearDuplicates:
         sketched = sketched.withColumn("original", F.when(takes_part, F.coalesce("original", "doc_id")))
         originals = staged(sketched.where("doc_id = original").select("doc_id", "n_shingles", "sketch"))
 
-        clusters = linked_within(self._buckets(originals), originals, self._plausible, self.block_docs)
-        found = linked_within(_weighed(clusters, originals), texts, self._confirmed, self.block_docs)
+        sieve = partial(self._able_to_link, texts, originals)
+        clusters = linked_within(self._buckets(originals), originals, self._plausible, sieve, self.block_docs)
+        found = linked_within(_weighed(clusters, originals), texts, self._confirmed, sieve, self.block_docs)
         marked = Lookup(found).added_to(sketched, ["original"], ["doc_id"], doc_id="original")
         component = F.coalesce("root", "original", "doc_id")
         kept = component.eqNullSafe(F.col("doc_id"))
@@ -101,6 +106,28 @@ class NearDuplicates:
         keys = ", ".join(f"xxhash64({band}, substr(sketch, {band * size + 1}, {size}))" for band in range(self.bands))
         return sketched.selectExpr(f"explode(array({keys})) AS group", "doc_id", "1 AS weight")
 
+    def _able_to_link(self, texts: DataFrame, sketched: DataFrame, members: DataFrame) -> DataFrame:
+        """The members that would reach the threshold if their group's smallest set had all their shared shingles."""
+        ids = broadcast_if_small(members.select("doc_id").distinct())
+        held = map_slices(texts.join(ids, "doc_id"), self._holders, "shingle long, doc_id long, n_texts long")
+        holders = held.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("n_texts").alias("n_texts"))
+        private = holders.where("n_texts = 1").groupBy("doc_id").agg(F.count("*").alias("n_private"))
+        sizes = sketched.join(ids, "doc_id").groupBy("doc_id")
+        sizes = sizes.agg(F.min("n_shingles").alias("size"), F.sum("n_shingles").alias("n_held"))
+        sizes = sizes.join(private, "doc_id", "left").selectExpr("*", "n_held - zeroifnull(n_private) AS shared")
+
+        sized = checkpointed(members.join(sizes, "doc_id"))
+        smallest = Lookup(sized.groupBy("group").agg(F.min("size").alias("smallest")))
+        is_able = f"100 * shared >= {self.percent:d} * (size + greatest(smallest - shared, 0))"
+        return smallest.added_to(sized, ["group"], ["doc_id"]).where(is_able).select(*members.columns)
+
+    def _holders(self, batch: pa.RecordBatch) -> Columns:
+        """Each shingle hash with the number of its texts and one of them. A collision only makes more look shared."""
+        shingles = Windows.of(self._words(batch["text"]), self.shingle_words)
+        hashes, firsts, counts = np.unique(shingles.hashes[~shingles.seen], return_index=True, return_counts=True)
+        doc_ids = batch["doc_id"].take(shingles.rows[~shingles.seen][firsts])
+        return {"shingle": hashes.view(np.int64), "doc_id": doc_ids, "n_texts": counts}
+
     def _plausible(self, tile: pa.Table) -> RowTest:
         sizes = tile["n_shingles"].to_numpy()
         sketches = layout(tile["sketch"].combine_chunks())[0].view(setsketch.REGISTER_TYPE).reshape(len(sizes), -1)

@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.llm import jobs, setsketch
-from holdfast.llm.components import components
+from holdfast.llm import components, jobs, setsketch
 from holdfast.llm.near_dedup import NearDuplicates
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_same_rows, read_input, supplied
@@ -74,7 +73,7 @@ def test_components_of_a_long_shuffled_path_and_a_star(table):
     path = random.Random(4).sample(range(200), 200)
     links = [(max(pair), min(pair)) for pair in zip(path, path[1:], strict=False)]
     links += [(999, leaf) for leaf in range(500, 600)]
-    found = dict(components(table("doc_id long, root long", links)).collect())
+    found = dict(components.components(table("doc_id long, root long", links)).collect())
     assert found == dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(501, 600), 999], 500)
 
 
@@ -85,6 +84,21 @@ def test_components_match_a_comparison_of_all_pairs(spark, block_docs):
     assert_same_rows(marked, by_all_pairs(texts))
 
 
+def test_documents_that_only_share_a_template_are_not_compared_across_blocks(spark, monkeypatch):
+    texts = [f"{prose(1, 100)} {prose(seed, 25)}" for seed in range(2, 150)]
+    texts += [edited(text, 1, 1) for text in texts[:3]]
+    compared, stray_tiles = set(), components._stray_tiles
+
+    def watched(members, block_weight):
+        compared.update(row["doc_id"] for row in members.collect())
+        return stray_tiles(members, block_weight)
+
+    monkeypatch.setattr(components, "_stray_tiles", watched)
+    monkeypatch.setattr(components, "_FEW_STRAY_BLOCKS", 0)
+    assert_same_rows(NearDuplicates(block_docs=16).mark(documents(spark, texts)), by_all_pairs(dict(enumerate(texts))))
+    assert compared <= {0, 1, 2, 148, 149, 150}
+
+
 def test_dropping_keeps_whole_rows_repeated_rows_and_null_ids(spark):
     text = prose(1, 100)
     docs = documents(spark, [text, text, edited(text, 1, 1), text, None, None], [1, 1, 2, None, 3, 4])
