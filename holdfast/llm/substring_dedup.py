@@ -73,12 +73,16 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, bucket_windows: int =
                 any_bucket = routed.copies[0, 0] % router().n_buckets
                 yield pa.record_batch([[any_bucket], [None], [None], [routed.copies.tobytes()]], _PARCEL)
 
-    def search(parcels: pa.Table) -> pa.Table:
-        numbers, packed_texts, known = (parcels[name].drop_null().to_pylist() for name in _PARCEL.names[1:])
-        distinct, _, copies = fragments.without_copies(fragments.unpacked(numbers, packed_texts))
-        spans = [np.frombuffer(part, np.int64).reshape(3, -1) for part in known]
-        spans += [copies, fragments.repeated_windows(distinct, window)]
-        return pa.table(list(np.hstack(spans)), names=_SPAN)
+    def search(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Copies are settled batch by batch, so only a bucket's distinct fragments are held."""
+        distinct = fragments.unpacked([], [])
+        for batch in parcels:
+            numbers, packed_texts, known = (batch[name].drop_null().to_pylist() for name in _PARCEL.names[1:])
+            arrived = fragments.unpacked(numbers, packed_texts)
+            distinct, _, copies = fragments.without_copies(pa.concat_batches([distinct, arrived]))
+            spans = np.hstack([copies, *(np.frombuffer(part, np.int64).reshape(3, -1) for part in known)])
+            yield pa.record_batch(list(spans), names=_SPAN)
+        yield pa.record_batch(list(fragments.repeated_windows(distinct, window)), names=_SPAN)
 
     parcels = map_partitions(texts, send, "bucket long, numbers binary, texts binary, spans binary")
     return parcels.groupBy("bucket").applyInArrow(search, "doc_id long, start long, end long")
