@@ -14,7 +14,8 @@ from holdfast.llm.batches import Columns, ids_and_texts, map_slices
 from holdfast.llm.ngrams import Features
 from holdfast.llm.words import WHITE_SPACE
 
-_ROWS_PER_BLOCK = 512
+# The sample is bounded, so a fixed number of tasks can take it. That also fixes the order of its rows.
+_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -48,12 +49,11 @@ class Sample:
         drawn = drawn.filter(np.cumsum(drawn["n_bytes"].to_numpy()) <= size.text_bytes)
 
         def featurise(batch: pa.RecordBatch) -> Columns:
-            return {"lot": batch["lot"], "quality": batch["quality"], **Features.of(batch["text"], bits).columns()}
+            return {"quality": batch["quality"], **Features.of(batch["text"], bits).columns()}
 
         spark = docs.sparkSession
         chosen = texts.join(F.broadcast(spark.createDataFrame(drawn, distinct.schema)), ["doc_id", "lot"])
-        chosen = chosen.repartition(spark.sparkContext.defaultParallelism, "lot").distinct()
-        schema = f"lot long, quality int, {ngrams.COLUMNS}"
-        rows = map_slices(chosen, featurise, schema, slice_bytes=ngrams.SLICE_BYTES).toArrow()
-        rows = rows.sort_by([("lot", "ascending"), ("quality", "ascending")])
-        return cls(list(map(Features.from_columns, rows.to_batches(_ROWS_PER_BLOCK))), rows["quality"].to_numpy())
+        chosen = chosen.repartition(_TASKS, "lot").distinct().sortWithinPartitions("lot", "quality")
+        rows = map_slices(chosen, featurise, f"quality int, {ngrams.COLUMNS}", slice_bytes=ngrams.SLICE_BYTES).toArrow()
+        blocks = [Features.from_columns(batch) for batch in rows.to_batches() if batch.num_rows]
+        return cls(blocks, rows["quality"].to_numpy())

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -61,9 +62,9 @@ class Features:
         sums = np.add.reduceat(np.append(weights.take(self.buckets) * self.values, 0), self.borders[:-1])
         return np.where(np.diff(self.borders) > 0, sums, 0)
 
-    def weighted_sum(self, factors: np.ndarray, bits: int) -> np.ndarray:
-        """The sum of the rows, each times its factor."""
-        return np.bincount(self.buckets, np.repeat(factors, np.diff(self.borders)) * self.values, 1 << bits)
+    def rows(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The buckets and the values of each row."""
+        return [(self.buckets[first:end], self.values[first:end]) for first, end in pairwise(self.borders)]
 
     def dense(self, bits: int, rows_at_once: int = 256) -> Iterator[np.ndarray]:
         """The rows as dense blocks."""

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +22,8 @@ REPEAT_WINDOW = 8
 _BITS = 18
 _FOLDS = 3
 _RIDGE = 0.05
-_TOLERANCE = 1e-3
+# A fit ends with the first pass that moves the rows' shares by less than this part of their size.
+_TOLERANCE = 1e-2
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -57,26 +56,14 @@ class QualityModel:
         n_bad, n_good = np.bincount(truth, minlength=2)
         if min(n_bad, n_good) < _FOLDS:
             return cls(np.zeros(1 << _BITS), 0.0)
-        block_ends = np.cumsum([len(block.borders) - 1 for block in sample.blocks])
-
-        def margins_of(model: np.ndarray) -> np.ndarray:
-            return np.concatenate([block.times(model) for block in sample.blocks]) + model[-1]
-
-        def gradient_of(errors: np.ndarray) -> np.ndarray:
-            parts = zip(sample.blocks, np.split(errors, block_ends[:-1]), strict=True)
-            return np.append(sum(block.weighted_sum(part, _BITS) for block, part in parts), errors.sum())
-
-        def fit_without(fold: int) -> np.ndarray:
-            return _logistic(margins_of, gradient_of, truth, folds != fold, 1 << _BITS)
 
+        rows = [row for block in sample.blocks for row in block.rows()]
         folds = np.where(truth == 1, np.cumsum(truth), np.cumsum(1 - truth)) % _FOLDS
-        with ThreadPoolExecutor(_FOLDS) as pool:
-            models = list(pool.map(fit_without, range(_FOLDS)))
-        unseen = np.column_stack([np.choose(folds, list(map(margins_of, models))), np.ones(len(truth))])
+        models = [_ridge_logistic(rows, truth, np.flatnonzero(folds != fold)) for fold in range(_FOLDS)]
+        margins = [np.concatenate([block.times(weights) for block in sample.blocks]) for weights in models]
         softened = np.where(truth == 1, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-        slope, shift = _logistic(unseen.dot, unseen.T.dot, softened, np.ones(len(truth), bool), 1)
-        average = np.mean(models, axis=0)
-        return cls(slope * average[:-1], float(slope * average[-1] + shift))
+        slope, shift = _platt(np.choose(folds, margins), softened)
+        return cls(slope * np.mean(models, axis=0), float(shift))
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is of good quality."""
@@ -145,33 +132,41 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def _logistic(
-    margins_of: Callable[[np.ndarray], np.ndarray],
-    gradient_of: Callable[[np.ndarray], np.ndarray],
-    targets: np.ndarray,
-    is_used: np.ndarray,
-    width: int,
-) -> np.ndarray:
-    """Ridge logistic regression by L-BFGS: ``width`` weights and then the intercept, which is not penalised."""
-
-    def loss_and_gradient(model: np.ndarray) -> tuple[float, np.ndarray]:
-        margins, pull = margins_of(model), np.append(_RIDGE * model[:-1], 0)
-        loss = (np.logaddexp(0, margins) - targets * margins)[is_used].sum() + pull @ model / 2
-        return loss, gradient_of((_sigmoid(margins) - targets) * is_used) + pull
-
-    model, history = np.zeros(width + 1), deque(maxlen=5)
-    loss, gradient = loss_and_gradient(model)
-    while np.linalg.norm(gradient) > _TOLERANCE * np.sqrt(len(targets)):
-        direction, shares = -gradient, []
-        for moved, turned in reversed(history):
-            shares.append(moved @ direction / (moved @ turned))
-            direction -= shares[-1] * turned
-        moved, turned = history[-1] if history else (gradient, gradient * len(targets))
-        direction *= moved @ turned / (turned @ turned)
-        for (moved, turned), share in zip(history, reversed(shares), strict=True):
-            direction += (share - turned @ direction / (moved @ turned)) * moved
-        while (tried := loss_and_gradient(model + direction))[0] > loss + 1e-4 * (gradient @ direction):
-            direction /= 2
-        history.append((direction, tried[1] - gradient))
-        model, (loss, gradient) = model + direction, tried
-    return model
+def _ridge_logistic(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """The weights for the used rows, by dual coordinate ascent (Shalev-Shwartz and Zhang, 2013).
+
+    At the optimum, the weights are a sum of the rows in which each has a share of its error over the ridge. Each
+    step makes that true for one row, whose length is 1. No intercept is needed, as calibration adds one.
+    """
+    weights, shares, dice = np.zeros(1 << _BITS), np.zeros(len(rows)), np.random.default_rng(0)
+    while True:
+        before = shares.copy()
+        for row in dice.permutation(used):
+            buckets, values = rows[row][0].astype(np.intp), rows[row][1].astype(float)
+            own = weights[buckets]
+            share = _best_share(float(np.einsum("i,i", own, values) - shares[row]), int(labels[row]))
+            weights[buckets], shares[row] = own + (share - shares[row]) * values, share
+        if np.abs(shares - before).sum() <= _TOLERANCE * np.abs(shares).sum():
+            return weights
+
+
+def _best_share(margin_without: float, label: int) -> float:
+    """Solve for a row's share by Newton's method, which cannot overshoot when it starts at a margin of 0."""
+    share, step = -margin_without, math.inf
+    while abs(step) > 1e-6:
+        chance = (1 + math.tanh((margin_without + share) / 2)) / 2
+        step = (label - chance - _RIDGE * share) / (_RIDGE + chance * (1 - chance))
+        share += step
+    return share
+
+
+def _platt(margins: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The slope and shift under which the margins explain the targets best, by damped Newton steps."""
+    inputs, fitted, promise = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2), math.inf
+    while promise > 1e-12:
+        chances = _sigmoid(inputs @ fitted)
+        pull = inputs.T @ (targets - chances) - _RIDGE * fitted
+        step = np.linalg.solve(inputs.T * chances * (1 - chances) @ inputs + _RIDGE * np.eye(2), pull)
+        promise = pull @ step
+        fitted += step / (1 + math.sqrt(promise))
+    return fitted
