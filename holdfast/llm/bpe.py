@@ -26,7 +26,8 @@ from holdfast.llm.vocabularies import JsonVocabulary, TokenizerFile
 Merges = Mapping[tuple[int, int], tuple[int, int]]
 
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-_REMEMBERED_WORDS = 1 << 17
+# Pre-tokens that differ in case or punctuation share their words, of which this many short ones are remembered.
+_REMEMBERED_WORDS, _SHORT_WORD = 1 << 17, 32
 _NO_SYMBOL = -1
 
 
@@ -106,13 +107,17 @@ def _text_encoder(file: TokenizerFile) -> TextEncoder:
     normalise = rules.tokenizer.normalizer.normalize_str if rules.tokenizer.normalizer else str
     split = rules.tokenizer.pre_tokenizer.pre_tokenize_str
 
-    @lru_cache(_REMEMBERED_WORDS)
     def encode_word(word: str) -> bytes:
         letters = [*word[:-1], word[-1] + word_end]
         return packed(merged([id_of[letter] for letter in letters if letter in id_of], merges))
 
+    remembered = lru_cache(_REMEMBERED_WORDS)(encode_word)
+
     def encode_part(part: str) -> bytes:
-        return special.get(part) or b"".join([encode_word(word) for word, _ in split(normalise(part))])
+        if part in special:
+            return special[part]
+        words = split(normalise(part))
+        return b"".join([remembered(word) if len(word) <= _SHORT_WORD else encode_word(word) for word, _ in words])
 
     def encode_all(pre_tokens: list[str]) -> list[bytes]:
         return [b"".join(map(encode_part, around_special(pre_token))) for pre_token in pre_tokens]
