@@ -28,8 +28,8 @@ _FEW_STRAY_BLOCKS = 2
 def components(links: DataFrame) -> DataFrame:
     """The components of links from a ``doc_id`` to a smaller ``root``.
 
-    In each round, a document's least link jumps to its target's least link, and its other links are moved to
-    join their targets instead (Liu and Tarjan, 2019). Paths halve, so long chains take few rounds.
+    In each step, a document's least link jumps to its target's least link, and its other links are moved to
+    join their targets instead (Liu and Tarjan, 2019). Paths halve, so long chains take few steps.
     """
     links = checkpointed(links.select("doc_id", "root").distinct())
     while True:

@@ -75,7 +75,8 @@ class NearDuplicates:
 
         sieve = partial(self._able_to_link, texts, originals)
         clusters = linked_within(self._buckets(originals), originals, self._plausible, sieve, self.block_docs)
-        found = linked_within(_weighed(clusters, originals), texts, self._confirmed, sieve, self.block_docs)
+        clusters = _weighed(clusters, originals, heaviest=max(self.block_docs // 4, 1))
+        found = linked_within(clusters, texts, self._confirmed, sieve, self.block_docs)
         marked = Lookup(found).added_to(sketched, ["original"], ["doc_id"], doc_id="original")
         component = F.coalesce("root", "original", "doc_id")
         kept = component.eqNullSafe(F.col("doc_id"))
@@ -156,8 +157,8 @@ class NearDuplicates:
         return test
 
 
-def _weighed(clusters: DataFrame, sketched: DataFrame) -> DataFrame:
+def _weighed(clusters: DataFrame, sketched: DataFrame, heaviest: int) -> DataFrame:
     """The clusters as groups, roots included."""
     members = clusters.selectExpr("root AS group", "explode(array(doc_id, root)) AS doc_id").distinct()
-    weights = sketched.select("doc_id", F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight"))
-    return checkpointed(members.join(weights, "doc_id"))
+    weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(heaviest))
+    return checkpointed(members.join(sketched.select("doc_id", weight.alias("weight")), "doc_id"))

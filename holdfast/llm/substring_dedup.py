@@ -126,7 +126,7 @@ class _Router:
 
 
 def _planned_router(texts: DataFrame, window: int, bucket_windows: int) -> _Router:
-    """Size the buckets and find the crowded ones. The driver holds one bit per bucket and anchor length."""
+    """Size the buckets and find the crowded ones. The plan takes one bit per bucket and anchor length."""
     spark = texts.sparkSession
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     router = _Router(window, max(math.ceil(n_bytes / bucket_windows), spark.sparkContext.defaultParallelism))
