@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -31,8 +31,10 @@ _JOB_MODULES = (
     *(scoring, drift, monitoring, streams),
 )
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs() -> Jobs:
     """Every job by name."""
     return {
         name: job
@@ -42,26 +44,27 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Run one job, then store its result if asked to and show the first rows."""
-    options = vars(_parser().parse_args(arguments))
+    offered = offered or jobs()
+    options = vars(_parser(offered).parse_args(arguments))
     job, master, path, file_format = (options.pop(name) for name in ("job", "master", "save_result", "result_format"))
     if "horizon" in options:
         options["pace"] = Pace(*(options.pop(name) for name in ("interval", "files_per_batch", "horizon")))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    result = jobs()[job](build_session(master), **options)
+    result = offered[job](build_session(master), **options)
     if path:
         write_files(result, path, file_format)
         result = read_back(result, path, file_format)
     result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="holdfast", description="Customer-retention analytics on Apache Spark.")
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="holdfast", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description

@@ -21,13 +21,17 @@ def test_options_reach_the_job_and_the_result_is_stored(spark, tmp_path, capsys)
             supplied("sf0.001"),
             "--resamples",
             "120",
+            "--metrics",
+            "f1",
+            "accuracy",
             "--save-result",
             result,
             "--result-format",
             "json",
         ]
     )
-    assert {row["n_valid"] for row in spark.read.json(result).collect()} == {120}
+    stored = spark.read.json(result).collect()
+    assert {(row["metric"], row["n_valid"]) for row in stored} == {("f1", 120), ("accuracy", 120)}
     assert "ci_lower" in capsys.readouterr().out
 
 
