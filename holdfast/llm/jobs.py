@@ -127,3 +127,9 @@ def surrogate_key(spark: SparkSession) -> str:
     if not key:
         _log.warning("%s is not set, so surrogates are drawn with an empty key", SECRET_SETTING)
     return key
+
+
+JOBS = (
+    *(quality_rules, quality_scores, exact_dedup, near_dedup, substring_dedup),
+    *(pii_surrogates, chat_windows, token_counts, bpe_round_trip, best_fit_packing),
+)

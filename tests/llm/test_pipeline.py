@@ -1,8 +1,10 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import edited
+from tests.llm.corpora import ODD_TEXTS, documents, edited
 from tests.support import read_input, records, supplied
 
 
@@ -32,3 +34,15 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert "kim@example.com" not in kept[3][1_005]["text"]
     assert all(row["n_chars"] == len(row["text"]) for row in kept[3].values())
     assert {row["doc_id"] for row in pieces} == kept[3].keys() == kept[2].keys()
+
+
+@pytest.mark.parametrize("is_empty", [False, True])
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_takes_odd_rows_and_empty_tables(spark, name, is_empty):
+    docs = documents(spark, [*ODD_TEXTS, "twice", "twice", "no id"], [*range(len(ODD_TEXTS)), 99, 99, None])
+    docs = docs.withColumn("n_chars", F.lit(None).cast("long")).where(F.lit(not is_empty))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, supplied("sf0.001"))
+    assert name == "best_fit_packing" or result.columns == docs.columns
+    # Four of the nineteen texts are blank, one row is repeated, and none is good prose or needs a second piece.
+    n_rows = {"quality_rules": 0, "exact_dedup": 15}.get(name, 19)
+    assert len(records(result)) == (0 if is_empty else n_rows)
