@@ -8,6 +8,7 @@ rows; those sums do not grow with the rows, and grow only in proportion to the n
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -28,7 +29,7 @@ logger = logging.getLogger(__name__)
 
 TOLERANCE = 1e-7
 # This many of the most frequent inputs are curvature groups of their own. The rest have one group per feature.
-OWN_GROUPS = 160
+OWN_GROUPS = 128
 
 Targets = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
@@ -86,7 +87,7 @@ def solve(shards: Shards, problems: Sequence[Problem], tolerance: float = TOLERA
             return solutions
         trials = [(each.problem, each.groups, np.stack([fit.trial for fit in fits])) for each, fits in running]
         for (_, fits), sums in zip(running, batched(shards.total(partial(_shard_sums, trials)), 4), strict=True):
-            for fit, *own_sums in zip(fits, *sums, strict=True):
+            for fit, *own_sums in zip(fits, *sums[:3], _symmetric(sums[3]), strict=True):
                 fit.advance(*own_sums)
 
 
@@ -135,7 +136,7 @@ def _shard_sums(trials: list[tuple[Problem, np.ndarray, np.ndarray]], _shard: in
 
 
 def _problem_sums(problem: Problem, groups: np.ndarray, trials: np.ndarray, rows: pa.Table) -> tuple[np.ndarray, ...]:
-    """For each trial its loss, its gradient, and its curvature per input and between groups."""
+    """For each trial its loss, its gradient, its curvature per input, and the upper triangle of that between groups."""
     labels, weights = problem.targets(rows)
     is_used, n_groups = weights > 0, groups[-1] + 1
     labels, weights = labels[is_used], weights[is_used]
@@ -156,4 +157,12 @@ def _problem_sums(problem: Problem, groups: np.ndarray, trials: np.ndarray, rows
         for sums, deviation in zip(between, np.sqrt(variance), strict=True):
             scaled = grouped * deviation
             sums += scaled @ scaled.T
-    return loss, gradient, diagonal, between
+    return loss, gradient, diagonal, between[:, *np.triu_indices(n_groups)]
+
+
+def _symmetric(triangles: np.ndarray) -> np.ndarray:
+    size = math.isqrt(2 * triangles.shape[1])
+    rows, columns = np.triu_indices(size)
+    places = np.empty((size, size), np.intp)
+    places[rows, columns] = places[columns, rows] = np.arange(len(rows))
+    return triangles[:, places]

@@ -18,7 +18,7 @@ from holdfast.schema import ID
 MIN_SHARDS = 4
 SHARD_ROWS = 25_000
 
-_FAN_IN = 16
+_FAN_IN = 8
 _PACKED = "shard int, packed binary"
 
 Kernel = Callable[[int, pa.Table], Sequence[np.ndarray]]

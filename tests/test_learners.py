@@ -72,7 +72,7 @@ def test_logistic_fits_agree_with_spark_ml(planted):
     assert solution.model(0.01, 1.0).weights[2] == 0
 
 
-@pytest.mark.parametrize("own_groups", [160, 3])
+@pytest.mark.parametrize("own_groups", [128, 3])
 def test_published_weights_are_the_minimum(planted, monkeypatch, own_groups):
     monkeypatch.setattr("holdfast.models.logistic.OWN_GROUPS", own_groups)
     rows, encoding, inputs, labels = planted
