@@ -49,6 +49,8 @@ _PATTERNS = (
     ("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     ("phone", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}"),
 )
+# Every match of the patterns contains one of these, which are far cheaper to look for.
+_TELLTALES = "[0-9@=:_-]|A[KSI]"
 NUMBER_KINDS = ("iban", "card", "national_id", "phone")
 
 
@@ -62,8 +64,10 @@ def names_in(text: Column) -> Column:
 
 def mentions(text: Column, names: Column) -> Column:
     """The text's mentions in order. Each of its :func:`names_in` counts wherever it stands, even alone."""
-    matches = F.when(F.size(names) > 0, F.regexp_extract_all(text, F.lit(_any_pattern(_NAME)), 0)).otherwise(
-        F.regexp_extract_all(text, F.lit(_any_pattern()), 0)
+    matches = (
+        F.when(F.size(names) > 0, F.regexp_extract_all(text, F.lit(_any_pattern(_NAME)), 0))
+        .when(text.rlike(_TELLTALES), F.regexp_extract_all(text, F.lit(_any_pattern()), 0))
+        .otherwise(F.array())
     )
     return F.transform(F.transform(matches, lambda match: _parsed(match, names)), _identified)
 

@@ -52,7 +52,7 @@ def pseudonymise(docs: DataFrame, key: str, kinds_column: str | None = None) ->
     digest = hashlib.sha256(key.encode()).hexdigest()
     text, names = F.col("row.text"), F.col("names")
     rows = docs.select(F.struct("*").alias("row")).withColumn("names", entities.names_in(text))
-    found = F.coalesce(entities.mentions(text, names), F.array()).alias("mentions")
+    found = entities.mentions(text, names).alias("mentions")
     # Staging fixes the row numbers, and spares the later steps another search.
     rows = staged(rows.select("*", found, F.monotonically_increasing_id().alias("row_no")))
 
