@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
@@ -138,6 +139,13 @@ def test_a_champion_of_any_family_is_evaluated_and_explained(spark, trained, tmp
         assert any(row["feature"].startswith("nps_") for row in strongest)
 
 
+def test_without_a_training_folder_the_champion_is_trained_first(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(champion, "Experiment", partial(Experiment, recipes={"log_reg": RECIPES["log_reg"]}))
+    rows = records(champion.evaluate_champion(spark, supplied("sf0.001"), str(tmp_path), metrics=["f1"]))
+    assert {(row["model_name"], row["roc_auc_lower"], row["f1_lower"] > 0) for row in rows} == {("log_reg", None, True)}
+    assert len(Registry(spark, f"{tmp_path}/training").versions()) == 1
+
+
 def test_the_network_job_reaches_its_quality_on_several_shards(spark, trained):
     folder, _ = trained
     scores = training.train_network(spark, supplied("sf0.01"), folder).toPandas()
