@@ -32,7 +32,13 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 def map_partitions(table: DataFrame, mapper: BatchMapper, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` with batches of about :data:`BATCH_BYTES`, unless the session has chosen another size."""
     _prefer_small_batches(table.sparkSession)
-    return map_batches(table, mapper, schema)
+
+    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            _return_free_memory()
+
+    return map_batches(table, lambda batches: mapper(one_by_one(batches)), schema)
 
 
 def map_slices(
@@ -65,6 +71,7 @@ def text_function(docs: DataFrame, kernel: Callable[[pa.Array], Columns], schema
     arrow_schema = to_arrow_schema(fields)
 
     def apply(texts: pa.Array) -> pa.Array:
+        _return_free_memory()
         results = (dict(kernel(texts[rows])) for rows in _slices(texts, slice_bytes))
         return pa.concat_arrays([pa.RecordBatch.from_pydict(each, arrow_schema).to_struct_array() for each in results])
 
@@ -134,6 +141,12 @@ def _prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+def _return_free_memory() -> None:
+    """Arrow's and NumPy's allocators keep what was freed, so a reused worker would stay as large as it ever was."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _slices(values: pa.Array, slice_bytes: int) -> list[slice]:
     sizes = values if pa.types.is_integer(values.type) else pc.binary_length(values)
     firsts = run_starts(borders_of(sizes.to_numpy())[:-1] // slice_bytes)

@@ -70,7 +70,9 @@ class StringTable:
             self._slots[slots[is_free]] = entries[is_free]
             displaced = self._slots[slots] != entries
             entries, slots = entries[displaced], (slots[displaced] + 1) % len(self._slots)
-        self.keys, self.values = pa.concat_arrays([self.keys, keys]), pa.concat_arrays([self.values, values])
+        # The system's allocator gives each outgrown array back at once.
+        self.keys = pa.concat_arrays([self.keys, keys], pa.system_memory_pool())
+        self.values = pa.concat_arrays([self.values, values], pa.system_memory_pool())
 
     def find(self, keys: pa.Array) -> np.ndarray:
         """The entry of each key, or -1."""
