@@ -33,8 +33,8 @@ class PreTokens:
     borders: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, separators: bytes) -> PreTokens:
-        """Cut before each separator that follows a character other than white space."""
+    def of(cls, texts: pa.Array, separators: bytes, marks: bytes = b"") -> PreTokens:
+        """Cut before each separator that follows anything but white space, and each mark after an ASCII letter."""
         data, text_borders = layout(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         for separator in separators:
@@ -46,6 +46,10 @@ class PreTokens:
             endings = endings << 8 | data.take(after_wide - back, mode="clip")
         spaces = [int.from_bytes(chr(space).encode()) for space in _WIDE_SPACES]
         is_cut[after_wide[np.isin(endings, spaces) | np.isin(endings & 0xFFFF, spaces)]] = False
+        for mark in marks:
+            before = np.flatnonzero(data[1:] == mark)
+            lower_case = data[before] | 0x20
+            is_cut[before[(lower_case >= ord("a")) & (lower_case <= ord("z"))] + 1] = True
         is_cut[text_borders] = True
         cuts = np.flatnonzero(is_cut)
         coded = from_layout(data, cuts).view(pa.string()).dictionary_encode()

@@ -1,14 +1,15 @@
 """Tokenizer files: ``.json`` for the tokenizers library and ``.model`` for SentencePiece.
 
-A file is read where the job is submitted and broadcast, so executors need no copy. Pre-tokens are encoded one by
-one, and a tokenizer for which that would change the result is refused.
+A file is read where the job is submitted and broadcast, so executors need no copy. Pre-tokens are encoded apart
+from their texts, and a tokenizer for which that would change the result is refused.
 """
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from itertools import chain
+from functools import cached_property
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Shows whether a tokenizer trims, joins or adds white space.
 _PROBE = "  One of the  words,\tand\n\n  it's 42 more.\nNew York is "
+_COMMON_MARKS = ".,"
+_RUN_WORDS = 64
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -38,24 +41,58 @@ class JsonVocabulary:
         self.tokenizer.no_padding()
 
     def pre_tokens(self, texts: pa.Array) -> PreTokens:
-        """The texts cut before spaces and line ends."""
-        return PreTokens.of(texts, b" \n")
+        """The texts cut before spaces and line ends, and before the marks that this tokenizer keeps apart."""
+        return PreTokens.of(texts, b" \n", self._separate_marks)
 
     def encode(self, pre_tokens: list[str]) -> list[list[int]]:
         """The ids of each pre-token."""
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return [encoded.ids for encoded in self.tokenizer.encode_batch_fast(pre_tokens, add_special_tokens=False)]
+        words = [each for each in pre_tokens if each[1:].isalpha() and each[0] in " \n"] if self._word_ends else []
+        encoded = self._encode_in_runs(words)
+        others = [each for each in pre_tokens if each not in encoded]
+        encoded.update(zip(others, self._encode_each(others), strict=True))
+        return [encoded[each] for each in pre_tokens]
 
     def encode_whole(self, text: str) -> list[int]:
         """The ids of an uncut text."""
-        return self.encode([text])[0]
+        return self._encode_each([text])[0]
 
     def has_phrases(self) -> bool:
         """Whether some token reaches over the white space after a word."""
         added = self.tokenizer.get_added_tokens_decoder().values()
         return any(token.rstrip or len(token.content.split()) > 1 for token in added)
 
+    def _encode_each(self, texts: list[str]) -> list[list[int]]:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_in_runs(self, words: list[str]) -> dict[str, list[int]]:
+        """Encode many words as one text, since each text costs the library as much again as a word does.
+
+        The ids are parted after the tokens that end a word. A run with more ends than words is left out.
+        """
+        encoded, word_ends, runs = {}, self._word_ends, list(batched(words, _RUN_WORDS))
+        for run, ids in zip(runs, self._encode_each(list(map("".join, runs))), strict=True):
+            ends = [end for end, token in enumerate(ids, 1) if token in word_ends]
+            if len(ends) == len(run):
+                encoded.update(zip(run, [ids[first:end] for first, end in pairwise([0, *ends])], strict=True))
+        return encoded
+
+    @cached_property
+    def _word_ends(self) -> set[int]:
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        return {number for token, number in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)}
+
+    @cached_property
+    def _separate_marks(self) -> bytes:
+        def words(text: str) -> list[str]:
+            splitter = self.tokenizer.pre_tokenizer
+            return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+        added = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        marks = [mark for mark in _COMMON_MARKS if mark not in added and words(f"a{mark}") == words("a") + words(mark)]
+        return "".join(marks).encode()
+
 
 class PieceVocabulary:
     """A SentencePiece model that puts a space before each text, without begin and end tokens."""

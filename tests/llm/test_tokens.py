@@ -23,7 +23,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 def texts() -> list[str | None]:
     dice = random.Random(1)
-    parts = [*"    \n\n\t\r\xa0 \x85▁'.;1sAé́中🙂", "the", "'ll", "<|endoftext|>"]
+    parts = [*"    \n\n\t\r\xa0 \x85▁'.,;1sAİé́中🙂", "the", "'ll", "<|endoftext|>"]
     return [*ODD_TEXTS, prose(1, 5_000), *("".join(dice.choices(parts, k=12)) for _ in range(2_000))]
 
 
@@ -50,6 +50,25 @@ def test_the_table_holds_the_most_frequent_pre_tokens_of_many_partitions(spark):
     assert table.values.to_pylist() == [1, len(library_encoder(jobs.PIECE_TOKENIZER)("unbelievably"))]
 
 
+def test_words_are_told_apart_in_a_run_even_if_one_falls_into_several():
+    vocabulary = TokenizerFile.read(tokenizer_path(jobs.WORD_TOKENIZER)).load()
+    words = [f" {word.strip('.,')}" for word in prose(3, 300).split()]
+    words[100] = "\nİstanbul"
+    assert vocabulary.encode(words) == list(map(library_encoder(jobs.WORD_TOKENIZER), words))
+
+
+def test_marks_are_cut_off_only_where_the_tokenizer_keeps_them_apart():
+    def cut(**changes) -> list[str]:
+        vocabulary = TokenizerFile(json.dumps(definition | changes).encode(), is_json=True).load()
+        return vocabulary.pre_tokens(pa.array(["One, two.., 3."])).distinct.to_pylist()
+
+    definition = json.loads(Path(tokenizer_path(jobs.WORD_TOKENIZER)).read_text())
+    dotted = {**definition["added_tokens"][0], "id": 49_408, "content": "two."}
+    assert cut() == ["One", ",", " two", "..,", " 3."]
+    assert cut(added_tokens=[dotted]) == ["One", ",", " two..,", " 3."]
+    assert cut(pre_tokenizer={"type": "WhitespaceSplit"}) == ["One,", " two..,", " 3."]
+
+
 def test_a_full_cache_keeps_what_is_used():
     computed = []
     cache = Cache(lambda keys: [computed.append(key) or len(key) for key in keys], pa.int32(), capacity=16)
