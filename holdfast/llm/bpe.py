@@ -104,8 +104,6 @@ def _text_encoder(file: TokenizerFile) -> TextEncoder:
     longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
     around_special = re.compile(f"({longest_first or '(?!)'})").split
     rules = JsonVocabulary(json.dumps({**definition, "model": {**model, "vocab": {}, "merges": []}}).encode())
-    normalise = rules.tokenizer.normalizer.normalize_str if rules.tokenizer.normalizer else str
-    split = rules.tokenizer.pre_tokenizer.pre_tokenize_str
 
     def encode_word(word: str) -> bytes:
         letters = [*word[:-1], word[-1] + word_end]
@@ -116,13 +114,16 @@ def _text_encoder(file: TokenizerFile) -> TextEncoder:
     def encode_part(part: str) -> bytes:
         if part in special:
             return special[part]
-        words = split(normalise(part))
-        return b"".join([remembered(word) if len(word) <= _SHORT_WORD else encode_word(word) for word, _ in words])
+        words = rules.words(part)
+        return b"".join([remembered(word) if len(word) <= _SHORT_WORD else encode_word(word) for word in words if word])
 
-    def encode_all(pre_tokens: list[str]) -> list[bytes]:
-        return [b"".join(map(encode_part, around_special(pre_token))) for pre_token in pre_tokens]
+    def encode_pre_token(pre_token: str) -> bytes:
+        word = rules.plain_word(pre_token)
+        if word and len(word) <= _SHORT_WORD:
+            return remembered(word)
+        return b"".join(map(encode_part, around_special(pre_token)))
 
-    return TextEncoder(rules.pre_tokens, encode_all)
+    return TextEncoder(rules.pre_tokens, lambda missed: list(map(encode_pre_token, missed)))
 
 
 class _Speller:

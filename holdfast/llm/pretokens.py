@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from holdfast.llm.batches import from_layout, layout
-from holdfast.llm.hashing import string_hashes
+from holdfast.llm.hashing import scrambled, string_hashes
 
 CACHE_ENTRIES = 1 << 20
 CACHE_BYTES = 40 << 20
@@ -46,8 +46,9 @@ class PreTokens:
             endings = endings << 8 | data.take(after_wide - back, mode="clip")
         spaces = [int.from_bytes(chr(space).encode()) for space in _WIDE_SPACES]
         is_cut[after_wide[np.isin(endings, spaces) | np.isin(endings & 0xFFFF, spaces)]] = False
-        for mark in marks:
-            before = np.flatnonzero(data[1:] == mark)
+        if marks:
+            is_mark = data[1:].tobytes().translate(bytes(byte in marks for byte in range(256)))
+            before = np.flatnonzero(np.frombuffer(is_mark, bool))
             lower_case = data[before] | 0x20
             is_cut[before[(lower_case >= ord("a")) & (lower_case <= ord("z"))] + 1] = True
         is_cut[text_borders] = True
@@ -97,7 +98,7 @@ class StringTable:
         return pa.concat_arrays([self.values.take(entries[is_hit]), others]).take(places)
 
     def _home_slots(self, keys: pa.Array) -> np.ndarray:
-        return (string_hashes(keys) % len(self._slots)).astype(np.int64)
+        return (_key_hashes(keys) % len(self._slots)).astype(np.int64)
 
 
 class Cache:
@@ -138,3 +139,17 @@ class Cache:
             self._uses = self._uses[staying] // 2
         self._table.add(keys, values)
         self._uses = np.concatenate([self._uses, np.zeros(len(keys), np.int32)])
+
+
+def _key_hashes(keys: pa.Array) -> np.ndarray:
+    """A hash of each key. Most are covered by their first, middle and last eight bytes, which NumPy reads at once."""
+    data, borders = layout(keys)
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), 0, (1,))
+    lengths = np.diff(borders)
+    last, foreign_bits = np.maximum(lengths - 8, 0), 8 * np.maximum(8 - lengths, 0).view(np.uint64)
+    hashes = lengths.view(np.uint64)
+    for offsets in (0, last >> 1, last):
+        hashes = scrambled(hashes ^ eight_bytes[borders[:-1] + offsets] << foreign_bits)
+    longer = np.flatnonzero(lengths > 3 * 8)
+    hashes[longer] = string_hashes(keys.take(longer))
+    return hashes

@@ -6,10 +6,12 @@ from their texts, and a tokenizer for which that would change the result is refu
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import string
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import batched, chain, pairwise
+from itertools import chain, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,8 +25,11 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Shows whether a tokenizer trims, joins or adds white space.
 _PROBE = "  One of the  words,\tand\n\n  it's 42 more.\nNew York is "
-_COMMON_MARKS = ".,"
-_RUN_WORDS = 64
+# Some tokenizers keep a contraction with its word.
+_MARKS = string.punctuation.replace("'", "")
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(ord("À"), ord("ÿ") + 1))))
+# A pattern in a tokenizer's rules that spells out more letters than a probe of all pairs contains.
+_SPELLED_OUT = re.compile(rf'"(?:Regex|String)": "(?:[^"\\]|\\.)*?[{_LETTERS}]{{3}}')
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -33,24 +38,40 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class JsonVocabulary:
-    """A file of the tokenizers library, without truncation, padding or added special tokens."""
+    """A file of the tokenizers library, without truncation, padding or added special tokens.
+
+    Normalising and splitting cost the library more than its model does. A *plain* pre-token, one word of Latin-1
+    letters, is therefore respelled by a table, provided that a probe shows the rules to work letter by letter.
+    """
 
     def __init__(self, content: bytes):
         self.tokenizer = Tokenizer.from_buffer(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self._normaliser, self._splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self._added = list(self.tokenizer.get_added_tokens_decoder().values())
+        self._spellings = {ord(character): "".join(self.words(character)) for character in f" \n{_LETTERS}"}
+        self._is_plain = re.compile(self._plain_pattern(json.loads(content))).fullmatch
+        self._marks = "".join(filter(self._is_kept_apart, _MARKS)).encode()
 
     def pre_tokens(self, texts: pa.Array) -> PreTokens:
         """The texts cut before spaces and line ends, and before the marks that this tokenizer keeps apart."""
-        return PreTokens.of(texts, b" \n", self._separate_marks)
+        return PreTokens.of(texts, b" \n", self._marks)
+
+    def words(self, text: str) -> list[str]:
+        """What the model gets for a text without added tokens: its words, normalised."""
+        text = self._normaliser.normalize_str(text) if self._normaliser else text
+        return [word for word, _ in self._splitter.pre_tokenize_str(text)] if self._splitter else [text]
+
+    def plain_word(self, pre_token: str) -> str | None:
+        """The only one of a pre-token's :meth:`words`, or None if it is not plain."""
+        return pre_token.translate(self._spellings) if self._is_plain(pre_token) else None
 
     def encode(self, pre_tokens: list[str]) -> list[list[int]]:
         """The ids of each pre-token."""
-        words = [each for each in pre_tokens if each[1:].isalpha() and each[0] in " \n"] if self._word_ends else []
-        encoded = self._encode_in_runs(words)
-        others = [each for each in pre_tokens if each not in encoded]
-        encoded.update(zip(others, self._encode_each(others), strict=True))
-        return [encoded[each] for each in pre_tokens]
+        words, tokens_of = list(map(self.plain_word, pre_tokens)), self.tokenizer.model.tokenize
+        others = iter(self._encode_each([each for each, word in zip(pre_tokens, words, strict=True) if not word]))
+        return [[token.id for token in tokens_of(word)] if word else next(others) for word in words]
 
     def encode_whole(self, text: str) -> list[int]:
         """The ids of an uncut text."""
@@ -58,40 +79,26 @@ class JsonVocabulary:
 
     def has_phrases(self) -> bool:
         """Whether some token reaches over the white space after a word."""
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        return any(token.rstrip or len(token.content.split()) > 1 for token in added)
+        return any(token.rstrip or len(token.content.split()) > 1 for token in self._added)
 
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_in_runs(self, words: list[str]) -> dict[str, list[int]]:
-        """Encode many words as one text, since each text costs the library as much again as a word does.
-
-        The ids are parted after the tokens that end a word. A run with more ends than words is left out.
-        """
-        encoded, word_ends, runs = {}, self._word_ends, list(batched(words, _RUN_WORDS))
-        for run, ids in zip(runs, self._encode_each(list(map("".join, runs))), strict=True):
-            ends = [end for end, token in enumerate(ids, 1) if token in word_ends]
-            if len(ends) == len(run):
-                encoded.update(zip(run, [ids[first:end] for first, end in pairwise([0, *ends])], strict=True))
-        return encoded
-
-    @cached_property
-    def _word_ends(self) -> set[int]:
-        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        return {number for token, number in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)}
-
-    @cached_property
-    def _separate_marks(self) -> bytes:
-        def words(text: str) -> list[str]:
-            splitter = self.tokenizer.pre_tokenizer
-            return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
-
-        added = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
-        marks = [mark for mark in _COMMON_MARKS if mark not in added and words(f"a{mark}") == words("a") + words(mark)]
-        return "".join(marks).encode()
+    def _plain_pattern(self, definition: dict) -> str:
+        rules = json.dumps([definition["normalizer"], definition["pre_tokenizer"]], ensure_ascii=False)
+        if _SPELLED_OUT.search(rules) or any(not token.content.strip(f" \n{_LETTERS}") for token in self._added):
+            return "(?!)"
+        pairs = "".join(chain(*product(_LETTERS, repeat=2)))
+        probes = {lead: lead + pairs for lead in (" ", "\n", "")}
+        leads = [lead for lead, probe in probes.items() if self.words(probe) == [probe.translate(self._spellings)]]
+        return f"(?:{'|'.join(leads or ['(?!)'])})[{_LETTERS}]++"
+
+    def _is_kept_apart(self, mark: str) -> bool:
+        if any(mark in token.content for token in self._added):
+            return False
+        return all(self.words(f"a{rest}") == self.words("a") + self.words(rest) for rest in (mark, f"{mark}a"))
 
 
 class PieceVocabulary:

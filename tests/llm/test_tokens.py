@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from holdfast.llm import bpe, jobs
 from holdfast.llm.pretokens import Cache
@@ -23,7 +23,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 def texts() -> list[str | None]:
     dice = random.Random(1)
-    parts = [*"    \n\n\t\r\xa0 \x85▁'.,;1sAİé́中🙂", "the", "'ll", "<|endoftext|>"]
+    parts = [*"    \n\n\t\r\xa0 \x85▁'.,;!$_-<|1sAßÉ×İé́中🙂", "the", "'ll", "<|endoftext|>"]
     return [*ODD_TEXTS, prose(1, 5_000), *("".join(dice.choices(parts, k=12)) for _ in range(2_000))]
 
 
@@ -50,13 +50,38 @@ def test_the_table_holds_the_most_frequent_pre_tokens_of_many_partitions(spark):
     assert table.values.to_pylist() == [1, len(library_encoder(jobs.PIECE_TOKENIZER)("unbelievably"))]
 
 
-def test_words_are_told_apart_in_a_run_even_if_one_falls_into_several():
+def test_words_are_told_apart_even_if_one_falls_into_several():
     vocabulary = TokenizerFile.read(tokenizer_path(jobs.WORD_TOKENIZER)).load()
     words = [f" {word.strip('.,')}" for word in prose(3, 300).split()]
     words[100] = "\nİstanbul"
     assert vocabulary.encode(words) == list(map(library_encoder(jobs.WORD_TOKENIZER), words))
 
 
+@pytest.mark.parametrize(("name", "leads"), [(jobs.WORD_TOKENIZER, ("", " ", "\n")), (BYTE_TOKENIZER, ("", " "))])
+def test_plain_words_are_spelled_as_the_library_spells_them(name, leads):
+    vocabulary = TokenizerFile.read(tokenizer_path(name)).load()
+    for pre_token in (lead + word for lead in leads for word in ("a", "Straße", "ÉTÉ", "señorÿ", "camelCase")):
+        assert [vocabulary.plain_word(pre_token)] == vocabulary.words(pre_token)
+    assert not any(map(vocabulary.plain_word, ["", " ", "  two", " it's", " a1", " a×b", " İ", " a\n"]))
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Replace("ou", "o")),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Replace("colour", "hue")),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.Split(Regex("[A-Z ]"), "isolated")),
+        lambda tokenizer: tokenizer.add_tokens(["lour"]),
+    ],
+)
+def test_no_word_is_plain_under_rules_that_look_beyond_one_letter(change):
+    tokenizer = Tokenizer.from_file(tokenizer_path(jobs.WORD_TOKENIZER))
+    change(tokenizer)
+    vocabulary = TokenizerFile(tokenizer.to_str().encode(), is_json=True).load()
+    assert vocabulary.plain_word(" colourWheel") is None
+    assert vocabulary.encode([" colourWheel"]) == [tokenizer.encode(" colourWheel").ids]
+
+
 def test_marks_are_cut_off_only_where_the_tokenizer_keeps_them_apart():
     def cut(**changes) -> list[str]:
         vocabulary = TokenizerFile(json.dumps(definition | changes).encode(), is_json=True).load()
@@ -78,6 +103,15 @@ def test_a_full_cache_keeps_what_is_used():
     assert computed.count("often") == 1
 
 
+def test_a_cache_finds_keys_of_any_length_among_other_neighbours():
+    computed = []
+    cache = Cache(lambda keys: [computed.append(key) or len(key) for key in keys], pa.int32())
+    keys = ["", *(f"{'x' * before}é{'x' * after}" for before in range(20) for after in range(20))]
+    for batch in (keys, keys[::-1], keys[::7]):
+        assert cache(pa.array(batch)).to_pylist() == list(map(len, batch))
+    assert computed == keys
+
+
 def test_the_counting_job_needs_no_shuffle_and_flags_long_texts(spark):
     counted, encode = jobs.token_counts(spark, supplied("sf0.001")), library_encoder(jobs.PIECE_TOKENIZER)
     assert "Exchange" not in plan_of(counted)
