@@ -9,7 +9,7 @@ Spans are matrices with the rows ``doc_id``, ``start`` and ``end``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,12 @@ from holdfast.llm.batches import borders_of, from_layout, layout, run_starts, un
 from holdfast.llm.hashing import CACHED_HASHES, span_hashes
 from holdfast.llm.suffixes import equal_runs
 
+PARCEL = pa.schema({"compressed": pa.bool_(), "places": pa.binary(), "texts": pa.binary()})
+
+# One per start. Only a fragment's first has its length, and the step from the id before it in the parcel.
+_PLACE = np.dtype([("step", "<i8"), ("start", "<i4"), ("length", "<i4")])
+_COMPRESSED_FROM_BYTES = 512
+
 
 def in_parts(doc_ids: pa.Array, texts: pa.Array, window: int, longest: int) -> Iterator[pa.RecordBatch]:
     """Each document as one fragment. One of over ``longest`` bytes follows the others in overlapping parts."""
@@ -105,32 +111,50 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return np.stack([keys[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)])
 
 
-def packed(fragments: pa.RecordBatch, firsts: np.ndarray) -> tuple[list[bytes], list[bytes]]:
-    """The compressed numbers and the compressed texts of each stretch of fragments that begins at ``firsts``."""
+def packed(fragments: pa.RecordBatch, firsts: np.ndarray) -> pa.RecordBatch:
+    """A :data:`PARCEL` for each stretch of fragments that begins at ``firsts``.
+
+    The larger a corpus, the more and the smaller are the parcels of a batch. Those too small to gain from
+    compression are therefore only slices of two buffers, and cost no step in Python.
+    """
     data, borders = layout(fragments["text"])
-    doc_ids, lengths = fragments["doc_id"].to_numpy(), np.diff(borders)
-    counts, starts = _shifted_starts(fragments, np.arange(len(lengths)), 0)
-    start_borders, compressor = borders_of(counts), zstandard.ZstdCompressor()
-    numbers, texts = [], []
-    for first, end in zip(firsts, np.append(firsts, len(lengths))[1:], strict=True):
-        steps = np.diff(doc_ids[first:end], prepend=0)
-        places = starts[start_borders[first] : start_borders[end]]
-        values = np.concatenate([[end - first], steps, lengths[first:end], counts[first:end], places])
-        numbers.append(compressor.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes()))
-        texts.append(compressor.compress(data[borders[first] : borders[end]]))
-    return numbers, texts
-
-
-def unpacked(numbers: list[bytes], texts: list[bytes]) -> pa.RecordBatch:
-    """All fragments of stretches that were :func:`packed`."""
-    expand, parts = zstandard.ZstdDecompressor().decompress, [[np.zeros(0, np.int64)] * 4]
-    for stretch in numbers:
-        values = np.frombuffer(expand(stretch), np.uint8).reshape(8, -1).T.ravel().view(np.int64)
-        steps, lengths, counts, starts = np.split(values[1:], values[0] * np.arange(1, 4))
-        parts.append([np.cumsum(steps), lengths, counts, starts])
-    doc_ids, lengths, counts, starts = map(np.concatenate, zip(*parts, strict=True))
-    data = np.frombuffer(b"".join(map(expand, texts)), np.uint8)
-    return _fragments(doc_ids, counts, starts, from_layout(data, borders_of(lengths)))
+    doc_ids, cuts = fragments["doc_id"].to_numpy(), np.append(firsts, len(fragments))
+    counts, starts = _shifted_starts(fragments, np.arange(len(fragments)), 0)
+    steps, place_borders = np.diff(doc_ids, prepend=0), borders_of(counts)
+    steps[firsts] = doc_ids[firsts]
+    records = np.zeros(len(starts), _PLACE)
+    records["start"] = starts
+    records["step"][place_borders[:-1]] = steps
+    records["length"][place_borders[:-1]] = np.diff(borders)
+
+    place_cuts, text_cuts = place_borders[cuts] * _PLACE.itemsize, borders[cuts]
+    places, texts = from_layout(records.view(np.uint8), place_cuts), from_layout(data, text_cuts)
+    is_large = pa.array(np.diff(place_cuts + text_cuts) >= _COMPRESSED_FROM_BYTES)
+    shrink = zstandard.ZstdCompressor().compress
+    places = _recoded(places, is_large, lambda value: shrink(_transposed(value, -1, _PLACE.itemsize)))
+    return pa.record_batch([is_large, places, _recoded(texts, is_large, shrink)], PARCEL)
+
+
+def unpacked(parcels: pa.RecordBatch) -> pa.RecordBatch:
+    """All fragments of parcels that were :func:`packed`."""
+    expand, is_large = zstandard.ZstdDecompressor().decompress, parcels["compressed"]
+    places = _recoded(parcels["places"], is_large, lambda value: _transposed(expand(value), _PLACE.itemsize, -1))
+    data, _ = layout(_recoded(parcels["texts"], is_large, expand))
+    records, cuts = layout(places)
+    records, cuts = records.view(_PLACE), cuts // _PLACE.itemsize
+    sums, firsts = borders_of(records["step"]), np.flatnonzero(records["length"])
+    doc_ids = sums[1:] - np.repeat(sums[cuts[:-1]], np.diff(cuts))
+    texts = from_layout(data, borders_of(records["length"][firsts]))
+    return _fragments(doc_ids[firsts], np.diff(firsts, append=len(records)), records["start"].astype(np.int64), texts)
+
+
+def _recoded(values: pa.Array, chosen: pa.Array, recode: Callable[[bytes], bytes]) -> pa.Array:
+    return pc.replace_with_mask(values, chosen, pa.array(map(recode, values.filter(chosen).to_pylist()), values.type))
+
+
+def _transposed(value: bytes, n_rows: int, n_columns: int) -> bytes:
+    """Bytes of the same significance compress better side by side."""
+    return np.frombuffer(value, np.uint8).reshape(n_rows, n_columns).T.tobytes()
 
 
 def _fragments(

@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.llm import fragments
 from holdfast.llm.batches import BATCH_BYTES, Columns, borders_of, broadcast, map_partitions, map_slices, run_starts
@@ -35,8 +36,10 @@ BUCKET_WINDOWS = 1 << 21
 
 _SHORTEST_ANCHOR = 12
 _RECUT_AT_ONCE = 1 << 15
+_HELD_BYTES = 16 << 20
 _SPAN = ("doc_id", "start", "end")
-_PARCEL = pa.schema({"bucket": pa.int64(), "numbers": pa.binary(), "texts": pa.binary(), "spans": pa.binary()})
+# A row carries either a parcel of fragments, or the spans of copies that its sender has already found.
+_SENT = pa.schema([("bucket", pa.int64()), *fragments.PARCEL, ("spans", pa.binary())])
 _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start long, end long>>, kept binary"
 
 
@@ -67,25 +70,35 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, bucket_windows: int =
         for routed in router().route(batches):
             order = np.argsort(routed.buckets, kind="stable")
             firsts = run_starts(routed.buckets[order])
-            numbers, packed_texts = fragments.packed(routed.fragments.take(order), firsts)
-            yield pa.record_batch([routed.buckets[order[firsts]], numbers, packed_texts, [None] * len(firsts)], _PARCEL)
+            parcels = fragments.packed(routed.fragments.take(order), firsts).columns
+            yield pa.record_batch([routed.buckets[order[firsts]], *parcels, pa.nulls(len(firsts), pa.binary())], _SENT)
             if routed.copies.size:
                 any_bucket = routed.copies[0, 0] % router().n_buckets
-                yield pa.record_batch([[any_bucket], [None], [None], [routed.copies.tobytes()]], _PARCEL)
-
-    def search(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Copies are settled batch by batch, so only a bucket's distinct fragments are held."""
-        distinct = fragments.unpacked([], [])
-        for batch in parcels:
-            numbers, packed_texts, known = (batch[name].drop_null().to_pylist() for name in _PARCEL.names[1:])
-            arrived = fragments.unpacked(numbers, packed_texts)
-            distinct, _, copies = fragments.without_copies(pa.concat_batches([distinct, arrived]))
-            spans = np.hstack([copies, *(np.frombuffer(part, np.int64).reshape(3, -1) for part in known)])
+                yield pa.RecordBatch.from_pylist([{"bucket": any_bucket, "spans": routed.copies.tobytes()}], _SENT)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for spans in _searched(batches, window, min(_HELD_BYTES, 8 * bucket_windows)):
             yield pa.record_batch(list(spans), names=_SPAN)
-        yield pa.record_batch(list(fragments.repeated_windows(distinct, window)), names=_SPAN)
 
-    parcels = map_partitions(texts, send, "bucket long, numbers binary, texts binary, spans binary")
-    return parcels.groupBy("bucket").applyInArrow(search, "doc_id long, start long, end long")
+    sent = map_partitions(texts, send, from_arrow_schema(_SENT))
+    return sent.groupBy("bucket").applyInArrow(search, "doc_id long, start long, end long")
+
+
+def _searched(bucket: Iterator[pa.RecordBatch], window: int, held_bytes: int) -> Iterator[np.ndarray]:
+    """A bucket's repeated spans. Copies are settled whenever the held fragments double, so they never pile up."""
+    held = []
+    for batch in bucket:
+        if known := batch["spans"].drop_null().to_pylist():
+            yield np.hstack([np.frombuffer(spans, np.int64).reshape(3, -1) for spans in known])
+        held.append(fragments.unpacked(batch.filter(batch["spans"].is_null())))
+        if sum(part.nbytes for part in held) > held_bytes:
+            distinct, _, copies = fragments.without_copies(pa.concat_batches(held))
+            held, held_bytes = [distinct], max(held_bytes, 2 * distinct.nbytes)
+            yield copies
+    distinct, _, copies = fragments.without_copies(pa.concat_batches(held))
+    held.clear()
+    yield copies
+    yield fragments.repeated_windows(distinct, window)
 
 
 @dataclass(frozen=True)

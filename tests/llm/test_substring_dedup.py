@@ -2,10 +2,11 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.llm import jobs, substring_dedup
+from holdfast.llm import fragments, jobs, substring_dedup
 from holdfast.llm.hashing import GOLDEN
 from holdfast.llm.substring_dedup import remove_repeats
 from holdfast.llm.suffixes import equal_runs
@@ -75,6 +76,28 @@ def test_a_phrase_in_every_document_is_spread_over_buckets(spark):
     assert loads.max() <= 2_000
 
 
+@pytest.mark.parametrize(("firsts", "forms"), [([0], {True}), ([0, 1, 3, 200], {True, False}), (range(300), {False})])
+def test_parcels_of_any_size_give_their_fragments_back(firsts, forms):
+    doc_ids = pa.array([2**63 - 1, -(2**63), 7])
+    texts = pa.array([(prose(seed, 400) * 2).encode() for seed in range(3)])
+    whole = next(fragments.in_parts(doc_ids, texts, 50, 1 << 20))
+    distinct = fragments.without_copies(fragments.cut(whole, 50, 12)[0])[0]
+    some = distinct.take(random.Random(1).sample(range(len(distinct)), 300))
+    parcels = fragments.packed(some, np.array(firsts))
+    assert set(parcels["compressed"].to_pylist()) == forms
+    assert fragments.unpacked(parcels).equals(some)
+    assert fragments.unpacked(parcels[-1:]).equals(some[firsts[-1] :])
+    assert not len(fragments.unpacked(parcels[:0]))
+
+
+def test_a_bucket_that_arrives_in_many_batches_loses_nothing(spark, settings, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_HELD_BYTES", 200)
+    texts = corpus()
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        result = records(remove_repeats(documents(spark, list(texts.values()), list(texts))), "doc_id")
+    assert result == by_every_window(texts)
+
+
 def test_repeated_rows_and_null_ids(spark):
     text = prose(1, 40)
     result = remove_repeats(documents(spark, [text] * 5, [1, 1, 2, 2, None]))
