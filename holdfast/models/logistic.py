@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, count, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,16 @@ class Problem:
     start: np.ndarray | float = 0.0
 
 
+class _Request(NamedTuple):
+    """The distinct ``trials`` of a problem's unfinished fits. Those numbered in ``curved`` need their curvature."""
+
+    problem: Problem
+    groups: np.ndarray
+    trials: np.ndarray
+    curved: np.ndarray
+    trial_of_fit: np.ndarray
+
+
 class Solution:
     """A problem's ``fits`` by strength and L1 share."""
 
@@ -75,20 +86,37 @@ class Solution:
         """The fits that have not converged."""
         return [fit for fit in self.fits.values() if not fit.is_done]
 
+    def request(self) -> _Request:
+        """What the next pass must measure. In a grid, curvatures are most of its cost, so close fits go without."""
+        fits = self.unfinished()
+        trials, numbers = np.unique([fit.trial for fit in fits], axis=0, return_inverse=True)
+        curved = np.unique(numbers[[len(self.fits) == 1 or not fit.is_close for fit in fits]])
+        return _Request(self.problem, self.groups, trials, curved, numbers)
+
+    def advance(self, request: _Request, sums: Sequence[np.ndarray]) -> None:
+        """Move every unfinished fit on by the sums that answer the request."""
+        loss, gradient, diagonal, triangles = sums
+        curvatures = dict(zip(request.curved, zip(diagonal, _symmetric(triangles), strict=True), strict=True))
+        for fit, number in zip(self.unfinished(), request.trial_of_fit, strict=True):
+            if number in curvatures:
+                fit.advance(loss[number], gradient[number], *curvatures[number])
+            else:
+                fit.confirm(loss[number], gradient[number])
+
 
 def solve(shards: Shards, problems: Sequence[Problem], tolerance: float = TOLERANCE) -> list[Solution]:
     """Fit every model of every problem to convergence. A model leaves the passes as soon as it is done."""
     groups = _curvature_groups(shards, [problem.encoding for problem in problems])
     solutions = [Solution(*pair, tolerance) for pair in zip(problems, groups, strict=True)]
     for passes in count():
-        running = [(solution, fits) for solution in solutions if (fits := solution.unfinished())]
+        running = [solution for solution in solutions if solution.unfinished()]
         if not running:
             logger.info("logistic regression converged in %d passes", passes)
             return solutions
-        trials = [(each.problem, each.groups, np.stack([fit.trial for fit in fits])) for each, fits in running]
-        for (_, fits), sums in zip(running, batched(shards.total(partial(_shard_sums, trials)), 4), strict=True):
-            for fit, *own_sums in zip(fits, *sums[:3], _symmetric(sums[3]), strict=True):
-                fit.advance(*own_sums)
+        requests = [solution.request() for solution in running]
+        answers = batched(shards.total(partial(_shard_sums, requests)), 4)
+        for solution, request, sums in zip(running, requests, answers, strict=True):
+            solution.advance(request, sums)
 
 
 def fit_logistic(train: DataFrame, encoding: Encoding, strength: float = 1.0) -> tuple[LinearModel, float]:
@@ -131,35 +159,47 @@ def _input_uses(encodings: Sequence[Encoding], _shard: int, rows: pa.Table) -> l
     return uses
 
 
-def _shard_sums(trials: list[tuple[Problem, np.ndarray, np.ndarray]], _shard: int, rows: pa.Table) -> list[np.ndarray]:
-    return [array for trial in trials for array in _problem_sums(*trial, rows)]
+def _shard_sums(requests: Sequence[_Request], _shard: int, rows: pa.Table) -> list[np.ndarray]:
+    return [array for request in requests for array in _problem_sums(request, rows)]
 
 
-def _problem_sums(problem: Problem, groups: np.ndarray, trials: np.ndarray, rows: pa.Table) -> tuple[np.ndarray, ...]:
-    """For each trial its loss, its gradient, its curvature per input, and the upper triangle of that between groups."""
+def _problem_sums(request: _Request, rows: pa.Table) -> tuple[np.ndarray, ...]:
+    """Each trial's loss and gradient and, if asked, its curvature per input and (one triangle) between groups."""
+    problem, groups, trials, curved, _ = request
     labels, weights = problem.targets(rows)
     is_used, n_groups = weights > 0, groups[-1] + 1
     labels, weights = labels[is_used], weights[is_used]
-    loss, between = np.zeros(len(trials)), np.zeros((len(trials), n_groups, n_groups))
-    gradient, diagonal = np.zeros((2, *trials.shape))
+    loss, between = np.zeros(len(trials)), np.zeros((len(curved), n_groups, n_groups))
+    gradient, diagonal = np.zeros(trials.shape), np.zeros((len(curved), trials.shape[1]))
 
-    for inputs in problem.encoding.blocks(rows.filter(is_used)):
+    for inputs in problem.encoding.blocks(rows if is_used.all() else rows.filter(is_used)):
         label, weight = labels[inputs.rows], weights[inputs.rows]
         present, values = np.append(inputs.indexes, -1), np.vstack([inputs.values.T, np.ones(len(label))])
         margin = trials[:, present] @ values
         odds_against = np.exp(-np.abs(margin))
         likelier = 1 / (1 + odds_against)
-        variance = odds_against * likelier**2 * weight
+        variance = odds_against[curved] * likelier[curved] ** 2 * weight
         loss += (np.maximum(margin, 0) - margin * label + np.log1p(odds_against)) @ weight
         gradient[:, present] += ((np.where(margin > 0, likelier, 1 - likelier) - label) * weight) @ values.T
+        if not len(curved):
+            continue
         diagonal[:, present] += variance @ np.square(values).T
-        grouped = (groups[present] == np.arange(n_groups)[:, None]).astype(float) @ values
+        grouped = _group_totals(values, groups[present], n_groups)
         for sums, deviation in zip(between, np.sqrt(variance), strict=True):
             scaled = grouped * deviation
             sums += scaled @ scaled.T
     return loss, gradient, diagonal, between[:, *np.triu_indices(n_groups)]
 
 
+def _group_totals(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    """The sum of each group's rows of ``values``."""
+    if np.bincount(groups).max() > 1:
+        return (groups == np.arange(n_groups)[:, None]).astype(float) @ values
+    totals = np.zeros((n_groups, values.shape[1]))
+    totals[groups] = values
+    return totals
+
+
 def _symmetric(triangles: np.ndarray) -> np.ndarray:
     size = math.isqrt(2 * triangles.shape[1])
     rows, columns = np.triu_indices(size)

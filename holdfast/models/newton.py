@@ -13,6 +13,10 @@ _DAMPING = 1e-7
 _SHORTEST_STEP = 1e-9
 # A quadratic model counts as solved when an iteration adds less than this share of the gain so far.
 _INNER_TOLERANCE = 1e-4
+# A step that promises less than this many tolerances is likely to be the last.
+_LAST_STEP = 300
+# The curvature from before that step ends a fit only if it promises less than this share of the tolerance.
+_CLEARLY_DONE = 0.25
 
 
 class NotConverged(ArithmeticError):
@@ -48,35 +52,51 @@ class Curvature:
 class Descent:
     """Minimises a loss plus ``sum(ridge * w ** 2 / 2 + lasso * abs(w))``, given the loss at each ``trial``.
 
-    It ``is_done`` when a further step promises less than ``tolerance`` times the objective.
+    It ``is_done`` when a further step promises less than ``tolerance`` times the objective. While it ``is_close``,
+    :meth:`confirm` can probably show that without a new curvature.
     """
 
     def __init__(self, start: np.ndarray, ridge: np.ndarray, lasso: np.ndarray, groups: np.ndarray, tolerance: float):
         self.coefficients = self.trial = start
-        self.objective, self.is_done = np.inf, False
+        self.objective, self.is_done, self.is_close = np.inf, False, False
         self._ridge, self._lasso, self._groups, self._tolerance = ridge, lasso, groups, tolerance
-        self._promised, self._length = 0.0, 1.0
+        self._promised, self._length, self._curvature = 0.0, 1.0, None
 
     def advance(self, loss: float, gradient: np.ndarray, diagonal: np.ndarray, between: np.ndarray) -> None:
         """Accept the trial and step on from it if it kept part of its promise; else halve the step."""
-        objective = loss + self._ridge @ self.trial**2 / 2 + self._lasso @ np.abs(self.trial)
-        if not objective <= self.objective - self._length * self._promised / 4:
+        objective, self.is_close = self._objective_at_trial(loss), False
+        if not self._keeps_promise(objective):
             self.trial, self._length = (self.trial + self.coefficients) / 2, self._length / 2
             if self._length < _SHORTEST_STEP or np.isinf(self.objective):
                 raise NotConverged(f"the fit is stuck at an objective of {min(objective, self.objective)}")
             return
         self.coefficients, self.objective, self._length = self.trial, objective, 1.0
-        curvature = Curvature(self._groups, diagonal, between, self._ridge)
-        self.trial, self._promised = self._best_if_quadratic(gradient + self._ridge * self.trial, curvature)
+        self._curvature = Curvature(self._groups, diagonal, between, self._ridge)
+        self.trial, self._promised = self._best_if_quadratic(gradient + self._ridge * self.trial, self._curvature)
         self.is_done = self._promised < self._tolerance * max(objective, 1)
+        self.is_close = self._promised < _LAST_STEP * self._tolerance * max(objective, 1)
+
+    def confirm(self, loss: float, gradient: np.ndarray) -> None:
+        """Finish at the trial if the last curvature shows it to be optimal; else leave it for :meth:`advance`."""
+        objective, self.is_close = self._objective_at_trial(loss), False
+        if self._keeps_promise(objective):
+            _, promised = self._best_if_quadratic(gradient + self._ridge * self.trial, self._curvature)
+            if promised < _CLEARLY_DONE * self._tolerance * max(objective, 1):
+                self.coefficients, self.objective, self.is_done = self.trial, objective, True
+
+    def _objective_at_trial(self, loss: float) -> float:
+        return loss + self._ridge @ self.trial**2 / 2 + self._lasso @ np.abs(self.trial)
+
+    def _keeps_promise(self, objective: float) -> bool:
+        return objective <= self.objective - self._length * self._promised / 4
 
     def _best_if_quadratic(self, slope: np.ndarray, curvature: Curvature) -> tuple[np.ndarray, float]:
-        """The best coefficients if the loss were quadratic, and what they would gain.
+        """The best coefficients if the loss were quadratic around the trial, and what they would gain.
 
         Each iteration fixes the signs, which makes the objective smooth, and takes a Newton step on which
         coefficients stop at zero.
         """
-        point, total_gain, has_kink = self.coefficients, 0.0, self._lasso > 0
+        point, total_gain, has_kink = self.trial, 0.0, self._lasso > 0
         while True:
             signs = np.where(point == 0, -np.sign(slope), np.sign(point))
             is_free = (point != 0) | (np.abs(slope) > self._lasso) | ~has_kink
